@@ -30,6 +30,11 @@ def nulls_last(*names: str) -> Column:
     return F.struct(*(column for pair in parts for column in pair))
 
 
+def clamped(value: Column, low: float, high: float) -> Column:
+    """``value`` moved into the range from ``low`` to ``high``. Null becomes ``low``."""
+    return F.least(F.greatest(value, F.lit(float(low))), F.lit(float(high)))
+
+
 def folded(name: str) -> Column:
     """Category text without differences of case and padding."""
     return F.trim(F.lower(name))

@@ -9,9 +9,10 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fleetlake.functions.columns import fields_of
+from fleetlake.functions.columns import clamped, fields_of
 
 EARTH_RADIUS_KM = 6371.0088
+KM_PER_DEG = math.radians(EARTH_RADIUS_KM)
 
 CELL = ("cell_y", "cell_x")
 CELL_DEG = 0.05
@@ -103,8 +104,8 @@ def fraction_along(place: Place | Column, start: Place | Column, end: Place | Co
     rise, run = F.lit(end.lat - start.lat), F.lit(end.lon - start.lon)
     along = (place.lat - start.lat) * rise + (place.lon - start.lon) * run
     fraction = F.try_divide(along, rise * rise + run * run)
-    # A segment without length gives a null fraction, which ``greatest`` turns into 0.
-    return F.least(F.greatest(fraction, F.lit(0.0)), F.lit(1.0))
+    # A segment without length gives a null fraction, which is clamped to 0.
+    return clamped(fraction, 0, 1)
 
 
 def place_along(start: Place | Column, end: Place | Column, fraction: Column) -> Place:

@@ -35,7 +35,7 @@ class Measure(NamedTuple):
 
 def within_slice(order: Sequence[str | Column] = BY_TIME, keys: Sequence[str] = BY_DEVICE) -> WindowSpec:
     """The window over one slice of one key."""
-    return Window.partitionBy(*keys, SLICE).orderBy(*order)
+    return Window.partitionBy(SLICE, *keys).orderBy(*order)
 
 
 def sliced(rows: DataFrame, keys: Sequence[str] = BY_DEVICE, by: Column | None = None) -> DataFrame:
@@ -45,8 +45,10 @@ def sliced(rows: DataFrame, keys: Sequence[str] = BY_DEVICE, by: Column | None =
     """
     if SLICE in rows.columns:
         return rows
-    number = period_of("timestamp", SLICE_S) if by is None else by
-    return rows.withColumn(SLICE, number).repartition(*keys, SLICE)
+    # If the number could be null, Spark would add a filter to only one of the two branches that read
+    # these rows, and would then shuffle them once for each.
+    number = F.coalesce(period_of("timestamp", SLICE_S) if by is None else by, F.lit(0))
+    return rows.withColumn(SLICE, number).repartition(SLICE, *keys)
 
 
 def with_margins(rows: DataFrame, before_s: int = 0, after_s: int = 0) -> DataFrame:
@@ -80,7 +82,7 @@ def with_neighbours(
     row = F.struct(*order, *(name for name in rows.columns if name not in {*keys, *order, SLICE}))
     across, within = Window.partitionBy(*keys).orderBy(SLICE), within_slice(order, keys)
     surroundings = (
-        rows.groupBy(*keys, SLICE)
+        rows.groupBy(SLICE, *keys)
         .agg(F.min(row).alias("first"), F.max(row).alias("last"), F.count("*").alias("size"))
         .select(
             *keys,
@@ -90,7 +92,7 @@ def with_neighbours(
             F.coalesce(F.sum("size").over(_earlier(across)), F.lit(0)).alias("position"),
         )
     )
-    return rows.join(surroundings, [*keys, SLICE]).withColumns(
+    return rows.join(surroundings.hint("merge"), [SLICE, *keys]).withColumns(
         {
             "previous": F.coalesce(F.lag(row).over(within), "previous"),
             "following": F.coalesce(F.lead(row).over(within), "following"),
@@ -109,14 +111,13 @@ def with_running(
     """Add as ``name`` the measure over a key's rows up to and including each row."""
     rows = sliced(rows, keys).withColumn(name, measure.value)
     across = Window.partitionBy(*keys).orderBy(SLICE)
-    # Each slice gets an opening row that holds the measure over all earlier slices.
     openings = (
-        rows.groupBy(*keys, SLICE)
+        rows.groupBy(SLICE, *keys)
         .agg(measure.combine(name).alias(name))
         .select(*keys, SLICE, measure.combine(name).over(_earlier(across)).alias("opening"))
     )
     own = measure.combine(name).over(_so_far(within_slice(order, keys)))
-    joined = rows.join(openings, [*keys, SLICE]).withColumn(name, own)
+    joined = rows.join(openings.hint("merge"), [SLICE, *keys]).withColumn(name, own)
     return joined.withColumn(name, _PAIRWISE[measure.combine](F.col("opening"), F.col(name))).drop("opening")
 
 
@@ -170,13 +171,13 @@ def runs(
     row = F.struct(*order, *(name for name in rows.columns if name not in {"deviceId", *order, SLICE}))
 
     def join_up(pieces: DataFrame, group: str, keeps_apart: Column) -> DataFrame:
-        in_order = Window.partitionBy("deviceId", group).orderBy(*order)
+        in_order = Window.partitionBy(group, "deviceId").orderBy(*order)
         opens = keeps_apart | breaks(F.col("before"), F.col("first"))
         return (
             pieces.withColumn("before", F.lag("last").over(in_order))
             .withColumn("is_final", F.lead(F.lit(False), default=True).over(in_order))
             .withColumn("run", F.count_if(F.col("before").isNotNull() & opens).over(_so_far(in_order)))
-            .groupBy("deviceId", group, "run")
+            .groupBy(group, "deviceId", "run")
             .agg(
                 F.min("first").alias("first"),
                 F.max("last").alias("last"),

@@ -111,7 +111,7 @@ def lake_republish(
     lake = Lake.at(spark, lake_root)
     broker = broker or FolderBroker(f"{lake.root}/topics")
     records = tables.landed_stream(spark, data_dir, VEHICLE)
-    supervise({VEHICLE.table: start_republishing(records, VEHICLE, broker, lake.checkpoint("vehicle_republish"))})
+    supervise({VEHICLE.table: start_republishing(records, VEHICLE, broker, lake)})
     as_sent = schema_of(**{field.name: field.dataType for field in VEHICLE.schema} | {"timestamp": TEXT})
     sent = decode(broker.read(spark, VEHICLE), as_sent, keep=["topic", F.col("key").cast("string")])
     return with_position(sent).select(

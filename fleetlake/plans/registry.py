@@ -2,9 +2,9 @@
 
 import inspect
 
-from fleetlake.plans import devices, environment, fleet, incidents, ingest, live, movement, quality, serving, traffic
+from fleetlake.plans import devices, environment, fleet, incidents, ingest, learning, live, movement, quality, serving, traffic
 
-AREAS = (ingest, serving, quality, devices, movement, fleet, traffic, environment, incidents, live)
+AREAS = (ingest, serving, quality, devices, movement, fleet, traffic, environment, incidents, live, learning)
 
 JOBS = {
     name: job

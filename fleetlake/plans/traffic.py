@@ -3,9 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from fleetlake.feeds import TRAFFIC, VEHICLE
-from fleetlake.operators import sketches, traffic
+from fleetlake.operators import footprints, roads, sketches, traffic
+from fleetlake.operators.points import points, with_hops
 from fleetlake.sources.lake import Lake
 from fleetlake.sources.tables import landed
+from fleetlake.workspace import materialize
 
 
 def traffic_density(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -42,3 +44,17 @@ def approx_active_vehicles(spark: SparkSession, data_dir: str, lake_root: str |
 def approx_speed_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate typical and high speeds for every cell and hour of the day."""
     return sketches.speed_percentiles(landed(spark, data_dir, VEHICLE))
+
+
+def similar_route_devices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find for each vehicle another that covers nearly the same roads, for pooling or substitution."""
+    return footprints.similar_devices(landed(spark, data_dir, VEHICLE))
+
+
+def road_network_inference(spark: SparkSession, data_dir: str, lake_root: str | None = None) -> DataFrame:
+    """Learn and store road centre lines and junctions from the tracks, and snap every trip onto them."""
+    lake = Lake.at(spark, lake_root)
+    hops = materialize(with_hops(points(landed(spark, data_dir, VEHICLE))))
+    network = roads.infer_network(hops)
+    lake.table("road_nodes").write(network.nodes)
+    return roads.snap_trips(hops, lake.table("road_edges").write(network.edges))

@@ -110,3 +110,7 @@ class Lake:
         left by a crashed write stay invisible. A pattern such as ``*.parquet`` would count them.
         """
         return self.spark.read.schema(feed.schema).parquet(self.data(feed.table))
+
+    def follow(self, feed: Feed) -> DataFrame:
+        """The committed rows of a landed feed as a stream."""
+        return files.stream_parquet(self.spark, self.data(feed.table), feed.schema).select(feed.columns)

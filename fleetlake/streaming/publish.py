@@ -13,6 +13,7 @@ from fleetlake.feeds import FEEDS, GPS, MISSPELT_FIELDS, UNSENT_FIELDS, Feed
 from fleetlake.functions.geo import with_position
 from fleetlake.functions.payloads import encode
 from fleetlake.sources.brokers import Broker
+from fleetlake.sources.lake import Lake
 from fleetlake.streaming.running import DRAIN_BACKLOG, Trigger, start
 
 log = logging.getLogger(__name__)
@@ -80,7 +81,8 @@ def replay_messages(records: DataFrame) -> DataFrame:
 
 
 def start_republishing(
-    records: DataFrame, feed: Feed, broker: Broker, checkpoint: str, trigger: Trigger = DRAIN_BACKLOG
+    records: DataFrame, feed: Feed, broker: Broker, lake: Lake, trigger: Trigger = DRAIN_BACKLOG
 ) -> StreamingQuery:
     """Send a stream of landed records to the feed's topic, at least once across restarts."""
-    return start(records.sparkSession, broker.stream_writer(replay_messages(records), feed), checkpoint, trigger)
+    writer = broker.stream_writer(replay_messages(records), feed)
+    return start(lake.spark, writer, lake.checkpoint(f"{feed.name}_republish"), trigger)

@@ -12,10 +12,9 @@ from fleetlake.sources.lake import Lake
 # How long a stream waits, in event time, for records that arrive out of order.
 LATENESS_S = 120
 
-# Triggers, as keyword arguments of ``DataStreamWriter.trigger``.
+# Keyword arguments of ``DataStreamWriter.trigger``, such as ``{"processingTime": "10 seconds"}``.
 Trigger = Mapping[str, object]
 DRAIN_BACKLOG: Trigger = {"availableNow": True}
-KEEP_RUNNING: Trigger = {"processingTime": "0 seconds"}
 
 # Settings that a stream gets unless the session has its own.
 STREAM_DEFAULTS = {

@@ -59,11 +59,13 @@ def assert_same_rows(actual: DataFrame | Iterable[Sequence], expected: DataFrame
     assert len(actual) == len(expected), f"got {len(actual)} rows, wanted {len(expected)}"
 
 
-def assert_matches_sql(actual: DataFrame, sql: str, data_dir: str) -> None:
-    """The result has the columns, types and rows that DuckDB gives for ``sql``."""
+def assert_matches_sql(actual: DataFrame, sql: str, data_dir: str) -> int:
+    """The result has the columns, types and rows that DuckDB gives for ``sql``. Returns their number."""
     with database(data_dir) as connection:
         expected = connection.sql(sql)
         wanted_columns = [(name, str(kind)) for name, kind in zip(expected.columns, expected.types)]
         columns = [(name, DUCKDB_TYPES[kind]) for name, kind in actual.dtypes]
         assert columns == wanted_columns, f"got {columns}, wanted {wanted_columns}"
-        assert_same_rows(actual, expected.fetchall())
+        rows = expected.fetchall()
+    assert_same_rows(actual, rows)
+    return len(rows)
