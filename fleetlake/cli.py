@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from fleetlake.feeds import FEEDS_BY_NAME
 from fleetlake.plans.registry import JOBS
+from fleetlake.plans.setups import Setup
 from fleetlake.session import cluster_session
 from fleetlake.sources.brokers import Broker, FolderBroker, KafkaBroker, MessageTables
 from fleetlake.sources.catalog import Database
@@ -74,18 +75,23 @@ def load(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def run(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run one of the ready-made jobs."""
-    job = JOBS[args.job]
-    has_broker = args.kafka or args.topic_folder or args.message_tables
-    offered = {"lake_root": args.lake, "broker": _broker(args) if has_broker else None, "trigger": _trigger(args)}
-    accepted = inspect.signature(job).parameters
-    _deliver(job(spark, args.tables, **{name: value for name, value in offered.items() if name in accepted}), args)
+    if not (args.tables or args.lake):
+        raise SystemExit("Give --lake or --tables, so that the job finds its input.")
+    job, data_dir = JOBS[args.job], args.tables or Lake.at(spark, args.lake).data_root
+    if "setup" in inspect.signature(job).parameters:
+        # A folder of tables brings its own message tables, which serve unless a broker is named.
+        needs_broker = args.kafka or args.topic_folder or args.message_tables or not args.tables
+        setup = Setup(args.lake, _broker(args) if needs_broker else None, _trigger(args), args.max_clock_lead)
+        _deliver(job(spark, data_dir, setup), args)
+    else:
+        _deliver(job(spark, data_dir), args)
 
 
 def _deliver(result: DataFrame, args: argparse.Namespace) -> None:
     if args.export:
         lake = Lake.at(result.sparkSession, args.lake)
-        export(result, lake, args.export, args.format, args.replace)
-        print(lake.output(args.export))
+        export(result, lake, args.export, args.format)
+        print(lake.output(args.export).current_path())
     else:
         result.show(truncate=40)
 
@@ -126,7 +132,6 @@ def _parser() -> argparse.ArgumentParser:
     pace.add_argument("--every", default="0 seconds", metavar="INTERVAL", help="time between a stream's batches")
     result.add_argument("--export", metavar="NAME", help="write the result to <lake>/output/NAME")
     result.add_argument("--format", choices=FORMAT_OPTIONS, default="csv")
-    result.add_argument("--replace", action="store_true", help="replace an earlier export of that name")
     catalog.add_argument("--database", help="default: a name derived from the lake's root")
 
     parser = argparse.ArgumentParser(prog="fleetlake", description=__doc__)
@@ -164,8 +169,11 @@ def _parser() -> argparse.ArgumentParser:
 
     options = command(run, broker, stream, result)
     options.add_argument("job", choices=JOBS, metavar="JOB", help="see the command 'jobs'")
-    options.add_argument("--tables", required=True, metavar="DIR", help="folder of input tables, such as <lake>/data")
+    options.add_argument("--tables", metavar="DIR", help="folder of input tables; default: <lake>/data")
     options.add_argument("--lake", metavar="ROOT", help="where the job stores results; default: a new lake")
+    options.add_argument(
+        "--max-clock-lead", type=float, metavar="SECONDS", help="let live jobs ignore messages dated further ahead"
+    )
 
     commands.add_parser("jobs", help="List the ready-made jobs.")
     return parser

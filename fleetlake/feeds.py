@@ -50,6 +50,9 @@ def schema_of(**columns: DataType) -> StructType:
     return StructType([StructField(name, kind) for name, kind in columns.items()])
 
 
+TICK_SCHEMA = schema_of(deviceId=TEXT, timestamp=TIME)
+
+
 @dataclass(frozen=True)
 class Feed:
     """One kind of record, with the fixed schema that its messages are decoded to."""

@@ -16,8 +16,6 @@ ACCEPTED_TIME_FORMAT = "yyyy-MM-dd['T'][' '][HH:mm[:ss[.SSSSSSSSS]]][XXX][X]"
 # The years 1 to 9999 in epoch seconds. Epoch milliseconds, sent by mistake, lie far beyond.
 _CALENDAR_S = (-62_135_596_800, 253_402_300_799)
 
-EVENT_TIME_SCHEMA = schema_of(timestamp=TIME)
-
 
 def payload_text(value: str = "value") -> Column:
     """A message's bytes as text; null if they are not UTF-8."""

@@ -1,12 +1,12 @@
-"""The health of trackers: clocks, receivers, compasses, cameras and shared ids."""
+"""The health of trackers: clocks, receivers, compasses, thermometers, cameras and shared ids."""
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetlake.feeds import COMPASS_POINTS, MAX_SPEED_KMH, TICK
-from fleetlake.functions.clock import HOUR_S, period_of, seconds_between
-from fleetlake.functions.geo import angle_between, bearing_deg, distance_km, here
+from fleetlake.functions.clock import DAY_S, HOUR_S, period_of, seconds_between
+from fleetlake.functions.columns import measured
+from fleetlake.functions.geo import CELL, angle_between, bearing_deg, cell_of, distance_km, here
 from fleetlake.operators.points import POINT, POINT_ORDER, points, positions, tick_speeds, ticked, with_hops
 from fleetlake.operators.sequences import runs, with_neighbours
 
@@ -26,6 +26,48 @@ def cadence_gaps(records: DataFrame, max_gap_s: int = 60) -> DataFrame:
     )
 
 
+def clock_check(sent: DataFrame, tolerance_s: float = 30, reset_after_s: float = 365 * DAY_S) -> DataFrame:
+    """Per device: how many of its messages its clock dated wrongly, judged by their ``broker_time``.
+
+    A message is ``ahead`` if it is dated more than ``tolerance_s`` after the broker took it, which
+    pushes the watermark of every stream forward. It shows a ``reset`` if no upload could be that late.
+    """
+    lead_s = seconds_between("broker_time", "timestamp")
+    return (
+        ticked(sent)
+        .groupBy("deviceId")
+        .agg(
+            F.count("*").alias("messages"),
+            F.count_if(lead_s > tolerance_s).alias("ahead"),
+            F.count_if(lead_s < -reset_after_s).alias("reset"),
+            F.max(lead_s).alias("greatest_lead_s"),
+        )
+    )
+
+
+def thermometer_bias(weather: DataFrame, cell_deg: float = 0.25, min_peers: int = 2) -> DataFrame:
+    """Per device: by how many degrees it reads above the other devices in the same cell and hour.
+
+    Each device has one vote per cell and hour, so that an id shared by many vehicles cannot set the
+    standard. ``comparisons`` counts the cell hours in which it met at least ``min_peers`` others.
+    """
+    cell_hour, temperature = [*CELL, "hour"], F.col("temperature")
+    votes = (
+        positions(weather.filter(measured("temperature").isNotNull()))
+        .select(*POINT, temperature)
+        .distinct()
+        .groupBy(*cell_of(here(), cell_deg), period_of("timestamp", HOUR_S).alias("hour"), "deviceId")
+        .agg(F.avg(temperature).alias("temperature"))
+    )
+    totals = votes.groupBy(*cell_hour).agg(F.sum(temperature).alias("total"), (F.count("*") - 1).alias("peers"))
+    excess = temperature - (F.col("total") - temperature) / F.col("peers")
+    return (
+        votes.join(totals.filter(F.col("peers") >= min_peers), cell_hour)
+        .groupBy("deviceId")
+        .agg(F.count("*").alias("comparisons"), F.avg(excess).alias("bias"), F.stddev_samp(excess).alias("bias_sd"))
+    )
+
+
 def gps_speed_check(vehicle: DataFrame, gps: DataFrame, tolerance_kmh: float = 20) -> DataFrame:
     """Per device: how far its receiver's speed is from its speedometer's on the same ticks."""
     speedometer = tick_speeds(vehicle.filter(F.isnotnull("speed")))

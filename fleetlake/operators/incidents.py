@@ -13,7 +13,7 @@ from fleetlake.operators.devices import frames
 from fleetlake.operators.environment import tick_conditions
 from fleetlake.operators.points import POINT, points, positions, tick_speeds, ticked
 from fleetlake.operators.proximity import BUCKET, Reach, join_nearby
-from fleetlake.operators.sequences import SLICE, SLICE_S, with_margins, within_slice, without_guests
+from fleetlake.operators.sequences import SLICE, slice_seconds, with_margins, within_slice, without_guests
 from fleetlake.workspace import materialize
 
 REPORT = ("incidentId", "deviceId", "timestamp", "location", "type")
@@ -154,7 +154,7 @@ def accident_evidence(emergency: DataFrame, traffic: DataFrame, vehicle: DataFra
     footage = footage.withColumnsRenamed({"deviceId": "camera", "timestamp": "frame_time"})
     shows_accident = (
         (F.col("camera") == F.col("deviceId"))
-        & (F.col(SLICE) == period_of("reported_at", SLICE_S))
+        & (F.col(SLICE) == period_of("reported_at", slice_seconds(footage)))
         & (F.abs(seconds_between("reported_at", "frame_time")) <= around_s)
     )
     return accidents.join(footage.hint("merge"), shows_accident, "left").select(

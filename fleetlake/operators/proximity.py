@@ -22,11 +22,11 @@ BLOCK_ROWS = 2_000
 # Only this many of the fullest buckets are split, which bounds the broadcast that names them. Any
 # other bucket is joined whole, and holds at most this fraction of the work.
 SPLIT_BUCKETS = 10_000
+# A stream cannot count its buckets beforehand, so each of them is shared among this many tasks.
+STREAM_SALTS = 8
 
 
-def join_in_blocks(
-    left: DataFrame, right: DataFrame, keys: Sequence[str], block_rows: int = BLOCK_ROWS
-) -> DataFrame:
+def join_in_blocks(left: DataFrame, right: DataFrame, keys: Sequence[str], block_rows: int = BLOCK_ROWS) -> DataFrame:
     """An inner many-to-many join on ``keys`` that shares out each crowded key among many tasks.
 
     Both sides of such a key are cut into parts by a hash of the row, and every part of one side
@@ -60,6 +60,13 @@ def join_in_blocks(
     return left_blocks.join(in_blocks(right, "right", "left"), [*keys, *blocks]).drop(*blocks)
 
 
+def join_salted(few: DataFrame, many: DataFrame, keys: Sequence[str], salts: int = STREAM_SALTS) -> DataFrame:
+    """An inner join that deals each key's ``many`` rows into ``salts`` hands and copies its ``few`` to all."""
+    copied = few.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
+    dealt = many.withColumn("salt", F.pmod(F.xxhash64(*many.columns), F.lit(salts)).cast("int"))
+    return copied.join(dealt, [*keys, "salt"]).drop("salt")
+
+
 @dataclass(frozen=True)
 class Reach:
     """What a probe looks for: rows within ``radius_km``, from ``before_s`` earlier to ``after_s`` later.
@@ -126,7 +133,8 @@ def join_nearby(probes: DataFrame, targets: DataFrame, reach: Reach, same: Seque
     searching = reach.searching(probes.withColumns(axes))
     filed = reach.filed(targets.withColumns(axes))
     filed = filed.withColumnsRenamed({name: f"near_{name}" for name in filed.columns if name not in keys})
-    pairs = searching.join(filed, keys) if probes.isStreaming else join_in_blocks(searching, filed, keys)
+    join = join_salted if probes.isStreaming else join_in_blocks
+    pairs = join(searching, filed, keys)
 
     # The straight line through the earth orders pairs as the great circle does, without trigonometry.
     dx, dy, dz = (F.col(axis) - F.col(f"near_{axis}") for axis in axes)

@@ -29,6 +29,41 @@ def landing_summary(feeds: Mapping[Feed, DataFrame]) -> DataFrame:
     )
 
 
+def reconcile(topics: Mapping[Feed, DataFrame], landed: Mapping[Feed, DataFrame]) -> DataFrame:
+    """Per feed, its topic's ``messages`` and distinct ``records`` by their ``state`` in the lake.
+
+    A record is ``landed`` if the lake has an equal row, ``different`` if it has only other rows with
+    that id, and otherwise ``missing``. Messages ``without_id`` cannot be traced.
+    """
+
+    def digests(feed: Feed, rows: DataFrame, is_message: bool) -> DataFrame:
+        # A SHA-256 of all values stands in for them, so that pictures and texts are not shuffled.
+        values = (F.unix_micros(name) if name == "timestamp" else F.col(name) for name in feed.columns)
+        digest = F.unhex(F.sha2(F.to_json(F.struct(*values)), 256))
+        return rows.select(F.lit(feed.table).alias("feed"), "id", digest.alias("digest"), F.lit(is_message).alias("sent"))
+
+    sent = stacked(digests(feed, decode(messages, feed.schema), True) for feed, messages in topics.items())
+    stored = stacked(digests(feed, landed[feed].filter(F.isnotnull("id")), False) for feed in topics)
+    known_ids = stored.select("feed", "id").distinct().withColumn("is_known", F.lit(True))
+    state = (
+        F.when(F.isnull("id"), "without_id")
+        .when(F.col("is_stored"), "landed")
+        .when(F.col("is_known"), "different")
+        .otherwise("missing")
+    )
+    return (
+        sent.unionByName(stored)
+        .groupBy("feed", "id", "digest")
+        .agg(F.count_if("sent").alias("messages"), F.bool_or(~F.col("sent")).alias("is_stored"))
+        .filter(F.col("messages") > 0)
+        .groupBy("feed", "id", "is_stored")
+        .agg(F.sum("messages").alias("messages"), F.count("*").alias("records"))
+        .join(known_ids, ["feed", "id"], "left")
+        .groupBy("feed", state.alias("state"))
+        .agg(F.sum("messages").alias("messages"), F.sum("records").alias("records"))
+    )
+
+
 def one_row_per_id(records: DataFrame) -> DataFrame:
     """Each id's least whole row, by time and then by the other columns, nulls last.
 

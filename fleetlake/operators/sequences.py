@@ -19,7 +19,8 @@ from pyspark.sql import functions as F
 
 from fleetlake.functions.clock import period_of, seconds_between, shifted
 
-SLICE_S = 900
+SLICE_SETTING = "spark.fleetlake.sliceSeconds"
+DEFAULT_SLICE_S = 900
 SLICE, GUEST = "slice", "guest"
 
 BY_DEVICE = ("deviceId",)
@@ -33,6 +34,11 @@ class Measure(NamedTuple):
     value: Column
 
 
+def slice_seconds(rows: DataFrame) -> int:
+    """The length of a time slice. It decides how finely work is shared out, and never changes a result."""
+    return int(rows.sparkSession.conf.get(SLICE_SETTING, str(DEFAULT_SLICE_S)))
+
+
 def within_slice(order: Sequence[str | Column] = BY_TIME, keys: Sequence[str] = BY_DEVICE) -> WindowSpec:
     """The window over one slice of one key."""
     return Window.partitionBy(SLICE, *keys).orderBy(*order)
@@ -47,7 +53,7 @@ def sliced(rows: DataFrame, keys: Sequence[str] = BY_DEVICE, by: Column | None =
         return rows
     # If the number could be null, Spark would add a filter to only one of the two branches that read
     # these rows, and would then shuffle them once for each.
-    number = F.coalesce(period_of("timestamp", SLICE_S) if by is None else by, F.lit(0))
+    number = F.coalesce(period_of("timestamp", slice_seconds(rows)) if by is None else by, F.lit(0))
     return rows.withColumn(SLICE, number).repartition(SLICE, *keys)
 
 
@@ -56,13 +62,15 @@ def with_margins(rows: DataFrame, before_s: int = 0, after_s: int = 0) -> DataFr
 
     The copies are marked as ``guest``. Apply ``within_slice`` windows, then ``without_guests``.
     """
-    first = period_of(shifted("timestamp", -after_s), SLICE_S)
-    last = period_of(shifted("timestamp", before_s), SLICE_S)
+    slice_s = slice_seconds(rows)
+    first = period_of(shifted("timestamp", -after_s), slice_s)
+    last = period_of(shifted("timestamp", before_s), slice_s)
     copies = rows.withColumn(SLICE, F.explode(F.sequence(first, last)))
-    return copies.withColumn(GUEST, F.col(SLICE) != period_of("timestamp", SLICE_S))
+    return copies.withColumn(GUEST, F.col(SLICE) != period_of("timestamp", slice_s))
 
 
 def without_guests(rows: DataFrame) -> DataFrame:
+    """Drop the copies that ``with_margins`` made."""
     return rows.filter(~F.col(GUEST)).drop(GUEST)
 
 

@@ -2,9 +2,11 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fleetlake.feeds import GPS, TRAFFIC, VEHICLE
+from fleetlake.feeds import GPS, TRAFFIC, VEHICLE, WEATHER
 from fleetlake.operators import devices
+from fleetlake.operators.messages import sent_ticks
 from fleetlake.operators.smoothing import smooth_speeds
+from fleetlake.plans.setups import STANDALONE, Setup
 from fleetlake.sources.tables import landed
 
 
@@ -13,6 +15,16 @@ def cadence_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     return devices.cadence_gaps(landed(spark, data_dir, VEHICLE))
 
 
+def clock_check(spark: SparkSession, data_dir: str, setup: Setup = STANDALONE) -> DataFrame:
+    """Find clocks that run fast or were reset, by comparing event times with the broker's."""
+    return devices.clock_check(sent_ticks(setup.all_messages(spark, data_dir), "broker_time"))
+
+
+def thermometer_bias(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find thermometers that read high or low, by comparing them with others at the same place and hour."""
+    return devices.thermometer_bias(landed(spark, data_dir, WEATHER))
+
+
 def gps_speed_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check each device's GPS receiver against its speedometer."""
     return devices.gps_speed_check(landed(spark, data_dir, VEHICLE), landed(spark, data_dir, GPS))

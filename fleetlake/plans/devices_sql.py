@@ -8,9 +8,15 @@ from fleetlake.plans.shared_sql import (
     POINTS,
     POSITIONS,
     VEHICLE_ROWS,
+    WEATHER_ROWS,
+    cells,
+    decoded,
+    for_each_feed,
     km,
+    located,
     seconds,
     tick_speeds,
+    ticked,
 )
 
 CADENCE_GAPS = f"""
@@ -19,6 +25,28 @@ CADENCE_GAPS = f"""
     FROM {tick_speeds(VEHICLE_ROWS)} QUALIFY gap_s > 60
 """
 
+_SENT_TICKS = for_each_feed(lambda feed: f"SELECT deviceId, timestamp, broker_time FROM {decoded(feed, 'broker_time')}")
+CLOCK_CHECK = f"""
+    SELECT deviceId, count(*) AS messages, count(*) FILTER (lead_s > 30) AS ahead,
+           count(*) FILTER (lead_s < -365 * 86400) AS reset, max(lead_s) AS greatest_lead_s
+    FROM (SELECT deviceId, {seconds("broker_time", "timestamp")} AS lead_s FROM {ticked(_SENT_TICKS)})
+    GROUP BY deviceId
+"""
+
+THERMOMETER_BIAS = f"""
+    WITH votes AS (
+        SELECT {cells(0.25)}, date_trunc('hour', timestamp) AS hour_start, deviceId, avg(temperature) AS temperature
+        FROM (SELECT DISTINCT deviceId, timestamp, lat, lon, temperature FROM {located(ticked(WEATHER_ROWS))}
+              WHERE temperature BETWEEN -50 AND 60)
+        GROUP BY ALL
+    ), compared AS (
+        SELECT own.deviceId, own.temperature - avg(peer.temperature) AS excess
+        FROM votes own JOIN votes peer USING (cell_y, cell_x, hour_start) WHERE own.deviceId <> peer.deviceId
+        GROUP BY cell_y, cell_x, hour_start, own.deviceId, own.temperature HAVING count(*) >= 2)
+    SELECT deviceId, count(*) AS comparisons, avg(excess) AS bias, stddev_samp(excess) AS bias_sd
+    FROM compared GROUP BY deviceId
+"""
+
 GPS_SPEED_CHECK = f"""
     SELECT deviceId, count(*) AS matched_ticks, avg(difference) AS mean_abs_diff,
            max(difference) AS max_abs_diff, count(*) FILTER (difference > 20) AS ticks_over

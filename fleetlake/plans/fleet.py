@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from fleetlake.feeds import EMERGENCY, VEHICLE
 from fleetlake.operators import fleet
 from fleetlake.operators.ticks import join_ticks, one_record_per_tick
-from fleetlake.sources.lake import Lake
+from fleetlake.plans.setups import STANDALONE, Setup
 from fleetlake.sources.tables import all_landed, landed
 
 
@@ -14,16 +14,16 @@ def tick_join(spark: SparkSession, data_dir: str) -> DataFrame:
     return join_ticks({feed: records.distinct() for feed, records in all_landed(spark, data_dir).items()})
 
 
-def tick_join_left(spark: SparkSession, data_dir: str, lake_root: str | None = None) -> DataFrame:
+def tick_join_left(spark: SparkSession, data_dir: str, setup: Setup = STANDALONE) -> DataFrame:
     """Store one wide row per vehicle tick, with whatever the other four feeds have for it."""
     feeds = {feed: one_record_per_tick(records, feed) for feed, records in all_landed(spark, data_dir).items()}
-    return Lake.at(spark, lake_root).table("wide_ticks").write(join_ticks(feeds, "left"))
+    return setup.lake(spark).table("wide_ticks").write(join_ticks(feeds, "left"))
 
 
-def fleet_daily_report(spark: SparkSession, data_dir: str, lake_root: str | None = None) -> DataFrame:
+def fleet_daily_report(spark: SparkSession, data_dir: str, setup: Setup = STANDALONE) -> DataFrame:
     """Store the daily sheet: distance, time on the road, top speed and incident reports per device."""
     report = fleet.daily_report(landed(spark, data_dir, VEHICLE), landed(spark, data_dir, EMERGENCY))
-    return Lake.at(spark, lake_root).table("fleet_daily_report").write(report)
+    return setup.lake(spark).table("fleet_daily_report").write(report)
 
 
 def fleet_mix_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -31,7 +31,7 @@ def fleet_mix_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     return fleet.mix_rollup(landed(spark, data_dir, VEHICLE))
 
 
-def vehicle_profile_history(spark: SparkSession, data_dir: str, lake_root: str | None = None) -> DataFrame:
+def vehicle_profile_history(spark: SparkSession, data_dir: str, setup: Setup = STANDALONE) -> DataFrame:
     """Store which vehicle each tracker was in, with periods of validity."""
     history = fleet.profile_history(landed(spark, data_dir, VEHICLE))
-    return Lake.at(spark, lake_root).table("vehicle_profile_history").write(history)
+    return setup.lake(spark).table("vehicle_profile_history").write(history)

@@ -6,27 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
-from fleetlake.feeds import (
-    EMERGENCY,
-    FEEDS,
-    GPS,
-    NUMBER,
-    TEXT,
-    TICK,
-    TIME,
-    TRAFFIC,
-    VEHICLE,
-    WEATHER,
-    Feed,
-    schema_of,
-)
+from fleetlake.feeds import EMERGENCY, FEEDS, GPS, NUMBER, TEXT, TICK, TIME, TRAFFIC, VEHICLE, WEATHER, Feed, schema_of
 from fleetlake.functions.columns import stacked
 from fleetlake.functions.geo import with_position
 from fleetlake.functions.payloads import decode
 from fleetlake.operators.records import landing_summary
+from fleetlake.plans.setups import STANDALONE, Setup
 from fleetlake.sources import tables
-from fleetlake.sources.brokers import Broker, FolderBroker, MessageTables
-from fleetlake.sources.lake import Lake
+from fleetlake.sources.brokers import FolderBroker
 from fleetlake.streaming.ingest import land_feeds, start_feeds
 from fleetlake.streaming.publish import publish_readings, start_republishing
 from fleetlake.streaming.running import StreamFailure, supervise
@@ -36,48 +23,53 @@ from fleetlake.workspace import fresh_folder
 log = logging.getLogger(__name__)
 
 
-def ingest_all_feeds(spark: SparkSession, data_dir: str, lake_root: str | None = None) -> DataFrame:
+def ingest_all_feeds(spark: SparkSession, data_dir: str, setup: Setup = STANDALONE) -> DataFrame:
     """Land all five topics side by side, and summarise what each feed's folder then holds."""
-    lake = Lake.at(spark, lake_root)
-    land_feeds(MessageTables(data_dir), lake)
+    lake = setup.lake(spark)
+    land_feeds(setup.topics(data_dir), lake, trigger=setup.trigger)
     return landing_summary({feed: lake.scan(feed) for feed in FEEDS})
 
 
-def _ingest(feed: Feed, spark: SparkSession, data_dir: str, lake_root: str | None) -> DataFrame:
-    lake = Lake.at(spark, lake_root)
-    land_feeds(MessageTables(data_dir), lake, [feed])
+def _ingest(feed: Feed, spark: SparkSession, data_dir: str, setup: Setup, by_day: bool = False) -> DataFrame:
+    lake = setup.lake(spark)
+    land_feeds(setup.topics(data_dir), lake, [feed], trigger=setup.trigger, by_day=by_day)
     return lake.scan(feed)
 
 
-def ingest_vehicle(spark: SparkSession, data_dir: str, lake_root: str | None = None) -> DataFrame:
+def ingest_vehicle(spark: SparkSession, data_dir: str, setup: Setup = STANDALONE) -> DataFrame:
     """Land the vehicle topic: position, speed and description of the vehicle."""
-    return _ingest(VEHICLE, spark, data_dir, lake_root)
+    return _ingest(VEHICLE, spark, data_dir, setup)
 
 
-def ingest_gps(spark: SparkSession, data_dir: str, lake_root: str | None = None) -> DataFrame:
+def ingest_gps(spark: SparkSession, data_dir: str, setup: Setup = STANDALONE) -> DataFrame:
     """Land the GPS topic: the receiver's speed and heading, and the type of vehicle."""
-    return _ingest(GPS, spark, data_dir, lake_root)
+    return _ingest(GPS, spark, data_dir, setup)
 
 
-def ingest_traffic(spark: SparkSession, data_dir: str, lake_root: str | None = None) -> DataFrame:
+def ingest_traffic(spark: SparkSession, data_dir: str, setup: Setup = STANDALONE) -> DataFrame:
     """Land the camera topic, with its snapshots whole."""
-    return _ingest(TRAFFIC, spark, data_dir, lake_root)
+    return _ingest(TRAFFIC, spark, data_dir, setup)
 
 
-def ingest_weather(spark: SparkSession, data_dir: str, lake_root: str | None = None) -> DataFrame:
+def ingest_weather(spark: SparkSession, data_dir: str, setup: Setup = STANDALONE) -> DataFrame:
     """Land the weather and air quality topic."""
-    return _ingest(WEATHER, spark, data_dir, lake_root)
+    return _ingest(WEATHER, spark, data_dir, setup)
 
 
-def ingest_emergency(spark: SparkSession, data_dir: str, lake_root: str | None = None) -> DataFrame:
+def ingest_emergency(spark: SparkSession, data_dir: str, setup: Setup = STANDALONE) -> DataFrame:
     """Land the emergency topic, quiet ticks as well as incident reports."""
-    return _ingest(EMERGENCY, spark, data_dir, lake_root)
+    return _ingest(EMERGENCY, spark, data_dir, setup)
 
 
-def delivery_counts(spark: SparkSession, data_dir: str, lake_root: str | None = None) -> DataFrame:
+def ingest_by_day(spark: SparkSession, data_dir: str, setup: Setup = STANDALONE) -> DataFrame:
+    """Land the vehicle topic in one folder per ``event_date``, so that a query for a day reads only that day."""
+    return _ingest(VEHICLE, spark, data_dir, setup, by_day=True)
+
+
+def delivery_counts(spark: SparkSession, data_dir: str, setup: Setup = STANDALONE) -> DataFrame:
     """Land all topics and report what each stream delivered and whether it failed, without a scan."""
     with DeliveryTally(spark) as tally:
-        queries = start_feeds(MessageTables(data_dir), Lake.at(spark, lake_root))
+        queries = start_feeds(setup.topics(data_dir), setup.lake(spark), trigger=setup.trigger)
         try:
             supervise(queries)
         except StreamFailure as failure:
@@ -85,9 +77,9 @@ def delivery_counts(spark: SparkSession, data_dir: str, lake_root: str | None =
         return tally.report(queries).drop("error")
 
 
-def publish_feeds(spark: SparkSession, data_dir: str, broker: Broker | None = None) -> DataFrame:
+def publish_feeds(spark: SparkSession, data_dir: str, setup: Setup = STANDALONE) -> DataFrame:
     """Publish sensor readings to the five topics, and show the main fields of what the topics then hold."""
-    broker = broker or FolderBroker(fresh_folder(spark, "topics"))
+    broker = setup.broker or FolderBroker(fresh_folder(spark, "topics"))
     publish_readings(tables.sensor_readings(spark, data_dir), broker)
     details = schema_of(
         speed=NUMBER, make=TEXT, vehicleType=TEXT, cameraId=TEXT, temperation=NUMBER, incidentId=TEXT, description=TEXT
@@ -104,12 +96,10 @@ def publish_feeds(spark: SparkSession, data_dir: str, broker: Broker | None = No
     )
 
 
-def lake_republish(
-    spark: SparkSession, data_dir: str, lake_root: str | None = None, broker: Broker | None = None
-) -> DataFrame:
+def lake_republish(spark: SparkSession, data_dir: str, setup: Setup = STANDALONE) -> DataFrame:
     """Replay the landed vehicle feed to its topic, and show the messages that the topic then holds."""
-    lake = Lake.at(spark, lake_root)
-    broker = broker or FolderBroker(f"{lake.root}/topics")
+    lake = setup.lake(spark)
+    broker = setup.broker or FolderBroker(f"{lake.root}/topics")
     records = tables.landed_stream(spark, data_dir, VEHICLE)
     supervise({VEHICLE.table: start_republishing(records, VEHICLE, broker, lake)})
     as_sent = schema_of(**{field.name: field.dataType for field in VEHICLE.schema} | {"timestamp": TEXT})

@@ -17,6 +17,7 @@ INGEST_GPS = f"SELECT * FROM {decoded(GPS)}"
 INGEST_TRAFFIC = f"SELECT * FROM {decoded(TRAFFIC)}"
 INGEST_WEATHER = f"SELECT * FROM {decoded(WEATHER)}"
 INGEST_EMERGENCY = f"SELECT * FROM {decoded(EMERGENCY)}"
+INGEST_BY_DAY = f"SELECT *, timestamp::DATE AS event_date FROM {decoded(VEHICLE)}"
 
 LAKE_REPUBLISH = f"""
     SELECT 'vehicle_data' AS topic, id AS key, id, deviceId,

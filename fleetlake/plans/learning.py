@@ -14,6 +14,7 @@ from fleetlake.feeds import EMERGENCY, TICK, VEHICLE, WEATHER
 from fleetlake.models import anomalies, duration, risk, speed, styles, temperature
 from fleetlake.models.forecast import hourly_forecast
 from fleetlake.operators.points import POINT
+from fleetlake.plans.setups import STANDALONE, Setup
 from fleetlake.sources.lake import Lake
 from fleetlake.sources.tables import landed
 from fleetlake.workspace import materialize
@@ -25,46 +26,46 @@ def _fit_and_score(model: ModuleType, training: DataFrame, wanted: DataFrame, la
     """``wanted`` with the model's output, which is null if there is nothing to learn from."""
     if training.isEmpty():
         return wanted.withColumn(model.OUTPUT, F.lit(None).cast("double"))
-    folder = lake.new_model_folder(name)
+    folder = lake.model(name).next_path()
     model.fit(training, folder)
     return model.score(wanted, folder)
 
 
 def speed_model(
-    spark: SparkSession, data_dir: str, lake_root: str | None = None, training_ends: datetime = TRAINING_ENDS
+    spark: SparkSession, data_dir: str, setup: Setup = STANDALONE, training_ends: datetime = TRAINING_ENDS
 ) -> DataFrame:
     """Learn the speed to expect at a place, time and weather, and predict it for later readings."""
     readings = speed.examples(landed(spark, data_dir, VEHICLE), landed(spark, data_dir, WEATHER))
     is_past = F.col("timestamp") < training_ends
-    scored = _fit_and_score(speed, readings.filter(is_past), readings.filter(~is_past), Lake.at(spark, lake_root), "speed")
+    scored = _fit_and_score(speed, readings.filter(is_past), readings.filter(~is_past), setup.lake(spark), "speed")
     return scored.select(*POINT, "speed", speed.OUTPUT)
 
 
 def trip_duration_model(
-    spark: SparkSession, data_dir: str, lake_root: str | None = None, training_ends: datetime = TRAINING_ENDS
+    spark: SparkSession, data_dir: str, setup: Setup = STANDALONE, training_ends: datetime = TRAINING_ENDS
 ) -> DataFrame:
     """Learn how long trips take from their start and end, and predict it for later trips."""
     trips = materialize(duration.examples(landed(spark, data_dir, VEHICLE)))
     past, later = trips.filter(F.col("end_time") < training_ends), trips.filter(F.col("start_time") >= training_ends)
-    scored = _fit_and_score(duration, past, later, Lake.at(spark, lake_root), "trip_duration")
+    scored = _fit_and_score(duration, past, later, setup.lake(spark), "trip_duration")
     return scored.select("deviceId", "start_time", "minutes", duration.OUTPUT)
 
 
 def incident_risk_model(
-    spark: SparkSession, data_dir: str, lake_root: str | None = None, training_ends: datetime = TRAINING_ENDS
+    spark: SparkSession, data_dir: str, setup: Setup = STANDALONE, training_ends: datetime = TRAINING_ENDS
 ) -> DataFrame:
     """Learn which driving and weather go with incident reports, and score later ticks by risk."""
     ticks = materialize(risk.examples(*(landed(spark, data_dir, feed) for feed in (EMERGENCY, VEHICLE, WEATHER))))
     is_past = F.col("timestamp") < training_ends
-    scored = _fit_and_score(risk, ticks.filter(is_past), ticks.filter(~is_past), Lake.at(spark, lake_root), "incident_risk")
+    scored = _fit_and_score(risk, ticks.filter(is_past), ticks.filter(~is_past), setup.lake(spark), "incident_risk")
     return scored.select(*TICK, "label", risk.OUTPUT).fillna({risk.OUTPUT: 0.0})
 
 
 def temperature_imputation(
-    spark: SparkSession, data_dir: str, lake_root: str | None = None, training_ends: datetime = TRAINING_ENDS
+    spark: SparkSession, data_dir: str, setup: Setup = STANDALONE, training_ends: datetime = TRAINING_ENDS
 ) -> DataFrame:
     """Estimate the temperatures that the lake lost to a misspelt field, and store the filled table."""
-    lake = Lake.at(spark, lake_root)
+    lake = setup.lake(spark)
     ticks = materialize(temperature.examples(landed(spark, data_dir, WEATHER)))
     known = ticks.filter((F.col("timestamp") < training_ends) & F.isnotnull("measured"))
     scored = _fit_and_score(temperature, known, ticks, lake, "temperature")
@@ -73,23 +74,23 @@ def temperature_imputation(
 
 
 def traffic_forecast(
-    spark: SparkSession, data_dir: str, lake_root: str | None = None, training_ends: datetime = TRAINING_ENDS
+    spark: SparkSession, data_dir: str, setup: Setup = STANDALONE, training_ends: datetime = TRAINING_ENDS
 ) -> DataFrame:
     """Forecast and store the vehicles per zone for each of the next 48 hours, beside the true counts."""
     forecast = hourly_forecast(landed(spark, data_dir, VEHICLE), training_ends)
-    return Lake.at(spark, lake_root).table("traffic_forecast").write(forecast)
+    return setup.lake(spark).table("traffic_forecast").write(forecast)
 
 
-def driving_style_clusters(spark: SparkSession, data_dir: str, lake_root: str | None = None) -> DataFrame:
+def driving_style_clusters(spark: SparkSession, data_dir: str, setup: Setup = STANDALONE) -> DataFrame:
     """Group vehicles into four driving styles by their speed habits."""
     habits = materialize(styles.examples(landed(spark, data_dir, VEHICLE)))
-    scored = _fit_and_score(styles, habits, habits, Lake.at(spark, lake_root), "driving_styles")
+    scored = _fit_and_score(styles, habits, habits, setup.lake(spark), "driving_styles")
     return scored.withColumn(styles.OUTPUT, F.col(styles.OUTPUT).cast("int"))
 
 
-def weather_anomaly_scores(spark: SparkSession, data_dir: str, lake_root: str | None = None) -> DataFrame:
+def weather_anomaly_scores(spark: SparkSession, data_dir: str, setup: Setup = STANDALONE) -> DataFrame:
     """Score every weather reading by how unusual it is and flag the oddest, to surface faulty sensors."""
     readings = materialize(anomalies.examples(landed(spark, data_dir, WEATHER)))
     unflagged = readings.withColumn("flagged", F.lit(False))
-    scored = _fit_and_score(anomalies, readings, unflagged, Lake.at(spark, lake_root), "weather_anomalies")
+    scored = _fit_and_score(anomalies, readings, unflagged, setup.lake(spark), "weather_anomalies")
     return scored.select(*readings.columns, anomalies.OUTPUT, "flagged")

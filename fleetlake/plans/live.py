@@ -1,193 +1,119 @@
 """Streaming jobs. Each keeps a checkpoint in the lake and resumes from it when run there again.
 
-By default a job works off the backlog, stops and returns what it has stored. With another
-``trigger`` it keeps running.
+By default a job works off the backlog, stops and returns what it has stored. With another trigger
+in its ``Setup`` it keeps running.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetlake.feeds import EMERGENCY, FEEDS, GPS, TRIP_GAP_S, VEHICLE, WEATHER, Feed
-from fleetlake.functions.clock import MINUTE_S, shifted
+from fleetlake.feeds import EMERGENCY, FEEDS, GPS, TICK_SCHEMA, VEHICLE, WEATHER, Feed
+from fleetlake.functions.clock import MINUTE_S, seconds_between, shifted
 from fleetlake.functions.payloads import decode
 from fleetlake.operators.points import positions, ticked
+from fleetlake.plans.setups import STANDALONE, Setup
 from fleetlake.sources import tables
-from fleetlake.sources.brokers import Broker, MessageTables
-from fleetlake.sources.lake import Lake
 from fleetlake.streaming import joins, sessions, tracking, windows
-from fleetlake.streaming.running import DRAIN_BACKLOG, LATENESS_S, Trigger, appended, supervise
+from fleetlake.streaming.running import LATENESS_S, appended, supervise
 
-# Results this much older than the newest record are complete, with a minute to spare.
-_SETTLED_S = LATENESS_S + MINUTE_S
 
+def _records(spark: SparkSession, data_dir: str, setup: Setup, feed: Feed) -> DataFrame:
+    """A feed's topic as a stream of decoded records."""
+    records = decode(setup.topics(data_dir).subscribe(spark, feed), feed.schema, keep=["broker_time"])
+    if setup.max_clock_lead_s is not None:
+        lead_s = seconds_between("broker_time", "timestamp")
+        records = records.filter(lead_s.isNull() | (lead_s <= setup.max_clock_lead_s))
+    return records.drop("broker_time")
 
-def _records(spark: SparkSession, data_dir: str, broker: Broker | None, feed: Feed) -> DataFrame:
-    return decode((broker or MessageTables(data_dir)).subscribe(spark, feed), feed.schema)
 
+def _settled_until(records: DataFrame) -> Column:
+    """The time up to which results are complete, with a minute to spare; null without records."""
+    return records.agg(shifted(F.max("timestamp"), -LATENESS_S - MINUTE_S)).scalar()
 
-def _ticks_so_far(spark: SparkSession, data_dir: str, broker: Broker | None, feed: Feed) -> DataFrame:
-    return ticked(decode((broker or MessageTables(data_dir)).read(spark, feed), feed.schema))
 
-
-def _horizon(records: DataFrame, age_s: int) -> Column:
-    """The instant ``age_s`` seconds before the newest record; null if there is none."""
-    return records.agg(shifted(F.max("timestamp"), -age_s)).scalar()
-
-
-def record_dedup_stream(
-    spark: SparkSession,
-    data_dir: str,
-    lake_root: str | None = None,
-    broker: Broker | None = None,
-    trigger: Trigger = DRAIN_BACKLOG,
-) -> DataFrame:
+def record_dedup_stream(spark: SparkSession, data_dir: str, setup: Setup = STANDALONE) -> DataFrame:
     """Drop redelivered GPS messages in flight, so that each record lands once."""
-    unique = joins.first_deliveries(_records(spark, data_dir, broker, GPS))
-    return appended(unique, Lake.at(spark, lake_root), "gps_unique", trigger)
+    unique = joins.first_deliveries(_records(spark, data_dir, setup, GPS))
+    return appended(unique, setup.lake(spark), "gps_unique", setup.trigger)
 
 
-def tick_join_stream(
-    spark: SparkSession,
-    data_dir: str,
-    lake_root: str | None = None,
-    broker: Broker | None = None,
-    trigger: Trigger = DRAIN_BACKLOG,
-) -> DataFrame:
+def tick_join_stream(spark: SparkSession, data_dir: str, setup: Setup = STANDALONE) -> DataFrame:
     """Join the five topics into wide tick rows as their records arrive."""
-    wide = joins.whole_ticks({feed: _records(spark, data_dir, broker, feed) for feed in FEEDS})
-    return appended(wide, Lake.at(spark, lake_root), "wide_ticks", trigger)
+    wide = joins.whole_ticks({feed: _records(spark, data_dir, setup, feed) for feed in FEEDS})
+    return appended(wide, setup.lake(spark), "wide_ticks", setup.trigger)
 
 
-def tick_join_stream_left(
-    spark: SparkSession,
-    data_dir: str,
-    lake_root: str | None = None,
-    broker: Broker | None = None,
-    trigger: Trigger = DRAIN_BACKLOG,
-) -> DataFrame:
+def tick_join_stream_left(spark: SparkSession, data_dir: str, setup: Setup = STANDALONE) -> DataFrame:
     """Add live weather to vehicle records, still emitting those whose weather never comes.
 
     Returns the rows up to three minutes before the newest record of the feed that is further behind.
     """
     feeds = (VEHICLE, WEATHER)
-    enriched = joins.enriched_ticks({feed: _records(spark, data_dir, broker, feed) for feed in feeds})
-    stored = appended(enriched, Lake.at(spark, lake_root), "vehicle_weather", trigger)
+    enriched = joins.enriched_ticks({feed: _records(spark, data_dir, setup, feed) for feed in feeds})
+    stored = appended(enriched, setup.lake(spark), "vehicle_weather", setup.trigger)
     for feed in feeds:
-        horizon = _horizon(_ticks_so_far(spark, data_dir, broker, feed), _SETTLED_S)
-        stored = stored.filter(F.col("timestamp") <= horizon)
+        ticks = ticked(decode(setup.topics(data_dir).read(spark, feed), TICK_SCHEMA))
+        stored = stored.filter(F.col("timestamp") <= _settled_until(ticks))
     return stored
 
 
-def latest_position(
-    spark: SparkSession,
-    data_dir: str,
-    lake_root: str | None = None,
-    broker: Broker | None = None,
-    trigger: Trigger = DRAIN_BACKLOG,
-) -> DataFrame:
+def latest_position(spark: SparkSession, data_dir: str, setup: Setup = STANDALONE) -> DataFrame:
     """Keep a table with the last known position of every vehicle."""
-    lake = Lake.at(spark, lake_root)
-    query = tracking.start_position_tracking(_records(spark, data_dir, broker, VEHICLE), lake, trigger)
-    supervise({tracking.POSITIONS_TABLE: query})
-    return lake.table(tracking.POSITIONS_TABLE).read()
-
-
-def weather_windows(
-    spark: SparkSession,
-    data_dir: str,
-    lake_root: str | None = None,
-    broker: Broker | None = None,
-    trigger: Trigger = DRAIN_BACKLOG,
-) -> DataFrame:
+    lake, vehicle = setup.lake(spark), _records(spark, data_dir, setup, VEHICLE)
+    supervise({tracking.POSITIONS: tracking.start_position_tracking(vehicle, lake, setup.trigger)})
+    return tracking.position_table(lake).read()
+
+
+def weather_windows(spark: SparkSession, data_dir: str, setup: Setup = STANDALONE) -> DataFrame:
     """Summarise the weather per five minutes and condition, as each window closes."""
-    summary = windows.weather_windows(_records(spark, data_dir, broker, WEATHER))
-    return appended(summary, Lake.at(spark, lake_root), "weather_windows", trigger)
+    summary = windows.weather_windows(_records(spark, data_dir, setup, WEATHER))
+    return appended(summary, setup.lake(spark), "weather_windows", setup.trigger)
 
 
-def incident_monitor(
-    spark: SparkSession,
-    data_dir: str,
-    lake_root: str | None = None,
-    broker: Broker | None = None,
-    trigger: Trigger = DRAIN_BACKLOG,
-) -> DataFrame:
+def incident_monitor(spark: SparkSession, data_dir: str, setup: Setup = STANDALONE) -> DataFrame:
     """Count active and resolved incident reports per five minutes and type, as each window closes."""
-    counts = windows.incident_counts(_records(spark, data_dir, broker, EMERGENCY))
-    return appended(counts, Lake.at(spark, lake_root), "incident_counts", trigger)
+    counts = windows.incident_counts(_records(spark, data_dir, setup, EMERGENCY))
+    return appended(counts, setup.lake(spark), "incident_counts", setup.trigger)
 
 
-def traffic_density_stream(
-    spark: SparkSession,
-    data_dir: str,
-    lake_root: str | None = None,
-    broker: Broker | None = None,
-    trigger: Trigger = DRAIN_BACKLOG,
-) -> DataFrame:
+def traffic_density_stream(spark: SparkSession, data_dir: str, setup: Setup = STANDALONE) -> DataFrame:
     """Map the traffic of the last 15 minutes every five, with an estimate of the distinct vehicles."""
-    density = windows.sliding_density(_records(spark, data_dir, broker, VEHICLE))
-    return appended(density, Lake.at(spark, lake_root), "traffic_density", trigger)
+    density = windows.sliding_density(_records(spark, data_dir, setup, VEHICLE))
+    return appended(density, setup.lake(spark), "traffic_density", setup.trigger)
 
 
-def congestion_alerts_stream(
-    spark: SparkSession,
-    data_dir: str,
-    lake_root: str | None = None,
-    broker: Broker | None = None,
-    trigger: Trigger = DRAIN_BACKLOG,
-) -> DataFrame:
+def congestion_alerts_stream(spark: SparkSession, data_dir: str, setup: Setup = STANDALONE) -> DataFrame:
     """Flag cells where live traffic is much slower than the landed history says is usual."""
-    lake = Lake.at(spark, lake_root)
+    lake = setup.lake(spark)
     # Stored once, or every batch would scan the history again.
     usual = lake.table("usual_speeds").write(windows.usual_speeds(tables.landed(spark, data_dir, VEHICLE)))
-    alerts = windows.congestion_alerts(_records(spark, data_dir, broker, VEHICLE), usual)
-    return appended(alerts, lake, "congestion_alerts", trigger)
+    alerts = windows.congestion_alerts(_records(spark, data_dir, setup, VEHICLE), usual)
+    return appended(alerts, lake, "congestion_alerts", setup.trigger)
 
 
-def incident_warnings_stream(
-    spark: SparkSession,
-    data_dir: str,
-    lake_root: str | None = None,
-    broker: Broker | None = None,
-    trigger: Trigger = DRAIN_BACKLOG,
-) -> DataFrame:
+def incident_warnings_stream(spark: SparkSession, data_dir: str, setup: Setup = STANDALONE) -> DataFrame:
     """Warn vehicles that come within 2 km of an incident that another vehicle has just reported."""
-    warnings = joins.incident_warnings(*(_records(spark, data_dir, broker, feed) for feed in (EMERGENCY, VEHICLE)))
-    return appended(warnings, Lake.at(spark, lake_root), "incident_warnings", trigger)
+    emergency, vehicle = (_records(spark, data_dir, setup, feed) for feed in (EMERGENCY, VEHICLE))
+    return appended(joins.incident_warnings(emergency, vehicle), setup.lake(spark), "incident_warnings", setup.trigger)
 
 
-def silent_device_alerts(
-    spark: SparkSession,
-    data_dir: str,
-    lake_root: str | None = None,
-    broker: Broker | None = None,
-    trigger: Trigger = DRAIN_BACKLOG,
-) -> DataFrame:
+def silent_device_alerts(spark: SparkSession, data_dir: str, setup: Setup = STANDALONE) -> DataFrame:
     """Raise an alert when a moving vehicle stops reporting, as after a crash, theft or tracker fault."""
-    alerts = sessions.silent_device_alerts(_records(spark, data_dir, broker, VEHICLE))
-    stored = appended(alerts, Lake.at(spark, lake_root), "silent_devices", trigger)
-    horizon = _horizon(_ticks_so_far(spark, data_dir, broker, VEHICLE), TRIP_GAP_S + LATENESS_S)
-    return stored.filter(F.col("last_seen") < horizon)
+    alerts = sessions.silent_device_alerts(_records(spark, data_dir, setup, VEHICLE))
+    return appended(alerts, setup.lake(spark), "silent_devices", setup.trigger)
 
 
-def trip_sessions_stream(
-    spark: SparkSession, data_dir: str, lake_root: str | None = None, trigger: Trigger = DRAIN_BACKLOG
-) -> DataFrame:
+def trip_sessions_stream(spark: SparkSession, data_dir: str, setup: Setup = STANDALONE) -> DataFrame:
     """Follow the landed vehicle feed and emit each trip, with its distance, once it is over."""
     trips = sessions.finished_trips(tables.landed_stream(spark, data_dir, VEHICLE))
-    stored = appended(trips, Lake.at(spark, lake_root), "trips", trigger)
-    horizon = _horizon(positions(tables.landed(spark, data_dir, VEHICLE)), TRIP_GAP_S + LATENESS_S)
-    return stored.filter(F.col("end_time") < horizon)
+    return appended(trips, setup.lake(spark), "trips", setup.trigger)
 
 
-def arrival_alerts_stream(
-    spark: SparkSession, data_dir: str, lake_root: str | None = None, trigger: Trigger = DRAIN_BACKLOG
-) -> DataFrame:
+def arrival_alerts_stream(spark: SparkSession, data_dir: str, setup: Setup = STANDALONE) -> DataFrame:
     """Follow the landed vehicle feed and announce each entry to and exit from the destination area.
 
     Returns the alerts that are more than three minutes older than the newest point.
     """
-    lake = Lake.at(spark, lake_root)
-    query = tracking.start_area_alerts(tables.landed_stream(spark, data_dir, VEHICLE), lake, trigger=trigger)
-    supervise({tracking.ALERTS_TABLE: query})
-    horizon = _horizon(positions(tables.landed(spark, data_dir, VEHICLE)), _SETTLED_S)
-    return tracking.stored_area_alerts(lake).filter(F.col("timestamp") < horizon)
+    alerts = tracking.AreaAlerts(setup.lake(spark))
+    supervise({tracking.ALERTS: alerts.start(tables.landed_stream(spark, data_dir, VEHICLE), setup.trigger)})
+    return alerts.read().filter(F.col("timestamp") < _settled_until(positions(tables.landed(spark, data_dir, VEHICLE))))

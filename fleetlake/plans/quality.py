@@ -6,53 +6,65 @@ from pyspark.sql import functions as F
 from fleetlake.feeds import TRAFFIC, VEHICLE, WEATHER, Feed
 from fleetlake.functions.payloads import decode
 from fleetlake.operators import messages, records, sketches, ticks
+from fleetlake.plans.setups import STANDALONE, Setup
 from fleetlake.sources import tables
-from fleetlake.sources.lake import Lake
 from fleetlake.streaming.running import LATENESS_S
 from fleetlake.upkeep import tables as upkeep
+from fleetlake.upkeep.merging import MergedFeed
 from fleetlake.upkeep.rollups import DailySpeeds
 
 
-def contract_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+def payload_to_text(spark: SparkSession, data_dir: str, setup: Setup = STANDALONE) -> DataFrame:
+    """Show the messages of all topics as text, to see what senders really send."""
+    texts = messages.as_text(setup.all_messages(spark, data_dir))
+    return texts.select("feed", "partition_id", "msg_offset", "key", "value")
+
+
+def topic_reconciliation(spark: SparkSession, data_dir: str, setup: Setup = STANDALONE) -> DataFrame:
+    """Check the data flow: which messages of each topic the lake has, lacks, or has with other values."""
+    return records.reconcile(setup.all_messages(spark, data_dir), tables.all_landed(spark, data_dir))
+
+
+def contract_audit(spark: SparkSession, data_dir: str, setup: Setup = STANDALONE) -> DataFrame:
     """Find where senders and landed schemas disagree: missing, unexpected and mistyped fields."""
-    return messages.audit_fields(tables.all_messages(spark, data_dir))
+    return messages.audit_fields(setup.all_messages(spark, data_dir))
 
 
-def quarantine(spark: SparkSession, data_dir: str, lake_root: str | None = None) -> DataFrame:
+def quarantine(spark: SparkSession, data_dir: str, setup: Setup = STANDALONE) -> DataFrame:
     """Store the good records of all topics, set the bad messages aside, and list those with reasons."""
-    rejected = upkeep.quarantine(tables.all_messages(spark, data_dir), Lake.at(spark, lake_root))
+    rejected = upkeep.quarantine(setup.all_messages(spark, data_dir), setup.lake(spark))
     value_bytes = F.octet_length("value").cast("long").alias("value_bytes")
     return rejected.select("feed", "partition_id", "msg_offset", "reason", value_bytes)
 
 
-def _repaired(feed: Feed, spark: SparkSession, data_dir: str, lake_root: str | None) -> DataFrame:
-    repaired = messages.repair(tables.messages(spark, data_dir, feed), feed)
-    return Lake.at(spark, lake_root).table(f"{feed.name}_repaired").write(repaired)
+def _repaired(feed: Feed, spark: SparkSession, data_dir: str, setup: Setup) -> DataFrame:
+    repaired = messages.repair(setup.topics(data_dir).read(spark, feed), feed)
+    return setup.lake(spark).table(f"{feed.name}_repaired").write(repaired)
 
 
-def feed_repair_weather(spark: SparkSession, data_dir: str, lake_root: str | None = None) -> DataFrame:
+def feed_repair_weather(spark: SparkSession, data_dir: str, setup: Setup = STANDALONE) -> DataFrame:
     """Rebuild the weather table from messages, with the temperatures sent under a misspelt name."""
-    return _repaired(WEATHER, spark, data_dir, lake_root)
+    return _repaired(WEATHER, spark, data_dir, setup)
 
 
-def feed_repair_traffic(spark: SparkSession, data_dir: str, lake_root: str | None = None) -> DataFrame:
+def feed_repair_traffic(spark: SparkSession, data_dir: str, setup: Setup = STANDALONE) -> DataFrame:
     """Rebuild the camera table from messages, with the camera ids that were sent as text."""
-    return _repaired(TRAFFIC, spark, data_dir, lake_root)
+    return _repaired(TRAFFIC, spark, data_dir, setup)
 
 
-def late_arrival_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+def late_arrival_audit(spark: SparkSession, data_dir: str, setup: Setup = STANDALONE) -> DataFrame:
     """Measure disorder and missing offsets per topic partition, against the streams' lateness limit."""
-    return messages.disorder(tables.all_messages(spark, data_dir), LATENESS_S)
+    return messages.disorder(setup.all_messages(spark, data_dir), LATENESS_S)
 
 
-def approx_delivery_lag(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_delivery_lag(spark: SparkSession, data_dir: str, setup: Setup = STANDALONE) -> DataFrame:
     """Estimate how long messages take from device to broker, per feed and day."""
-    return messages.delivery_lag(tables.all_messages(spark, data_dir))
+    return messages.delivery_lag(setup.all_messages(spark, data_dir))
 
 
-def record_dedup(spark: SparkSession, data_dir: str, lake_root: str | None = None) -> DataFrame:
+def record_dedup(spark: SparkSession, data_dir: str, setup: Setup = STANDALONE) -> DataFrame:
     """Undo redelivery in the vehicle feed by storing one row per record id."""
-    return upkeep.deduplicate(tables.landed(spark, data_dir, VEHICLE), VEHICLE, Lake.at(spark, lake_root))
+    return upkeep.deduplicate(tables.landed(spark, data_dir, VEHICLE), VEHICLE, setup.lake(spark))
 
 
 def tick_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -74,18 +86,19 @@ def approx_chatty_devices(spark: SparkSession, data_dir: str) -> DataFrame:
     return sketches.chatty_devices(_landed_by_name(spark, data_dir))
 
 
-def lake_merge_replay(spark: SparkSession, data_dir: str, lake_root: str | None = None) -> DataFrame:
+def lake_merge_replay(spark: SparkSession, data_dir: str, setup: Setup = STANDALONE) -> DataFrame:
     """Upsert the vehicle topic into a copy of the landed table, then replay it: nothing lands twice."""
-    merged = Lake.at(spark, lake_root).table("vehicle_merged")
-    topic = tables.messages(spark, data_dir, VEHICLE)
-    upkeep.start_merged_table(tables.landed(spark, data_dir, VEHICLE), merged)
-    upkeep.merge_messages(topic, VEHICLE, merged)
-    return upkeep.merge_messages(topic, VEHICLE, merged)
+    merged = MergedFeed(setup.lake(spark), VEHICLE)
+    topic = setup.topics(data_dir).read(spark, VEHICLE)
+    merged.start_from(tables.landed(spark, data_dir, VEHICLE))
+    merged.merge(topic)
+    merged.merge(topic)
+    return merged.read()
 
 
-def lake_compact_by_day(spark: SparkSession, data_dir: str, lake_root: str | None = None) -> DataFrame:
+def lake_compact_by_day(spark: SparkSession, data_dir: str, setup: Setup = STANDALONE) -> DataFrame:
     """Rewrite the camera feed into day folders with few files, and summarise each folder."""
-    table = Lake.at(spark, lake_root).table("traffic_by_day")
+    table = setup.lake(spark).table("traffic_by_day")
     compacted = upkeep.compact_by_day(tables.landed(spark, data_dir, TRAFFIC), table)
     return compacted.groupBy("event_date").agg(
         F.count("*").alias("row_count"),
@@ -97,9 +110,8 @@ def lake_compact_by_day(spark: SparkSession, data_dir: str, lake_root: str | Non
     )
 
 
-def daily_rollup_upsert(spark: SparkSession, data_dir: str, lake_root: str | None = None) -> DataFrame:
+def daily_rollup_upsert(spark: SparkSession, data_dir: str, setup: Setup = STANDALONE) -> DataFrame:
     """Bring the per-device daily table up to date with the vehicle topic, building it first if absent."""
-    daily = DailySpeeds.of(Lake.at(spark, lake_root))
-    if not daily.figures.exists():
-        daily.rebuild(tables.landed(spark, data_dir, VEHICLE))
-    return daily.update(decode(tables.messages(spark, data_dir, VEHICLE), VEHICLE.schema))
+    daily = DailySpeeds(setup.lake(spark))
+    daily.start_from(tables.landed(spark, data_dir, VEHICLE))
+    return daily.update(decode(setup.topics(data_dir).read(spark, VEHICLE), VEHICLE.schema))

@@ -13,6 +13,21 @@ from fleetlake.plans.shared_sql import (
 )
 
 
+def _reconciled(feed: Feed) -> str:
+    is_equal = " AND ".join(f"stored.{name} IS NOT DISTINCT FROM sent.{name}" for name in feed.columns)
+    return f"""
+        SELECT '{feed.table}' AS feed, state, sum(copies)::BIGINT AS messages, count(*) AS records
+        FROM (SELECT copies,
+                     CASE WHEN id IS NULL THEN 'without_id'
+                          WHEN EXISTS (FROM {landed(feed)} stored WHERE {is_equal}) THEN 'landed'
+                          WHEN id IN (SELECT id FROM {feed.table}) THEN 'different' ELSE 'missing' END AS state
+              FROM (SELECT *, count(*) AS copies FROM {decoded(feed)} GROUP BY ALL) sent)
+        GROUP BY state"""
+
+
+TOPIC_RECONCILIATION = f"SELECT * FROM {for_each_feed(_reconciled)}"
+
+
 def _field_issues(feed: Feed) -> str:
     lost = ", ".join(
         f"CASE WHEN {name} IS NULL AND json_type(body, '$.{name}') <> 'NULL' THEN '{name}' END"

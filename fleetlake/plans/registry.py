@@ -2,10 +2,23 @@
 
 import inspect
 
-from fleetlake.plans import devices, environment, fleet, incidents, ingest, learning, live, movement, quality, serving, traffic
+from fleetlake.plans import (
+    devices,
+    environment,
+    fleet,
+    incidents,
+    ingest,
+    learning,
+    live,
+    movement,
+    quality,
+    serving,
+    traffic,
+)
 
 AREAS = (ingest, serving, quality, devices, movement, fleet, traffic, environment, incidents, live, learning)
 
+# Every public function of an area is a job.
 JOBS = {
     name: job
     for area in AREAS

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from fleetlake.feeds import TRAFFIC, VEHICLE
 from fleetlake.operators import footprints, roads, sketches, traffic
 from fleetlake.operators.points import points, with_hops
-from fleetlake.sources.lake import Lake
+from fleetlake.plans.setups import STANDALONE, Setup
 from fleetlake.sources.tables import landed
 from fleetlake.workspace import materialize
 
@@ -35,9 +35,9 @@ def fastest_routes(spark: SparkSession, data_dir: str) -> DataFrame:
     return traffic.fastest_routes(landed(spark, data_dir, VEHICLE))
 
 
-def approx_active_vehicles(spark: SparkSession, data_dir: str, lake_root: str | None = None) -> DataFrame:
+def approx_active_vehicles(spark: SparkSession, data_dir: str, setup: Setup = STANDALONE) -> DataFrame:
     """Store a sketch of the vehicles per cell and day, and estimate every roll-up from the sketches."""
-    table = Lake.at(spark, lake_root).table("vehicle_sketches")
+    table = setup.lake(spark).table("vehicle_sketches")
     return sketches.active_vehicles(table.write(sketches.vehicle_sketches(landed(spark, data_dir, VEHICLE))))
 
 
@@ -51,9 +51,9 @@ def similar_route_devices(spark: SparkSession, data_dir: str) -> DataFrame:
     return footprints.similar_devices(landed(spark, data_dir, VEHICLE))
 
 
-def road_network_inference(spark: SparkSession, data_dir: str, lake_root: str | None = None) -> DataFrame:
+def road_network_inference(spark: SparkSession, data_dir: str, setup: Setup = STANDALONE) -> DataFrame:
     """Learn and store road centre lines and junctions from the tracks, and snap every trip onto them."""
-    lake = Lake.at(spark, lake_root)
+    lake = setup.lake(spark)
     hops = materialize(with_hops(points(landed(spark, data_dir, VEHICLE))))
     network = roads.infer_network(hops)
     lake.table("road_nodes").write(network.nodes)

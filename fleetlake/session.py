@@ -1,14 +1,19 @@
 """Spark sessions for the command line and the tests. The library works with any session."""
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 DEFAULT_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # Unlike the legacy INT96 encoding, this one has statistics, so time filters skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # These two let all streams of a session share their generated code instead of compiling it anew.
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.ui.enabled": "false",
 }
 
@@ -18,12 +23,12 @@ def cluster_session(app_name: str = "fleetlake") -> SparkSession:
     return SparkSession.builder.appName(app_name).config(map=DEFAULT_SETTINGS).getOrCreate()
 
 
-def local_session(
-    cores: int = 8, memory: str = "8g", settings: Mapping[str, str] | None = None
-) -> SparkSession:
+def local_session(cores: int = 8, memory: str = "8g", settings: Mapping[str, str] | None = None) -> SparkSession:
     """A session on this machine, sized for its cores."""
     local_settings = {
         "spark.driver.memory": memory,
+        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -Xmn1g -XX:ReservedCodeCacheSize=512m",
+        "spark.buffer.pageSize": "2m",
         "spark.sql.shuffle.partitions": str(cores),
         "spark.ui.showConsoleProgress": "false",
         "spark.python.sql.dataFrameDebugging.enabled": "false",
@@ -32,6 +37,11 @@ def local_session(
     return builder.config(map={**DEFAULT_SETTINGS, **local_settings, **(settings or {})}).getOrCreate()
 
 
+def is_single_process(spark: SparkSession) -> bool:
+    """Whether the session runs its tasks itself, without executors."""
+    return spark.sparkContext.master.split("[")[0] == "local"
+
+
 @contextmanager
 def temporary_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply SQL settings inside a ``with`` block. A stream started there keeps them for its life."""
@@ -46,3 +56,12 @@ def temporary_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iter
                 spark.conf.unset(key)
             else:
                 spark.conf.set(key, value)
+
+
+def side_by_side[Item, Result](
+    spark: SparkSession, work: Callable[[Item], Result], items: Iterable[Item]
+) -> list[Result]:
+    """``work`` for each item at the same time, so that one job's last tasks do not leave the cluster idle."""
+    with ThreadPoolExecutor() as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(work), item) for item in items]
+        return [job.result() for job in running]

@@ -29,17 +29,15 @@ FORMAT_OPTIONS = {
 ROWS_PER_FILE = 1_000_000
 
 
-def export(
-    rows: DataFrame, lake: Lake, name: str, file_format: str = "csv", replace: bool = False
-) -> DataFrame:
-    """Write ``rows`` to ``<root>/output/<name>`` and return them as read back from there.
+def export(rows: DataFrame, lake: Lake, name: str, file_format: str = "csv") -> DataFrame:
+    """Write ``rows`` under ``<root>/output/<name>``, replacing any earlier export, and read them back.
 
-    An earlier export of that name is an error unless the caller asks to ``replace`` it.
+    The export is a new version of that folder. It takes the earlier one's place at the moment that it
+    is complete, so a failed export leaves the last good one and a tool in mid-read is not disturbed.
     """
-    path = lake.output(name)
-    mode = "overwrite" if replace else "errorifexists"
-    rows.write.save(path, file_format, mode, maxRecordsPerFile=ROWS_PER_FILE, **FORMAT_OPTIONS[file_format])
-    return read_export(lake.spark, path, rows.schema, file_format)
+    versions = lake.output(name)
+    rows.write.save(versions.next_path(), file_format, maxRecordsPerFile=ROWS_PER_FILE, **FORMAT_OPTIONS[file_format])
+    return read_export(lake.spark, versions.current_path(), rows.schema, file_format)
 
 
 def read_export(spark: SparkSession, path: str, schema: StructType, file_format: str = "csv") -> DataFrame:

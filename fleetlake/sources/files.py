@@ -1,15 +1,18 @@
 """Folders on any file system that Spark can reach: local disks, HDFS or an object store."""
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 
-def _open(spark: SparkSession, path: str):
+def _open(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+    """Hadoop's file system and path objects for ``path``. PySpark has no file API of its own."""
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
 def exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or folder at ``path``."""
     file_system, location = _open(spark, path)
     return file_system.exists(location)
 
@@ -38,7 +41,24 @@ def stream_parquet(spark: SparkSession, path: str, schema: StructType | str, **o
     return spark.readStream.schema(schema).options(**options).parquet(path)
 
 
-def remove_folder(spark: SparkSession, path: str) -> None:
-    """Remove a folder that this run has written itself."""
+def make_folder(spark: SparkSession, path: str) -> None:
+    """Create a folder with its parents, unless it exists."""
     file_system, location = _open(spark, path)
-    file_system.delete(location, True)
+    file_system.mkdirs(location)
+
+
+class OwnFolder:
+    """A folder that this run is about to write. Such folders are all that the library ever removes."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.path = path
+        self._file_system, self._location = _open(spark, path)
+        if self._file_system.exists(self._location):
+            raise FileExistsError(path)
+
+    def remove(self) -> None:
+        self._file_system.delete(self._location, True)
+
+    def remove_on_exit(self) -> None:
+        """Remove the folder when the application ends, as lazy results may read it until then."""
+        self._file_system.deleteOnExit(self._location)

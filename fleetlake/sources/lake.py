@@ -2,16 +2,15 @@
 
 ::
 
-    data/<feed>/          landed feeds, appended by the ingest
-    checkpoints/<name>/   progress and state of each stream
-    live/<name>/          results appended by streaming jobs
-    tables/<name>/v<n>/   derived tables, one folder per version
-    models/<name>/v<n>/   fitted models
-    output/<name>/        exports for reporting tools
+    data/<feed>/           landed feeds, appended by the ingest
+    checkpoints/<name>/    progress and state of each stream
+    live/<name>/           results appended by streaming jobs
+    tables/<name>/v=<n>/   derived tables, one folder per version
+    models/<name>/v=<n>/   fitted models
+    output/<name>/v=<n>/   exports for reporting tools
 """
 
 import re
-from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,55 +18,14 @@ from pyspark.sql.types import StructType
 
 from fleetlake.feeds import Feed
 from fleetlake.sources import files
+from fleetlake.sources.versions import PartitionedTable, VersionedTable, Versions
 from fleetlake.workspace import fresh_folder
 
 
-@dataclass(frozen=True)
-class VersionedTable:
-    """A Parquet table that is replaced by writing a new version beside the old ones.
-
-    A version counts once Spark has marked its folder with ``_SUCCESS``. So readers never see half a
-    write, a job can read the table that it replaces, and an interrupted job damages nothing.
-    """
-
-    spark: SparkSession
-    root: str
-
-    def _started_versions(self) -> list[int]:
-        names = files.subfolders(self.spark, self.root)
-        return sorted((int(name[1:]) for name in names if re.fullmatch(r"v\d+", name)), reverse=True)
-
-    def _path(self, version: int) -> str:
-        return f"{self.root}/v{version:06d}"
-
-    def current_path(self) -> str | None:
-        """The folder of the newest complete version, if there is one."""
-        paths = map(self._path, self._started_versions())
-        return next((path for path in paths if files.exists(self.spark, f"{path}/_SUCCESS")), None)
-
-    def next_path(self) -> str:
-        """The folder for a new version."""
-        return self._path(max(self._started_versions(), default=0) + 1)
-
-    def exists(self) -> bool:
-        return self.current_path() is not None
-
-    def read(self, schema: StructType | str | None = None) -> DataFrame:
-        """The newest complete version. Giving the schema saves Spark a look into the files."""
-        path = self.current_path()
-        if path is None:
-            raise FileNotFoundError(f"No complete version of {self.root}")
-        return self.spark.read.load(path, "parquet", schema)
-
-    def write(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
-        """Store ``rows`` as the next version and return them as stored."""
-        path = self.next_path()
-        rows.write.partitionBy(*partition_by).parquet(path)
-        return self.spark.read.schema(rows.schema).parquet(path).select(rows.columns)
-
-
 @dataclass(frozen=True)
 class Lake:
+    """Names the folders under ``root``, and reads the landed feeds."""
+
     spark: SparkSession
     root: str
 
@@ -94,14 +52,17 @@ class Lake:
     def live(self, name: str) -> str:
         return self._folder("live", name)
 
-    def output(self, name: str) -> str:
-        return self._folder("output", name)
-
     def table(self, name: str) -> VersionedTable:
         return VersionedTable(self.spark, self._folder("tables", name))
 
-    def new_model_folder(self, name: str) -> str:
-        return VersionedTable(self.spark, self._folder("models", name)).next_path()
+    def partitioned_table(self, name: str, schema: StructType, column: str) -> PartitionedTable:
+        return PartitionedTable(self.spark, self._folder("tables", name), schema, column)
+
+    def model(self, name: str) -> Versions:
+        return Versions(self.spark, self._folder("models", name))
+
+    def output(self, name: str) -> Versions:
+        return Versions(self.spark, self._folder("output", name))
 
     def scan(self, feed: Feed) -> DataFrame:
         """The committed rows of a landed feed, safe to read while the ingest runs.

@@ -1,17 +1,17 @@
 """The input tables of a job, found by name in one folder.
 
 A landed feed is ``<feed>_data.parquet`` or, as in a lake's ``data`` folder, plain ``<feed>_data``.
-Topic dumps are ``<feed>_messages.parquet``, and unpublished readings ``sensor_readings.parquet``.
+Readings that have not been published yet are ``sensor_readings.parquet``.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 
 from fleetlake.feeds import FEEDS, Feed
 from fleetlake.sources import files
-from fleetlake.sources.brokers import MessageTables
 
 
 def table_path(spark: SparkSession, data_dir: str, name: str) -> str:
+    """Where the table ``name`` lies, with or without a suffix."""
     with_suffix = f"{data_dir}/{name}.parquet"
     return with_suffix if files.exists(spark, with_suffix) else f"{data_dir}/{name}"
 
@@ -28,18 +28,10 @@ def landed_stream(spark: SparkSession, data_dir: str, feed: Feed) -> DataFrame:
 
 
 def all_landed(spark: SparkSession, data_dir: str) -> dict[Feed, DataFrame]:
+    """The records of every feed."""
     return {feed: landed(spark, data_dir, feed) for feed in FEEDS}
 
 
-def messages(spark: SparkSession, data_dir: str, feed: Feed) -> DataFrame:
-    """The raw messages of one feed's topic."""
-    return MessageTables(data_dir).read(spark, feed)
-
-
-def all_messages(spark: SparkSession, data_dir: str) -> dict[Feed, DataFrame]:
-    return {feed: messages(spark, data_dir, feed) for feed in FEEDS}
-
-
 def sensor_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """One wide row per tick, as the sender has it before splitting it into feeds."""
     return spark.read.parquet(table_path(spark, data_dir, "sensor_readings"))

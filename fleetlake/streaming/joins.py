@@ -36,7 +36,7 @@ def incident_warnings(
     pairs = join_nearby(
         with_event_time(reports.select("incidentId", "type", *POINT)),
         with_event_time(positions(vehicle).select(*POINT)),
-        Reach(radius_km, after_s=within_s),
+        Reach(radius_km, after_s=within_s, bucket_scale=2),
     )
     return pairs.filter(F.col("near_deviceId") != F.col("deviceId")).select(
         "incidentId",

@@ -12,6 +12,7 @@ from pyspark.sql.streaming import StreamingQuery
 from fleetlake.feeds import FEEDS, GPS, MISSPELT_FIELDS, UNSENT_FIELDS, Feed
 from fleetlake.functions.geo import with_position
 from fleetlake.functions.payloads import encode
+from fleetlake.session import side_by_side
 from fleetlake.sources.brokers import Broker
 from fleetlake.sources.lake import Lake
 from fleetlake.streaming.running import DRAIN_BACKLOG, Trigger, start
@@ -56,7 +57,8 @@ def publish_readings(readings: DataFrame, broker: Broker, key: str = "id") -> di
     Use ``key="deviceId"`` to keep each device's messages in one topic partition.
     """
     delivered, errors = {}, {}
-    for feed in FEEDS:
+
+    def publish(feed: Feed) -> None:
         topic, sent = broker.topic(feed), Observation()
         messages = encode(feed_records(readings, feed), key).observe(sent, F.count("*").alias("messages"))
         try:
@@ -66,6 +68,8 @@ def publish_readings(readings: DataFrame, broker: Broker, key: str = "id") -> di
             errors[topic] = error
         else:
             delivered[topic] = sent.get["messages"]
+
+    side_by_side(readings.sparkSession, publish, FEEDS)
     if errors:
         raise DeliveryFailure(errors, delivered) from next(iter(errors.values()))
     return delivered

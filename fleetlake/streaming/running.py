@@ -6,7 +6,7 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from fleetlake.session import temporary_settings
+from fleetlake.session import is_single_process, temporary_settings
 from fleetlake.sources.lake import Lake
 
 # How long a stream waits, in event time, for records that arrive out of order.
@@ -16,15 +16,20 @@ LATENESS_S = 120
 Trigger = Mapping[str, object]
 DRAIN_BACKLOG: Trigger = {"availableNow": True}
 
-# Settings that a stream gets unless the session has its own.
-STREAM_DEFAULTS = {
-    # State on disk instead of on the heap, so that a large backlog cannot exhaust memory.
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
+_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+# State on disk instead of on the heap, so that a large backlog cannot exhaust memory. With this
+# store, a join can also keep its state in one instance per partition instead of four.
+_STATE_ON_DISK = {
+    _STATE_STORE: "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    # Merge each task's rows into sessions before the shuffle, so that a busy device is no hot spot.
-    "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
+    "spark.sql.streaming.join.stateFormatVersion": "3",
+}
+# For ``file:`` paths, Hadoop keeps checksums already, and its default way to rename starts processes.
+_CHECKPOINT_ON_MOUNTED_DISK = {
+    "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
+    ),
 }
 
 _POLL_S = 0.05
@@ -38,17 +43,29 @@ class StreamFailure(RuntimeError):
         self.stream = stream
 
 
-def with_event_time(records: DataFrame, lateness_s: int = LATENESS_S) -> DataFrame:
+def with_event_time(records: DataFrame, lateness_s: float = LATENESS_S) -> DataFrame:
     """Declare ``timestamp`` as event time. Only stateful steps after this drop late rows."""
     return records.withWatermark("timestamp", f"{lateness_s} seconds")
 
 
+def stream_defaults(spark: SparkSession, checkpoint: str) -> dict[str, str]:
+    """The settings that a stream gets because the session has no others."""
+    # Merge each task's rows into sessions before the shuffle, so that a busy device is no hot spot.
+    defaults = {"spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true"}
+    if spark.conf.get(_STATE_STORE, None) is None:
+        defaults |= _STATE_ON_DISK
+    if checkpoint.startswith("file:"):
+        defaults |= _CHECKPOINT_ON_MOUNTED_DISK
+    if is_single_process(spark):
+        defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+    return {key: value for key, value in defaults.items() if spark.conf.get(key, None) is None}
+
+
 def start(
     spark: SparkSession, writer: DataStreamWriter, checkpoint: str, trigger: Trigger = DRAIN_BACKLOG
 ) -> StreamingQuery:
     """Start a stream, or resume it where ``checkpoint`` says that it stopped."""
-    unset = {key: value for key, value in STREAM_DEFAULTS.items() if spark.conf.get(key, None) is None}
-    with temporary_settings(spark, unset):
+    with temporary_settings(spark, stream_defaults(spark, checkpoint)):
         return writer.trigger(**trigger).start(checkpointLocation=checkpoint)
 
 
@@ -65,6 +82,7 @@ def appended(results: DataFrame, lake: Lake, name: str, trigger: Trigger = DRAIN
 
 
 def stop_all(queries: Mapping[str, StreamingQuery]) -> None:
+    """Stop the streams. A batch that is cut short is done again on the next start."""
     for query in queries.values():
         query.stop()
 

@@ -1,7 +1,7 @@
 """What is known when a device falls silent: that its trip is over, or that something is wrong.
 
 Both jobs use Spark's session windows, which close by the watermark alone and keep a few numbers per
-open session. No device's rows are ever gathered, so an id that never falls silent does no harm.
+open session. So an id that many vehicles share, and that never falls silent, builds up no state.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -11,13 +11,17 @@ from fleetlake.feeds import TICK, TRIP_GAP_S
 from fleetlake.functions.clock import seconds_between, shifted
 from fleetlake.functions.geo import distance_km
 from fleetlake.operators.points import POINT, POINT_ORDER, is_plausible, positions, ticked
-from fleetlake.streaming.running import with_event_time
+from fleetlake.streaming.running import LATENESS_S, with_event_time
+
+# A tick at the very end of a session still prolongs it, so the watermark has to pass that end and
+# not just reach it. Watermarks move in whole milliseconds.
+_SESSION_LATENESS_S = LATENESS_S + 0.001
 
 
 def silent_device_alerts(vehicle: DataFrame, silence_s: int = TRIP_GAP_S) -> DataFrame:
     """An alert whenever a device's last tick before a silence of over ``silence_s`` shows it moving."""
     return (
-        with_event_time(ticked(vehicle).select(*TICK, "speed"))
+        with_event_time(ticked(vehicle).select(*TICK, "speed"), _SESSION_LATENESS_S)
         .groupBy("deviceId", F.session_window("timestamp", f"{silence_s} seconds"))
         .agg(F.max(F.struct("timestamp", "speed")).alias("last"))
         .filter(F.col("last.speed") > 0)
@@ -30,42 +34,16 @@ def silent_device_alerts(vehicle: DataFrame, silence_s: int = TRIP_GAP_S) -> Dat
     )
 
 
-def _plausible_km(start: Column, end: Column) -> Column:
-    km = distance_km(start, end)
-    return F.when(is_plausible(km, seconds_between(start.timestamp, end.timestamp)), km).otherwise(0.0)
-
-
-def _stretches(track: DataFrame) -> DataFrame:
-    """Per device and period of one trip gap: its distinct points, and the distance of the hops to them.
+def finished_trips(vehicle: DataFrame) -> DataFrame:
+    """Each trip with its points and driven distance, as soon as no later point can belong to it.
 
-    A period comes out when the watermark has passed it, so its points can be put in order. Its window
-    also covers the period before, of which only the last point is kept, as the start of the first hop.
+    Distance needs the points in order. They are sorted one second at a time, and the summaries of
+    the seconds one trip gap at a time, so the points of a whole trip are never held together.
     """
-    point = F.struct(*POINT_ORDER)
-    is_own = F.col("timestamp") >= shifted("window.start", TRIP_GAP_S)
-    periods = (
-        track.select("*", F.window("timestamp", f"{2 * TRIP_GAP_S} seconds", f"{TRIP_GAP_S} seconds"))
-        .groupBy("deviceId", "window")
-        .agg(
-            F.sort_array(F.collect_set(F.when(is_own, point))).alias("ends"),
-            F.max(F.when(~is_own, point)).alias("before"),
-        )
-    )
-    hops_km = F.zip_with(F.concat(F.array("before"), "ends"), "ends", _plausible_km)
-    return periods.filter(F.size("ends") > 0).select(
-        "deviceId",
-        F.window_time("window").alias("timestamp"),
-        F.size("ends").alias("points"),
-        F.aggregate(hops_km, F.lit(0.0), lambda total, km: total + km).alias("distance_km"),
-    )
-
-
-def finished_trips(vehicle: DataFrame) -> DataFrame:
-    """Each trip with its points and driven distance, as soon as no later point can belong to it."""
-    track = with_event_time(positions(vehicle).select(*POINT))
+    track = with_event_time(positions(vehicle).select(*POINT), _SESSION_LATENESS_S)
     # Sightings mark out the sessions. A stretch is dated at the end of its period, which lies inside
     # its trip's session; it adds its totals to that session without prolonging it.
-    parts = track.select(*TICK).unionByName(_stretches(track), allowMissingColumns=True)
+    parts = track.select(*TICK).unionByName(_stretches(_seconds(track)), allowMissingColumns=True)
     is_sighting = F.isnull("points")
     gap = F.when(is_sighting, F.make_interval(secs=F.lit(TRIP_GAP_S))).otherwise(F.make_interval(secs=F.lit(1e-6)))
     seen_at = F.when(is_sighting, F.col("timestamp"))
@@ -80,3 +58,58 @@ def finished_trips(vehicle: DataFrame) -> DataFrame:
         .filter(F.isnotnull("points") & F.isnotnull("start_time"))
         .drop("session_window")
     )
+
+
+def _total(values: Column) -> Column:
+    return F.aggregate(values, F.lit(0.0), lambda total, value: total + value)
+
+
+def _hops_km(starts: Column, ends: Column) -> Column:
+    """The length of the plausible hops from each point in ``starts`` to its counterpart in ``ends``."""
+
+    def plausible_km(start: Column, end: Column) -> Column:
+        km = distance_km(start, end)
+        return F.when(is_plausible(km, seconds_between(start.timestamp, end.timestamp)), km).otherwise(0.0)
+
+    return _total(F.zip_with(starts, ends, plausible_km))
+
+
+def _seconds(track: DataFrame) -> DataFrame:
+    """Per device and ``second`` that the watermark has passed: its first and last point, points and distance."""
+    line = F.col("line")
+    summary = F.struct(
+        F.element_at(line, 1).alias("first"),
+        F.element_at(line, -1).alias("last"),
+        F.size(line).alias("points"),
+        _hops_km(F.slice(line, 1, F.size(line) - 1), F.slice(line, 2, F.size(line))).alias("km"),
+    )
+    return (
+        track.groupBy("deviceId", F.window("timestamp", "1 second"))
+        .agg(F.sort_array(F.collect_set(F.struct(*POINT_ORDER))).alias("line"))
+        .select("deviceId", F.window_time("window").alias("timestamp"), summary.alias("second"))
+    )
+
+
+def _stretches(seconds: DataFrame) -> DataFrame:
+    """Per device and period of one trip gap: its ``points``, and the ``distance_km`` of the hops to them.
+
+    A period's window also covers the period before, of which only the last point is kept, as the
+    start of the first hop.
+    """
+    own, second = F.col("own"), F.col("second")
+    is_own = F.col("timestamp") >= shifted("window.start", TRIP_GAP_S)
+    periods = (
+        seconds.select("*", F.window("timestamp", f"{2 * TRIP_GAP_S} seconds", f"{TRIP_GAP_S} seconds"))
+        .groupBy("deviceId", "window")
+        .agg(
+            F.sort_array(F.collect_list(F.when(is_own, second))).alias("own"),
+            F.max(F.when(~is_own, second["last"])).alias("before"),
+        )
+    )
+    between_seconds_km = _hops_km(F.concat(F.array("before"), own["last"]), own["first"])
+    return periods.filter(F.size(own) > 0).select(
+        "deviceId",
+        F.window_time("window").alias("timestamp"),
+        _total(own["points"]).cast("long").alias("points"),
+        (_total(own["km"]) + between_seconds_km).alias("distance_km"),
+    )

@@ -11,11 +11,13 @@ from fleetlake.functions.geo import ARRIVAL_RADIUS_KM, DESTINATION, Place
 from fleetlake.operators.points import POINT, positions
 from fleetlake.operators.trips import area_crossings
 from fleetlake.sources import files
-from fleetlake.sources.lake import Lake, VersionedTable
+from fleetlake.sources.lake import Lake
+from fleetlake.sources.versions import VersionedTable
 from fleetlake.streaming.running import DRAIN_BACKLOG, Trigger, start, with_event_time
 
-POSITIONS_TABLE = "latest_position"
-ALERTS_TABLE = "arrival_alerts"
+POSITIONS = "latest_position"
+POSITION_SCHEMA = "deviceId STRING, timestamp TIMESTAMP, id STRING, lat DOUBLE, lon DOUBLE, speed DOUBLE"
+ALERTS = "arrival_alerts"
 ALERT_SCHEMA = "deviceId STRING, timestamp TIMESTAMP, lat DOUBLE, lon DOUBLE, event STRING, visit BIGINT"
 
 
@@ -32,68 +34,83 @@ class DeviceTable:
     for readers that are still at work.
     """
 
-    def __init__(self, table: VersionedTable, versions_kept: int = 100):
-        self._table, self._versions_kept, self._written = table, versions_kept, deque()
+    def __init__(self, table: VersionedTable, schema: str, versions_kept: int = 100):
+        self._table = table
+        self._schema = schema
+        self._versions_kept = versions_kept
+        self._written: deque[files.OwnFolder] = deque()
+
+    def read(self) -> DataFrame:
+        """One row per device; none before the first upsert."""
+        if not self._table.exists():
+            return literal_rows(self._table.spark, [], self._schema)
+        return self._table.read(self._schema)
 
     def upsert(self, changes: DataFrame) -> None:
-        if self._table.exists():
-            changes = changes.unionByName(self._table.read(changes.schema))
-        path = self._table.next_path()
-        greatest_per_device(changes).write.parquet(path)
-        self._written.append(path)
+        """Store each change that is greater than its device's stored row."""
+        version = files.OwnFolder(self._table.spark, self._table.next_path())
+        greatest_per_device(changes.unionByName(self.read())).write.parquet(version.path)
+        self._written.append(version)
         if len(self._written) > self._versions_kept:
-            files.remove_folder(self._table.spark, self._written.popleft())
+            self._written.popleft().remove()
+
+
+def position_table(lake: Lake) -> DeviceTable:
+    """The lake's table of last known positions."""
+    return DeviceTable(lake.table(POSITIONS), POSITION_SCHEMA)
 
 
 def start_position_tracking(vehicle: DataFrame, lake: Lake, trigger: Trigger = DRAIN_BACKLOG) -> StreamingQuery:
-    """Keep every device's last known position in the lake's table ``latest_position``.
+    """Keep the ``position_table`` up to date with a stream of vehicle records.
 
     There is no watermark: a late row is never dropped, and never replaces a newer one.
     """
     latest = greatest_per_device(positions(vehicle).select("deviceId", "timestamp", "id", "lat", "lon", "speed"))
-    table = DeviceTable(lake.table(POSITIONS_TABLE))
+    table = position_table(lake)
     writer = latest.writeStream.outputMode("update").foreachBatch(lambda changed, _: table.upsert(changed))
-    return start(lake.spark, writer, lake.checkpoint(POSITIONS_TABLE), trigger)
+    return start(lake.spark, writer, lake.checkpoint(POSITIONS), trigger)
 
 
-def start_area_alerts(
-    vehicle: DataFrame,
-    lake: Lake,
-    place: Place = DESTINATION,
-    radius_km: float = ARRIVAL_RADIUS_KM,
-    trigger: Trigger = DRAIN_BACKLOG,
-) -> StreamingQuery:
-    """Append an alert to ``live/arrival_alerts`` whenever a device enters or leaves the area.
+class AreaAlerts:
+    """An alert in ``live/arrival_alerts`` whenever a device enters or leaves the area around ``place``.
 
     The stream's state holds points back until the watermark passes them, so each batch is complete
-    and later than the one before. It then goes through the sliced table operator, which continues
-    from each device's last alert; those are kept with the checkpoint.
+    and later than the one before. It then goes through the same sliced operator as a table would,
+    which continues from each device's last alert. Those are kept with the checkpoint.
     """
-    checkpoint = lake.checkpoint(ALERTS_TABLE)
-    last_alerts = VersionedTable(lake.spark, f"{checkpoint}/last_alerts")
-    memory = DeviceTable(last_alerts)
-
-    def announce(settled: DataFrame, batch_id: int) -> None:
-        # The memory moves on only after the alerts are stored, so a replayed batch either finds
-        # them complete or works them out again from the same memory.
-        path = f"{lake.live(ALERTS_TABLE)}/batch={batch_id}"
-        try:
-            if not settled.persist().count():
-                return
-            if not files.exists(lake.spark, f"{path}/_SUCCESS"):
-                earlier = last_alerts.read(ALERT_SCHEMA) if last_alerts.exists() else None
-                area_crossings(settled, earlier, place, radius_km).write.parquet(path, mode="overwrite")
-        finally:
-            settled.unpersist()
-        memory.upsert(lake.spark.read.schema(ALERT_SCHEMA).parquet(path))
 
-    settled_points = with_event_time(positions(vehicle).select(*POINT)).groupBy(*POINT).count()
-    return start(lake.spark, settled_points.writeStream.foreachBatch(announce), checkpoint, trigger)
+    def __init__(self, lake: Lake, place: Place = DESTINATION, radius_km: float = ARRIVAL_RADIUS_KM):
+        self._spark, self._place, self._radius_km = lake.spark, place, radius_km
+        self._folder, self._checkpoint = lake.live(ALERTS), lake.checkpoint(ALERTS)
+        self._last_alerts = DeviceTable(VersionedTable(lake.spark, f"{self._checkpoint}/last_alerts"), ALERT_SCHEMA)
+
+    def start(self, vehicle: DataFrame, trigger: Trigger = DRAIN_BACKLOG) -> StreamingQuery:
+        """Follow a stream of vehicle records."""
+        settled_points = with_event_time(positions(vehicle).select(*POINT)).groupBy(*POINT).count()
+        return start(self._spark, settled_points.writeStream.foreachBatch(self.announce), self._checkpoint, trigger)
 
+    def announce(self, settled_points: DataFrame, batch_id: int) -> None:
+        """Store the alerts of one batch, once however often the batch is replayed.
 
-def stored_area_alerts(lake: Lake) -> DataFrame:
-    """All alerts that ``start_area_alerts`` has stored."""
-    path = lake.live(ALERTS_TABLE)
-    if not files.exists(lake.spark, path):
-        return literal_rows(lake.spark, [], ALERT_SCHEMA)
-    return lake.spark.read.schema(ALERT_SCHEMA).parquet(path).drop("batch")
+        The last alerts move on only after the batch is stored, so a replay either finds the batch
+        complete or works it out again from the same start.
+        """
+        batch = VersionedTable(self._spark, f"{self._folder}/batch={batch_id}")
+        try:
+            # Counting reads the whole batch, which Spark needs in order to commit the stream's state.
+            if not settled_points.persist().count():
+                return
+            if not batch.exists():
+                batch.write(area_crossings(settled_points, self._last_alerts.read(), self._place, self._radius_km))
+        finally:
+            settled_points.unpersist()
+        self._last_alerts.upsert(batch.read(ALERT_SCHEMA))
+
+    def read(self) -> DataFrame:
+        """All alerts stored so far."""
+        names = files.subfolders(self._spark, self._folder)
+        batches = (VersionedTable(self._spark, f"{self._folder}/{name}") for name in names)
+        paths = [batch.current_path() for batch in batches if batch.exists()]
+        if not paths:
+            return literal_rows(self._spark, [], ALERT_SCHEMA)
+        return self._spark.read.load(paths, "parquet", ALERT_SCHEMA)

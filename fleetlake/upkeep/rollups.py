@@ -1,22 +1,24 @@
 """A per-device daily table that is corrected, not rebuilt, when late or replayed records arrive."""
 
-from dataclasses import dataclass
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DateType, LongType
 
-from fleetlake.feeds import TICK
+from fleetlake.feeds import NUMBER, TEXT, TICK, TIME, schema_of
 from fleetlake.functions.clock import utc_day
 from fleetlake.functions.columns import all_present
-from fleetlake.sources.lake import Lake, VersionedTable
+from fleetlake.sources.lake import Lake
 from fleetlake.workspace import materialize
 
-_READING = [*TICK, "speed"]
+_READING_SCHEMA = schema_of(deviceId=TEXT, timestamp=TIME, speed=NUMBER, day=DateType())
+_FIGURE_SCHEMA = schema_of(
+    deviceId=TEXT, day=DateType(), readings=LongType(), mean_speed=NUMBER, top_speed=NUMBER, last_time=TIME, change=TEXT
+)
 _KEY = ["deviceId", "day"]
 
 
 def _readings(vehicle: DataFrame) -> DataFrame:
-    return vehicle.filter(all_present(*_READING)).select(*_READING).distinct().withColumn("day", utc_day())
+    return vehicle.filter(all_present(*TICK, "speed")).select(*TICK, "speed", utc_day().alias("day"))
 
 
 def _figures(readings: DataFrame) -> DataFrame:
@@ -25,32 +27,24 @@ def _figures(readings: DataFrame) -> DataFrame:
         F.avg("speed").alias("mean_speed"),
         F.max("speed").alias("top_speed"),
         F.max("timestamp").alias("last_time"),
-        F.lit("unchanged").alias("change"),
     )
 
 
-def _by_day(rows: DataFrame) -> DataFrame:
-    return rows.hint("rebalance", "day")
-
-
-@dataclass(frozen=True)
 class DailySpeeds:
-    """Speed figures per device and day, and the distinct readings behind them, in day folders.
+    """Speed ``figures`` per device and day, and the distinct ``readings`` behind them, in day folders.
 
     ``change`` says what updates have last done to a row: ``inserted``, ``updated`` or ``unchanged``.
     """
 
-    figures: VersionedTable
-    readings: VersionedTable
+    def __init__(self, lake: Lake):
+        self.figures = lake.partitioned_table("daily_speeds", _FIGURE_SCHEMA, "day")
+        self.readings = lake.partitioned_table("daily_speeds_readings", _READING_SCHEMA, "day")
 
-    @classmethod
-    def of(cls, lake: Lake) -> "DailySpeeds":
-        return cls(lake.table("daily_speeds"), lake.table("daily_speeds_readings"))
-
-    def rebuild(self, vehicle: DataFrame) -> DataFrame:
-        """Start the table anew from vehicle records."""
-        readings = self.readings.write(_by_day(_readings(vehicle)), partition_by=["day"])
-        return self.figures.write(_by_day(_figures(readings)), partition_by=["day"])
+    def start_from(self, vehicle: DataFrame) -> None:
+        """Build the table from landed vehicle records, unless it exists already."""
+        if not self.figures.exists():
+            self.readings.replace(_readings(vehicle).distinct())
+            self.figures.replace(_figures(self.readings.read()).withColumn("change", F.lit("unchanged")))
 
     def update(self, vehicle: DataFrame) -> DataFrame:
         """Take in more vehicle records and return the whole table. Only their days are read or written.
@@ -59,20 +53,15 @@ class DailySpeeds:
         update can be repeated, and repeating an interrupted one completes it.
         """
         arrived = materialize(_readings(vehicle))
-        days = [row.day for row in arrived.select("day").distinct().collect()]
-        is_touched, schema = F.col("day").isin(days), _figures(arrived).schema
-
-        unknown = arrived.join(self.readings.read(arrived.schema).filter(is_touched), _READING, "left_anti")
-        _by_day(unknown).write.parquet(self.readings.current_path(), mode="append", partitionBy="day")
+        days = self.readings.partitions_of(arrived)
+        self.readings.replace(self.readings.read(days).unionByName(arrived).distinct())
 
-        new = _figures(self.readings.read(arrived.schema).filter(is_touched)).drop("change")
-        old = self.figures.read(schema).filter(is_touched).select(*_KEY, F.struct("readings", "change").alias("old"))
+        old = self.figures.read(days).select(*_KEY, F.struct("readings", "change").alias("old"))
         change = (
             F.when(F.isnull("old"), "inserted")
             .when(F.col("readings") > F.col("old.readings"), "updated")
             .otherwise(F.col("old.change"))
         )
-        corrected = new.join(old, _KEY, "left").withColumn("change", change).drop("old")
-        writer = _by_day(corrected).write.option("partitionOverwriteMode", "dynamic")
-        writer.parquet(self.figures.current_path(), mode="overwrite", partitionBy="day")
-        return self.figures.read(schema).select(schema.fieldNames())
+        corrected = _figures(self.readings.read(days)).join(old, _KEY, "left")
+        self.figures.replace(corrected.withColumn("change", change).drop("old"))
+        return self.figures.read()

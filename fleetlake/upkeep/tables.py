@@ -1,4 +1,4 @@
-"""Validated, deduplicated, merged and compacted copies of the feeds."""
+"""Validated, deduplicated and compacted copies of the feeds."""
 
 from collections.abc import Mapping
 
@@ -7,9 +7,11 @@ from pyspark.sql import functions as F
 
 from fleetlake.feeds import Feed
 from fleetlake.functions.clock import utc_day
-from fleetlake.operators.messages import per_feed, validate
-from fleetlake.operators.records import latest_records, one_row_per_id, upserted
-from fleetlake.sources.lake import Lake, VersionedTable
+from fleetlake.operators.messages import good_records, per_feed, rejected_messages
+from fleetlake.operators.records import one_row_per_id
+from fleetlake.session import side_by_side
+from fleetlake.sources.lake import Lake
+from fleetlake.sources.versions import VersionedTable
 
 
 class RowCountMismatch(RuntimeError):
@@ -26,15 +28,17 @@ def quarantine(topics: Mapping[Feed, DataFrame], lake: Lake) -> DataFrame:
 
     Returns the quarantine, after checking that every message went to exactly one of the two.
     """
-    good = 0
-    for feed, messages in topics.items():
+
+    def store_good(feed: Feed) -> int:
         written = Observation()
-        records = validate(messages, feed).good.observe(written, F.count("*").alias("rows"))
+        records = good_records(topics[feed], feed).observe(written, F.count("*").alias("rows"))
         lake.table(f"{feed.name}_valid").write(records)
-        good += written.get["rows"]
-    rejected = lake.table("quarantine").write(per_feed(topics, lambda *topic: validate(*topic).rejected))
-    given = per_feed(topics, lambda messages, _: messages).count()
-    _require_all_rows("Validation", given, good + rejected.count())
+        return written.get["rows"]
+
+    good = sum(side_by_side(lake.spark, store_good, topics))
+    all_messages = per_feed(topics, lambda messages, _: messages)
+    rejected = lake.table("quarantine").write(rejected_messages(all_messages))
+    _require_all_rows("Validation", all_messages.count(), good + rejected.count())
     return rejected
 
 
@@ -44,21 +48,6 @@ def deduplicate(records: DataFrame, feed: Feed, lake: Lake) -> DataFrame:
     return lake.table(f"{feed.name}_unique").write(one_row_per_id(records))
 
 
-def start_merged_table(records: DataFrame, table: VersionedTable) -> None:
-    """Give ``table`` the landed records to merge into, unless it exists already."""
-    if not table.exists():
-        table.write(records.withColumn("origin", F.lit("lake")))
-
-
-def merge_messages(messages: DataFrame, feed: Feed, table: VersionedTable) -> DataFrame:
-    """Upsert by id the latest message of each record, with ``origin`` set to ``topic``.
-
-    Merging the same messages again changes nothing, and an interrupted merge leaves the table as it was.
-    """
-    changes = latest_records(messages, feed).withColumn("origin", F.lit("topic"))
-    return table.write(upserted(table.read(changes.schema), changes, "id"))
-
-
 def compact_by_day(records: DataFrame, table: VersionedTable) -> DataFrame:
     """Store all records with one folder per ``event_date``, in few files of even size.
 

@@ -6,6 +6,8 @@ import uuid
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from fleetlake.sources.files import OwnFolder
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 
@@ -33,12 +35,13 @@ def materialize(rows: DataFrame) -> DataFrame:
     """Write ``rows`` to the shared folder and read them back.
 
     This cuts lineage in a way that survives the loss of executors, and lets Spark plan later joins
-    from the true size of the rows.
+    from the true size of the rows. The files last until the application ends.
     """
     spark = rows.sparkSession
-    path = fresh_folder(spark, "stage")
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    stage = OwnFolder(spark, fresh_folder(spark, "stage"))
+    rows.write.parquet(stage.path)
+    stage.remove_on_exit()
+    return spark.read.schema(rows.schema).parquet(stage.path)
 
 
 def materialize_and_count(rows: DataFrame) -> tuple[DataFrame, int]:

@@ -16,8 +16,14 @@ def sql_of(name: str) -> str | None:
 
 STATED_IN_SQL = [name for name in JOBS if sql_of(name)]
 
-# Jobs that report on each feed or column, whether it has rows or not.
-ROWS_WITHOUT_INPUT = {"ingest_all_feeds": 5, "delivery_counts": 5, "catalog_register": 40, "lake_column_profile": 40}
+# Jobs that report on each feed, each column or the destination's own cell, whether it has rows or not.
+ROWS_WITHOUT_INPUT = {
+    "ingest_all_feeds": 5,
+    "delivery_counts": 5,
+    "catalog_register": 40,
+    "lake_column_profile": 40,
+    "fastest_routes": 1,
+}
 
 UNSCALABLE_OPERATORS = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython")
 
