@@ -4,7 +4,8 @@ import argparse
 import inspect
 import logging
 import os
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -78,13 +79,24 @@ def run(spark: SparkSession, args: argparse.Namespace) -> None:
     if not (args.tables or args.lake):
         raise SystemExit("Give --lake or --tables, so that the job finds its input.")
     job, data_dir = JOBS[args.job], args.tables or Lake.at(spark, args.lake).data_root
-    if "setup" in inspect.signature(job).parameters:
+    parameters = inspect.signature(job).parameters
+    arguments = {name: _job_argument(parameters, name, text) for name, text in args.set}
+    if "setup" in parameters:
         # A folder of tables brings its own message tables, which serve unless a broker is named.
         needs_broker = args.kafka or args.topic_folder or args.message_tables or not args.tables
-        setup = Setup(args.lake, _broker(args) if needs_broker else None, _trigger(args), args.max_clock_lead)
-        _deliver(job(spark, data_dir, setup), args)
-    else:
-        _deliver(job(spark, data_dir), args)
+        broker = _broker(args) if needs_broker else None
+        arguments["setup"] = Setup(args.lake, broker, _trigger(args), args.max_clock_lead)
+    _deliver(job(spark, data_dir, **arguments), args)
+
+
+def _job_argument(parameters: Mapping[str, inspect.Parameter], name: str, text: str) -> str | datetime:
+    kind = parameters[name].annotation if name in parameters and name != "data_dir" else None
+    if kind is datetime:
+        time = datetime.fromisoformat(text)
+        return time if time.tzinfo else time.replace(tzinfo=UTC)
+    if kind in (str, str | None):
+        return text
+    raise SystemExit(f"This job has no setting {name!r}.")
 
 
 def _deliver(result: DataFrame, args: argparse.Namespace) -> None:
@@ -171,6 +183,7 @@ def _parser() -> argparse.ArgumentParser:
     options.add_argument("job", choices=JOBS, metavar="JOB", help="see the command 'jobs'")
     options.add_argument("--tables", metavar="DIR", help="folder of input tables; default: <lake>/data")
     options.add_argument("--lake", metavar="ROOT", help="where the job stores results; default: a new lake")
+    _add_pairs(options, "--set", "NAME=VALUE", "a setting of the job, such as training_ends=2024-03-12")
     options.add_argument(
         "--max-clock-lead", type=float, metavar="SECONDS", help="let live jobs ignore messages dated further ahead"
     )

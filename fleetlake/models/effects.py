@@ -12,6 +12,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from fleetlake.operators.joins import look_up
 from fleetlake.workspace import materialize
 
 
@@ -33,7 +34,7 @@ OVERALL = Factor("overall", [], caution=0)
 
 def _add_effect(rows: DataFrame, group: Column, path: str, total: str, sign: int = 1) -> DataFrame:
     effects = rows.sparkSession.read.schema("group BIGINT, effect DOUBLE").parquet(path)
-    joined = rows.join(effects, group == effects.group, "left")
+    joined = look_up(rows.withColumn("group", group), effects, ["group"], effects.count())
     return joined.withColumn(total, F.col(total) + sign * F.coalesce("effect", F.lit(0.0))).drop("group", "effect")
 
 

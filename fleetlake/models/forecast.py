@@ -55,4 +55,5 @@ def hourly_forecast(
     rhythm = grid.groupBy(*_SLOT).agg(_shrunk_ratio(seen, expected, _FLEET_CAUTION).alias("rhythm"))
     departure = _shrunk_ratio(seen.over(in_slot), expected.over(in_slot) * F.col("rhythm"), _ZONE_CAUTION)
     forecast = F.col("level") * F.col("rhythm") * departure
-    return grid.join(rhythm, _SLOT).select(*ZONE, "hour_start", vehicles, forecast.alias("forecast"), hour).filter(~is_past).drop("hour")
+    forecasts = grid.join(rhythm, _SLOT).withColumn("forecast", forecast)
+    return forecasts.filter(~is_past).select(*ZONE, "hour_start", vehicles, "forecast")

@@ -2,7 +2,7 @@
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import StandardScaler, VectorAssembler
+from pyspark.ml.feature import SQLTransformer, StandardScaler, VectorAssembler
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -37,10 +37,15 @@ def examples(vehicle: DataFrame, min_readings: int = 10, fast_kmh: float = 110)
 
 def fit(habits: DataFrame, folder: str, styles: int = 4) -> None:
     """Save the scaling of the habits and the centres of the styles."""
+    # Spark's k-means cannot cope with a single centre, so a fleet of equal habits is one style by rule.
+    if habits.select(HABITS).distinct().limit(2).count() > 1:
+        grouping = KMeans(k=styles, predictionCol=OUTPUT, maxIter=60, tol=1e-3, seed=1)
+    else:
+        grouping = SQLTransformer(statement=f"SELECT *, 0 AS {OUTPUT} FROM __THIS__")
     stages = [
         VectorAssembler(inputCols=HABITS, outputCol="habits"),
         StandardScaler(inputCol="habits", outputCol="features", withMean=True),
-        KMeans(k=styles, predictionCol=OUTPUT, maxIter=60, tol=1e-3, seed=1),
+        grouping,
     ]
     Pipeline(stages=stages).fit(habits).save(folder)
 

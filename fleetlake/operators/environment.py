@@ -62,13 +62,14 @@ def nearby_temperature(
     This as-of join forms no pairs: points and measurements are sorted together by cell and time, and
     each measurement is carried forward to the points after it.
     """
+    coldest = F.struct(F.col("timestamp").alias("measured_at"), F.min("temperature").alias("temperature"))
     measurements = (
         located(weather.filter(F.isnotnull("timestamp") & measured("temperature").isNotNull()))
         .groupBy(*cell_of(here(), cell_deg), "timestamp")
-        .agg(F.struct(F.col("timestamp").alias("measured_at"), F.min("temperature").alias("temperature")).alias("reading"))
+        .agg(coldest.alias("reading"))
     )
-    asking = points(vehicle).select(*POINT, *cell_of(here(), cell_deg))
-    together = with_margins(asking).unionByName(with_margins(measurements, before_s=max_age_s), allowMissingColumns=True)
+    asking = with_margins(points(vehicle).select(*POINT, *cell_of(here(), cell_deg)))
+    together = asking.unionByName(with_margins(measurements, before_s=max_age_s), allowMissingColumns=True)
     is_point = F.isnotnull("deviceId")
     so_far = within_slice(["timestamp", is_point], CELL).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     is_recent = seconds_between("reading.measured_at", "timestamp") <= max_age_s

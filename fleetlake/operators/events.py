@@ -15,7 +15,8 @@ from fleetlake.functions.clock import period_of, seconds_between
 from fleetlake.functions.geo import cartesian_km, chord_km, here
 from fleetlake.operators.graphs import connected_components
 from fleetlake.operators.incidents import reports
-from fleetlake.operators.proximity import Reach, join_in_blocks, join_nearby
+from fleetlake.operators.joins import join_in_blocks
+from fleetlake.operators.proximity import Reach, join_nearby
 from fleetlake.workspace import materialize
 
 _AXES = ("x", "y", "z")

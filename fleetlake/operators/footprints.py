@@ -17,8 +17,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetlake.functions.geo import CELL, cell_number, cell_of, here
+from fleetlake.operators.joins import join_in_blocks
 from fleetlake.operators.points import positions
-from fleetlake.operators.proximity import join_in_blocks
 from fleetlake.workspace import materialize
 
 _HASHES, _BANDS = 128, 32
@@ -36,16 +36,16 @@ def similar_devices(
     patches = materialize(_patches(vehicle, cell_deg))
     devices = materialize(_signatures(patches).filter(F.col("cells") >= min_cells))
     buckets = _buckets(devices)
+    offered = buckets.select("bucket", F.col("deviceId").alias("partner"), F.col("cells").alias("partner_cells"))
 
-    draw = F.struct(F.xxhash64("bucket", "deviceId"), F.col("deviceId").alias("partner"), F.col("cells").alias("partner_cells"))
-    delegates = buckets.groupBy("bucket").agg(F.min(draw).alias("delegate")).select("bucket", "delegate.*")
+    draw = F.struct(F.xxhash64("bucket", "partner"), "partner", "partner_cells")
+    delegates = offered.groupBy("bucket").agg(F.min(draw).alias("delegate")).select("bucket", "delegate.*")
     first_found = materialize(_best_partners(_measured(buckets.join(delegates, "bucket"), patches)))
 
     needed = F.greatest(F.col("similarity") + slack, F.lit(min_similarity))
     level = F.coalesce(*(F.when(needed >= level, level) for level in reversed(_LEVELS)), F.lit(_LEVELS[0]))
     unsettled = devices.join(first_found.select("deviceId", "similarity"), "deviceId", "left").filter(needed < 1)
     searching = _buckets(unsettled).filter(F.col("level") == level).drop("level")
-    offered = buckets.select("bucket", F.col("deviceId").alias("partner"), F.col("cells").alias("partner_cells"))
     sizes_allow_it = F.least("cells", "partner_cells") >= needed * F.greatest("cells", "partner_cells")
     later_found = _measured(join_in_blocks(searching, offered, ["bucket"]).filter(sizes_allow_it), patches)
     return _best_partners(first_found.unionByName(later_found)).filter(F.col("similarity") >= min_similarity)

@@ -43,6 +43,22 @@ def _as_stars(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch({"src": names, "dst": names.take(centre)})
 
 
+def _contracted(edges: DataFrame, seed: int) -> tuple[DataFrame, DataFrame]:
+    """One pass: the ``component`` that each ``node`` merges into, and the edges left between those."""
+
+    def rank(node: str) -> Column:
+        return F.xxhash64(node, F.lit(seed)).alias(f"{node}_rank")
+
+    ranked = edges.select("src", "dst", rank("src"), rank("dst"))
+    stars = ranked.mapInArrow(_as_stars, edges.select("src", "dst").schema)
+    both_ways = F.array(F.struct("src", "dst"), F.struct(stars.dst.alias("src"), stars.src.alias("dst")))
+    stars = materialize(stars.select(F.inline(both_ways)))
+    merge = materialize(stars.groupBy("src").agg(F.min_by("dst", rank("dst"))).toDF("node", "component"))
+    for end in ("src", "dst"):
+        stars = stars.join(merge.toDF(end, "component"), end).withColumn(end, F.col("component")).drop("component")
+    return merge, stars.filter(F.col("src") < F.col("dst")).distinct()
+
+
 def connected_components(edges: DataFrame) -> DataFrame:
     """Label each ``node`` of an undirected graph of ``src`` and ``dst`` with its ``component``.
 
@@ -52,28 +68,16 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """
     merges = []
     for seed in itertools.count():
-
-        def rank(node: str, seed: int = seed) -> Column:
-            return F.xxhash64(node, F.lit(seed)).alias(f"{node}_rank")
-
-        ranked = edges.select("src", "dst", rank("src"), rank("dst"))
-        stars = ranked.mapInArrow(_as_stars, edges.select("src", "dst").schema)
-        both_ways = stars.select(
-            F.inline(F.array(F.struct("src", "dst"), F.struct(stars.dst.alias("src"), stars.src.alias("dst"))))
-        )
-        stars = materialize(both_ways)
-        merge = materialize(stars.groupBy(F.col("src").alias("node")).agg(F.min_by("dst", rank("dst")).alias("component")))
+        merge, edges = _contracted(edges, seed)
         merges.append(merge)
-        for end in ("src", "dst"):
-            stars = stars.join(merge.toDF(end, "component"), end).withColumn(end, F.col("component")).drop("component")
-        edges, remaining = materialize_and_count(stars.filter(F.col("src") < F.col("dst")).distinct())
+        edges, remaining = materialize_and_count(edges)
         if not remaining:
             break
 
     labels = merges.pop()
     for merge in reversed(merges):
-        later = labels.toDF("component", "final")
-        labels = merge.join(later, "component", "left").select("node", F.coalesce("final", "component").alias("component"))
+        relabelled = merge.join(labels.toDF("component", "final"), "component", "left")
+        labels = relabelled.select("node", F.coalesce("final", "component").alias("component"))
     return labels
 
 

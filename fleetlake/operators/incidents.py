@@ -13,7 +13,8 @@ from fleetlake.operators.devices import frames
 from fleetlake.operators.environment import tick_conditions
 from fleetlake.operators.points import POINT, points, positions, tick_speeds, ticked
 from fleetlake.operators.proximity import BUCKET, Reach, join_nearby
-from fleetlake.operators.sequences import SLICE, slice_seconds, with_margins, within_slice, without_guests
+from fleetlake.operators.sequences import SLICE, with_margins, within_slice, without_guests
+from fleetlake.tuning import SLICE_SECONDS
 from fleetlake.workspace import materialize
 
 REPORT = ("incidentId", "deviceId", "timestamp", "location", "type")
@@ -88,7 +89,8 @@ def speed_impact(emergency: DataFrame, vehicle: DataFrame, radius_km: float = 1.
 def _sightings(vehicle: DataFrame, max_age_s: int) -> DataFrame:
     """Each tick's position, with the time of the device's next one if that may come while it is fresh."""
     ticks = positions(vehicle).groupBy(*TICK).agg(F.max(F.struct("lat", "lon")).alias("place"))
-    followed = with_margins(ticks, after_s=max_age_s).withColumn("replaced_at", F.lead("timestamp").over(within_slice()))
+    next_time = F.lead("timestamp").over(within_slice())
+    followed = with_margins(ticks, after_s=max_age_s).withColumn("replaced_at", next_time)
     return without_guests(followed).select(*TICK, "place.*", "replaced_at")
 
 
@@ -154,7 +156,7 @@ def accident_evidence(emergency: DataFrame, traffic: DataFrame, vehicle: DataFra
     footage = footage.withColumnsRenamed({"deviceId": "camera", "timestamp": "frame_time"})
     shows_accident = (
         (F.col("camera") == F.col("deviceId"))
-        & (F.col(SLICE) == period_of("reported_at", slice_seconds(footage)))
+        & (F.col(SLICE) == period_of("reported_at", SLICE_SECONDS.of(footage)))
         & (F.abs(seconds_between("reported_at", "frame_time")) <= around_s)
     )
     return accidents.join(footage.hint("merge"), shows_accident, "left").select(

@@ -14,58 +14,10 @@ from pyspark.sql import functions as F
 
 from fleetlake.functions.clock import period_of, shifted
 from fleetlake.functions.geo import EARTH_RADIUS_KM, cartesian_km, chord_km, here
+from fleetlake.operators.joins import join_in_blocks, join_salted
 
 BUCKET = ("band", "tile", "period")
 
-# A bucket with more rows than this on either side is joined in blocks, by several tasks.
-BLOCK_ROWS = 2_000
-# Only this many of the fullest buckets are split, which bounds the broadcast that names them. Any
-# other bucket is joined whole, and holds at most this fraction of the work.
-SPLIT_BUCKETS = 10_000
-# A stream cannot count its buckets beforehand, so each of them is shared among this many tasks.
-STREAM_SALTS = 8
-
-
-def join_in_blocks(left: DataFrame, right: DataFrame, keys: Sequence[str], block_rows: int = BLOCK_ROWS) -> DataFrame:
-    """An inner many-to-many join on ``keys`` that shares out each crowded key among many tasks.
-
-    Both sides of such a key are cut into parts by a hash of the row, and every part of one side
-    meets every part of the other exactly once.
-    """
-
-    def parts(side: str) -> Column:
-        return F.ceil(F.col(f"{side}_rows") / block_rows).alias(f"{side}_parts")
-
-    sides = left.select(*keys, F.lit(True).alias("is_left")).union(right.select(*keys, F.lit(False)))
-    crowded = (
-        sides.groupBy(*keys)
-        .agg(F.count_if("is_left").alias("left_rows"), F.count_if(~F.col("is_left")).alias("right_rows"))
-        .filter((F.least("left_rows", "right_rows") > 0) & (F.greatest("left_rows", "right_rows") > block_rows))
-        .orderBy((F.col("left_rows").cast("double") * F.col("right_rows")).desc(), *keys)
-        .limit(SPLIT_BUCKETS)
-        .select(*keys, parts("left"), parts("right"))
-    )
-
-    def in_blocks(rows: DataFrame, own: str, other: str) -> DataFrame:
-        own_parts, other_parts = (F.coalesce(f"{side}_parts", F.lit(1)) for side in (own, other))
-        return rows.join(F.broadcast(crowded), list(keys), "left").select(
-            *rows.columns,
-            F.pmod(F.xxhash64(*rows.columns), own_parts).alias(f"{own}_part"),
-            F.explode(F.sequence(F.lit(0), other_parts - 1)).alias(f"{other}_part"),
-        )
-
-    blocks = ["left_part", "right_part"]
-    # Spark's size estimates ignore ``explode``, so it must not choose to broadcast a side.
-    left_blocks = in_blocks(left, "left", "right").hint("merge")
-    return left_blocks.join(in_blocks(right, "right", "left"), [*keys, *blocks]).drop(*blocks)
-
-
-def join_salted(few: DataFrame, many: DataFrame, keys: Sequence[str], salts: int = STREAM_SALTS) -> DataFrame:
-    """An inner join that deals each key's ``many`` rows into ``salts`` hands and copies its ``few`` to all."""
-    copied = few.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
-    dealt = many.withColumn("salt", F.pmod(F.xxhash64(*many.columns), F.lit(salts)).cast("int"))
-    return copied.join(dealt, [*keys, "salt"]).drop("salt")
-
 
 @dataclass(frozen=True)
 class Reach:

@@ -37,29 +37,28 @@ def reconcile(topics: Mapping[Feed, DataFrame], landed: Mapping[Feed, DataFrame]
     """
 
     def digests(feed: Feed, rows: DataFrame, is_message: bool) -> DataFrame:
-        # A SHA-256 of all values stands in for them, so that pictures and texts are not shuffled.
-        values = (F.unix_micros(name) if name == "timestamp" else F.col(name) for name in feed.columns)
-        digest = F.unhex(F.sha2(F.to_json(F.struct(*values)), 256))
-        return rows.select(F.lit(feed.table).alias("feed"), "id", digest.alias("digest"), F.lit(is_message).alias("sent"))
+        # A hash of all values stands in for them, so that pictures and texts are not shuffled. It only
+        # has to tell apart the versions of one id.
+        digest = F.xxhash64(nulls_last(*feed.columns)).alias("digest")
+        return rows.select(F.lit(feed.table).alias("feed"), "id", digest, F.lit(is_message).alias("sent"))
+
+    def tally(state: Column, counts: Column) -> Column:
+        messages = F.when(counts & (F.col("messages") > 0), F.col("messages"))
+        return F.struct(state.alias("state"), F.sum(messages).alias("messages"), F.count(messages).alias("records"))
 
     sent = stacked(digests(feed, decode(messages, feed.schema), True) for feed, messages in topics.items())
     stored = stacked(digests(feed, landed[feed].filter(F.isnotnull("id")), False) for feed in topics)
-    known_ids = stored.select("feed", "id").distinct().withColumn("is_known", F.lit(True))
-    state = (
-        F.when(F.isnull("id"), "without_id")
-        .when(F.col("is_stored"), "landed")
-        .when(F.col("is_known"), "different")
-        .otherwise("missing")
-    )
+    is_stored = F.col("is_stored")
+    otherwise = F.when(F.isnull("id"), "without_id").when(F.bool_or(is_stored), "different").otherwise("missing")
     return (
         sent.unionByName(stored)
         .groupBy("feed", "id", "digest")
         .agg(F.count_if("sent").alias("messages"), F.bool_or(~F.col("sent")).alias("is_stored"))
-        .filter(F.col("messages") > 0)
-        .groupBy("feed", "id", "is_stored")
-        .agg(F.sum("messages").alias("messages"), F.count("*").alias("records"))
-        .join(known_ids, ["feed", "id"], "left")
-        .groupBy("feed", state.alias("state"))
+        .groupBy("feed", "id")
+        .agg(F.array(tally(F.lit("landed"), is_stored), tally(otherwise, ~is_stored)).alias("tallies"))
+        .select("feed", F.inline("tallies"))
+        .filter(F.col("records") > 0)
+        .groupBy("feed", "state")
         .agg(F.sum("messages").alias("messages"), F.sum("records").alias("records"))
     )
 
@@ -86,13 +85,6 @@ def latest_records(messages: DataFrame, feed: Feed) -> DataFrame:
     return latest.select("id", "latest.*").select(feed.columns)
 
 
-def upserted(stored: DataFrame, changes: DataFrame, key: str) -> DataFrame:
-    """``stored`` with each change in place of all rows that have its key. Null keys never match."""
-    # Rows without a key go around the join, in which they would all meet in one task.
-    keyed, keyless = stored.filter(F.isnotnull(key)), stored.filter(F.isnull(key))
-    return stacked([keyless, keyed.join(changes.select(key), key, "left_anti"), changes])
-
-
 def _typed_value(field: StructField) -> Column:
     value = F.col(field.name)
     return F.struct(

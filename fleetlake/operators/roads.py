@@ -1,9 +1,10 @@
-"""A road map learnt from the fleet's tracks, and trips snapped onto it.
+"""A road map learnt from the fleet's tracks.
 
 Straight hops are traced through a fine grid. The mean position of the traces in a cell lies on the
 road's centre line, because the noise of many receivers cancels. Cells that share one stretch of road
 are merged into a *node*, and an *edge* joins two nodes wherever traces pass from one to the other.
-Nodes with three or more edges are *junctions*, and a *road* is a chain of edges between junctions.
+A node with three or more edges is a *fork*, and forks that lie close together are one *junction*.
+A *road* is a chain of edges between forks or dead ends.
 
 After the first aggregation all tables are the size of the map, however many points there were.
 """
@@ -14,20 +15,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetlake.feeds import TRIP_GAP_S
-from fleetlake.functions.geo import (
-    KM_PER_DEG,
-    Place,
-    angle_between,
-    bearing_deg,
-    cell_number,
-    cell_of,
-    fraction_along,
-    here,
-    place_along,
-)
+from fleetlake.functions.geo import Place, angle_between, bearing_deg, cell_number, cell_of, here, place_along
 from fleetlake.operators.graphs import connected_components
 from fleetlake.operators.points import POINT, POINT_ORDER
-from fleetlake.operators.sequences import SLICE, Measure, with_margins, with_running, within_slice, without_guests
+from fleetlake.operators.sequences import with_margins, within_slice, without_guests
 from fleetlake.workspace import materialize
 
 ROAD_CELL_DEG = 0.0025
@@ -37,17 +28,22 @@ _MIN_HOP_KM = 0.1
 # A hop that turns by more than this from both its neighbours has cut a corner.
 _MAX_TURN_DEG = 15
 _SAMPLES_PER_CELL = 3
-# Cells whose mean positions are closer than this share of a cell lie on the same stretch of road.
-_MERGE_SHARE = 0.7
-# In snapping, an edge at right angles to the vehicle's course counts as this much further away.
-_CROSSING_PENALTY_KM = 0.1
+# In cells: how close two mean positions on one stretch of road are, and two forks of one junction.
+_NODE_REACH, _JUNCTION_REACH = 0.7, 4
 
 
 class RoadNetwork(NamedTuple):
-    """``nodes``: node, lat, lon, degree, is_junction. ``edges``: road, src, dst, start, end, passes."""
+    """A road map as two tables.
+
+    Attributes:
+        edges: The centre lines, as straight pieces from the place ``start`` to the place ``end``, with
+            the ``passes`` seen over them and their ``road``. ``from_end`` and ``to_end`` name the
+            junctions or dead ends that the road connects.
+        junctions: Each ``junction`` with ``lat``, ``lon`` and the number of its ``forks``.
+    """
 
-    nodes: DataFrame
     edges: DataFrame
+    junctions: DataFrame
 
 
 def infer_network(hops: DataFrame, cell_deg: float = ROAD_CELL_DEG, min_share: float = 0.02) -> RoadNetwork:
@@ -55,45 +51,33 @@ def infer_network(hops: DataFrame, cell_deg: float = ROAD_CELL_DEG, min_share: f
 
     An edge is noise if it has under ``min_share`` of the passes of the busiest edge at each of its ends.
     """
-    steps = materialize(_steps(_straight(hops), cell_deg))
-    cells = materialize(_merged_cells(steps, cell_deg))
-    places = cells.groupBy("node").agg(
-        F.struct(*((F.sum(f"{axis}_sum") / F.sum("samples")).alias(axis) for axis in Place._fields)).alias("place")
-    )
-    ends = cells.select("cell", "node")
-    links = materialize(
-        steps.join(ends, "cell")
-        .join(ends.toDF("next_cell", "next_node"), "next_cell")
-        .filter(F.col("node") != F.col("next_node"))
-        .groupBy(F.least("node", "next_node").alias("src"), F.greatest("node", "next_node").alias("dst"))
-        .agg(F.sum("samples").alias("passes"))
-        .join(places.toDF("src", "start"), "src")
-        .join(places.toDF("dst", "end"), "dst")
-    )
+    links = materialize(_links(materialize(_steps(_straight(hops), cell_deg)), cell_deg))
     edges = _without_stubs(materialize(_without_shortcuts(links, min_share)))
-    edges = materialize(edges.withColumn("edge", F.concat_ws("/", "src", "dst")))
-
-    at_nodes = (
+    edges = materialize(edges.withColumn("edge", F.xxhash64("src", "dst")))
+    nodes = (
         _both_ways(edges)
-        .groupBy(F.col("src").alias("node"), "start.lat", "start.lon")
-        .agg(F.count("*").alias("degree"), F.min("edge").alias("src"), F.max("edge").alias("dst"))
+        .groupBy(F.col("src").alias("id"), F.col("start").alias("place"))
+        .agg(F.collect_list("edge").alias("edges"), F.sum("passes").alias("weight"))
     )
-    chains = connected_components(at_nodes.filter(F.col("degree") == 2)).toDF("edge", "chain")
-    road = F.xxhash64(F.coalesce("chain", "edge")).alias("road")
+    degree = F.size("edges")
+    forks = materialize(_with_junction(nodes.filter(degree >= 3), _JUNCTION_REACH * cell_deg))
+    road_ends = forks.select("junction.id", "edges").union(nodes.filter(degree == 1).select("id", "edges"))
+    junctions = forks.groupBy(F.col("junction.id").alias("junction"), "junction.place.lat", "junction.place.lon")
     return RoadNetwork(
-        nodes=at_nodes.select("node", "lat", "lon", "degree", (F.col("degree") >= 3).alias("is_junction")),
-        edges=edges.join(chains, "edge", "left").select(road, "src", "dst", "start", "end", "passes"),
+        edges=_with_roads(edges, nodes.filter(degree == 2), road_ends),
+        junctions=junctions.agg(F.count("*").alias("forks")),
     )
 
 
-def _course() -> Column:
+def course_deg() -> Column:
+    """The bearing of the hop that ends in a point; null if it does not show where the vehicle is heading."""
     return F.when(F.col("plausible") & (F.col("hop_km") >= _MIN_HOP_KM), bearing_deg(F.col("previous"), here()))
 
 
 def _straight(hops: DataFrame) -> DataFrame:
     """The hops that keep the course of the hop before them or after them."""
     course, in_order = F.col("course"), within_slice(POINT_ORDER)
-    moves = hops.select(*POINT, "previous", _course().alias("course")).filter(course.isNotNull())
+    moves = hops.select(*POINT, "previous", course_deg().alias("course")).filter(course.isNotNull())
     turn = F.least(*(angle_between(course, neighbour(course).over(in_order)) for neighbour in (F.lag, F.lead)))
     turning = with_margins(moves, TRIP_GAP_S, TRIP_GAP_S).withColumn("turn", turn)
     return without_guests(turning).filter(F.col("turn") <= _MAX_TURN_DEG)
@@ -109,7 +93,7 @@ def _cells_around(place: Column, cell_deg: float) -> Column:
 
 
 def _steps(hops: DataFrame, cell_deg: float) -> DataFrame:
-    """Samples along the hops, summed by their ``cell`` and that of the next sample."""
+    """Samples along the hops, counted as ``weight`` and summed by their ``cell`` and that of the next sample."""
     start, sample, samples = F.col("previous"), F.col("sample"), F.col("samples")
     span_deg = F.greatest(F.abs(F.col("lat") - start.lat), F.abs(F.col("lon") - start.lon))
     place, next_place = (place_along(start, here(), (sample + ahead) / samples) for ahead in (0, 1))
@@ -119,24 +103,42 @@ def _steps(hops: DataFrame, cell_deg: float) -> DataFrame:
         .withColumn("samples", F.ceil(span_deg / cell_deg * _SAMPLES_PER_CELL))
         .withColumn("sample", F.explode(F.sequence(F.lit(0), samples - 1)))
         .groupBy(_cell(place, cell_deg).alias("cell"), _cell(next_place, cell_deg).alias("next_cell"))
-        .agg(F.count("*").alias("samples"), F.sum(place.lat).alias("lat_sum"), F.sum(place.lon).alias("lon_sum"))
+        .agg(F.count("*").alias("weight"), F.sum(place.lat).alias("lat_sum"), F.sum(place.lon).alias("lon_sum"))
     )
 
 
-def _merged_cells(steps: DataFrame, cell_deg: float) -> DataFrame:
-    """Each cell with its sums and its ``node``: the busiest cell on the same stretch of road."""
-    sums = ["samples", "lat_sum", "lon_sum"]
-    mean = F.struct(*((F.col(f"{axis}_sum") / F.col("samples")).alias(axis) for axis in Place._fields))
-    cells = steps.groupBy("cell").agg(*(F.sum(name).alias(name) for name in sums))
-    offers = cells.select(
-        F.explode(_cells_around(mean, cell_deg)).alias("offered_to"),
-        F.struct("samples", "cell", mean.alias("mean")).alias("offer"),
+def _with_leader(spots: DataFrame, reach_deg: float) -> DataFrame:
+    """Add to rows of ``id``, ``place`` and ``weight`` their ``leader``: the heaviest of them within reach.
+
+    A cell of the map holds at most one spot, so each is compared with a bounded number of others.
+    """
+    place, offer = F.col("place"), F.col("offer")
+    offers = spots.select(
+        F.explode(_cells_around(place, reach_deg)).alias("offered_to"), F.struct("weight", "id", place).alias("offer")
     )
     return (
-        cells.join(offers, F.col("cell") == F.col("offered_to"))
-        .filter(F.hypot(mean.lat - F.col("offer.mean.lat"), mean.lon - F.col("offer.mean.lon")) < _MERGE_SHARE * cell_deg)
-        .groupBy("cell", *sums)
-        .agg(F.max("offer").cell.alias("node"))
+        spots.join(offers, _cell(place, reach_deg) == F.col("offered_to"))
+        .filter(F.hypot(place.lat - offer.place.lat, place.lon - offer.place.lon) < reach_deg)
+        .groupBy(spots.columns)
+        .agg(F.max(offer).alias("leader"))
+    )
+
+
+def _links(steps: DataFrame, cell_deg: float) -> DataFrame:
+    """The pairs of nodes ``src`` and ``dst`` between which traces pass, with their places and ``passes``."""
+    sums = {name: F.sum(name) for name in ("weight", "lat_sum", "lon_sum")}
+    mean = F.struct(*((sums[f"{axis}_sum"] / sums["weight"]).alias(axis) for axis in Place._fields)).alias("place")
+    cells = steps.groupBy(F.col("cell").alias("id")).agg(mean, *(total.alias(name) for name, total in sums.items()))
+    cells = materialize(_with_leader(cells, _NODE_REACH * cell_deg).withColumn("node", F.col("leader.id")))
+    places, nodes = cells.groupBy("node").agg(mean), cells.select("id", "node")
+    return (
+        steps.join(nodes.toDF("cell", "node"), "cell")
+        .join(nodes.toDF("next_cell", "next_node"), "next_cell")
+        .filter(F.col("node") != F.col("next_node"))
+        .groupBy(F.least("node", "next_node").alias("src"), F.greatest("node", "next_node").alias("dst"))
+        .agg(F.sum("weight").alias("passes"))
+        .join(places.toDF("src", "start"), "src")
+        .join(places.toDF("dst", "end"), "dst")
     )
 
 
@@ -177,42 +179,24 @@ def _without_stubs(edges: DataFrame) -> DataFrame:
     return counted.filter(~is_stub).select(edges.columns)
 
 
-def snap_trips(hops: DataFrame, edges: DataFrame, cell_deg: float = ROAD_CELL_DEG) -> DataFrame:
-    """Every point with its ``trip_start``, its ``road``, its place on that road and its ``offset_km`` from it.
+def _with_junction(forks: DataFrame, reach_deg: float) -> DataFrame:
+    """Add each fork's ``junction``: its leader's leader, so that outlying forks join the centre too."""
+    led = _with_leader(forks, reach_deg)
+    onward = led.select(F.col("id").alias("leader_id"), F.col("leader").alias("junction"))
+    return led.join(onward, F.col("leader.id") == F.col("leader_id")).select(*forks.columns, "junction")
 
-    A point takes the edge that is closest, preferring edges that run along its course. Points with
-    no edge in the cells around them, such as position glitches, keep nulls.
-    """
-    start, end = F.col("start"), F.col("end")
-    candidates = (
-        edges.withColumn("edge", F.struct("road", start, end, bearing_deg(start, end).alias("bearing")))
-        .withColumn("cell", F.explode(F.array_union(_cells_around(start, cell_deg), _cells_around(end, cell_deg))))
-        .groupBy("cell")
-        .agg(F.collect_list("edge").alias("edges"))
-    )
 
-    def to_scale(place: Place | Column) -> Place:
-        return Place(place.lat, place.lon * F.col("lon_scale"))
-
-    def snapped(edge: Column) -> Column:
-        foot = place_along(edge.start, edge.end, fraction_along(*map(to_scale, (here(), edge.start, edge.end))))
-        offset_km = KM_PER_DEG * F.hypot(foot.lat - F.col("lat"), (foot.lon - F.col("lon")) * F.col("lon_scale"))
-        crossing = F.coalesce(F.abs(F.sin(F.radians(F.col("course") - edge.bearing))), F.lit(0.0))
-        return F.struct(
-            (offset_km + _CROSSING_PENALTY_KM * crossing).alias("cost"),
-            edge.road.alias("road"),
-            foot.lat.alias("road_lat"),
-            foot.lon.alias("road_lon"),
-            offset_km.alias("offset_km"),
-        )
-
-    trip_start = Measure(F.max, F.col("trip_start"))
-    moves = hops.select(*POINT, SLICE, _course().alias("course"), F.when(F.isnull("previous"), F.col("timestamp")).alias("trip_start"))
-    return (
-        with_running(moves, "trip_start", trip_start, POINT_ORDER)
-        .withColumns({"cell": _cell(here(), cell_deg), "lon_scale": F.cos(F.radians("lat"))})
-        .join(candidates, "cell", "left")
-        .withColumn("best", F.array_min(F.transform("edges", snapped)))
-        .select("deviceId", "trip_start", *POINT_ORDER, "best.*")
-        .drop("cost")
+def _with_roads(edges: DataFrame, inner_nodes: DataFrame, road_ends: DataFrame) -> DataFrame:
+    """Chain the edges into roads at the ``inner_nodes``, and add the ids of each road's two ends."""
+    neighbours = inner_nodes.select(F.col("edges")[0].alias("src"), F.col("edges")[1].alias("dst"))
+    chains = connected_components(neighbours).toDF("edge", "chain")
+    on_roads = edges.join(chains, "edge", "left").withColumn("road", F.coalesce("chain", "edge"))
+    ends = (
+        on_roads.join(road_ends.withColumn("edge", F.explode("edges")), "edge")
+        .groupBy("road")
+        .agg(F.min("id").alias("from_end"), F.max("id").alias("to_end"))
+    )
+    # A ring that meets no other road has no ends, and goes by its own name there.
+    return on_roads.join(ends, "road", "left").select(
+        "road", *(F.coalesce(end, "road").alias(end) for end in ("from_end", "to_end")), "start", "end", "passes"
     )

@@ -18,9 +18,8 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from fleetlake.functions.clock import period_of, seconds_between, shifted
+from fleetlake.tuning import SLICE_SECONDS
 
-SLICE_SETTING = "spark.fleetlake.sliceSeconds"
-DEFAULT_SLICE_S = 900
 SLICE, GUEST = "slice", "guest"
 
 BY_DEVICE = ("deviceId",)
@@ -33,10 +32,11 @@ class Measure(NamedTuple):
     combine: Callable[[Column | str], Column]
     value: Column
 
-
-def slice_seconds(rows: DataFrame) -> int:
-    """The length of a time slice. It decides how finely work is shared out, and never changes a result."""
-    return int(rows.sparkSession.conf.get(SLICE_SETTING, str(DEFAULT_SLICE_S)))
+    def of_both(self, first: Column, second: Column) -> Column:
+        """The figure of two runs together, given that of each or null."""
+        if self.combine is F.sum:
+            return F.coalesce(first + second, first, second)
+        return {F.min: F.least, F.max: F.greatest}[self.combine](first, second)
 
 
 def within_slice(order: Sequence[str | Column] = BY_TIME, keys: Sequence[str] = BY_DEVICE) -> WindowSpec:
@@ -44,16 +44,16 @@ def within_slice(order: Sequence[str | Column] = BY_TIME, keys: Sequence[str] =
     return Window.partitionBy(SLICE, *keys).orderBy(*order)
 
 
-def sliced(rows: DataFrame, keys: Sequence[str] = BY_DEVICE, by: Column | None = None) -> DataFrame:
-    """Cut rows into slices, unless they are already, and bring each slice together.
+def sliced(rows: DataFrame, keys: Sequence[str] = BY_DEVICE) -> DataFrame:
+    """Cut rows into time slices and bring each slice together.
 
-    ``by`` numbers the slices; it must never decrease along the order of a key's rows.
+    Rows that have a ``slice`` already keep it. Its number must never decrease along a key's rows.
     """
     if SLICE in rows.columns:
         return rows
     # If the number could be null, Spark would add a filter to only one of the two branches that read
     # these rows, and would then shuffle them once for each.
-    number = F.coalesce(period_of("timestamp", slice_seconds(rows)) if by is None else by, F.lit(0))
+    number = F.coalesce(period_of("timestamp", SLICE_SECONDS.of(rows)), F.lit(0))
     return rows.withColumn(SLICE, number).repartition(SLICE, *keys)
 
 
@@ -62,7 +62,7 @@ def with_margins(rows: DataFrame, before_s: int = 0, after_s: int = 0) -> DataFr
 
     The copies are marked as ``guest``. Apply ``within_slice`` windows, then ``without_guests``.
     """
-    slice_s = slice_seconds(rows)
+    slice_s = SLICE_SECONDS.of(rows)
     first = period_of(shifted("timestamp", -after_s), slice_s)
     last = period_of(shifted("timestamp", before_s), slice_s)
     copies = rows.withColumn(SLICE, F.explode(F.sequence(first, last)))
@@ -82,9 +82,7 @@ def _so_far(window: WindowSpec) -> WindowSpec:
     return window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
 
 
-def with_neighbours(
-    rows: DataFrame, order: Sequence[str] = BY_TIME, keys: Sequence[str] = BY_DEVICE
-) -> DataFrame:
+def with_neighbours(rows: DataFrame, order: Sequence[str] = BY_TIME, keys: Sequence[str] = BY_DEVICE) -> DataFrame:
     """Add each row's ``previous`` and ``following`` row, however far away, and its ``position`` from 1."""
     rows = sliced(rows, keys)
     row = F.struct(*order, *(name for name in rows.columns if name not in {*keys, *order, SLICE}))
@@ -110,30 +108,23 @@ def with_neighbours(
 
 
 def with_running(
-    rows: DataFrame,
-    name: str,
-    measure: Measure,
-    order: Sequence[str] = BY_TIME,
-    keys: Sequence[str] = BY_DEVICE,
+    rows: DataFrame, measures: Mapping[str, Measure], order: Sequence[str] = BY_TIME, keys: Sequence[str] = BY_DEVICE
 ) -> DataFrame:
-    """Add as ``name`` the measure over a key's rows up to and including each row."""
-    rows = sliced(rows, keys).withColumn(name, measure.value)
-    across = Window.partitionBy(*keys).orderBy(SLICE)
+    """Add each measure, taken over a key's rows up to and including each row."""
+    rows = sliced(rows, keys).withColumns({name: measure.value for name, measure in measures.items()})
+    earlier_slices, own_slice = _earlier(Window.partitionBy(*keys).orderBy(SLICE)), _so_far(within_slice(order, keys))
+    totals = {name: measure.combine(name) for name, measure in measures.items()}
+    opening = F.struct(*(total.over(earlier_slices).alias(name) for name, total in totals.items()))
     openings = (
         rows.groupBy(SLICE, *keys)
-        .agg(measure.combine(name).alias(name))
-        .select(*keys, SLICE, measure.combine(name).over(_earlier(across)).alias("opening"))
+        .agg(*(total.alias(name) for name, total in totals.items()))
+        .select(*keys, SLICE, opening.alias("opening"))
     )
-    own = measure.combine(name).over(_so_far(within_slice(order, keys)))
-    joined = rows.join(openings.hint("merge"), [SLICE, *keys]).withColumn(name, own)
-    return joined.withColumn(name, _PAIRWISE[measure.combine](F.col("opening"), F.col(name))).drop("opening")
-
-
-def _add(first: Column, second: Column) -> Column:
-    return F.coalesce(first + second, first, second)
-
-
-_PAIRWISE = {F.sum: _add, F.min: F.least, F.max: F.greatest}
+    running = {
+        name: measure.of_both(F.col("opening")[name], totals[name].over(own_slice))
+        for name, measure in measures.items()
+    }
+    return rows.join(openings.hint("merge"), [SLICE, *keys]).withColumns(running).drop("opening")
 
 
 def sessions(rows: DataFrame, gap_s: int, measures: Mapping[str, Measure]) -> DataFrame:

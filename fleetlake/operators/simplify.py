@@ -5,13 +5,16 @@ that are known to be kept. Spans too long for one task are cut at their farthest
 aggregations, which is the algorithm's own step. All others are finished in NumPy, many at a time.
 """
 
+from functools import partial
+
 import numpy as np
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fleetlake.functions.arrays import chosen_items, ranges
 from fleetlake.functions.columns import stacked
 from fleetlake.functions.geo import fraction_along, place_along
+from fleetlake.operators.joins import look_up
 from fleetlake.operators.points import POINT_ORDER, points, with_hops
 from fleetlake.operators.sequences import SLICE, Measure, with_running
 from fleetlake.workspace import materialize, materialize_and_count
@@ -32,18 +35,19 @@ def simplify_tracks(
     spans, short_spans = materialize(_tracks(vehicle)), []
     while True:
         sizes = spans.groupBy(*_SPAN).agg(F.count("*").alias("size"), F.max("point").alias("end"))
-        long, any_long = materialize_and_count(sizes.filter(F.col("size") > max(max_span_points, 2)))
-        if not any_long:
+        long, long_count = materialize_and_count(sizes.filter(F.col("size") > max(max_span_points, 2)))
+        if not long_count:
             return _finish(stacked([*short_spans, spans]), tolerance)
-        short_spans.append(spans.join(long, _SPAN, "left_anti"))
-        spans = materialize(_cut(spans.join(long, _SPAN), tolerance))
+        measured = look_up(spans, long, _SPAN, long_count)
+        short_spans.append(measured.filter(F.isnull("size")).select(spans.columns))
+        spans = materialize(_cut(measured.filter(F.isnotnull("size")), long_count, tolerance))
 
 
 def _tracks(vehicle: DataFrame) -> DataFrame:
     """Each ``point`` with the first point of its ``track``, which is also that of its first ``span``."""
     point = F.struct(*POINT_ORDER)
     hops = with_hops(points(vehicle)).select("deviceId", SLICE, *POINT_ORDER, "plausible")
-    tracked = with_running(hops, "track", Measure(F.max, F.when(~F.col("plausible"), point)), POINT_ORDER)
+    tracked = with_running(hops, {"track": Measure(F.max, F.when(~F.col("plausible"), point))}, POINT_ORDER)
     return tracked.select(
         "deviceId",
         "track",
@@ -53,7 +57,7 @@ def _tracks(vehicle: DataFrame) -> DataFrame:
     )
 
 
-def _cut(long_spans: DataFrame, tolerance: int) -> DataFrame:
+def _cut(long_spans: DataFrame, span_count: int, tolerance: int) -> DataFrame:
     """Cut each span in two at its farthest point, or down to its ends if that point is close enough."""
     point, start, end, farthest = map(F.col, ["point", "span", "end", "farthest"])
     foot = place_along(start, end, fraction_along(point, start, end))
@@ -65,7 +69,7 @@ def _cut(long_spans: DataFrame, tolerance: int) -> DataFrame:
         .when(point == farthest, F.array(start, farthest))
         .when(point > farthest, F.array(farthest))
     )
-    return long_spans.join(pivots, _SPAN).select(
+    return look_up(long_spans, pivots, _SPAN, span_count).select(
         "deviceId",
         "track",
         F.coalesce("track_points", "size").alias("track_points"),
@@ -76,31 +80,23 @@ def _cut(long_spans: DataFrame, tolerance: int) -> DataFrame:
 
 def _finish(spans: DataFrame, tolerance: int) -> DataFrame:
     """Simplify spans of bounded length and list the kept points."""
-
-    @F.arrow_udf("array<int>")
-    def kept_positions(lat: pa.Array, lon: pa.Array) -> pa.Array:
-        bounds = np.concatenate([[0], np.cumsum(lat.value_lengths())])
-        kept = _douglas_peucker(lat.flatten().to_numpy(), lon.flatten().to_numpy(), bounds, tolerance)
-        offsets = np.searchsorted(kept, bounds)
-        within_span = kept - np.repeat(bounds[:-1], np.diff(offsets))
-        return pa.ListArray.from_arrays(offsets.astype(np.int32), within_span.astype(np.int32))
-
-    line, position = F.col("line"), F.col("position")
-    lines = spans.groupBy(*_SPAN, "track", "track_points").agg(F.sort_array(F.collect_list("point")).alias("line"))
+    line, kept = F.col("line"), F.col("kept")
+    # A later span begins with the point that ends the one before it.
+    first_own = F.when(F.col("span") == F.col("track"), 1).otherwise(2)
     return (
-        lines.withColumn("kept", kept_positions(line.lat, line.lon))
-        # A later span begins with the point that ends the one before it.
-        .withColumn("kept", F.filter("kept", lambda position: (position > 0) | (F.col("span") == F.col("track"))))
+        spans.groupBy(*_SPAN, "track", "track_points")
+        .agg(F.sort_array(F.collect_list("point")).alias("line"))
+        .withColumn("kept", chosen_items(line, ["lat", "lon"], partial(_douglas_peucker, tolerance=tolerance)))
         .select(
             "deviceId",
-            F.inline(F.transform("kept", lambda position: line[position])),
+            F.inline(F.slice(kept, first_own, F.size(kept))),
             F.col("track.timestamp").alias("track_start"),
             F.coalesce("track_points", F.size(line)).alias("track_points"),
         )
     )
 
 
-def _douglas_peucker(lat: np.ndarray, lon: np.ndarray, bounds: np.ndarray, tolerance: int) -> np.ndarray:
+def _douglas_peucker(bounds: np.ndarray, lat: np.ndarray, lon: np.ndarray, tolerance: int) -> np.ndarray:
     """Sorted indexes of the kept points of the lines that lie between consecutive ``bounds``."""
     starts, ends = bounds[:-1], bounds[1:] - 1
     keep = np.zeros(len(lat), dtype=bool)
@@ -108,9 +104,8 @@ def _douglas_peucker(lat: np.ndarray, lon: np.ndarray, bounds: np.ndarray, toler
     while (has_interior := ends - starts > 1).any():
         starts, ends = starts[has_interior], ends[has_interior]
         sizes = ends - starts - 1
-        firsts = np.cumsum(sizes) - sizes
+        inner, firsts = ranges(starts + 1, sizes)
         start, end = np.repeat(starts, sizes), np.repeat(ends, sizes)
-        inner = start + 1 + np.arange(sizes.sum()) - np.repeat(firsts, sizes)
 
         rise, run = lat[end] - lat[start], lon[end] - lon[start]
         along = (lat[inner] - lat[start]) * rise + (lon[inner] - lon[start]) * run

@@ -131,9 +131,10 @@ def driven_links(vehicle: DataFrame, cell_deg: float = CELL_DEG) -> DataFrame:
     def centre(y: str, x: str) -> Place:
         return Place((F.col(y) + 0.5) * cell_deg, (F.col(x) + 0.5) * cell_deg)
 
-    hops = with_hops(points(vehicle)).filter("plausible")
     return (
-        hops.select(*cell_of(F.col("previous"), cell_deg), *cell_of(here(), cell_deg, ("to_y", "to_x")), "hop_km", "hop_s")
+        with_hops(points(vehicle))
+        .filter("plausible")
+        .select(*cell_of(F.col("previous"), cell_deg), *cell_of(here(), cell_deg, ("to_y", "to_x")), "hop_km", "hop_s")
         .filter((F.col("cell_y") != F.col("to_y")) | (F.col("cell_x") != F.col("to_x")))
         .groupBy(*CELL, "to_y", "to_x")
         .agg(F.try_divide(F.sum("hop_s") / MINUTE_S, F.sum("hop_km")).alias("minutes_per_km"))

@@ -231,7 +231,7 @@ def area_crossings(
     )
     entries = Measure(F.sum, F.coalesce("visits_before", inside.cast("long")))
     return (
-        with_running(changes.select(marked.columns), "visit", entries, POINT_ORDER)
+        with_running(changes.select(marked.columns), {"visit": entries}, POINT_ORDER)
         .filter(is_new)
         .select(*POINT, F.when(inside, "enter").otherwise("leave").alias("event"), "visit")
     )

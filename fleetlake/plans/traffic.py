@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from fleetlake.feeds import TRAFFIC, VEHICLE
-from fleetlake.operators import footprints, roads, sketches, traffic
+from fleetlake.operators import footprints, matching, roads, sketches, traffic
 from fleetlake.operators.points import points, with_hops
 from fleetlake.plans.setups import STANDALONE, Setup
 from fleetlake.sources.tables import landed
@@ -56,5 +56,14 @@ def road_network_inference(spark: SparkSession, data_dir: str, setup: Setup = ST
     lake = setup.lake(spark)
     hops = materialize(with_hops(points(landed(spark, data_dir, VEHICLE))))
     network = roads.infer_network(hops)
-    lake.table("road_nodes").write(network.nodes)
-    return roads.snap_trips(hops, lake.table("road_edges").write(network.edges))
+    lake.table("road_junctions").write(network.junctions)
+    return matching.snap_trips(hops, lake.table("road_edges").write(network.edges))
+
+
+def road_speeds(spark: SparkSession, data_dir: str, setup: Setup = STANDALONE) -> DataFrame:
+    """Profile the speed on each road by hour of the day. A lake without a road map learns one first."""
+    stored_map = setup.lake(spark).table("road_edges")
+    if not stored_map.exists():
+        return matching.road_speeds(road_network_inference(spark, data_dir, setup))
+    hops = with_hops(points(landed(spark, data_dir, VEHICLE)))
+    return matching.road_speeds(matching.snap_trips(hops, stored_map.read()))

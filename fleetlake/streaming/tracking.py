@@ -14,6 +14,7 @@ from fleetlake.sources import files
 from fleetlake.sources.lake import Lake
 from fleetlake.sources.versions import VersionedTable
 from fleetlake.streaming.running import DRAIN_BACKLOG, Trigger, start, with_event_time
+from fleetlake.workspace import scratch_folder
 
 POSITIONS = "latest_position"
 POSITION_SCHEMA = "deviceId STRING, timestamp TIMESTAMP, id STRING, lat DOUBLE, lon DOUBLE, speed DOUBLE"
@@ -96,14 +97,14 @@ class AreaAlerts:
         complete or works it out again from the same start.
         """
         batch = VersionedTable(self._spark, f"{self._folder}/batch={batch_id}")
-        try:
-            # Counting reads the whole batch, which Spark needs in order to commit the stream's state.
-            if not settled_points.persist().count():
+        with scratch_folder(self._spark) as folder:
+            # Spark commits the stream's state as the batch is read, so it is read once and in full.
+            settled_points.select(*POINT).write.parquet(folder)
+            stored_points = self._spark.read.parquet(folder)
+            if stored_points.isEmpty():
                 return
             if not batch.exists():
-                batch.write(area_crossings(settled_points, self._last_alerts.read(), self._place, self._radius_km))
-        finally:
-            settled_points.unpersist()
+                batch.write(area_crossings(stored_points, self._last_alerts.read(), self._place, self._radius_km))
         self._last_alerts.upsert(batch.read(ALERT_SCHEMA))
 
     def read(self) -> DataFrame:

@@ -6,9 +6,10 @@ from pyspark.sql.types import DateType, StructType
 
 from fleetlake.feeds import TEXT, Feed, schema_of
 from fleetlake.functions.clock import utc_day
-from fleetlake.operators.records import latest_records, upserted
+from fleetlake.operators.joins import look_up
+from fleetlake.operators.records import latest_records
 from fleetlake.sources.lake import Lake
-from fleetlake.workspace import materialize
+from fleetlake.workspace import materialize_and_count
 
 _DAY = "event_date"
 
@@ -36,10 +37,16 @@ class MergedFeed:
         Only the days that gain or lose a row are rewritten; of the others, just the ids are read.
         Merging the same messages again changes no row, and neither does an interrupted merge.
         """
-        changes = materialize(_as_stored(latest_records(messages, self.feed), "topic"))
-        outdated = self.table.read().join(changes, "id", "left_semi")
+        changes, change_count = materialize_and_count(_as_stored(latest_records(messages, self.feed), "topic"))
+        changed_ids, is_outdated = changes.select("id", F.lit(True).alias("changed")), F.isnotnull("changed")
+
+        def marked(stored: DataFrame) -> DataFrame:
+            return look_up(stored, changed_ids, ["id"], change_count)
+
+        outdated = marked(self.table.read().select("id", _DAY)).filter(is_outdated)
         days = self.table.partitions_of(outdated.select(_DAY).union(changes.select(_DAY)))
-        self.table.replace(upserted(self.table.read(days), changes, "id"), days)
+        kept = marked(self.table.read(days)).filter(~is_outdated).drop("changed")
+        self.table.replace(changes.unionByName(kept), days)
 
     def read(self) -> DataFrame:
         """The feed's columns and ``origin``."""

@@ -2,6 +2,8 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -49,3 +51,13 @@ def materialize_and_count(rows: DataFrame) -> tuple[DataFrame, int]:
     written = Observation()
     stored = materialize(rows.observe(written, F.count("*").alias("rows")))
     return stored, written.get["rows"]
+
+
+@contextmanager
+def scratch_folder(spark: SparkSession) -> Iterator[str]:
+    """A new path in the shared folder, removed after the ``with`` block, for jobs that never end."""
+    scratch = OwnFolder(spark, fresh_folder(spark, "scratch"))
+    try:
+        yield scratch.path
+    finally:
+        scratch.remove()

@@ -59,8 +59,11 @@ def _drive(draw: random.Random, device: str, start: tuple, end: tuple, ticks: in
     for step in range(ticks):
         clock += timedelta(seconds=draw.choice(_STEPS_S))
         # Values tend to persist, so that they form runs.
-        state = {name: state[name] if state and draw.random() < 0.75 else draw.choice(of) for name, of in choices.items()}
-        lat, lon = (low + (high - low) * step / (ticks - 1) + draw.uniform(-7e-4, 7e-4) for low, high in zip(start, end))
+        state = {
+            name: state[name] if state and draw.random() < 0.75 else draw.choice(values)
+            for name, values in choices.items()
+        }
+        lat, lon = (a + (b - a) * step / (ticks - 1) + draw.uniform(-7e-4, 7e-4) for a, b in zip(start, end))
         location = f"[{round(min(lat, 90.0), 6)},{round((lon + 180) % 360 - 180, 6)}]"
         yield state | {
             "deviceId": device,

@@ -9,6 +9,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from fleetlake.feeds import FEEDS, Feed
 
@@ -79,6 +80,16 @@ def as_messages(feed: Feed, values: Sequence[bytes | None]) -> pa.Table:
     return pa.Table.from_pylist(rows, MESSAGE_COLUMNS)
 
 
+def messages(spark: SparkSession, feed: Feed, values: Sequence[bytes | None]) -> DataFrame:
+    return spark.createDataFrame(as_messages(feed, values))
+
+
+def frame(spark: SparkSession, rows: Sequence[Sequence], schema: str) -> DataFrame:
+    """Tuples as a DataFrame. Going through Arrow spares the start of Python workers."""
+    columns = to_arrow_schema(StructType.fromDDL(schema))
+    return spark.createDataFrame(pa.Table.from_pylist([dict(zip(columns.names, row)) for row in rows], columns))
+
+
 def add_file(folder: Path, table: pa.Table) -> None:
     """Let a Parquet folder grow by one file."""
     folder.mkdir(parents=True, exist_ok=True)

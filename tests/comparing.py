@@ -1,7 +1,9 @@
 """Comparing results as bags of rows, with Spark on one side and DuckDB or plain Python on the other."""
 
+import io
 import math
 from collections.abc import Iterable, Sequence
+from contextlib import redirect_stdout
 from pathlib import Path
 
 import duckdb
@@ -28,6 +30,24 @@ def rows_of(frame: DataFrame) -> list[tuple]:
     return list(zip(*(column.to_pylist() for column in columns)))
 
 
+def dicts_of(frame: DataFrame) -> list[dict]:
+    """Like ``rows_of``, with the values by column name."""
+    return [dict(zip(frame.columns, row)) for row in rows_of(frame)]
+
+
+def plan_of(frame: DataFrame) -> str:
+    """The physical plan as ``explain`` prints it."""
+    with redirect_stdout(io.StringIO()) as printed:
+        frame.explain()
+    return printed.getvalue()
+
+
+def great_circle_km(lat1: float, lon1: float, lat2: float, lon2: float) -> float:
+    lat1, lon1, lat2, lon2 = map(math.radians, (lat1, lon1, lat2, lon2))
+    haversine = math.sin((lat2 - lat1) / 2) ** 2 + math.cos(lat1) * math.cos(lat2) * math.sin((lon2 - lon1) / 2) ** 2
+    return 2 * 6371.0088 * math.asin(math.sqrt(haversine))
+
+
 def database(data_dir: str) -> duckdb.DuckDBPyConnection:
     """A DuckDB connection with a view of each table in the folder."""
     connection = duckdb.connect()
@@ -36,6 +56,12 @@ def database(data_dir: str) -> duckdb.DuckDBPyConnection:
     return connection
 
 
+def ask(sql: str, data_dir: str) -> list[tuple]:
+    """DuckDB's rows for ``sql`` on the tables in the folder."""
+    with database(data_dir) as connection:
+        return connection.sql(sql).fetchall()
+
+
 def _sort_key(row: Sequence) -> tuple:
     exact = [(value is None, value) for value in row if not isinstance(value, float) and value is not None]
     rounded = [round(value, 5) for value in row if isinstance(value, float)]

@@ -6,7 +6,9 @@ import importlib.util
 import pytest
 
 from fleetlake.plans.registry import JOBS
-from tests.comparing import assert_matches_sql, rows_of
+from fleetlake.session import temporary_settings
+from fleetlake.tuning import BLOCK_ROWS, BROADCAST_ROWS, SLICE_SECONDS
+from tests.comparing import assert_matches_sql, plan_of, rows_of
 
 
 def sql_of(name: str) -> str | None:
@@ -27,6 +29,28 @@ ROWS_WITHOUT_INPUT = {
 
 UNSCALABLE_OPERATORS = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython")
 
+# With these settings, small tables take the paths that are meant for very large ones.
+AS_IF_HUGE = {
+    SLICE_SECONDS.key: "70",
+    BLOCK_ROWS.key: "2",
+    BROADCAST_ROWS.key: "0",
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    "spark.sql.execution.arrow.maxRecordsPerBatch": "50",
+}
+TUNABLE_JOBS = (
+    "accident_evidence",
+    "air_quality_exposure",
+    "convoy_pairs",
+    "gps_speed_smoothing",
+    "incident_clusters",
+    "journey_times",
+    "lake_merge_replay",
+    "nearby_temperature_asof",
+    "stop_detection",
+    "track_resample",
+)
+
 
 @pytest.mark.parametrize("tables", ["sample_dir", "awkward_dir"])
 @pytest.mark.parametrize("name", STATED_IN_SQL)
@@ -35,10 +59,16 @@ def test_job_matches_its_sql(spark, request, name, tables):
     result = JOBS[name](spark, data_dir)
     rows = assert_matches_sql(result, sql_of(name), data_dir)
     assert rows or tables == "sample_dir", "the made-up fleet should give every job something to find"
-    plan = result._jdf.queryExecution().executedPlan().toString()
+    plan = plan_of(result)
     assert not [operator for operator in UNSCALABLE_OPERATORS if operator in plan]
 
 
+@pytest.mark.parametrize("name", TUNABLE_JOBS)
+def test_tuning_does_not_change_the_result(spark, awkward_dir, name):
+    with temporary_settings(spark, AS_IF_HUGE):
+        assert_matches_sql(JOBS[name](spark, awkward_dir), sql_of(name), awkward_dir)
+
+
 @pytest.mark.parametrize("name", JOBS)
 def test_job_copes_with_empty_tables(spark, empty_dir, name):
     assert len(rows_of(JOBS[name](spark, empty_dir))) == ROWS_WITHOUT_INPUT.get(name, 0)
