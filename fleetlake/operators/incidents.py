@@ -11,8 +11,9 @@ from fleetlake.functions.columns import all_present, is_active, is_incident, mea
 from fleetlake.functions.geo import CELL, cell_of, here, located
 from fleetlake.operators.devices import frames
 from fleetlake.operators.environment import tick_conditions
-from fleetlake.operators.points import POINT, points, positions, tick_speeds, ticked
-from fleetlake.operators.proximity import BUCKET, Reach, join_nearby
+from fleetlake.operators.points import POINT, points, positions, presences, tick_speeds, ticked
+from fleetlake.operators.proximity import Reach, join_nearby
+from fleetlake.operators.range_sums import sums_nearby
 from fleetlake.operators.sequences import SLICE, with_margins, within_slice, without_guests
 from fleetlake.tuning import SLICE_SECONDS
 from fleetlake.workspace import materialize
@@ -56,7 +57,7 @@ def vehicles_nearby(emergency: DataFrame, vehicle: DataFrame, radius_km: float =
     """Per active report: how many other vehicles came close just after it, and how close."""
     active = reports(emergency.filter(is_active()))
     passers = (
-        join_nearby(active, points(vehicle), Reach(radius_km, after_s=within_s))
+        join_nearby(active, presences(vehicle, within_s), Reach(radius_km, after_s=within_s))
         .filter(F.col("near_deviceId") != F.col("deviceId"))
         .groupBy(*REPORT)
         .agg(F.count_distinct("near_deviceId").alias("vehicles"), F.min("distance_km").alias("nearest_km"))
@@ -68,16 +69,14 @@ def speed_impact(emergency: DataFrame, vehicle: DataFrame, radius_km: float = 1.
     """Per active report: the mean speed around it in the ``span_s`` seconds before and after."""
     active = reports(emergency.filter(is_active()))
     readings = positions(vehicle.filter(measured("speed").isNotNull())).select(*POINT, "speed").distinct()
-    offset_s = seconds_between("timestamp", "near_timestamp")
-    sides = {"before": offset_s < 0, "after": (offset_s >= 0) & (offset_s < span_s)}
-    around = (
-        join_nearby(active, readings.drop("deviceId"), Reach(radius_km, span_s, span_s))
-        .groupBy(*REPORT)
-        .agg(
-            *(F.count_if(holds).alias(f"readings_{side}") for side, holds in sides.items()),
-            *(F.avg(F.when(holds, F.col("near_speed"))).alias(f"speed_{side}") for side, holds in sides.items()),
-        )
+    spans = {"before": (-span_s, 0), "after": (0, span_s)}
+    figures = {"readings": F.col("count"), "speed": F.col("total") / F.col("count")}
+    side_by_side = (
+        F.max(F.when(F.col("span") == span, figure)).alias(f"{name}_{span}")
+        for name, figure in figures.items()
+        for span in spans
     )
+    around = sums_nearby(active, readings, "speed", radius_km, spans).groupBy(*REPORT).agg(*side_by_side)
     return (
         active.select(*REPORT)
         .join(around, list(REPORT), "left")
@@ -96,10 +95,8 @@ def _sightings(vehicle: DataFrame, max_age_s: int) -> DataFrame:
 
 def _search_radii(sightings: DataFrame, widest: Reach) -> list[float]:
     """Radii up to the widest, starting the narrower the more crowded the roads are."""
-    size = F.col("count").cast("double")
-    buckets = widest.filed(sightings).groupBy(*BUCKET).count()
-    typical_crowd = buckets.agg(F.sum(size * size) / F.sum(size)).first()[0] or 1
-    narrowings = max(0, round(math.log(typical_crowd / _FIRST_SEARCH_SIGHTINGS, _WIDENING)))
+    crowding = widest.typical_crowd(sightings) / _FIRST_SEARCH_SIGHTINGS
+    narrowings = max(0, round(math.log(crowding, _WIDENING)))
     return [widest.radius_km / _WIDENING**steps for steps in range(narrowings, -1, -1)]
 
 

@@ -6,6 +6,7 @@ from typing import Literal
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from fleetlake.functions.columns import stacked
 from fleetlake.tuning import BLOCK_ROWS, BROADCAST_ROWS
 from fleetlake.workspace import materialize
 
@@ -16,6 +17,19 @@ SPLIT_KEYS = 10_000
 STREAM_SALTS = 8
 
 
+def co_partitioned(tables: Sequence[DataFrame], keys: Sequence[str]) -> list[DataFrame]:
+    """The tables partitioned by ``keys``, so that all later groupings and joins on them share one shuffle.
+
+    That shuffle combines nothing beforehand. So a sketch of the key columns comes first, and if it
+    finds a crowded key, the tables stay as they are and Spark aggregates before each shuffle.
+    """
+    hashes = stacked(rows.select(F.xxhash64(*keys).alias("key_hash")) for rows in tables)
+    busiest = hashes.selectExpr(f"approx_top_k(key_hash, 1, {SPLIT_KEYS})").first()[0]
+    if any(key["count"] > BLOCK_ROWS.of(hashes) for key in busiest):
+        return list(tables)
+    return [rows.repartition(*keys) for rows in tables]
+
+
 def join_in_blocks(
     left: DataFrame, right: DataFrame, keys: Sequence[str], how: Literal["inner", "left"] = "inner"
 ) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetlake.feeds import MAX_SPEED_KMH, TICK, TRIP_GAP_S
-from fleetlake.functions.clock import HOUR_S, seconds_between
+from fleetlake.functions.clock import HOUR_S, period_of, seconds_between
 from fleetlake.functions.columns import all_present
 from fleetlake.functions.geo import distance_km, here, located
 from fleetlake.operators.sequences import with_margins, within_slice, without_guests
@@ -29,9 +29,24 @@ def positions(rows: DataFrame) -> DataFrame:
 
 
 def points(rows: DataFrame) -> DataFrame:
+    """The distinct devices, times and valid positions."""
     return positions(rows).select(*POINT).distinct()
 
 
+def presences(rows: DataFrame, period_s: int) -> DataFrame:
+    """Of a device's points at one position in one period, only the first and the last.
+
+    Any stretch of at least ``period_s`` seconds that holds one of those points also holds one of these
+    two. So they tell who was where just as well, however many trackers repeat one id and position.
+    """
+    return (
+        positions(rows)
+        .groupBy("deviceId", "lat", "lon", period_of("timestamp", period_s) if period_s else "timestamp")
+        .agg(F.array_distinct(F.array(F.min("timestamp"), F.max("timestamp"))).alias("times"))
+        .select("deviceId", F.explode("times").alias("timestamp"), "lat", "lon")
+    )
+
+
 def tick_speeds(rows: DataFrame) -> DataFrame:
     """One row per tick, with the greatest ``speed`` among its rows."""
     return ticked(rows).groupBy(*TICK).agg(F.max("speed").alias("speed"))

@@ -55,6 +55,12 @@ class Reach:
             {"tile": F.pmod(F.floor(F.col("lon") / 360 * tiles), tiles), "period": self._period()}
         )
 
+    def typical_crowd(self, targets: DataFrame) -> float:
+        """How many rows the bucket of an average row holds. This runs a job."""
+        size = F.col("count").cast("double")
+        buckets = self.filed(targets).groupBy(*BUCKET).count()
+        return buckets.agg(F.sum(size * size) / F.sum(size)).first()[0] or 1.0
+
     def searching(self, probes: DataFrame) -> DataFrame:
         """Repeat each row for every bucket that can hold a match."""
         lat, lon, angle_deg = F.col("lat"), F.col("lon"), math.degrees(self._angle)

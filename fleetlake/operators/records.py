@@ -9,8 +9,10 @@ from pyspark.sql.types import NumericType, StructField
 from fleetlake.feeds import TEXT, TIME, Feed
 from fleetlake.functions.columns import literal_rows, nulls_last, stacked
 from fleetlake.functions.payloads import decode
+from fleetlake.operators.joins import co_partitioned
 
 _ARRIVAL_ORDER = ("broker_time", "partition_id", "msg_offset")
+_DIGEST_CHARS = 64
 
 
 def landing_summary(feeds: Mapping[Feed, DataFrame]) -> DataFrame:
@@ -70,7 +72,8 @@ def one_row_per_id(records: DataFrame) -> DataFrame:
     without an id are left out.
     """
     order = ["timestamp", *(name for name in records.columns if name not in ("id", "timestamp"))]
-    versions = records.filter(F.isnotnull("id")).groupBy(records.columns).agg(F.count("*").alias("copies"))
+    (by_id,) = co_partitioned([records.filter(F.isnotnull("id"))], ["id"])
+    versions = by_id.groupBy(records.columns).agg(F.count("*").alias("copies"))
     least = versions.groupBy("id").agg(
         F.min(nulls_last(*order)).alias("least"), F.sum("copies").alias("copies"), F.count("*").alias("versions")
     )
@@ -86,12 +89,15 @@ def latest_records(messages: DataFrame, feed: Feed) -> DataFrame:
 
 
 def _typed_value(field: StructField) -> Column:
-    value = F.col(field.name)
+    """A column's name and value. A SHA-256 of the whole text stands in for a long one, such as a picture."""
+    value, nothing = F.col(field.name), F.lit(None)
+    text = (value if field.dataType == TEXT else nothing).cast(TEXT)
     return F.struct(
         F.lit(field.name).alias("column_name"),
-        (value if isinstance(field.dataType, NumericType) else F.lit(None)).cast("double").alias("number"),
-        (value if field.dataType == TIME else F.lit(None)).cast(TIME).alias("time"),
-        (value if field.dataType == TEXT else F.lit(None)).cast(TEXT).alias("text"),
+        (value if isinstance(field.dataType, NumericType) else nothing).cast("double").alias("number"),
+        (value if field.dataType == TIME else nothing).cast(TIME).alias("time"),
+        F.when(F.octet_length(text) >= _DIGEST_CHARS, F.sha2(text, 256)).otherwise(text).alias("text"),
+        F.length(text).cast("long").alias("length"),
     )
 
 
@@ -111,7 +117,7 @@ def column_profile(tables: Mapping[str, DataFrame]) -> DataFrame:
     is_null = F.isnull("number") & F.isnull("time") & F.isnull("text")
     return (
         values.unionByName(placeholders, allowMissingColumns=True)
-        .groupBy(*column, "number", "time", "text")
+        .groupBy(*column, "number", "time", "text", "length")
         .agg(F.sum("copies").alias("copies"))
         .groupBy(*column)
         .agg(
@@ -122,6 +128,6 @@ def column_profile(tables: Mapping[str, DataFrame]) -> DataFrame:
             F.max("number").alias("max_number"),
             F.min("time").alias("min_time"),
             F.max("time").alias("max_time"),
-            F.max(F.length("text")).cast("long").alias("max_length"),
+            F.max("length").alias("max_length"),
         )
     )

@@ -3,16 +3,18 @@
 from collections.abc import Mapping
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetlake.feeds import TICK, Feed
 from fleetlake.functions.clock import utc_day
-from fleetlake.functions.columns import nulls_last, stacked
+from fleetlake.functions.columns import stacked
+from fleetlake.operators.joins import co_partitioned
 from fleetlake.operators.points import ticked
 
 
 def own_columns(feed: Feed) -> list[str]:
+    """The feed's columns other than those of the tick."""
     return [name for name in feed.columns if name not in TICK]
 
 
@@ -31,11 +33,26 @@ def join_ticks(feeds: Mapping[Feed, DataFrame], how: str = "inner") -> DataFrame
     return reduce(lambda wide, side: wide.join(side, list(TICK), how), sides)
 
 
-def one_record_per_tick(records: DataFrame, feed: Feed) -> DataFrame:
-    """Each tick's least whole record, by ``id`` and then by the other columns, nulls last."""
-    columns = own_columns(feed)
-    least = ticked(records).groupBy(*TICK).agg(F.min(nulls_last(*columns)).alias("least"))
-    return least.select(*TICK, *(f"least.{name}" for name in columns))
+def _by_tick(feeds: Mapping[Feed, DataFrame]) -> dict[Feed, DataFrame]:
+    return dict(zip(feeds, co_partitioned([ticked(records) for records in feeds.values()], TICK)))
+
+
+def complete_ticks(feeds: Mapping[Feed, DataFrame]) -> DataFrame:
+    """A wide row for each combination of distinct records of the ticks that every feed has."""
+    return join_ticks({feed: records.distinct() for feed, records in _by_tick(feeds).items()})
+
+
+def one_row_per_tick(feeds: Mapping[Feed, DataFrame]) -> DataFrame:
+    """A wide row for each tick of the first feed, with nulls for the feeds that lack it.
+
+    Of several records of a tick, a feed gives its least by ``id`` and then by its other columns.
+    """
+
+    def least(records: DataFrame, feed: Feed) -> DataFrame:
+        in_order = Window.partitionBy(*TICK).orderBy(*map(F.asc_nulls_last, own_columns(feed)))
+        return records.withColumn("rank", F.row_number().over(in_order)).filter(F.col("rank") == 1)
+
+    return join_ticks({feed: least(records, feed) for feed, records in _by_tick(feeds).items()}, "left")
 
 
 def tick_completeness(feeds: Mapping[Feed, DataFrame]) -> DataFrame:

@@ -10,7 +10,7 @@ from fleetlake.functions.clock import MINUTE_S, period_of, period_start, utc_day
 from fleetlake.functions.columns import is_moving
 from fleetlake.functions.geo import CELL, CELL_DEG, DESTINATION, Place, cell_number, cell_of, distance_km, here
 from fleetlake.operators.graphs import connected_components, least_costs_to
-from fleetlake.operators.points import POINT, points, positions, ticked, with_hops
+from fleetlake.operators.points import POINT, points, positions, presences, ticked, with_hops
 from fleetlake.operators.proximity import Reach, join_nearby
 from fleetlake.operators.quantiles import percentile, values_at
 from fleetlake.workspace import materialize
@@ -68,7 +68,7 @@ def congestion_ranking(
 
 def convoy_pairs(vehicle: DataFrame, radius_km: float = 0.5, within_s: int = 30, min_minutes: int = 10) -> DataFrame:
     """Pairs of devices that were close to each other in at least ``min_minutes`` minutes of a day."""
-    track = points(vehicle)
+    track = presences(vehicle, min(within_s, math.gcd(within_s, MINUTE_S)))
     # The earlier point of a meeting looks for the later one, and gives the meeting its minute.
     meetings = join_nearby(track, track, Reach(radius_km, after_s=within_s, bucket_scale=2))
     minute = F.col("minute")

@@ -3,21 +3,19 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from fleetlake.feeds import EMERGENCY, VEHICLE
-from fleetlake.operators import fleet
-from fleetlake.operators.ticks import join_ticks, one_record_per_tick
+from fleetlake.operators import fleet, ticks
 from fleetlake.plans.setups import STANDALONE, Setup
 from fleetlake.sources.tables import all_landed, landed
 
 
 def tick_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """Join the five feeds into wide rows, for the ticks that all have. Exact repeats count once."""
-    return join_ticks({feed: records.distinct() for feed, records in all_landed(spark, data_dir).items()})
+    return ticks.complete_ticks(all_landed(spark, data_dir))
 
 
 def tick_join_left(spark: SparkSession, data_dir: str, setup: Setup = STANDALONE) -> DataFrame:
     """Store one wide row per vehicle tick, with whatever the other four feeds have for it."""
-    feeds = {feed: one_record_per_tick(records, feed) for feed, records in all_landed(spark, data_dir).items()}
-    return setup.lake(spark).table("wide_ticks").write(join_ticks(feeds, "left"))
+    return setup.lake(spark).table("wide_ticks").write(ticks.one_row_per_tick(all_landed(spark, data_dir)))
 
 
 def fleet_daily_report(spark: SparkSession, data_dir: str, setup: Setup = STANDALONE) -> DataFrame:

@@ -101,7 +101,7 @@ def lake_republish(spark: SparkSession, data_dir: str, setup: Setup = STANDALONE
     lake = setup.lake(spark)
     broker = setup.broker or FolderBroker(f"{lake.root}/topics")
     records = tables.landed_stream(spark, data_dir, VEHICLE)
-    supervise({VEHICLE.table: start_republishing(records, VEHICLE, broker, lake)})
+    supervise({VEHICLE.table: start_republishing(records, VEHICLE, broker, lake, setup.trigger)})
     as_sent = schema_of(**{field.name: field.dataType for field in VEHICLE.schema} | {"timestamp": TEXT})
     sent = decode(broker.read(spark, VEHICLE), as_sent, keep=["topic", F.col("key").cast("string")])
     return with_position(sent).select(

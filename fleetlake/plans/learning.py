@@ -26,8 +26,8 @@ def _fit_and_score(model: ModuleType, training: DataFrame, wanted: DataFrame, la
     """``wanted`` with the model's output, which is null if there is nothing to learn from."""
     if training.isEmpty():
         return wanted.withColumn(model.OUTPUT, F.lit(None).cast("double"))
-    folder = lake.model(name).next_path()
-    model.fit(training, folder)
+    with lake.model(name).writing() as folder:
+        model.fit(training, folder)
     return model.score(wanted, folder)
 
 

@@ -17,6 +17,15 @@ DEFAULT_SETTINGS = {
     "spark.ui.enabled": "false",
 }
 
+# A heap that starts small and grows only as needed, and room for the classes that Spark generates.
+_LOCAL_JVM_OPTIONS = (
+    "-XX:+UseParallelGC",
+    "-Xms800m",
+    "-Xmn400m",
+    "-XX:MetaspaceSize=400m",
+    "-XX:ReservedCodeCacheSize=512m",
+)
+
 
 def cluster_session(app_name: str = "fleetlake") -> SparkSession:
     """A session that takes its master and resources from ``spark-submit``."""
@@ -27,8 +36,8 @@ def local_session(cores: int = 8, memory: str = "8g", settings: Mapping[str, str
     """A session on this machine, sized for its cores."""
     local_settings = {
         "spark.driver.memory": memory,
-        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -Xmn1g -XX:ReservedCodeCacheSize=512m",
-        "spark.buffer.pageSize": "2m",
+        "spark.driver.extraJavaOptions": " ".join(_LOCAL_JVM_OPTIONS),
+        "spark.buffer.pageSize": "1m",
         "spark.sql.shuffle.partitions": str(cores),
         "spark.ui.showConsoleProgress": "false",
         "spark.python.sql.dataFrameDebugging.enabled": "false",

@@ -57,6 +57,8 @@ class Broker(ABC):
 class KafkaBroker(Broker):
     """A Kafka cluster, addressed by its bootstrap servers. Needs Spark's Kafka connector."""
 
+    connector = "kafka"
+
     def connection_options(self) -> dict[str, str]:
         return {"kafka.bootstrap.servers": self.address, **self.options}
 
@@ -76,17 +78,17 @@ class KafkaBroker(Broker):
         )
 
     def subscribe(self, spark: SparkSession, feed: Feed) -> DataFrame:
-        return self.as_messages(spark.readStream.load(format="kafka", **self.source_options(feed)))
+        return self.as_messages(spark.readStream.load(format=self.connector, **self.source_options(feed)))
 
     def read(self, spark: SparkSession, feed: Feed) -> DataFrame:
-        return self.as_messages(spark.read.load(format="kafka", **self.source_options(feed)))
+        return self.as_messages(spark.read.load(format=self.connector, **self.source_options(feed)))
 
     def send(self, messages: DataFrame, feed: Feed) -> None:
-        self._addressed(messages, feed).write.save(format="kafka", **self.connection_options())
+        self._addressed(messages, feed).write.save(format=self.connector, mode="append", **self.connection_options())
 
     def stream_writer(self, messages: DataFrame, feed: Feed) -> DataStreamWriter:
         writer = self._addressed(messages, feed).writeStream
-        return writer.format("kafka").options(**self.connection_options())
+        return writer.format(self.connector).options(**self.connection_options())
 
 
 class FolderBroker(Broker):

@@ -47,6 +47,12 @@ def make_folder(spark: SparkSession, path: str) -> None:
     file_system.mkdirs(location)
 
 
+def make_marker(spark: SparkSession, path: str) -> None:
+    """Create an empty file, unless there is one."""
+    file_system, location = _open(spark, path)
+    file_system.createNewFile(location)
+
+
 class OwnFolder:
     """A folder that this run is about to write. Such folders are all that the library ever removes."""
 

@@ -7,6 +7,7 @@ A table takes one writer at a time.
 
 import re
 from collections.abc import Collection, Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -53,6 +54,13 @@ class Versions:
         """The folder for a new version."""
         return self._path(max(self._started(), default=0) + 1)
 
+    @contextmanager
+    def writing(self) -> Iterator[str]:
+        """The folder for a version that takes several writes. It counts once the ``with`` block has ended well."""
+        path = self.next_path()
+        yield path
+        files.make_marker(self.spark, f"{path}/_SUCCESS")
+
 
 class VersionedTable(Versions):
     """A Parquet table of which each version holds all rows."""

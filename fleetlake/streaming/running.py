@@ -1,5 +1,6 @@
 """Starting streams with checkpoints, and watching over them."""
 
+import threading
 from collections.abc import Mapping
 
 from pyspark.errors import StreamingQueryException
@@ -33,6 +34,8 @@ _CHECKPOINT_ON_MOUNTED_DISK = {
 }
 
 _POLL_S = 0.05
+# A stream takes its settings from the session, so two must not start at the same moment.
+_STARTING = threading.Lock()
 
 
 class StreamFailure(RuntimeError):
@@ -65,7 +68,7 @@ def start(
     spark: SparkSession, writer: DataStreamWriter, checkpoint: str, trigger: Trigger = DRAIN_BACKLOG
 ) -> StreamingQuery:
     """Start a stream, or resume it where ``checkpoint`` says that it stopped."""
-    with temporary_settings(spark, stream_defaults(spark, checkpoint)):
+    with _STARTING, temporary_settings(spark, stream_defaults(spark, checkpoint)):
         return writer.trigger(**trigger).start(checkpointLocation=checkpoint)
 
 

@@ -1,9 +1,6 @@
 """Live jobs whose memory of a device never expires: where it was last, and whether it has arrived."""
 
-from collections import deque
-
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from fleetlake.functions.columns import literal_rows
@@ -14,6 +11,7 @@ from fleetlake.sources import files
 from fleetlake.sources.lake import Lake
 from fleetlake.sources.versions import VersionedTable
 from fleetlake.streaming.running import DRAIN_BACKLOG, Trigger, start, with_event_time
+from fleetlake.upkeep.devices import DeviceTable, greatest_per_device
 from fleetlake.workspace import scratch_folder
 
 POSITIONS = "latest_position"
@@ -22,40 +20,6 @@ ALERTS = "arrival_alerts"
 ALERT_SCHEMA = "deviceId STRING, timestamp TIMESTAMP, lat DOUBLE, lon DOUBLE, event STRING, visit BIGINT"
 
 
-def greatest_per_device(rows: DataFrame) -> DataFrame:
-    """Each device's greatest row, comparing the other columns in their order."""
-    greatest = F.max(F.struct(*rows.drop("deviceId").columns)).alias("greatest")
-    return rows.groupBy("deviceId").agg(greatest).select("deviceId", "greatest.*")
-
-
-class DeviceTable:
-    """A stored table of each device's greatest row. Upserting the same rows again changes nothing.
-
-    Every upsert writes a version. Of those written by this object, the newest ``versions_kept`` stay
-    for readers that are still at work.
-    """
-
-    def __init__(self, table: VersionedTable, schema: str, versions_kept: int = 100):
-        self._table = table
-        self._schema = schema
-        self._versions_kept = versions_kept
-        self._written: deque[files.OwnFolder] = deque()
-
-    def read(self) -> DataFrame:
-        """One row per device; none before the first upsert."""
-        if not self._table.exists():
-            return literal_rows(self._table.spark, [], self._schema)
-        return self._table.read(self._schema)
-
-    def upsert(self, changes: DataFrame) -> None:
-        """Store each change that is greater than its device's stored row."""
-        version = files.OwnFolder(self._table.spark, self._table.next_path())
-        greatest_per_device(changes.unionByName(self.read())).write.parquet(version.path)
-        self._written.append(version)
-        if len(self._written) > self._versions_kept:
-            self._written.popleft().remove()
-
-
 def position_table(lake: Lake) -> DeviceTable:
     """The lake's table of last known positions."""
     return DeviceTable(lake.table(POSITIONS), POSITION_SCHEMA)

@@ -19,7 +19,7 @@ class Setting(NamedTuple):
 # The stretch of one device's time that a single task puts in order.
 SLICE_SECONDS = Setting("spark.fleetlake.sliceSeconds", 900)
 
-# A join key with more rows than this on either side is shared among several tasks.
+# A key or bucket with more rows than this counts as crowded, and is shared out or combined first.
 BLOCK_ROWS = Setting("spark.fleetlake.blockRows", 2_000)
 
 # A lookup table is broadcast up to this many rows, and shuffled beyond it.

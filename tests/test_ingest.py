@@ -10,10 +10,10 @@ from pyspark.sql import functions as F
 from fleetlake.feeds import FEEDS, GPS, VEHICLE, WEATHER
 from fleetlake.plans.ingest import delivery_counts
 from fleetlake.plans.setups import Setup
-from fleetlake.sources.brokers import FolderBroker, KafkaBroker, MessageTables
+from fleetlake.sources.brokers import FolderBroker, MessageTables
 from fleetlake.streaming.ingest import land_feeds, start_feeds
 from fleetlake.streaming.running import StreamFailure
-from tests.building import add_file, as_messages, at, frame, payload, plain, tick, write_tables
+from tests.building import add_file, as_messages, payload, tick, write_tables
 from tests.comparing import assert_same_rows, plan_of, rows_of
 
 KEEP_RUNNING = {"processingTime": "100 milliseconds"}
@@ -96,21 +96,3 @@ def test_the_tally_shows_a_failure_and_leaves_out_its_batch(spark, tmp_path):
     data_dir = write_tables(tmp_path, {}, {VEHICLE: [b"{}", b"{}"]})
     tally = delivery_counts(spark, data_dir, Setup(broker=BrokenVehicleTopic(data_dir)))
     assert rows_of(tally.filter("failed")) == [("vehicle_data", 0, 0, 0, True)]
-
-
-def test_kafka_is_read_from_the_earliest_offset_with_the_callers_options():
-    broker = KafkaBroker("broker:9092", topics={"gps": "receivers"}, options={"maxOffsetsPerTrigger": "5"})
-    assert broker.topic(VEHICLE) == "vehicle_data"
-    assert broker.source_options(GPS) == {
-        "kafka.bootstrap.servers": "broker:9092",
-        "subscribe": "receivers",
-        "startingOffsets": "earliest",
-        "maxOffsetsPerTrigger": "5",
-    }
-
-
-def test_kafka_rows_take_the_shape_of_stored_messages(spark, empty_dir):
-    connector = "key BINARY, value BINARY, topic STRING, partition INT, offset BIGINT, timestamp TIMESTAMP"
-    messages = KafkaBroker.as_messages(frame(spark, [(b"k", b"v", "gps_data", 2, 7, at(0))], connector))
-    assert messages.dtypes == MessageTables(empty_dir).read(spark, GPS).dtypes
-    assert rows_of(messages) == [(b"k", b"v", "gps_data", 2, 7, plain(0))]

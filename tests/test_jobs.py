@@ -44,10 +44,14 @@ TUNABLE_JOBS = (
     "convoy_pairs",
     "gps_speed_smoothing",
     "incident_clusters",
+    "incident_speed_impact",
     "journey_times",
     "lake_merge_replay",
     "nearby_temperature_asof",
+    "record_dedup",
     "stop_detection",
+    "tick_join",
+    "tick_join_left",
     "track_resample",
 )
 

@@ -6,9 +6,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from fleetlake.feeds import EMERGENCY, VEHICLE
-from fleetlake.operators.joins import join_in_blocks, join_salted, look_up
+from fleetlake.operators.joins import co_partitioned, join_in_blocks, join_salted, look_up
 from fleetlake.operators.proximity import Reach, join_nearby
-from fleetlake.plans import incidents, incidents_sql
+from fleetlake.plans import incidents, incidents_sql, traffic, traffic_sql
 from fleetlake.session import temporary_settings
 from fleetlake.tuning import BLOCK_ROWS, BROADCAST_ROWS
 from tests.building import at, frame, tick, write_tables
@@ -37,6 +37,13 @@ def test_a_hot_key_is_shared_among_all_tasks(sides):
     assert max(shares) < sum(shares) / 2
 
 
+def test_rows_are_shuffled_uncombined_only_if_no_key_is_crowded(sides):
+    for rows, is_crowded in [(sides[0], True), (sides[0].filter("a = 0"), False)]:
+        (arranged,) = co_partitioned([rows], ["key"])
+        assert ("REPARTITION_BY_COL" in plan_of(arranged.distinct())) != is_crowded
+        assert_same_rows(arranged, rows)
+
+
 def test_keys_of_different_types_are_refused(sides):
     left, right = sides
     with pytest.raises(TypeError):
@@ -70,6 +77,19 @@ def test_no_nearby_pair_is_missed_anywhere_on_earth(spark, reach):
     assert_same_rows(join_nearby(rows, rows, reach).select("id", "near_id", "distance_km"), expected)
 
 
+def test_trackers_that_repeat_one_position_miss_no_meeting(spark, tmp_path):
+    draw = random.Random(2)
+    bursts = [(f"parked-{n % 6}", draw.randrange(3_600)) for n in range(240)]
+    parked = [tick(device, start + draw.randrange(20), 0.0, 0.0) for device, start in bursts for _ in range(5)]
+    reports = [tick("parked-0", 37 * n, 0.0, 0.0, incidentId=str(n), type="Fire", status="Active") for n in range(99)]
+    data_dir = write_tables(tmp_path, {VEHICLE: parked, EMERGENCY: reports}, {})
+    for job, sql in [
+        (traffic.convoy_pairs, traffic_sql.CONVOY_PAIRS),
+        (incidents.vehicles_near_incident, incidents_sql.VEHICLES_NEAR_INCIDENT),
+    ]:
+        assert assert_matches_sql(job(spark, data_dir), sql, data_dir)
+
+
 def test_responders_are_exact_in_a_crowd_and_at_its_edge(spark, tmp_path):
     draw = random.Random(2)
     crowd = [

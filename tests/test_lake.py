@@ -118,7 +118,8 @@ def test_a_correction_moves_its_record_and_leaves_other_days_alone(spark, lake):
     merged.start_from(records(spark, VEHICLE, [misdated, misdated, bystander, {}]))
     folder_before = merged.table.partitions()["event_date=2024-03-15"]
     merged.merge(messages(spark, VEHICLE, [payload(VEHICLE, tick("a", DAY_S, id=misdated["id"]))]))
-    assert_same_rows(merged.read().select("id", "origin"), [("a/0", "topic"), (bystander["id"], "lake"), (None, "lake")])
+    origins = [(misdated["id"], "topic"), (bystander["id"], "lake"), (None, "lake")]
+    assert_same_rows(merged.read().select("id", "origin"), origins)
     assert merged.table.partitions()["event_date=2024-03-15"] == folder_before
 
 

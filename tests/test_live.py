@@ -14,8 +14,9 @@ from fleetlake.sources.tables import landed_stream
 from fleetlake.streaming.joins import first_deliveries
 from fleetlake.streaming.running import LATENESS_S, start_appending
 from fleetlake.streaming.sessions import finished_trips, silent_device_alerts
-from fleetlake.streaming.tracking import AreaAlerts, DeviceTable
+from fleetlake.streaming.tracking import AreaAlerts
 from fleetlake.streaming.windows import sliding_density
+from fleetlake.upkeep.devices import DeviceTable
 from tests import awkward_fleet
 from tests.building import START, at, frame, payload, plain, records, tick, write_tables
 from tests.comparing import assert_matches_sql, assert_same_rows, rows_of
@@ -83,13 +84,15 @@ def test_a_clock_far_ahead_need_not_make_all_others_late(run_on):
 
 def test_a_late_position_counts_but_never_replaces_a_newer_one(run_on):
     batches = [tick("a", 9_000, 1.0, 1.0)], [tick("a", 0, 2.0, 2.0), tick("b", 0, 3.0, 3.0)]
-    assert_same_rows(run_on(live.latest_position, VEHICLE, *batches).select("deviceId", "lat"), [("a", 1.0), ("b", 3.0)])
+    latest = run_on(live.latest_position, VEHICLE, *batches)
+    assert_same_rows(latest.select("deviceId", "lat"), [("a", 1.0), ("b", 3.0)])
 
 
 @pytest.mark.parametrize("job", [first_deliveries, silent_device_alerts, finished_trips, sliding_density])
 def test_state_is_released_once_the_watermark_has_passed(spark, lake, tmp_path, job):
     rows = [tick(f"car-{n}", n, 30 + n / 10, -117.0) for n in range(200)] + [tick("last", 9_000, 33.0, -117.0)]
-    query = start_appending(job(landed_stream(spark, write_tables(tmp_path, {VEHICLE: rows}, {}), VEHICLE)), lake, "job")
+    vehicle = landed_stream(spark, write_tables(tmp_path, {VEHICLE: rows}, {}), VEHICLE)
+    query = start_appending(job(vehicle), lake, "results")
     query.awaitTermination()
     held = [sum(operator.numRowsTotal for operator in batch.stateOperators) for batch in query.recentProgress]
     assert held[0] > 200 and held[-1] <= 3
@@ -103,12 +106,13 @@ def test_a_replayed_batch_announces_nothing_twice(spark, lake):
     assert_same_rows(alerts.read().select("event", "visit"), [("enter", 1), ("leave", 1), ("enter", 2)])
 
 
-def test_a_device_table_retires_only_the_versions_of_its_own_run(spark, lake):
+def test_a_device_table_writes_changes_and_retires_only_versions_of_its_own_run(spark, lake):
     schema, stored = "deviceId STRING, seen INT", lake.table("seen")
-    DeviceTable(stored, schema).upsert(frame(spark, [("earlier", 1)], schema))
-    of_earlier_run = stored.current_path()
-    table = DeviceTable(stored, schema, versions_kept=1)
-    for seen in (1, 3, 2):
+    DeviceTable(stored, schema).upsert(frame(spark, [("parked", 1)], schema))
+    table, sizes = DeviceTable(stored, schema, max_layers=2), []
+    for seen, greatest in [(1, 1), (3, 3), (3, 3), (2, 3), (4, 4)]:
         table.upsert(frame(spark, [("a", seen)], schema))
-    assert sorted(rows_of(table.read())) == [("a", 3), ("earlier", 1)]
-    assert list(stored.complete_paths()) == [stored.current_path(), of_earlier_run]
+        assert sorted(rows_of(table.read())) == [("a", greatest), ("parked", 1)]
+        sizes.append(stored.read(schema).count())
+    assert sizes == [1, 2, 1, 2, 1]
+    assert [int(path.split("v=")[-1]) for path in stored.complete_paths()] == [6, 5, 4, 3, 1]

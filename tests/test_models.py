@@ -8,11 +8,12 @@ import pandas as pd
 import pytest
 
 from fleetlake.feeds import EMERGENCY, VEHICLE, WEATHER
-from fleetlake.models import anomalies
+from fleetlake.models import anomalies, duration
 from fleetlake.models.styles import HABITS
 from fleetlake.plans import learning
 from fleetlake.plans import shared_sql as sql
 from fleetlake.plans.setups import Setup
+from fleetlake.sources.tables import landed
 from tests import awkward_fleet
 from tests.building import at, records, tick, write_tables
 from tests.comparing import ask, assert_same_rows, rows_of
@@ -45,6 +46,13 @@ def test_duration_model_beats_the_median(spark, large_sample_dir):
     assert (scored.minutes - scored.predicted_minutes).abs().median() <= 0.9 * (scored.minutes - usual).abs().median()
 
 
+def test_a_later_run_finds_the_saved_model_and_scores_alike(spark, sample_dir, lake):
+    first = learning.trip_duration_model(spark, sample_dir, Setup(lake.root))
+    trips = duration.examples(landed(spark, sample_dir, VEHICLE))
+    again = duration.score(trips, lake.model("trip_duration").current_path())
+    assert_same_rows(again.filter(again.start_time >= learning.TRAINING_ENDS).select(first.columns), first)
+
+
 def test_risk_model_ranks_incidents_above_quiet_ticks(spark, large_sample_dir):
     scored = table(learning.incident_risk_model(spark, large_sample_dir))
     labels = f"""
