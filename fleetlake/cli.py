@@ -193,6 +193,7 @@ def _parser() -> argparse.ArgumentParser:
 
 
 def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
+    """Run one command, in the given session or else in a new one."""
     args = _parser().parse_args(argv)
     if args.name == "jobs":
         for name, job in JOBS.items():

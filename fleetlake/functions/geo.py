@@ -22,6 +22,8 @@ _NUMBER_PAIR = rf"^\s*\[{_JSON_NUMBER},{_JSON_NUMBER}\]\s*$"
 
 
 class Place(NamedTuple):
+    """A position in degrees, fixed or taken from columns."""
+
     lat: Column | float
     lon: Column | float
 
@@ -110,14 +112,10 @@ def fraction_along(place: Place | Column, start: Place | Column, end: Place | Co
 
 def place_along(start: Place | Column, end: Place | Column, fraction: Column) -> Place:
     """The place at ``fraction`` of the straight line from ``start`` to ``end``, in plain degrees."""
-    return Place(
-        start.lat + (end.lat - start.lat) * fraction, start.lon + (end.lon - start.lon) * fraction
-    )
+    return Place(start.lat + (end.lat - start.lat) * fraction, start.lon + (end.lon - start.lon) * fraction)
 
 
-def cell_of(
-    place: Place | Column, size_deg: float = CELL_DEG, names: tuple[str, str] = CELL
-) -> list[Column]:
+def cell_of(place: Place | Column, size_deg: float = CELL_DEG, names: tuple[str, str] = CELL) -> list[Column]:
     """The row and column of the map cell that holds ``place``, as two named columns."""
     return [
         F.floor(F.lit(degrees) / size_deg).cast("int").alias(name)

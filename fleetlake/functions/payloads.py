@@ -48,9 +48,7 @@ def calendar_time(time: Column) -> Column:
     return F.when(F.unix_seconds(time).between(*_CALENDAR_S), time)
 
 
-def decode(
-    messages: DataFrame, schema: StructType, keep: Sequence[Column | str] = (), zone: str = "UTC"
-) -> DataFrame:
+def decode(messages: DataFrame, schema: StructType, keep: Sequence[Column | str] = (), zone: str = "UTC") -> DataFrame:
     """One typed row per message, after the message columns in ``keep``.
 
     A value that is not one JSON object gives a row of nulls, so no message is ever lost.

@@ -34,10 +34,12 @@ def _with_features(trips: DataFrame) -> DataFrame:
 
 
 def fit(training: DataFrame, folder: str) -> None:
+    """Save a random forest for the logarithm of the minutes, so that short and long trips weigh alike."""
     forest = RandomForestRegressor(numTrees=30, maxDepth=7, minInstancesPerNode=3, featureSubsetStrategy="0.6", seed=1)
     forest.fit(_with_features(training).withColumn("label", F.log("minutes"))).save(folder)
 
 
 def score(trips: DataFrame, folder: str) -> DataFrame:
+    """Add each trip's ``predicted_minutes``."""
     scored = RandomForestRegressionModel.load(folder).transform(_with_features(trips))
     return scored.select(*trips.columns, F.exp("prediction").alias(OUTPUT))

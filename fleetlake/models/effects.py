@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetlake.operators.joins import look_up
+from fleetlake.tuning import BROADCAST_ROWS
 from fleetlake.workspace import materialize
 
 
@@ -25,6 +26,7 @@ class Factor(NamedTuple):
 
     @property
     def group(self) -> Column:
+        """A row's group as one number, whatever the keys are. Null is a value like any other."""
         return F.xxhash64(F.lit(self.name), *self.keys)
 
 
@@ -34,7 +36,11 @@ OVERALL = Factor("overall", [], caution=0)
 
 def _add_effect(rows: DataFrame, group: Column, path: str, total: str, sign: int = 1) -> DataFrame:
     effects = rows.sparkSession.read.schema("group BIGINT, effect DOUBLE").parquet(path)
-    joined = look_up(rows.withColumn("group", group), effects, ["group"], effects.count())
+    groups = effects.count()
+    if groups > BROADCAST_ROWS.of(rows):
+        # A lookup this large reads the rows twice, which would repeat all the lookups before it.
+        rows = materialize(rows)
+    joined = look_up(rows.withColumn("group", group), effects, ["group"], groups)
     return joined.withColumn(total, F.col(total) + sign * F.coalesce("effect", F.lit(0.0))).drop("group", "effect")
 
 

@@ -42,6 +42,7 @@ def optional(name: str) -> list[Column]:
 
 
 def condition_flags() -> list[Column]:
+    """One flag for each weather ``condition``."""
     return [F.col("condition") == name for name in _CONDITIONS]
 
 

@@ -38,11 +38,13 @@ def _with_features(ticks: DataFrame) -> DataFrame:
 
 
 def fit(training: DataFrame, folder: str) -> None:
+    """Save a logistic regression of the ``label``, also if the training ticks hold only one of its values."""
     regression = LogisticRegression(family="binomial", regParam=0.01, maxIter=25, tol=1e-4)
     labelled = _with_features(training).withMetadata("label", {"ml_attr": {"type": "nominal", "num_vals": 2}})
     regression.fit(labelled).save(folder)
 
 
 def score(ticks: DataFrame, folder: str) -> DataFrame:
+    """Add each tick's ``risk``, from 0 to 1."""
     scored = LogisticRegressionModel.load(folder).transform(_with_features(ticks))
     return scored.select(*ticks.columns, vector_to_array(F.col("probability"))[1].alias(OUTPUT))

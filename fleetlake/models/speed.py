@@ -36,9 +36,11 @@ def examples(vehicle: DataFrame, weather: DataFrame) -> DataFrame:
 
 
 def fit(training: DataFrame, folder: str) -> None:
+    """Save the effects of place, hour, weather and device on speed."""
     fit_effects(training, F.log(F.col("speed") + _OFFSET_KMH), _factors(), folder)
 
 
 def score(rows: DataFrame, folder: str) -> DataFrame:
+    """Add each reading's ``predicted_speed``."""
     scored = with_effects(rows, OUTPUT, _factors(), folder)
     return scored.withColumn(OUTPUT, clamped(F.exp(OUTPUT) - _OFFSET_KMH, 0, MAX_SPEED_KMH))

@@ -51,4 +51,5 @@ def fit(habits: DataFrame, folder: str, styles: int = 4) -> None:
 
 
 def score(habits: DataFrame, folder: str) -> DataFrame:
+    """Add each device's ``cluster``: the style whose centre is nearest."""
     return PipelineModel.load(folder).transform(habits).select(*habits.columns, OUTPUT)

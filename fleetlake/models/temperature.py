@@ -29,10 +29,12 @@ def _with_features(ticks: DataFrame) -> DataFrame:
 
 
 def fit(training: DataFrame, folder: str) -> None:
+    """Save a linear model with Huber loss, which thermometers that read high cannot pull far."""
     regression = LinearRegression(labelCol="measured", loss="huber", maxIter=40, tol=1e-4)
     regression.fit(_with_features(training)).save(folder)
 
 
 def score(ticks: DataFrame, folder: str) -> DataFrame:
+    """Add each tick's ``estimated`` temperature."""
     scored = LinearRegressionModel.load(folder).transform(_with_features(ticks))
     return scored.select(*ticks.columns, clamped(F.col("prediction"), *SENSOR_RANGES["temperature"]).alias(OUTPUT))

@@ -13,11 +13,11 @@ from pyspark.sql import functions as F
 
 from fleetlake.functions.clock import period_of, seconds_between
 from fleetlake.functions.geo import cartesian_km, chord_km, here
-from fleetlake.operators.graphs import connected_components
+from fleetlake.operators.graphs import with_components
 from fleetlake.operators.incidents import reports
-from fleetlake.operators.joins import join_in_blocks
+from fleetlake.operators.joins import join_in_blocks, look_up
 from fleetlake.operators.proximity import Reach, join_nearby
-from fleetlake.workspace import materialize
+from fleetlake.workspace import materialize, materialize_and_count
 
 _AXES = ("x", "y", "z")
 
@@ -35,8 +35,8 @@ def incident_clusters(emergency: DataFrame, radius_km: float = 0.5, within_s: in
     )
     edges = _links_by_id(members).unionByName(_links_by_closeness(members, radius_km, within_s))
     return (
-        members.join(connected_components(edges).toDF("clump", "event"), "clump", "left")
-        .groupBy(F.coalesce("event", "clump").alias("event"))
+        with_components(members, "clump", edges)
+        .groupBy("component")
         .agg(
             F.min("incidentId").alias("event_id"),
             F.count("*").alias("reports"),
@@ -46,15 +46,16 @@ def incident_clusters(emergency: DataFrame, radius_km: float = 0.5, within_s: in
             F.avg("lat").alias("lat"),
             F.avg("lon").alias("lon"),
         )
-        .drop("event")
+        .drop("component")
     )
 
 
 def _links_by_id(members: DataFrame) -> DataFrame:
     """Edges from each clump that holds an ``incidentId`` to the least clump that does."""
-    holders = members.select("incidentId", F.col("clump").alias("src")).distinct()
-    shared = holders.groupBy("incidentId").agg(F.min("src").alias("dst"), F.count("*").alias("clumps"))
-    return holders.join(shared.filter(F.col("clumps") > 1), "incidentId").select("src", "dst")
+    holders = members.select("incidentId", F.col("clump").alias("src"))
+    extremes = holders.groupBy("incidentId").agg(F.min("src").alias("dst"), F.max("src").alias("greatest"))
+    shared, shared_ids = materialize_and_count(extremes.filter(F.col("dst") != F.col("greatest")).drop("greatest"))
+    return look_up(holders, shared, ["incidentId"], shared_ids).select("src", "dst").dropna()
 
 
 def _links_by_closeness(members: DataFrame, radius_km: float, within_s: int) -> DataFrame:
@@ -84,7 +85,7 @@ def _links_by_closeness(members: DataFrame, radius_km: float, within_s: int) ->
     )
     clumps = clumps.select("*", "anchor.*").drop("anchor")
     # A report is within one radius and one period of its clump's anchor.
-    neighbours = materialize(
+    neighbours, neighbour_count = materialize_and_count(
         join_nearby(clumps, clumps, Reach(3 * radius_km, after_s=2 * within_s, bucket_scale=2), same=["type"])
         .filter(F.col("clump") != F.col("near_clump"))
         .filter(can_link(*map(F.col, ["low", "high", "near_low", "near_high"])))
@@ -100,8 +101,7 @@ def _links_by_closeness(members: DataFrame, radius_km: float, within_s: int) ->
     spots = members.select("clump", spot.alias("spot")).distinct()
     own, other = F.col("spot"), F.col("other")
     hopefuls = (
-        spots.toDF("src", "spot")
-        .join(neighbours.filter(~F.col("certain")), "src")
+        look_up(spots.toDF("src", "spot"), neighbours.filter(~F.col("certain")), ["src"], neighbour_count)
         .filter(can_link(own, own, F.col("near_low"), F.col("near_high")))
         .select("src", "dst", "spot")
     )

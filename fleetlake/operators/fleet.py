@@ -1,6 +1,6 @@
 """Reports for fleet managers: daily activity, the mix of vehicles and which tracker was in which."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetlake.feeds import TICK
@@ -14,7 +14,7 @@ def daily_report(vehicle: DataFrame, emergency: DataFrame) -> DataFrame:
     """Per device and day with points: distance, time on the road, top speed and incident reports."""
     device_day = ["deviceId", utc_day().alias("day")]
 
-    def driven(measure: str):
+    def driven(measure: str) -> Column:
         return F.sum(F.when(F.col("plausible"), F.col(measure)).otherwise(0.0))
 
     driving = (

@@ -13,7 +13,7 @@ import json
 import math
 import random
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetlake.functions.geo import CELL, cell_number, cell_of, here
@@ -34,8 +34,9 @@ def similar_devices(
     With high probability the partner is within ``slack`` of the best, if the best reaches 0.6.
     """
     patches = materialize(_patches(vehicle, cell_deg))
-    devices = materialize(_signatures(patches).filter(F.col("cells") >= min_cells))
-    buckets = _buckets(devices)
+    signed = _signatures(patches).filter(F.col("cells") >= min_cells)
+    devices = materialize(signed.select("deviceId", "cells", _buckets(F.col("signature")).alias("buckets")))
+    buckets = devices.select("deviceId", "cells", F.explode(F.flatten("buckets")).alias("bucket"))
     offered = buckets.select("bucket", F.col("deviceId").alias("partner"), F.col("cells").alias("partner_cells"))
 
     draw = F.struct(F.xxhash64("bucket", "partner"), "partner", "partner_cells")
@@ -43,9 +44,9 @@ def similar_devices(
     first_found = materialize(_best_partners(_measured(buckets.join(delegates, "bucket"), patches)))
 
     needed = F.greatest(F.col("similarity") + slack, F.lit(min_similarity))
-    level = F.coalesce(*(F.when(needed >= level, level) for level in reversed(_LEVELS)), F.lit(_LEVELS[0]))
+    level = sum((needed >= similarity).cast("int") for similarity in _LEVELS[1:])
     unsettled = devices.join(first_found.select("deviceId", "similarity"), "deviceId", "left").filter(needed < 1)
-    searching = _buckets(unsettled).filter(F.col("level") == level).drop("level")
+    searching = unsettled.withColumn("bucket", F.explode(F.col("buckets")[level])).drop("buckets")
     sizes_allow_it = F.least("cells", "partner_cells") >= needed * F.greatest("cells", "partner_cells")
     later_found = _measured(join_in_blocks(searching, offered, ["bucket"]).filter(sizes_allow_it), patches)
     return _best_partners(first_found.unionByName(later_found)).filter(F.col("similarity") >= min_similarity)
@@ -70,15 +71,16 @@ def _signatures(patches: DataFrame) -> DataFrame:
     return cells.groupBy("deviceId").agg(F.count("*").alias("cells"), F.expr(f"array({minima})").alias("signature"))
 
 
-def _buckets(devices: DataFrame) -> DataFrame:
-    """Each device once for every band of every ``level``, with the ``bucket`` that it falls into."""
-    draws, bands = random.Random(0), []
-    for level in _LEVELS:
-        length = int(math.log(1 - (1 - _RECALL) ** (1 / _BANDS), level))
-        bands += [{"level": level, "picks": draws.choices(range(_HASHES), k=length)} for _ in range(_BANDS)]
-    each_band = F.inline(F.from_json(F.lit(json.dumps(bands)), "ARRAY<STRUCT<level: DOUBLE, picks: ARRAY<INT>>>"))
-    bucket = F.xxhash64(F.transform("picks", lambda at: F.col("signature")[at]))
-    return devices.select("*", each_band).withColumn("bucket", bucket).drop("signature", "picks")
+def _buckets(signature: Column) -> Column:
+    """For each level, the buckets that a signature falls into: one hash per band of its values."""
+    draws, lengths = random.Random(0), (int(math.log(1 - (1 - _RECALL) ** (1 / _BANDS), level)) for level in _LEVELS)
+    bands = [[draws.choices(range(_HASHES), k=length) for _ in range(_BANDS)] for length in lengths]
+
+    def bucket(band: Column) -> Column:
+        return F.xxhash64(F.transform(band, lambda at: signature[at]))
+
+    levels = F.from_json(F.lit(json.dumps(bands)), "ARRAY<ARRAY<ARRAY<INT>>>")
+    return F.transform(levels, lambda level: F.transform(level, bucket))
 
 
 def _measured(candidates: DataFrame, patches: DataFrame) -> DataFrame:

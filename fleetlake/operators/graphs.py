@@ -6,6 +6,7 @@ executors. Both do as much as they can inside tasks, on pieces of bounded size,
 
 import itertools
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -14,6 +15,7 @@ from pyspark.sql import functions as F
 
 from fleetlake.functions.columns import literal_rows
 from fleetlake.functions.geo import CELL
+from fleetlake.operators.joins import look_up
 from fleetlake.workspace import materialize, materialize_and_count
 
 # Side of the square of cells in which one task settles shortest paths.
@@ -43,8 +45,20 @@ def _as_stars(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch({"src": names, "dst": names.take(centre)})
 
 
-def _contracted(edges: DataFrame, seed: int) -> tuple[DataFrame, DataFrame]:
-    """One pass: the ``component`` that each ``node`` merges into, and the edges left between those."""
+class _Merges(NamedTuple):
+    """A ``table`` that says for each of ``size`` nodes which node it is merged ``into``."""
+
+    table: DataFrame
+    size: int
+
+    def applied(self, rows: DataFrame, column: str) -> DataFrame:
+        """The rows with the nodes in ``column`` merged. Those that the table lacks stay as they are."""
+        found = look_up(rows, self.table.toDF(column, "merged"), [column], self.size)
+        return found.withColumn(column, F.coalesce("merged", column)).select(rows.columns)
+
+
+def _contracted(edges: DataFrame, seed: int) -> tuple[_Merges, DataFrame]:
+    """One pass: its merges, and the edges that are left after them."""
 
     def rank(node: str) -> Column:
         return F.xxhash64(node, F.lit(seed)).alias(f"{node}_rank")
@@ -53,32 +67,31 @@ def _contracted(edges: DataFrame, seed: int) -> tuple[DataFrame, DataFrame]:
     stars = ranked.mapInArrow(_as_stars, edges.select("src", "dst").schema)
     both_ways = F.array(F.struct("src", "dst"), F.struct(stars.dst.alias("src"), stars.src.alias("dst")))
     stars = materialize(stars.select(F.inline(both_ways)))
-    merge = materialize(stars.groupBy("src").agg(F.min_by("dst", rank("dst"))).toDF("node", "component"))
-    for end in ("src", "dst"):
-        stars = stars.join(merge.toDF(end, "component"), end).withColumn(end, F.col("component")).drop("component")
-    return merge, stars.filter(F.col("src") < F.col("dst")).distinct()
+    merges = _Merges(*materialize_and_count(stars.groupBy("src").agg(F.min_by("dst", rank("dst")).alias("into"))))
+    merged = merges.applied(merges.applied(stars, "src"), "dst")
+    return merges, merged.filter(F.col("src") < F.col("dst")).distinct()
 
 
-def connected_components(edges: DataFrame) -> DataFrame:
-    """Label each ``node`` of an undirected graph of ``src`` and ``dst`` with its ``component``.
+def with_components(rows: DataFrame, node: str, edges: DataFrame) -> DataFrame:
+    """Add the connected ``component`` of each row's ``node``, in the undirected graph of ``src`` and ``dst``.
 
-    The label is one of the component's nodes. This is randomised contraction (Bögeholz, Brand and
-    Todor, 2020): every node merges into its neighbour of least rank, under ranks hashed anew for each
-    pass. The graph shrinks by a constant factor per pass, even if it is one long chain.
+    A component goes by the name of one of its nodes, and a node without edges is one of its own.
+    This is randomised contraction (Bögeholz, Brand and Todor, 2020): every node merges into its
+    neighbour of least rank, under ranks hashed anew for each pass. The graph shrinks by a constant
+    factor per pass, even if it is one long chain.
     """
-    merges = []
+    passes = []
     for seed in itertools.count():
-        merge, edges = _contracted(edges, seed)
-        merges.append(merge)
+        merges, edges = _contracted(edges, seed)
+        passes.append(merges)
         edges, remaining = materialize_and_count(edges)
         if not remaining:
             break
 
-    labels = merges.pop()
-    for merge in reversed(merges):
-        relabelled = merge.join(labels.toDF("component", "final"), "component", "left")
-        labels = relabelled.select("node", F.coalesce("final", "component").alias("component"))
-    return labels
+    overall = passes.pop()
+    for earlier in reversed(passes):
+        overall = _Merges(materialize(overall.applied(earlier.table, "into")), earlier.size)
+    return overall.applied(rows.withColumn("component", F.col(node)), "component")
 
 
 def _settle_tile(links: pa.Table) -> pa.Table:

@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 
 from fleetlake.functions.columns import stacked
 from fleetlake.tuning import BLOCK_ROWS, BROADCAST_ROWS
-from fleetlake.workspace import materialize
 
 # Only this many of the busiest keys are split, which bounds the broadcast that names them. Any other
 # key is joined whole, and holds at most this fraction of the work.
@@ -37,7 +36,7 @@ def join_in_blocks(
 
     The rows of such a key are cut into parts by their hash, and every part of one side meets every
     part of the other exactly once. A left join cuts only its left side, so that each row there still
-    sees all of its partners.
+    sees all of its partners. Both sides are read twice, the first time only to count their keys.
     """
     if left.select(*keys).dtypes != right.select(*keys).dtypes:
         raise TypeError(f"The keys {list(keys)} must have the same types on both sides")
@@ -87,8 +86,7 @@ def look_up(rows: DataFrame, table: DataFrame, keys: Sequence[str], table_rows:
     """
     if table_rows <= BROADCAST_ROWS.of(rows):
         return rows.join(F.broadcast(table), list(keys), "left")
-    # That join reads its input twice, which would double the work with every lookup in a chain.
-    return join_in_blocks(materialize(rows), table, keys, "left")
+    return join_in_blocks(rows, table, keys, "left")
 
 
 def join_salted(few: DataFrame, many: DataFrame, keys: Sequence[str], salts: int = STREAM_SALTS) -> DataFrame:

@@ -54,9 +54,7 @@ def tick_speeds(rows: DataFrame) -> DataFrame:
 
 def is_plausible(km: Column, seconds: Column) -> Column:
     """Whether a hop of this length and duration is plausible; false if there is no hop."""
-    return F.coalesce(
-        (seconds <= TRIP_GAP_S) & (F.try_divide(km * HOUR_S, seconds) <= MAX_SPEED_KMH), F.lit(False)
-    )
+    return F.coalesce((seconds <= TRIP_GAP_S) & (F.try_divide(km * HOUR_S, seconds) <= MAX_SPEED_KMH), F.lit(False))
 
 
 def with_hops(device_points: DataFrame) -> DataFrame:

@@ -26,9 +26,7 @@ def upper_median(size: Column) -> Column:
     return F.shiftright(size, 1) + 1
 
 
-def values_at(
-    rows: DataFrame, keys: Sequence[str], value: str, positions: Mapping[str, Position]
-) -> DataFrame:
+def values_at(rows: DataFrame, keys: Sequence[str], value: str, positions: Mapping[str, Position]) -> DataFrame:
     """Per group, its ``size`` and the value at each named position. Keys and values must not be null."""
     value_range = F.floor(F.signum(value) * F.log1p(F.abs(value)) * _RANGES_PER_E_FOLD)
     counted = rows.groupBy(*keys, value).agg(F.count("*").alias("copies")).withColumn("range", value_range)

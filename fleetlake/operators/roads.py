@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from fleetlake.feeds import TRIP_GAP_S
 from fleetlake.functions.geo import Place, angle_between, bearing_deg, cell_number, cell_of, here, place_along
-from fleetlake.operators.graphs import connected_components
+from fleetlake.operators.graphs import with_components
 from fleetlake.operators.points import POINT, POINT_ORDER
 from fleetlake.operators.sequences import with_margins, within_slice, without_guests
 from fleetlake.workspace import materialize
@@ -189,8 +189,7 @@ def _with_junction(forks: DataFrame, reach_deg: float) -> DataFrame:
 def _with_roads(edges: DataFrame, inner_nodes: DataFrame, road_ends: DataFrame) -> DataFrame:
     """Chain the edges into roads at the ``inner_nodes``, and add the ids of each road's two ends."""
     neighbours = inner_nodes.select(F.col("edges")[0].alias("src"), F.col("edges")[1].alias("dst"))
-    chains = connected_components(neighbours).toDF("edge", "chain")
-    on_roads = edges.join(chains, "edge", "left").withColumn("road", F.coalesce("chain", "edge"))
+    on_roads = with_components(edges, "edge", neighbours).withColumnRenamed("component", "road")
     ends = (
         on_roads.join(road_ends.withColumn("edge", F.explode("edges")), "edge")
         .groupBy("road")

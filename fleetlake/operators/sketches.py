@@ -2,7 +2,7 @@
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetlake.functions.clock import utc_day, utc_hour
@@ -14,7 +14,7 @@ from fleetlake.operators.points import positions
 _SKETCH_BITS = 13
 
 
-def device_sketch():
+def device_sketch() -> Column:
     """A HyperLogLog sketch of the group's devices. Hashing first makes the empty id count too."""
     return F.hll_sketch_agg(F.xxhash64("deviceId"), _SKETCH_BITS)
 
@@ -60,6 +60,7 @@ def chatty_devices(tables: Mapping[str, DataFrame], one_in: int = 100) -> DataFr
         for name, rows in ids.items()
     )
     all_ids = stacked(rows.withColumn("table_name", F.lit(name)) for name, rows in ids.items())
+    # The counters bound the candidates, so they can be broadcast.
     marked = candidates.withColumn("candidate", F.col("deviceId"))
     return (
         all_ids.join(F.broadcast(marked), ["table_name", "deviceId"], "left")

@@ -6,14 +6,15 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetlake.feeds import TICK
-from fleetlake.functions.clock import MINUTE_S, period_of, period_start, utc_day, utc_hour
+from fleetlake.functions.clock import MINUTE_S, period_start, utc_day, utc_hour
 from fleetlake.functions.columns import is_moving
 from fleetlake.functions.geo import CELL, CELL_DEG, DESTINATION, Place, cell_number, cell_of, distance_km, here
-from fleetlake.operators.graphs import connected_components, least_costs_to
+from fleetlake.operators.graphs import least_costs_to, with_components
+from fleetlake.operators.joins import look_up
 from fleetlake.operators.points import POINT, points, positions, presences, ticked, with_hops
 from fleetlake.operators.proximity import Reach, join_nearby
 from fleetlake.operators.quantiles import percentile, values_at
-from fleetlake.workspace import materialize
+from fleetlake.workspace import materialize, materialize_and_count
 
 _ALL_HOURS = -1
 
@@ -68,6 +69,7 @@ def congestion_ranking(
 
 def convoy_pairs(vehicle: DataFrame, radius_km: float = 0.5, within_s: int = 30, min_minutes: int = 10) -> DataFrame:
     """Pairs of devices that were close to each other in at least ``min_minutes`` minutes of a day."""
+    # These periods fit into both the reach and a minute, so thinning loses no minute of any pair.
     track = presences(vehicle, min(within_s, math.gcd(within_s, MINUTE_S)))
     # The earlier point of a meeting looks for the later one, and gives the meeting its minute.
     meetings = join_nearby(track, track, Reach(radius_km, after_s=within_s, bucket_scale=2))
@@ -97,20 +99,16 @@ def stop_hotspots(vehicle: DataFrame, cell_deg: float = 0.001, min_points: int =
         .agg(F.count("*").alias("points"), F.sum("lat").alias("lat_sum"), F.sum("lon").alias("lon_sum"))
     )
     y, x = map(F.col, CELL)
-    dense = (
-        visits.groupBy(*CELL)
-        .agg(F.sum("points").alias("points"))
-        .filter(F.col("points") >= min_points)
-        .select(*CELL, cell_number(y, x).alias("node"))
-    )
-    # Touching is mutual, so half of the neighbours are enough. The cell itself keeps lone cells in.
-    onward = F.array(*(cell_number(y + dy, x + dx) for dy, dx in [(0, 0), (0, 1), (1, -1), (1, 0), (1, 1)]))
-    edges = dense.select(F.col("node").alias("src"), F.explode(onward).alias("dst")).join(
-        dense.select(F.col("node").alias("dst")), "dst", "left_semi"
-    )
+    visits = visits.withColumn("node", cell_number(y, x))
+    totals = visits.groupBy("node").agg(F.sum("points").alias("cell_points"))
+    dense, dense_cells = materialize_and_count(totals.filter(F.col("cell_points") >= min_points))
+    # Touching is mutual, so half of the neighbours are enough.
+    steps = [cell_number(F.lit(dy), F.lit(dx)) for dy, dx in [(0, 1), (1, -1), (1, 0), (1, 1)]]
+    onward = dense.select(F.col("node").alias("src"), F.explode(F.array(*(dense.node + step for step in steps))))
+    edges = onward.toDF("src", "dst").join(dense.select(F.col("node").alias("dst")), "dst", "left_semi")
+    in_dense_cells = look_up(visits, dense, ["node"], dense_cells).filter(F.isnotnull("cell_points"))
     return (
-        visits.withColumn("node", cell_number(y, x))
-        .join(connected_components(edges), "node")
+        with_components(in_dense_cells, "node", edges)
         .groupBy("component")
         .agg(
             F.min_by(y, "node").alias("anchor_y"),

@@ -29,9 +29,11 @@ class Setup:
     max_clock_lead_s: float | None = None
 
     def lake(self, spark: SparkSession) -> Lake:
+        """The named lake, or else a new one on every call."""
         return Lake.at(spark, self.lake_root)
 
     def topics(self, data_dir: str) -> Broker:
+        """The named broker, or else the message tables in ``data_dir``."""
         return self.broker or MessageTables(data_dir)
 
     def all_messages(self, spark: SparkSession, data_dir: str) -> dict[Feed, DataFrame]:

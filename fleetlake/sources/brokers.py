@@ -32,6 +32,7 @@ class Broker(ABC):
     options: Mapping[str, str] = field(default_factory=dict, repr=False)
 
     def topic(self, feed: Feed) -> str:
+        """The name of the feed's topic."""
         return self.topics.get(feed.name, feed.table)
 
     @abstractmethod
@@ -60,9 +61,11 @@ class KafkaBroker(Broker):
     connector = "kafka"
 
     def connection_options(self) -> dict[str, str]:
+        """The connector's options for reading and writing alike."""
         return {"kafka.bootstrap.servers": self.address, **self.options}
 
     def source_options(self, feed: Feed) -> dict[str, str]:
+        """The connector's options for reading the feed's topic from its start."""
         return {"subscribe": self.topic(feed), "startingOffsets": "earliest", **self.connection_options()}
 
     @staticmethod
@@ -95,6 +98,7 @@ class FolderBroker(Broker):
     """One Parquet folder per topic. Messages sent here get no partition, offset or broker time."""
 
     def path(self, feed: Feed) -> str:
+        """Where the feed's messages lie."""
         return f"{self.address}/{self.topic(feed)}"
 
     def subscribe(self, spark: SparkSession, feed: Feed) -> DataFrame:

@@ -40,9 +40,11 @@ class Database:
         return f"`{self.name}`.`{table}`"
 
     def table(self, table: str) -> DataFrame:
+        """A table's rows as of the last crawl."""
         return self.spark.table(self._qualified(table))
 
     def table_names(self) -> list[str]:
+        """The registered tables, sorted."""
         listed = self.spark.sql(f"SHOW TABLES IN `{self.name}`").collect()
         return sorted(table.tableName for table in listed if not table.isTemporary)
 

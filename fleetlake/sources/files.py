@@ -63,6 +63,7 @@ class OwnFolder:
             raise FileExistsError(path)
 
     def remove(self) -> None:
+        """Remove the folder now, with all that is in it."""
         self._file_system.delete(self._location, True)
 
     def remove_on_exit(self) -> None:

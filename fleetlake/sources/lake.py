@@ -41,27 +41,35 @@ class Lake:
 
     @property
     def data_root(self) -> str:
+        """The folder that holds the landed feeds."""
         return f"{self.root}/data"
 
     def data(self, name: str) -> str:
+        """The folder of a landed feed."""
         return self._folder("data", name)
 
     def checkpoint(self, name: str) -> str:
+        """The folder for a stream's progress and state."""
         return self._folder("checkpoints", name)
 
     def live(self, name: str) -> str:
+        """The folder that a streaming job appends to."""
         return self._folder("live", name)
 
     def table(self, name: str) -> VersionedTable:
+        """A derived table that is replaced as a whole."""
         return VersionedTable(self.spark, self._folder("tables", name))
 
     def partitioned_table(self, name: str, schema: StructType, column: str) -> PartitionedTable:
+        """A derived table that is replaced one value of ``column`` at a time."""
         return PartitionedTable(self.spark, self._folder("tables", name), schema, column)
 
     def model(self, name: str) -> Versions:
+        """The saved versions of a model."""
         return Versions(self.spark, self._folder("models", name))
 
     def output(self, name: str) -> Versions:
+        """The versions of an export."""
         return Versions(self.spark, self._folder("output", name))
 
     def scan(self, feed: Feed) -> DataFrame:

@@ -39,9 +39,7 @@ def start_feed(
     return start(lake.spark, writer, lake.checkpoint(feed.table), trigger)
 
 
-def start_feeds(
-    broker: Broker, lake: Lake, feeds: Sequence[Feed] = FEEDS, **settings
-) -> dict[str, StreamingQuery]:
+def start_feeds(broker: Broker, lake: Lake, feeds: Sequence[Feed] = FEEDS, **settings) -> dict[str, StreamingQuery]:
     """Start one stream per feed, side by side, or none if one cannot start.
 
     ``settings`` are those of ``start_feed``. The streams are returned by table name.

@@ -45,9 +45,7 @@ def feed_records(readings: DataFrame, feed: Feed) -> DataFrame:
         "vehicleType": F.coalesce("vehicleType", F.lit(DEFAULT_VEHICLE_TYPE)),
     }
     sent = [name for name in feed.columns if name not in UNSENT_FIELDS]
-    return readings.select(
-        *(derived.get(name, F.col(name)).alias(MISSPELT_FIELDS.get(name, name)) for name in sent)
-    )
+    return readings.select(*(derived.get(name, F.col(name)).alias(MISSPELT_FIELDS.get(name, name)) for name in sent))
 
 
 def publish_readings(readings: DataFrame, broker: Broker, key: str = "id") -> dict[str, int]:

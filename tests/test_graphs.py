@@ -5,25 +5,31 @@ import random
 from collections import defaultdict
 from itertools import pairwise, product
 
-from fleetlake.operators.graphs import connected_components, least_costs_to
+import pytest
+
+from fleetlake.operators.graphs import least_costs_to, with_components
 from fleetlake.session import temporary_settings
+from fleetlake.tuning import BROADCAST_ROWS
 from tests.building import frame
 from tests.comparing import assert_same_rows, rows_of
 
 
-def test_components_are_found_when_no_task_sees_a_whole_one(spark):
+@pytest.mark.parametrize("broadcast_rows", ["100", "1000"])
+def test_components_are_found_when_no_task_sees_a_whole_one(spark, broadcast_rows):
     draw = random.Random(3)
     chain, star = list(pairwise(range(300))), [(1_000, leaf) for leaf in range(1_001, 1_100)]
     sparse = [(draw.randrange(2_000, 2_200), draw.randrange(2_000, 2_200)) for _ in range(120)]
     edges = [*chain, *star, *sparse, (5_000, 5_000), chain[0], chain[0][::-1]]
     draw.shuffle(edges)
-    group_of = {node: frozenset([node]) for edge in edges for node in edge}
+    group_of = {node: frozenset([node]) for nodes in [*edges, [-1]] for node in nodes}
     for one, other in edges:
         merged = group_of[one] | group_of[other]
         group_of |= dict.fromkeys(merged, merged)
 
-    with temporary_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "20"}):
-        labels = rows_of(connected_components(frame(spark, edges, "src BIGINT, dst BIGINT")))
+    nodes = frame(spark, [(node,) for node in group_of], "node BIGINT")
+    settings = {"spark.sql.execution.arrow.maxRecordsPerBatch": "20", BROADCAST_ROWS.key: broadcast_rows}
+    with temporary_settings(spark, settings):
+        labels = rows_of(with_components(nodes, "node", frame(spark, edges, "src BIGINT, dst BIGINT")))
     members = defaultdict(set)
     for node, component in labels:
         members[component].add(node)
