@@ -1,4 +1,6 @@
+import inspect
 import os
+from concurrent.futures import Future, ThreadPoolExecutor
 
 import pytest
 
@@ -7,6 +9,28 @@ from fleetlake.sources.lake import Lake
 from tests import awkward_fleet
 from tests.building import write_tables
 
+_OUTCOME = pytest.StashKey[Future]()
+_CASES_AT_ONCE = 4
+
+
+@pytest.hookimpl(tryfirst=True)
+def pytest_pyfunc_call(pyfuncitem):
+    """Run the cases of a test marked ``overlapped`` several at a time, each in a session of its own.
+
+    A small job spends most of its time in planning, on one core. The cases share their fixtures.
+    """
+    if not pyfuncitem.get_closest_marker("overlapped"):
+        return None
+    if _OUTCOME not in pyfuncitem.stash:
+        test = pyfuncitem.function
+        fixtures = {name: pyfuncitem.funcargs[name] for name in inspect.signature(test).parameters}
+        with ThreadPoolExecutor(_CASES_AT_ONCE) as pool:
+            for case in (item for item in pyfuncitem.session.items if item.function is test):
+                arguments = fixtures | case.callspec.params | {"spark": fixtures["spark"].newSession()}
+                case.stash[_OUTCOME] = pool.submit(test, **arguments)
+    pyfuncitem.stash[_OUTCOME].result()
+    return True
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -46,3 +70,8 @@ def awkward_dir(tmp_path_factory):
 @pytest.fixture(scope="session")
 def empty_dir(tmp_path_factory):
     return write_tables(tmp_path_factory.mktemp("empty"), {}, {})
+
+
+@pytest.fixture(scope="session")
+def data_dirs(sample_dir, large_sample_dir, awkward_dir):
+    return {"sample": sample_dir, "large_sample": large_sample_dir, "awkward": awkward_dir}

@@ -17,9 +17,9 @@ from tests.building import frame, tick, write_tables
 from tests.comparing import ask, assert_same_rows, rows_of
 
 
-@pytest.fixture(params=["large_sample_dir", "awkward_dir"])
-def data_dir(request):
-    return request.getfixturevalue(request.param)
+@pytest.fixture(params=["large_sample", "awkward"])
+def data_dir(data_dirs, request):
+    return data_dirs[request.param]
 
 
 def assert_close_in_rank(estimates: dict[float, float], values: list[float], slack: float) -> None:

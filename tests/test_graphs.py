@@ -14,6 +14,7 @@ from tests.building import frame
 from tests.comparing import assert_same_rows, rows_of
 
 
+@pytest.mark.overlapped
 @pytest.mark.parametrize("broadcast_rows", ["100", "1000"])
 def test_components_are_found_when_no_task_sees_a_whole_one(spark, broadcast_rows):
     draw = random.Random(3)

@@ -56,23 +56,26 @@ TUNABLE_JOBS = (
 )
 
 
-@pytest.mark.parametrize("tables", ["sample_dir", "awkward_dir"])
+@pytest.mark.overlapped
+@pytest.mark.parametrize("tables", ["sample", "awkward"])
 @pytest.mark.parametrize("name", STATED_IN_SQL)
-def test_job_matches_its_sql(spark, request, name, tables):
-    data_dir = request.getfixturevalue(tables)
+def test_job_matches_its_sql(spark, data_dirs, name, tables):
+    data_dir = data_dirs[tables]
     result = JOBS[name](spark, data_dir)
     rows = assert_matches_sql(result, sql_of(name), data_dir)
-    assert rows or tables == "sample_dir", "the made-up fleet should give every job something to find"
+    assert rows or tables == "sample", "the made-up fleet should give every job something to find"
     plan = plan_of(result)
     assert not [operator for operator in UNSCALABLE_OPERATORS if operator in plan]
 
 
+@pytest.mark.overlapped
 @pytest.mark.parametrize("name", TUNABLE_JOBS)
 def test_tuning_does_not_change_the_result(spark, awkward_dir, name):
     with temporary_settings(spark, AS_IF_HUGE):
         assert_matches_sql(JOBS[name](spark, awkward_dir), sql_of(name), awkward_dir)
 
 
+@pytest.mark.overlapped
 @pytest.mark.parametrize("name", JOBS)
 def test_job_copes_with_empty_tables(spark, empty_dir, name):
     assert len(rows_of(JOBS[name](spark, empty_dir))) == ROWS_WITHOUT_INPUT.get(name, 0)

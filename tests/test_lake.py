@@ -152,9 +152,9 @@ def test_validation_stores_good_records_and_untouched_rejects(spark, lake, awkwa
         assert_same_rows(lake.table("quarantine").read().filter(F.col("feed") == feed.table)[["key", "value"]], bad)
 
 
-@pytest.mark.parametrize("tables", ["sample_dir", "awkward_dir"])
-def test_compaction_keeps_every_row_in_one_file_per_small_day(spark, lake, request, tables):
-    data_dir = request.getfixturevalue(tables)
+@pytest.mark.parametrize("tables", ["sample", "awkward"])
+def test_compaction_keeps_every_row_in_one_file_per_small_day(spark, lake, data_dirs, tables):
+    data_dir = data_dirs[tables]
     days = f"""
         SELECT timestamp::DATE, count(*), count(DISTINCT id), sum(coalesce(length(snapshot), 0)),
                min(timestamp), max(timestamp), 1

@@ -45,16 +45,17 @@ def _instalments(rows: list[dict], draw: random.Random) -> list[list[dict]]:
     return parts
 
 
+@pytest.mark.overlapped
 @pytest.mark.parametrize("name", FOLLOW_TOPICS + FOLLOW_THE_LAKE)
-def test_stopping_and_resuming_gives_the_same_as_one_backlog(spark, lake, tmp_path, name):
-    history, draw = awkward_fleet.build()[0], random.Random(9)
+def test_stopping_and_resuming_gives_the_same_as_one_backlog(spark, tmp_path, name):
+    history, draw, folder = awkward_fleet.build()[0], random.Random(9), tmp_path / name
     if name in FOLLOW_TOPICS:
-        write_tables(tmp_path, history, {})
+        write_tables(folder, history, {})
     for parts in zip(*(_instalments(rows, draw) for rows in history.values())):
         arrived = dict(zip(history, parts))
         sent = {feed: [payload(feed, row) for row in rows] for feed, rows in arrived.items()}
-        data_dir = write_tables(tmp_path, arrived if name in FOLLOW_THE_LAKE else {}, sent)
-        result = getattr(live, name)(spark, data_dir, Setup(lake.root))
+        data_dir = write_tables(folder, arrived if name in FOLLOW_THE_LAKE else {}, sent)
+        result = getattr(live, name)(spark, data_dir, Setup(str(folder / "lake")))
     assert assert_matches_sql(result, getattr(live_sql, name.upper()), data_dir)
 
 

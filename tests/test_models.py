@@ -64,9 +64,10 @@ def test_risk_model_ranks_incidents_above_quiet_ticks(spark, large_sample_dir):
     assert scored.risk.between(0, 1).all() and area_under_curve >= 0.62
 
 
-@pytest.mark.parametrize(("tables", "share"), [("sample_dir", 0.9), ("large_sample_dir", 0.6)])
-def test_estimated_temperatures_beat_the_mean(spark, request, tables, share):
-    ticks = table(learning.temperature_imputation(spark, request.getfixturevalue(tables)))
+@pytest.mark.overlapped
+@pytest.mark.parametrize(("tables", "share"), [("sample", 0.9), ("large_sample", 0.6)])
+def test_estimated_temperatures_beat_the_mean(spark, data_dirs, tables, share):
+    ticks = table(learning.temperature_imputation(spark, data_dirs[tables]))
     assert ticks.estimated.between(-50, 60).all() and ticks.filled.equals(ticks.measured.fillna(ticks.estimated))
     usual, held_out = ticks.measured[ticks.timestamp < CUT].mean(), ticks[ticks.timestamp >= CUT]
     assert (held_out.measured - held_out.estimated).abs().mean() <= share * (held_out.measured - usual).abs().mean()
@@ -99,9 +100,10 @@ def test_forecast_beats_the_mean_clearly_in_dense_traffic(spark, tmp_path):
     assert _forecast_error_share(spark, write_tables(tmp_path, {VEHICLE: rows}, {})) <= 0.8
 
 
-@pytest.mark.parametrize("tables", ["sample_dir", "large_sample_dir", "awkward_dir"])
-def test_driving_styles_are_tight_clusters(spark, request, tables):
-    data_dir = request.getfixturevalue(tables)
+@pytest.mark.overlapped
+@pytest.mark.parametrize("tables", ["sample", "large_sample", "awkward"])
+def test_driving_styles_are_tight_clusters(spark, data_dirs, tables):
+    data_dir = data_dirs[tables]
     devices = table(learning.driving_style_clusters(spark, data_dir))
     habits = f"""
         SELECT deviceId, avg(speed), stddev_pop(speed), avg((speed = 0)::INT), avg((speed > 110)::INT)
@@ -129,6 +131,7 @@ def test_gross_weather_readings_are_flagged(spark, large_sample_dir, lake):
     assert rows_of(rescored.select("deviceId", "flagged")) == [("sound", False), ("broken", True)]
 
 
+@pytest.mark.overlapped
 @pytest.mark.parametrize(
     ("job", "feed", "truth", "forged", "output"),
     [
@@ -138,19 +141,20 @@ def test_gross_weather_readings_are_flagged(spark, large_sample_dir, lake):
     ],
 )
 def test_later_truth_never_reaches_a_prediction(spark, awkward_dir, tmp_path, job, feed, truth, forged, output):
-    landed, cut = awkward_fleet.build()[0], at(5_000)
-    landed[feed] = [
+    feeds, cut = awkward_fleet.build()[0], at(5_000)
+    feeds[feed] = [
         row | {truth: forged(row[truth])} if row[truth] and row["timestamp"] and row["timestamp"] >= cut else row
-        for row in landed[feed]
+        for row in feeds[feed]
     ]
     honest, with_forgery = (
         set(rows_of(job(spark, data_dir, training_ends=cut).select("deviceId", "timestamp", output)))
-        for data_dir in (awkward_dir, write_tables(tmp_path, landed, {}))
+        for data_dir in (awkward_dir, write_tables(tmp_path / output, feeds, {}))
     )
     assert honest and all(row[-1] is not None for row in honest)
     assert_same_rows(with_forgery, honest)
 
 
+@pytest.mark.overlapped
 @pytest.mark.parametrize(
     "job",
     [
@@ -167,6 +171,7 @@ def test_a_model_copes_with_one_vehicle_whose_values_never_vary(spark, tmp_path,
     steady = {"speed": 30.0, "temperature": 9.0, "precipitation": 0.0, "windSpeed": 5.0, "airQualityIndex": 40.0}
     seconds = [day * 86_400 + minute * 60 for day in (0, 2) for minute in range(10)]
     rows = [tick("only", second, 33.0, -117.0, type="None", **steady) for second in seconds]
-    scored = table(job(spark, write_tables(tmp_path, dict.fromkeys([VEHICLE, WEATHER, EMERGENCY], rows), {})))
+    data_dir = write_tables(tmp_path / job.__name__, dict.fromkeys([VEHICLE, WEATHER, EMERGENCY], rows), {})
+    scored = table(job(spark, data_dir))
     assert len(scored) and scored.notna().all(axis=None)
     assert np.isfinite(scored.select_dtypes("number")).all(axis=None)

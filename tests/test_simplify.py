@@ -39,9 +39,10 @@ def _expected(data_dir: str) -> list[tuple]:
     return kept
 
 
-@pytest.mark.parametrize("tables", ["sample_dir", "awkward_dir"])
-def test_the_same_points_are_kept(spark, request, tables):
-    data_dir = request.getfixturevalue(tables)
+@pytest.mark.overlapped
+@pytest.mark.parametrize("tables", ["sample", "awkward"])
+def test_the_same_points_are_kept(spark, data_dirs, tables):
+    data_dir = data_dirs[tables]
     assert_same_rows(track_simplify(spark, data_dir), _expected(data_dir))
 
 
