@@ -14,6 +14,9 @@ from fleetlake.tuning import BLOCK_ROWS, BROADCAST_ROWS
 SPLIT_KEYS = 10_000
 # A stream cannot count its keys beforehand, so each of them is shared among this many tasks.
 STREAM_SALTS = 8
+# Keys are dealt to many small sketches, so that no task has to merge them all. Together these notice
+# any key with more than about one row in a thousand.
+_SKETCHES, _KEYS_PER_SKETCH = 64, 48
 
 
 def co_partitioned(tables: Sequence[DataFrame], keys: Sequence[str]) -> list[DataFrame]:
@@ -23,10 +26,14 @@ def co_partitioned(tables: Sequence[DataFrame], keys: Sequence[str]) -> list[Dat
     finds a crowded key, the tables stay as they are and Spark aggregates before each shuffle.
     """
     hashes = stacked(rows.select(F.xxhash64(*keys).alias("key_hash")) for rows in tables)
-    busiest = hashes.selectExpr(f"approx_top_k(key_hash, 1, {SPLIT_KEYS})").first()[0]
-    if any(key["count"] > BLOCK_ROWS.of(hashes) for key in busiest):
-        return list(tables)
-    return [rows.repartition(*keys) for rows in tables]
+    busiest = (
+        hashes.groupBy(F.pmod("key_hash", F.lit(_SKETCHES)))
+        .agg(F.expr(f"approx_top_k(key_hash, 1, {_KEYS_PER_SKETCH})").alias("top"))
+        .select(F.inline("top"))
+    )
+    if busiest.filter(F.col("count") > BLOCK_ROWS.of(hashes)).isEmpty():
+        return [rows.repartition(*keys) for rows in tables]
+    return list(tables)
 
 
 def join_in_blocks(

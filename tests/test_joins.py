@@ -44,6 +44,12 @@ def test_rows_are_shuffled_uncombined_only_if_no_key_is_crowded(sides):
         assert_same_rows(arranged, rows)
 
 
+def test_a_crowded_key_is_noticed_among_many_rare_ones(spark):
+    rows = spark.range(500_000).select(F.when(F.col("id") % 200 == 0, 0).otherwise(F.col("id")).alias("key"))
+    assert co_partitioned([rows], ["key"])[0] is rows
+    assert "REPARTITION_BY_COL" in plan_of(co_partitioned([rows.filter("key > 0")], ["key"])[0])
+
+
 def test_keys_of_different_types_are_refused(sides):
     left, right = sides
     with pytest.raises(TypeError):
