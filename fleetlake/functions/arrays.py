@@ -1,4 +1,4 @@
-"""Choosing among the items of array columns with NumPy, for rules that depend on a whole array."""
+"""Helpers for rules that depend on a whole array column."""
 
 from collections.abc import Callable, Sequence
 
@@ -8,6 +8,11 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+def let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body`` of a ``value`` that is computed once per row, even if ``body`` uses it for every item of an array."""
+    return F.transform(F.array(value), lambda bound: body(bound))[0]
+
+
 def chosen_items(items: Column, fields: Sequence[str], choose: Callable[..., np.ndarray]) -> Column:
     """Those structs of the array ``items`` that ``choose`` picks, in their order.
 

@@ -4,7 +4,6 @@ Both iterate until nothing changes, and store each pass in the shared folder, so
 executors. Both do as much as they can inside tasks, on pieces of bounded size, to need few passes.
 """
 
-import itertools
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -13,9 +12,11 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from fleetlake.functions.batches import gathered
 from fleetlake.functions.columns import literal_rows
 from fleetlake.functions.geo import CELL
 from fleetlake.operators.joins import look_up
+from fleetlake.tuning import PIECE_EDGES
 from fleetlake.workspace import materialize, materialize_and_count
 
 # Side of the square of cells in which one task settles shortest paths.
@@ -24,25 +25,39 @@ TILE_CELLS = 64
 _COST_SCHEMA = "cell_y INT, cell_x INT, cost DOUBLE"
 
 
-def _as_stars(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Replace each batch of edges by stars that connect the same nodes.
+def least_connected(nodes: int, src: np.ndarray, dst: np.ndarray) -> np.ndarray:
+    """For each of the nodes 0 to ``nodes - 1``, the least node that the edges connect it to."""
+    least = np.arange(nodes)
+    while (least[src] != least[dst]).any():
+        np.minimum.at(least, np.maximum(least[src], least[dst]), np.minimum(least[src], least[dst]))
+        while (least[least] != least).any():
+            least = least[least]
+    return least
 
-    A star's centre is its node of least rank.
+
+def _as_stars(edges: DataFrame, seed: int) -> DataFrame:
+    """Replace each piece of the edges by stars that connect the same nodes.
+
+    A star has an edge from each node to its centre, which is its node of least rank.
     """
-    for batch in batches:
-        nodes = pa.concat_arrays([batch["src"], batch["dst"]]).dictionary_encode()
-        ends = nodes.indices.to_numpy()
-        rank = np.empty(len(nodes.dictionary), dtype=np.int64)
-        rank[ends] = np.concatenate([batch["src_rank"], batch["dst_rank"]])
-        by_rank = np.argsort(rank)
-        src, dst = np.split(np.argsort(by_rank)[ends], 2)
-        centre = np.arange(len(rank))
-        while (centre[src] != centre[dst]).any():
-            np.minimum.at(centre, np.maximum(centre[src], centre[dst]), np.minimum(centre[src], centre[dst]))
-            while (centre[centre] != centre).any():
-                centre = centre[centre]
-        names = nodes.dictionary.take(by_rank)
-        yield pa.record_batch({"src": names, "dst": names.take(centre)})
+    piece_edges = PIECE_EDGES.of(edges)
+
+    def stars(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for piece in gathered(batches, piece_edges):
+            nodes = pa.concat_arrays([piece["src"], piece["dst"]]).dictionary_encode()
+            ends = nodes.indices.to_numpy()
+            rank = np.empty(len(nodes.dictionary), dtype=np.int64)
+            rank[ends] = np.concatenate([piece["src_rank"], piece["dst_rank"]])
+            by_rank = np.argsort(rank)
+            centre = least_connected(len(rank), *np.split(np.argsort(by_rank)[ends], 2))
+            names = nodes.dictionary.take(by_rank)
+            yield pa.record_batch({"src": names, "dst": names.take(centre)})
+
+    return edges.select("src", "dst", _rank("src", seed), _rank("dst", seed)).mapInArrow(stars, edges.schema)
+
+
+def _rank(node: str, seed: int) -> Column:
+    return F.xxhash64(node, F.lit(seed)).alias(f"{node}_rank")
 
 
 class _Merges(NamedTuple):
@@ -59,15 +74,11 @@ class _Merges(NamedTuple):
 
 def _contracted(edges: DataFrame, seed: int) -> tuple[_Merges, DataFrame]:
     """One pass: its merges, and the edges that are left after them."""
-
-    def rank(node: str) -> Column:
-        return F.xxhash64(node, F.lit(seed)).alias(f"{node}_rank")
-
-    ranked = edges.select("src", "dst", rank("src"), rank("dst"))
-    stars = ranked.mapInArrow(_as_stars, edges.select("src", "dst").schema)
+    stars = _as_stars(edges, seed)
     both_ways = F.array(F.struct("src", "dst"), F.struct(stars.dst.alias("src"), stars.src.alias("dst")))
     stars = materialize(stars.select(F.inline(both_ways)))
-    merges = _Merges(*materialize_and_count(stars.groupBy("src").agg(F.min_by("dst", rank("dst")).alias("into"))))
+    least_neighbours = stars.groupBy("src").agg(F.min_by("dst", _rank("dst", seed)).alias("into"))
+    merges = _Merges(*materialize_and_count(least_neighbours))
     merged = merges.applied(merges.applied(stars, "src"), "dst")
     return merges, merged.filter(F.col("src") < F.col("dst")).distinct()
 
@@ -78,17 +89,16 @@ def with_components(rows: DataFrame, node: str, edges: DataFrame) -> DataFrame:
     A component goes by the name of one of its nodes, and a node without edges is one of its own.
     This is randomised contraction (Bögeholz, Brand and Todor, 2020): every node merges into its
     neighbour of least rank, under ranks hashed anew for each pass. The graph shrinks by a constant
-    factor per pass, even if it is one long chain.
+    factor per pass, even if it is one long chain, until what is left of it is a single piece.
     """
     passes = []
-    for seed in itertools.count():
-        merges, edges = _contracted(edges, seed)
+    edges, remaining = materialize_and_count(edges.select("src", "dst"))
+    while remaining > PIECE_EDGES.of(edges):
+        merges, edges = _contracted(edges, seed=len(passes))
         passes.append(merges)
         edges, remaining = materialize_and_count(edges)
-        if not remaining:
-            break
 
-    overall = passes.pop()
+    overall = _Merges(*materialize_and_count(_as_stars(edges.coalesce(1), seed=len(passes))))
     for earlier in reversed(passes):
         overall = _Merges(materialize(overall.applied(earlier.table, "into")), earlier.size)
     return overall.applied(rows.withColumn("component", F.col(node)), "component")

@@ -7,13 +7,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetlake.functions.columns import stacked
-from fleetlake.tuning import BLOCK_ROWS, BROADCAST_ROWS
+from fleetlake.tuning import BLOCK_ROWS, BROADCAST_ROWS, SALTS
+from fleetlake.workspace import materialize_and_count
 
-# Only this many of the busiest keys are split, which bounds the broadcast that names them. Any other
-# key is joined whole, and holds at most this fraction of the work.
-SPLIT_KEYS = 10_000
-# A stream cannot count its keys beforehand, so each of them is shared among this many tasks.
-STREAM_SALTS = 8
 # Keys are dealt to many small sketches, so that no task has to merge them all. Together these notice
 # any key with more than about one row in a thousand.
 _SKETCHES, _KEYS_PER_SKETCH = 64, 48
@@ -49,14 +45,20 @@ def join_in_blocks(
         raise TypeError(f"The keys {list(keys)} must have the same types on both sides")
     # Keys go by their hash here, which is small and exists for null too. Two that share one are cut alike.
     key_hash = F.xxhash64(*keys).alias("key_hash")
-    crowded = _crowded_keys(left.select(key_hash), right.select(key_hash))
+    crowded, crowded_count = materialize_and_count(_crowded_keys(left.select(key_hash), right.select(key_hash)))
+    if not crowded_count:
+        return left.hint("merge").join(right, list(keys), how)
     if how == "left":
         crowded = crowded.withColumn("right_parts", F.lit(1))
 
+    def with_parts(rows: DataFrame) -> DataFrame:
+        if crowded_count <= BROADCAST_ROWS.of(rows):
+            return rows.join(F.broadcast(crowded), "key_hash", "left")
+        return join_salted(crowded.hint("merge"), rows, ["key_hash"], "right")
+
     def in_blocks(rows: DataFrame, own: str, other: str) -> DataFrame:
         own_parts, other_parts = (F.coalesce(f"{side}_parts", F.lit(1)) for side in (own, other))
-        sized = rows.select("*", key_hash).join(F.broadcast(crowded), "key_hash", "left")
-        return sized.select(
+        return with_parts(rows.select("*", key_hash)).select(
             *rows.columns,
             F.pmod(F.xxhash64(*rows.columns), own_parts).alias(f"{own}_part"),
             F.explode(F.sequence(F.lit(0), other_parts - 1)).alias(f"{other}_part"),
@@ -69,7 +71,7 @@ def join_in_blocks(
 
 
 def _crowded_keys(left_keys: DataFrame, right_keys: DataFrame) -> DataFrame:
-    """The keys that make the most work, with the ``left_parts`` and ``right_parts`` that they need."""
+    """The keys with more than a block of rows, and the ``left_parts`` and ``right_parts`` that they need."""
 
     def parts(is_on_side: Column) -> Column:
         return F.greatest(F.ceil(F.count_if(is_on_side) / BLOCK_ROWS.of(left_keys)), F.lit(1))
@@ -81,8 +83,6 @@ def _crowded_keys(left_keys: DataFrame, right_keys: DataFrame) -> DataFrame:
         .groupBy("key_hash")
         .agg(parts(is_left).alias("left_parts"), parts(~is_left).alias("right_parts"))
         .filter(blocks > 1)
-        .orderBy(blocks.desc(), "key_hash")
-        .limit(SPLIT_KEYS)
     )
 
 
@@ -96,8 +96,11 @@ def look_up(rows: DataFrame, table: DataFrame, keys: Sequence[str], table_rows:
     return join_in_blocks(rows, table, keys, "left")
 
 
-def join_salted(few: DataFrame, many: DataFrame, keys: Sequence[str], salts: int = STREAM_SALTS) -> DataFrame:
-    """An inner join that deals each key's ``many`` rows into ``salts`` hands and copies its ``few`` to all."""
+def join_salted(
+    few: DataFrame, many: DataFrame, keys: Sequence[str], how: Literal["inner", "right"] = "inner"
+) -> DataFrame:
+    """A join that deals each key's ``many`` rows into ``SALTS`` hands and copies its ``few`` to all."""
+    salts = SALTS.of(many)
     copied = few.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
     dealt = many.withColumn("salt", F.pmod(F.xxhash64(*many.columns), F.lit(salts)).cast("int"))
-    return copied.join(dealt, [*keys, "salt"]).drop("salt")
+    return copied.join(dealt, [*keys, "salt"], how).drop("salt")

@@ -24,3 +24,9 @@ BLOCK_ROWS = Setting("spark.fleetlake.blockRows", 2_000)
 
 # A lookup table is broadcast up to this many rows, and shuffled beyond it.
 BROADCAST_ROWS = Setting("spark.fleetlake.broadcastRows", 500_000)
+
+# Where keys cannot be counted beforehand, as in a stream, each is shared among this many tasks.
+SALTS = Setting("spark.fleetlake.salts", 8)
+
+# A task connects the nodes of this many edges at a time.
+PIECE_EDGES = Setting("spark.fleetlake.pieceEdges", 200_000)

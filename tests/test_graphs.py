@@ -9,7 +9,7 @@ import pytest
 
 from fleetlake.operators.graphs import least_costs_to, with_components
 from fleetlake.session import temporary_settings
-from fleetlake.tuning import BROADCAST_ROWS
+from fleetlake.tuning import BROADCAST_ROWS, PIECE_EDGES
 from tests.building import frame
 from tests.comparing import assert_same_rows, rows_of
 
@@ -29,7 +29,7 @@ def test_components_are_found_when_no_task_sees_a_whole_one(spark, broadcast_row
 
     nodes = frame(spark, [(node,) for node in group_of], "node BIGINT")
     settings = {"spark.sql.execution.arrow.maxRecordsPerBatch": "20", BROADCAST_ROWS.key: broadcast_rows}
-    with temporary_settings(spark, settings):
+    with temporary_settings(spark, settings | {PIECE_EDGES.key: "20"}):
         labels = rows_of(with_components(nodes, "node", frame(spark, edges, "src BIGINT, dst BIGINT")))
     members = defaultdict(set)
     for node, component in labels:

@@ -32,6 +32,15 @@ def test_blocks_and_salts_give_every_pair_once(sides):
     assert_same_rows(join_salted(*sides, ["key"]), PAIRS)
 
 
+def test_crowded_keys_are_all_split_when_they_are_too_many_to_broadcast(spark, sides):
+    with temporary_settings(spark, {BROADCAST_ROWS.key: "1"}):
+        joined = join_in_blocks(*sides, ["key"], "left")
+    assert "Broadcast" not in plan_of(joined)
+    assert_same_rows(joined, PAIRS + UNMATCHED)
+    tasks = joined.select("key", F.spark_partition_id()).distinct().groupBy("key").count()
+    assert {key for key, count in rows_of(tasks) if count > 1} == {"hot", "alone"}
+
+
 def test_a_hot_key_is_shared_among_all_tasks(sides):
     shares = [size for _, size in rows_of(join_in_blocks(*sides, ["key"]).groupBy(F.spark_partition_id()).count())]
     assert max(shares) < sum(shares) / 2
