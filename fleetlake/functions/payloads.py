@@ -1,18 +1,27 @@
 """The wire format: a message's key is the record's id, its value one UTF-8 JSON object."""
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, MapType, StructType
+from pyspark.sql.types import ArrayType, BooleanType, MapType, StructType, VariantType
 
-from fleetlake.feeds import TIME, schema_of
+from fleetlake.feeds import TEXT, TIME, schema_of
+from fleetlake.functions.arrays import let
 from fleetlake.functions.columns import fields_of
 
 # Trackers send times without a zone and to the microsecond.
 SENT_TIME_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
-# Spark's default would also read "2024" as a year and "10:00" as a time of the day the job runs.
-ACCEPTED_TIME_FORMAT = "yyyy-MM-dd['T'][' '][HH:mm[:ss[.SSSSSSSSS]]][XXX][X]"
+# An ISO-8601 calendar date as JSON text, with or without separators, and perhaps a time and its zone.
+_ISO_TIME = (
+    r'^"(?!\d+")(?<year>\d{4})(?<dash>-?)(?<month>\d\d)\k<dash>(?<day>\d\d)'
+    r"(?:[T ](?<hour>\d\d)(?:(?<colon>:?)(?<minute>\d\d)(?:\k<colon>(?<second>\d\d)(?:[.,](?<part>\d+))?)?)?"
+    r'(?<zone>Z|[-+]\d\d(?::?\d\d)?)?)?"\z'
+)
+_SPELT_OUT = "${year}-${month}-${day} <${hour}>:<${minute}>:<${second}>.<${part}> (${zone})"
+# No sender can know this name, so none can forge the end of the array that its payload is read in.
+_END_MARK = uuid.uuid4().hex
 # The years 1 to 9999 in epoch seconds. Epoch milliseconds, sent by mistake, lie far beyond.
 _CALENDAR_S = (-62_135_596_800, 253_402_300_799)
 
@@ -22,30 +31,48 @@ def payload_text(value: str = "value") -> Column:
     return F.try_validate_utf8(F.col(value).cast("string"))
 
 
-def parse_object(text: Column, schema: StructType | MapType, zone: str = "UTC") -> Column:
+def _only_object(text: Column, marked: StructType | MapType) -> Column:
+    """The text as ``marked``, a type that can hold ``_END_MARK``, or null unless it is one complete JSON object."""
+    # Spark stops reading at the first closing brace, and gives the same for junk as for ``{}``.
+    # In an array, the mark comes second only if exactly one well-formed value stands before it.
+    enclosed = F.concat(F.lit("["), text, F.lit(f',{{"{_END_MARK}":true}}]'))
+    parsed = F.from_json(enclosed, ArrayType(marked), {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"})
+    return let(parsed, lambda items: F.when(F.get(items, 1)[_END_MARK].isNotNull(), items[0]))
+
+
+def parse_fields(text: Column) -> Column:
+    """Text that is one complete JSON object as a map from names to variants; anything else gives null."""
+    return _only_object(text, MapType(TEXT, VariantType()))
+
+
+def parse_object(text: Column, schema: StructType, zone: str = "UTC") -> Column:
     """Parse text that is one complete JSON object; anything else gives null and nothing raises.
 
     Names match by exact case and unknown ones are ignored. A missing or mistyped field is null and
-    spares the others. Times are ISO-8601, in ``zone`` unless they name one, or whole epoch seconds.
+    spares the others. Times are read by ``event_time``.
     """
-    # Spark stops reading at the first closing brace, and gives the same for junk as for ``{}``.
-    # Inside an envelope, the mark after the payload is reached only if the payload is well formed.
-    envelope = F.from_json(
-        F.concat(F.lit('{"payload":'), text, F.lit(',"intact":true}')),
-        schema_of(payload=schema, intact=BooleanType()),
-        {
-            "timeZone": zone,
-            "timestampFormat": ACCEPTED_TIME_FORMAT,
-            "allowSingleQuotes": "false",
-            "allowNonNumericNumbers": "false",
-        },
-    )
-    return F.get(F.filter(F.array(envelope), lambda parsed: parsed.intact), 0).payload
+    as_sent = {field.name: VariantType() if field.dataType == TIME else field.dataType for field in schema}
+
+    def typed(sent: Column) -> Column:
+        values = (event_time(sent[field.name], zone) if field.dataType == TIME else sent[field.name] for field in schema)
+        return F.when(sent.isNotNull(), F.struct(*(value.alias(name) for value, name in zip(values, as_sent))))
+
+    return let(_only_object(text, schema_of(**as_sent, **{_END_MARK: BooleanType()})), typed)
 
 
-def calendar_time(time: Column) -> Column:
-    """``time`` if a calendar can show it, otherwise null."""
-    return F.when(F.unix_seconds(time).between(*_CALENDAR_S), time)
+def event_time(sent: Column, zone: str = "UTC") -> Column:
+    """The instant that a variant gives in ISO-8601 or whole epoch seconds, if it lies in the years 1 to 9999.
+
+    A time that names no zone is taken to be in ``zone``.
+    """
+    spelt_out = F.regexp_replace(F.to_json(sent), _ISO_TIME, _SPELT_OUT)
+    for blank, filling in [("<>", "0"), ("()", zone), *((bracket, "") for bracket in "<>()")]:
+        spelt_out = F.replace(spelt_out, F.lit(blank), F.lit(filling))
+    kind, seconds = F.schema_of_variant(sent), sent.try_cast("long")
+    time = F.when(kind == "STRING", spelt_out.try_cast(TIME)).when(
+        (kind == "BIGINT") & seconds.between(*_CALENDAR_S), F.timestamp_seconds(seconds)
+    )
+    return let(time, lambda instant: F.when(F.unix_seconds(instant).between(*_CALENDAR_S), instant))
 
 
 def decode(messages: DataFrame, schema: StructType, keep: Sequence[Column | str] = (), zone: str = "UTC") -> DataFrame:
@@ -53,9 +80,7 @@ def decode(messages: DataFrame, schema: StructType, keep: Sequence[Column | str]
 
     A value that is not one JSON object gives a row of nulls, so no message is ever lost.
     """
-    rows = messages.select(*keep, fields_of(parse_object(payload_text(), schema, zone)))
-    times = [field.name for field in schema if field.dataType == TIME]
-    return rows.withColumns({name: calendar_time(F.col(name)) for name in times})
+    return messages.select(*keep, fields_of(parse_object(payload_text(), schema, zone)))
 
 
 def encode(records: DataFrame, key: str = "id") -> DataFrame:

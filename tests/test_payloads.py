@@ -9,11 +9,16 @@ from hypothesis import strategies as st
 
 from fleetlake.feeds import GPS, TRAFFIC, VEHICLE, WEATHER
 from fleetlake.functions.payloads import decode, encode
-from fleetlake.operators.messages import as_text, good_records, rejected_messages, repair
+from fleetlake.operators.messages import as_text, audit_fields, good_records, rejected_messages, repair
 from tests.building import messages, records, tick
 from tests.comparing import dicts_of, plan_of, rows_of
 
 NOT_OBJECTS = [None, b"", b"junk", b"7", b"null", b'[{"id": "a"}]', b'{"id": "a"', b'{"id": "a"} x', b'{"id": "\xff"}']
+_SOUND = b'{"id": "a", "deviceId": "b", "timestamp": 1}'
+NOT_OBJECTS += [
+    _SOUND + tail
+    for tail in (b',"x":1', b',"intact":true} junk', b',"payload":' + _SOUND, b"," + _SOUND, b",{}]", b"]", b",", _SOUND)
+]
 
 
 def sent(spark, feed, *objects):
@@ -24,6 +29,23 @@ def test_anything_but_one_object_gives_a_row_of_nulls(spark):
     assert rows_of(decode(messages(spark, GPS, NOT_OBJECTS), GPS.schema)) == [(None,) * 6] * len(NOT_OBJECTS)
 
 
+def test_anything_but_one_object_is_quarantined_and_not_audited(spark):
+    topic = messages(spark, GPS, NOT_OBJECTS)
+    assert rows_of(rejected_messages(topic).select("reason")) == [("not_json_object",)] * len(NOT_OBJECTS)
+    assert rows_of(audit_fields({GPS: topic})) == []
+
+
+def test_the_audit_calls_mistyped_exactly_what_the_ingest_loses(spark, awkward_dir):
+    values = [7, 7.0, 2**31, 10**30, 1e300, "7", "NaN", True, [7], {"a": 7}, "2024-03-10", "2024-03-10T"]
+    names = ["timestamp", "speed", "year"]
+    topic = sent(spark, VEHICLE, {}, *(dict.fromkeys(names, value) for value in [None, *values]))
+    landed = dicts_of(decode(topic, VEHICLE.schema))
+    lost = {name: sum(row[name] is None for row in landed[2:]) for name in names}
+    assert dict(rows_of(audit_fields({VEHICLE: topic}).filter("issue = 'mistyped'").select("field", "n"))) == lost
+    assert lost == {"timestamp": 9, "speed": 7, "year": 11}
+    assert plan_of(audit_fields({GPS: spark.read.parquet(f"{awkward_dir}/gps_messages.parquet")})).count("from_json") == 1
+
+
 def test_a_mistyped_field_spares_the_others(spark):
     fields = {"id": 7, "speed": "31", "year": 2020.5, "MAKE": "x", "location": [33.50, -117.0], "model": {"a": [1]}}
     (row,) = dicts_of(decode(sent(spark, VEHICLE, fields | {"fuelType": " Électrique "}), VEHICLE.schema))
@@ -47,6 +69,18 @@ def test_a_mistyped_field_spares_the_others(spark):
         ("2024-02-30T00:00:00", None),
         ("10:00", None),
         ("now", None),
+        ("20240314T100000Z", datetime(2024, 3, 14, 10)),
+        ("2024-03-14T10", datetime(2024, 3, 14, 10)),
+        ("2024-03-14T10:00:00,5", datetime(2024, 3, 14, 10, 0, 0, 500_000)),
+        ("2024-03-14 10:30+0130", datetime(2024, 3, 14, 9)),
+        ("2024-03-14", datetime(2024, 3, 14)),
+        (0, datetime(1970, 1, 1)),
+        ("2024-03-1410:00", None),
+        ("2024-03-14T", None),
+        ("2024-03-14T 10:00", None),
+        ("2024-03-14T10:00:00ZZ", None),
+        ("1710037800", None),
+        ("20240314", None),
     ],
 )
 def test_times_are_iso_or_epoch_seconds(spark, as_sent, instant):
