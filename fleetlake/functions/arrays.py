@@ -22,8 +22,8 @@ def chosen_items(items: Column, fields: Sequence[str], choose: Callable[..., np.
 
     @F.arrow_udf("array<int>")
     def chosen_indexes(*arrays: pa.Array) -> pa.Array:
-        bounds = np.concatenate([[0], np.cumsum(arrays[0].value_lengths())])
-        chosen = choose(bounds, *(array.flatten().to_numpy(zero_copy_only=False) for array in arrays))
+        bounds, *values = laid_end_to_end(arrays)
+        chosen = choose(bounds, *values)
         offsets = np.searchsorted(chosen, bounds)
         within_row = chosen - np.repeat(bounds[:-1], np.diff(offsets))
         return pa.ListArray.from_arrays(offsets.astype(np.int32), within_row.astype(np.int32))
@@ -31,6 +31,12 @@ def chosen_items(items: Column, fields: Sequence[str], choose: Callable[..., np.
     return F.transform(chosen_indexes(*(items[field] for field in fields)), lambda index: items[index])
 
 
+def laid_end_to_end(arrays: Sequence[pa.Array]) -> list[np.ndarray]:
+    """The bounds between the rows of parallel array columns, followed by the items of each column."""
+    bounds = np.concatenate([[0], np.cumsum(arrays[0].value_lengths())])
+    return [bounds, *(array.flatten().to_numpy(zero_copy_only=False) for array in arrays)]
+
+
 def ranges(starts: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The ranges of ``sizes`` numbers from ``starts`` laid end to end, and where each begins in that."""
     firsts = np.cumsum(sizes) - sizes

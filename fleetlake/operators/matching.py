@@ -3,40 +3,33 @@
 The nearest road is often the wrong one where roads meet or run side by side. So, as in the hidden
 Markov model of Newson and Krumm (2009), a trip takes the sequence of roads with the least total cost.
 A point costs its distance from its road. Changing roads costs a little where the two meet, and much
-where they do not. Spark finds each point's *options*; the Viterbi recurrence then runs in NumPy, on
-pieces of bounded length and for thousands of them at a time.
+where they do not. This module finds each point's *options*, and ``viterbi`` chooses among them.
 """
 
-from typing import NamedTuple
-
-import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fleetlake.functions.arrays import chosen_items, ranges
 from fleetlake.functions.clock import HOUR_S, utc_hour
 from fleetlake.functions.geo import CELL, KM_PER_DEG, Place, bearing_deg, cell_of, fraction_along, here, place_along
 from fleetlake.operators.joins import look_up
 from fleetlake.operators.points import POINT, POINT_ORDER
 from fleetlake.operators.roads import ROAD_CELL_DEG, course_deg
 from fleetlake.operators.sequences import SLICE, Measure, with_running
+from fleetlake.operators.viterbi import PIECE_POINTS, Options, cheapest_options
 from fleetlake.workspace import materialize_and_count
 
-# Costs are in kilometres: each weighs as much as a point that lies this far beside its road.
+# Driving across a road costs as much as lying this far beside it.
 CROSSING_KM = 0.1
-TURN_KM = 0.03
-JUMP_KM = 0.3
-
-# The most points of one device that are matched together.
-PIECE_POINTS = 512
 
 
-def snap_trips(hops: DataFrame, edges: DataFrame, cell_deg: float = ROAD_CELL_DEG) -> DataFrame:
+def snap_trips(
+    hops: DataFrame, edges: DataFrame, cell_deg: float = ROAD_CELL_DEG, piece_points: int = PIECE_POINTS
+) -> DataFrame:
     """Every point with its ``trip_start``, its ``road``, its place on that road and its ``offset_km`` from it.
 
     ``hops`` are points ``with_hops``, and ``edges`` those of a ``RoadNetwork``. Points with no road
     nearby, such as position glitches, keep nulls. ``hop_km`` and ``hop_s`` are those of the hop that
-    ends in the point, if it is plausible.
+    ends in the point, if it is plausible. ``piece_points`` changes only how the work is shared out.
     """
     driven = [F.when(F.col("plausible"), F.col(name)).alias(name) for name in ("hop_km", "hop_s")]
     along_device = {
@@ -49,19 +42,15 @@ def snap_trips(hops: DataFrame, edges: DataFrame, cell_deg: float = ROAD_CELL_DE
     options = _priced(look_up(numbered, index, CELL, index_rows))
 
     match = F.struct("trip_start", *POINT_ORDER, "road", "road_lat", "road_lon", "offset_km", "hop_km", "hop_s")
-    option = F.struct(
+    options = options.select(
+        "deviceId",
         "position",
         F.isnotnull("hop_s").alias("follows"),
         # Without a road, a point has a single option, which is equally far from all others.
         *(F.coalesce(name, F.lit(0)).alias(name) for name in Options._fields),
         match.alias("match"),
     )
-    return (
-        options.groupBy("deviceId", F.floor(F.col("position") / PIECE_POINTS))
-        .agg(F.sort_array(F.collect_list(option)).alias("options"))
-        .withColumn("chosen", chosen_items(F.col("options"), ["position", "follows", *Options._fields], cheapest_way))
-        .select("deviceId", F.inline("chosen.match"))
-    )
+    return cheapest_options(options, piece_points).select("deviceId", "match.*")
 
 
 def road_speeds(snapped: DataFrame) -> DataFrame:
@@ -105,48 +94,3 @@ def _priced(options: DataFrame) -> DataFrame:
         .withColumn("offset_km", KM_PER_DEG * F.hypot(*offset))
         .withColumn("cost", F.col("offset_km") + CROSSING_KM * crossing)
     )
-
-
-class Options(NamedTuple):
-    """The options of consecutive points, with one entry per option in each array."""
-
-    cost: np.ndarray
-    road: np.ndarray
-    from_end: np.ndarray
-    to_end: np.ndarray
-
-    def move_cost(self, old: np.ndarray, new: np.ndarray) -> np.ndarray:
-        """The cost of going on from each option in ``old`` to its counterpart in ``new``."""
-        ends = (self.from_end, self.to_end)
-        meet = np.any([left[old] == right[new] for left in ends for right in ends], axis=0)
-        return np.select([self.road[old] == self.road[new], meet], [0.0, TURN_KM], JUMP_KM)
-
-    def arrival_costs(self, sizes: np.ndarray, follows: np.ndarray) -> np.ndarray:
-        """For each option, the least cost of getting to it through the points before its own.
-
-        Each point has ``sizes`` options, and ``follows`` the point before it or starts a new chain.
-        """
-        points, firsts = np.arange(len(sizes)), np.cumsum(sizes) - sizes
-        point = np.repeat(points, sizes)
-        step = (points - np.maximum.accumulate(np.where(follows, 0, points)))[point]
-        arrival = np.zeros(len(point))
-        for new in np.split(np.argsort(step), np.cumsum(np.bincount(step)))[1:-1]:
-            before = point[new] - 1
-            old, groups = ranges(firsts[before], sizes[before])
-            totals = arrival[old] + self.cost[old] + self.move_cost(old, np.repeat(new, sizes[before]))
-            arrival[new] = np.minimum.reduceat(totals, groups)
-        return arrival
-
-
-def cheapest_way(bounds: np.ndarray, position: np.ndarray, follows: np.ndarray, *fields: np.ndarray) -> np.ndarray:
-    """For each point, the index of its option on the cheapest way through its piece."""
-    starts_piece = np.zeros(len(position), dtype=bool)
-    starts_piece[bounds[:-1]] = True
-    starts_point = starts_piece | (position != np.roll(position, 1))
-    firsts = np.flatnonzero(starts_point)
-    sizes, linked = np.diff(firsts, append=len(position)), (follows & ~starts_piece)[firsts]
-
-    forward, backward = Options(*fields), Options(*(field[::-1] for field in fields))
-    onward = backward.arrival_costs(sizes[::-1], np.roll(linked, -1)[::-1])[::-1]
-    through = forward.arrival_costs(sizes, linked) + forward.cost + onward
-    return np.lexsort([through, np.cumsum(starts_point)])[firsts]

@@ -9,8 +9,9 @@ import pytest
 
 from fleetlake.feeds import VEHICLE
 from fleetlake.functions.geo import KM_PER_DEG
-from fleetlake.operators.matching import JUMP_KM, TURN_KM, cheapest_way, snap_trips
+from fleetlake.operators.matching import snap_trips
 from fleetlake.operators.points import points, with_hops
+from fleetlake.operators.viterbi import JUMP_KM, TURN_KM, cheapest_way
 from fleetlake.plans.setups import Setup
 from fleetlake.plans.traffic import road_network_inference, road_speeds
 from tests.building import frame, plain, records, tick, write_tables
@@ -96,6 +97,24 @@ def test_a_trip_stays_on_its_road_past_a_closer_one_that_it_cannot_reach(spark):
     assert set(rows_of(snap_trips(hops, edges).select("deviceId", "road"))) == {("car", 1), ("parked", 2)}
 
 
+@pytest.mark.overlapped
+@pytest.mark.parametrize("piece_points", [1, 7, 512, 5_000])
+def test_a_long_trip_gets_the_same_roads_however_it_is_cut(spark, piece_points):
+    place = "STRUCT<lat: DOUBLE, lon: DOUBLE>"
+    side_by_side = [(1, 10, 11, (0.0, 0.0), (0.0, 0.03)), (2, 20, 21, (0.0008, 0.0), (0.0008, 0.03))]
+    edges = frame(spark, side_by_side, f"road BIGINT, from_end BIGINT, to_end BIGINT, start {place}, end {place}")
+    # Each trip is a hair closer to the first road throughout, and only one of its ends shows that it took the second.
+    rows = [
+        tick(device, 30 * n, 0.0008 if n == telling else 0.0003999, 0.005 + n / 100_000)
+        for device, telling in {"starts": 0, "ends": 1_999, "never": None}.items()
+        for n in range(2_000)
+    ]
+    rows += [tick("starts", 90_000 + 30 * n, 0.0003999, 0.005) for n in range(600)]
+    snapped = snap_trips(with_hops(points(records(spark, VEHICLE, rows))), edges, piece_points=piece_points)
+    counts = set(rows_of(snapped.groupBy("deviceId", "road").count()))
+    assert counts == {("starts", 2, 2_000), ("starts", 1, 600), ("ends", 2, 2_000), ("never", 1, 2_000)}
+
+
 @pytest.mark.parametrize("seed", range(20))
 def test_the_cheapest_way_beats_every_other(seed):
     draw, ends = random.Random(seed), {1: (10, 11), 2: (11, 12), 3: (12, 13), 4: (20, 21)}
