@@ -10,6 +10,7 @@ from pyspark.sql.types import (
     DataType,
     DoubleType,
     IntegerType,
+    LongType,
     StringType,
     StructField,
     StructType,
@@ -69,6 +70,12 @@ class Feed:
     def columns(self) -> list[str]:
         return self.schema.fieldNames()
 
+    def widened(self, added: StructType) -> "Feed":
+        """The same feed with more fields at the end. Its ingest carries on where that of the narrower one stopped."""
+        if taken := {name.lower() for name in self.columns} & {name.lower() for name in added.names}:
+            raise ValueError(f"The {self.name} feed already has {', '.join(sorted(taken))}")
+        return Feed(self.name, StructType([*self.schema, *added.toNullable()]))
+
 
 VEHICLE = Feed(
     "vehicle",
@@ -124,3 +131,14 @@ EMERGENCY = Feed(
 
 FEEDS = (VEHICLE, GPS, TRAFFIC, WEATHER, EMERGENCY)
 FEEDS_BY_NAME = {feed.name: feed for feed in FEEDS}
+
+# One wide row per tick, as the sender has it before splitting it into feeds.
+READING_SCHEMA = schema_of(
+    reading_id=LongType(),
+    timestamp=TIME,
+    year=WHOLE,
+    **dict.fromkeys(["latitude", "longitude", "speed", "gpsSpeed"], NUMBER),
+    **dict.fromkeys(["temperature", "precipitation", "windSpeed", "airQualityIndex"], NUMBER),
+    **dict.fromkeys(["deviceId", "direction", "make", "model", "fuelType", "vehicleType", "cameraId"], TEXT),
+    **dict.fromkeys(["snapshot", "weatherCondition", "incidentId", "type", "status", "description"], TEXT),
+)

@@ -12,6 +12,7 @@ from fleetlake.streaming.running import LATENESS_S
 from fleetlake.upkeep import tables as upkeep
 from fleetlake.upkeep.merging import MergedFeed
 from fleetlake.upkeep.rollups import DailySpeeds
+from fleetlake.upkeep.snapshots import extract_snapshots
 
 
 def payload_to_text(spark: SparkSession, data_dir: str, setup: Setup = STANDALONE) -> DataFrame:
@@ -115,3 +116,8 @@ def daily_rollup_upsert(spark: SparkSession, data_dir: str, setup: Setup = STAND
     daily = DailySpeeds(setup.lake(spark))
     daily.start_from(tables.landed(spark, data_dir, VEHICLE))
     return daily.update(decode(setup.topics(data_dir).read(spark, VEHICLE), VEHICLE.schema))
+
+
+def snapshot_extract(spark: SparkSession, data_dir: str, setup: Setup = STANDALONE) -> DataFrame:
+    """Store each inline camera picture once in an image table, and a slim camera table that points to them."""
+    return extract_snapshots(tables.landed(spark, data_dir, TRAFFIC), setup.lake(spark))

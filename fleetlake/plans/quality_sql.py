@@ -2,6 +2,7 @@
 
 from fleetlake.feeds import FEEDS, NUMBER, TIME, TRAFFIC, VEHICLE, WEATHER, WHOLE, Feed
 from fleetlake.plans.shared_sql import (
+    TRAFFIC_ROWS,
     VEHICLE_ROWS,
     decoded,
     field,
@@ -155,3 +156,14 @@ DAILY_ROLLUP_UPSERT = f"""
                 ELSE 'inserted' END AS change
     FROM all_readings GROUP BY deviceId, day
 """
+
+SNAPSHOT_EXTRACT = f"""
+    SELECT id, deviceId, cameraId, location, timestamp, kind, CASE WHEN kind <> 'inline' THEN snapshot END AS snapshot,
+           sha256(image) AS image_sha256, octet_length(image) AS image_bytes
+    FROM (SELECT *, CASE WHEN coalesce(snapshot, '') = '' THEN 'none'
+                         WHEN regexp_matches(snapshot, '^https?://') THEN 'link'
+                         WHEN length(snapshot) % 4 = 0 AND snapshot SIMILAR TO '[A-Za-z0-9+/]*=?=?' THEN 'inline'
+                         ELSE 'damaged' END AS kind,
+                 from_base64(CASE WHEN kind = 'inline' THEN snapshot END) AS image
+          FROM {TRAFFIC_ROWS})
+"""

@@ -1,5 +1,10 @@
-"""SQL access to the lake: crawl its folders into a database, then query the tables by name."""
+"""SQL access to the lake: crawl its folders into a database, then query the tables by name.
 
+A ``Database`` lives in Spark's own catalog, which outlasts the application only if that has a metastore.
+A ``StoredCatalog`` needs none, as it keeps its definitions in files.
+"""
+
+import json
 import logging
 import re
 import uuid
@@ -15,9 +20,28 @@ from fleetlake.functions.columns import stacked
 from fleetlake.session import temporary_settings
 from fleetlake.sources import files
 from fleetlake.sources.lake import Lake
+from fleetlake.sources.versions import Versions
 
 log = logging.getLogger(__name__)
 
+_DEFINITIONS = "tables.json"
+
+
+def _table_folders(spark: SparkSession, data_root: str) -> dict[str, str]:
+    names = (name for name in files.subfolders(spark, data_root) if re.fullmatch(r"\w+", name))
+    return {name: files.full_path(spark, f"{data_root}/{name}") for name in names}
+
+
+def _stored_schema(spark: SparkSession, path: str) -> StructType | None:
+    """All columns that any of the files has, or none if nothing has landed yet."""
+    try:
+        return spark.read.parquet(path, mergeSchema=True).schema
+    except AnalysisException as error:
+        if "schema" not in error.getMessage().lower():
+            raise
+        log.warning("Not registering %s, which holds no data yet", path)
+        return None
+
 
 @dataclass(frozen=True)
 class Database:
@@ -32,7 +56,7 @@ class Database:
         name = name or f"lake_{uuid.uuid5(uuid.NAMESPACE_URL, lake.root).hex[:12]}"
         lake.spark.sql(
             "CREATE DATABASE IF NOT EXISTS IDENTIFIER(:name) LOCATION :folder",
-            args={"name": name, "folder": f"{lake.root}/catalog"},
+            args={"name": name, "folder": lake.catalog_root},
         )
         return cls(lake.spark, name)
 
@@ -51,41 +75,36 @@ class Database:
     def crawl(self, data_root: str) -> list[str]:
         """Register every folder under ``data_root`` as a table and return the tables' names.
 
-        Safe to repeat: a later crawl adds new folders and makes newly landed rows visible.
+        Safe to repeat: a later crawl adds new folders and columns, and makes newly landed rows visible.
         """
-        folders = [name for name in files.subfolders(self.spark, data_root) if re.fullmatch(r"\w+", name)]
-        return [name for name in folders if self.register(name, f"{data_root}/{name}")]
+        return [name for name, path in _table_folders(self.spark, data_root).items() if self.register(name, path)]
 
     def register(self, table: str, path: str) -> bool:
         """Make ``table`` show the Parquet data now at ``path``. False if nothing has landed there."""
         path = files.full_path(self.spark, path)
-        schema = self._stored_schema(path)
+        schema = _stored_schema(self.spark, path)
         if schema is None:
-            log.warning("Not registering %s: %s holds no data yet", table, path)
             return False
         name, catalog = self._qualified(table), self.spark.catalog
-        if catalog.tableExists(name) and self._definition(name) == (path, schema.simpleString()):
-            catalog.refreshTable(name)
-        else:
+        known_path, known = self._definition(name) if catalog.tableExists(name) else (None, set())
+        added = StructType([field for field in schema if field.simpleString() not in known])
+        if known_path != path or len(known) + len(added) != len(schema):
             self.spark.sql(f"DROP TABLE IF EXISTS {name}")
-            catalog.createTable(name, path=path, source="parquet")
+            catalog.createTable(name, path=path, source="parquet", mergeSchema="true")
+        elif added:
+            self.spark.sql(f"ALTER TABLE {name} ADD COLUMNS ({added.toDDL()})")
+        else:
+            catalog.refreshTable(name)
         if any("=" in folder for folder in files.subfolders(self.spark, path)):
             catalog.recoverPartitions(name)
         return True
 
-    def _stored_schema(self, path: str) -> StructType | None:
-        try:
-            return self.spark.read.parquet(path).schema
-        except AnalysisException as error:
-            if "schema" in error.getMessage().lower():
-                return None
-            raise
-
-    def _definition(self, name: str) -> tuple[str, str]:
+    def _definition(self, name: str) -> tuple[str, set[str]]:
         details = {row.col_name: row.data_type for row in self.spark.sql(f"DESCRIBE EXTENDED {name}").collect()}
         if details["Type"] != "EXTERNAL":
             raise ValueError(f"{name} exists and is not an external table, so it is left alone")
-        return files.full_path(self.spark, details["Location"]), self.spark.table(name).schema.simpleString()
+        columns = {field.simpleString() for field in self.spark.table(name).schema}
+        return files.full_path(self.spark, details["Location"]), columns
 
     def sql(self, text: str, args: Mapping[str, object] | None = None) -> DataFrame:
         """Run SQL on this database's tables, with dates and hours in UTC. ``args`` fill ``:name`` markers."""
@@ -114,3 +133,41 @@ class Database:
         ]
         counted = rows.agg(F.count("*").alias("table_rows"))
         return counted.select(F.lit(table).alias("table_name"), F.inline(F.array(*columns)), "table_rows")
+
+
+class StoredCatalog:
+    """The names, schemas and folders of a database's tables, kept under ``<location>/<database>``."""
+
+    def __init__(self, spark: SparkSession, location: str, database: str):
+        if not re.fullmatch(r"\w+", database):
+            raise ValueError(f"{database!r} is not a plain database name")
+        self._spark, self._versions = spark, Versions(spark, f"{location}/{database}")
+
+    def exists(self) -> bool:
+        """Whether a crawl has been completed."""
+        return self._versions.exists()
+
+    def definitions(self) -> dict[str, dict]:
+        """The ``path`` and ``schema`` of each table, as of the last crawl."""
+        return json.loads(files.read_text(self._spark, f"{self._versions.current_path()}/{_DEFINITIONS}"))
+
+    def crawl(self, data_root: str) -> list[str]:
+        """Define or update a table for every folder under ``data_root``, and return their names. Other tables stay."""
+        found = {
+            name: {"path": path, "schema": schema.jsonValue()}
+            for name, path in _table_folders(self._spark, data_root).items()
+            if (schema := _stored_schema(self._spark, path))
+        }
+        known = self.definitions() if self.exists() else None
+        if (updated := (known or {}) | found) != known:
+            with self._versions.writing() as folder:
+                files.write_text(self._spark, f"{folder}/{_DEFINITIONS}", json.dumps(updated))
+        return list(found)
+
+    def open(self) -> SparkSession:
+        """A new session, in UTC, in which SQL finds the tables by name with all the rows that they hold now."""
+        session = self._spark.newSession()
+        session.conf.set("spark.sql.session.timeZone", "UTC")
+        for name, table in self.definitions().items():
+            session.read.schema(StructType.fromJson(table["schema"])).parquet(table["path"]).createTempView(f"`{name}`")
+        return session

@@ -1,10 +1,13 @@
 """Results as files for reporting tools."""
 
+import json
 import uuid
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from fleetlake.sources import files
 from fleetlake.sources.lake import Lake
 
 _EXACT_TIMES = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timeZone": "UTC"}
@@ -34,10 +37,27 @@ def export(rows: DataFrame, lake: Lake, name: str, file_format: str = "csv") ->
 
     The export is a new version of that folder. It takes the earlier one's place at the moment that it
     is complete, so a failed export leaves the last good one and a tool in mid-read is not disturbed.
+    Spark, given the folder, reads only the current export. Other tools find its files in ``_manifest``.
     """
     versions = lake.output(name)
-    rows.write.save(versions.next_path(), file_format, maxRecordsPerFile=ROWS_PER_FILE, **FORMAT_OPTIONS[file_format])
-    return read_export(lake.spark, versions.current_path(), rows.schema, file_format)
+    path = versions.next_path()
+    rows.write.save(path, file_format, maxRecordsPerFile=ROWS_PER_FILE, **FORMAT_OPTIONS[file_format])
+    _make_current(lake.spark, versions.root, files.data_files(lake.spark, path))
+    return read_export(lake.spark, path, rows.schema, file_format)
+
+
+def _make_current(spark: SparkSession, folder: str, sizes: Mapping[str, int]) -> None:
+    """Declare the files as all that the folder holds.
+
+    The folder gets the same kind of commit log as a landed feed. A compact entry there stands for all before it.
+    """
+    log = f"{folder}/_spark_metadata"
+    status = {"isDir": False, "modificationTime": 0, "blockReplication": 1, "blockSize": 1 << 27, "action": "add"}
+    added = (json.dumps({"path": path, "size": size, **status}) for path, size in sizes.items())
+    entry = files.OwnFolder(spark, f"{log}/.{uuid.uuid4().hex}")
+    files.write_text(spark, entry.path, "\n".join(["v1", *added]))
+    entry.publish_as(f"{log}/{len(files.data_files(spark, log))}.compact")
+    files.write_text(spark, f"{folder}/_manifest", "".join(f"{path}\n" for path in sizes))
 
 
 def read_export(spark: SparkSession, path: str, schema: StructType, file_format: str = "csv") -> DataFrame:
@@ -47,4 +67,4 @@ def read_export(spark: SparkSession, path: str, schema: StructType, file_format:
         # Spark reads empty fields as null, and also any text equal to ``nullValue``, by default
         # the empty text. A marker that occurs nowhere keeps the two apart.
         options |= {"multiLine": "true", "nullValue": uuid.uuid4().hex}
-    return spark.read.load(path, file_format, schema, **options)
+    return spark.read.load(path, file_format, schema, **options).select(*(f"`{name}`" for name in schema.names))

@@ -1,5 +1,7 @@
 """Folders on any file system that Spark can reach: local disks, HDFS or an object store."""
 
+from contextlib import closing
+
 from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -53,15 +55,45 @@ def make_marker(spark: SparkSession, path: str) -> None:
     file_system.createNewFile(location)
 
 
+def read_text(spark: SparkSession, path: str) -> str:
+    """The content of a small file, which is empty if there is none."""
+    file_system, location = _open(spark, path)
+    if not file_system.exists(location):
+        return ""
+    with closing(file_system.open(location)) as stream:
+        return bytes(stream.readAllBytes()).decode()
+
+
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Make ``text`` the content of a small file."""
+    file_system, location = _open(spark, path)
+    with closing(file_system.create(location)) as stream:
+        stream.write(text.encode())
+
+
+def data_files(spark: SparkSession, path: str) -> dict[str, int]:
+    """The URI and size of each file directly in ``path``, without hidden ones such as markers."""
+    file_system, location = _open(spark, path)
+    entries = (entry for entry in file_system.listStatus(location) if entry.isFile())
+    shown = (entry for entry in entries if not entry.getPath().getName().startswith(("_", ".")))
+    return {entry.getPath().toUri().toString(): entry.getLen() for entry in shown}
+
+
 class OwnFolder:
     """A folder that this run is about to write. Such folders are all that the library ever removes."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self.path = path
+        self._spark, self.path = spark, path
         self._file_system, self._location = _open(spark, path)
         if self._file_system.exists(self._location):
             raise FileExistsError(path)
 
+    def publish_as(self, path: str) -> None:
+        """Give what was written its final name in one step, so that readers see all of it or nothing."""
+        target = _open(self._spark, path)[1]
+        if self._file_system.exists(target) or not self._file_system.rename(self._location, target):
+            raise FileExistsError(path)
+
     def remove(self) -> None:
         """Remove the folder now, with all that is in it."""
         self._file_system.delete(self._location, True)

@@ -4,6 +4,7 @@
 
     data/<feed>/           landed feeds, appended by the ingest
     checkpoints/<name>/    progress and state of each stream
+    catalog/<database>/    stored definitions of the tables
     live/<name>/           results appended by streaming jobs
     tables/<name>/v=<n>/   derived tables, one folder per version
     models/<name>/v=<n>/   fitted models
@@ -44,6 +45,11 @@ class Lake:
         """The folder that holds the landed feeds."""
         return f"{self.root}/data"
 
+    @property
+    def catalog_root(self) -> str:
+        """The folder that holds the stored catalog."""
+        return f"{self.root}/catalog"
+
     def data(self, name: str) -> str:
         """The folder of a landed feed."""
         return self._folder("data", name)

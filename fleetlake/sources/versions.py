@@ -5,6 +5,7 @@ see half a write, a job can read the table that it replaces, and an interrupted
 A table takes one writer at a time.
 """
 
+import json
 import re
 from collections.abc import Collection, Iterator, Sequence
 from contextlib import contextmanager
@@ -19,6 +20,7 @@ from fleetlake.sources import files
 
 # What Spark puts in the folder name of a partition whose value is null.
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+_HINT, _MANIFEST = "_version_hint", "_partitions.json"
 
 
 @dataclass(frozen=True)
@@ -28,16 +30,23 @@ class Versions:
     spark: SparkSession
     root: str
 
-    def _started(self) -> list[int]:
+    def _newest_started(self) -> int:
+        """The number of the newest version, or 0. A hint left by writers spares readers a listing of them all."""
+        if hint := files.read_text(self.spark, f"{self.root}/{_HINT}"):
+            version = int(hint)
+            while files.exists(self.spark, self._path(version + 1)):
+                version += 1
+            return version
         names = files.subfolders(self.spark, self.root)
-        return sorted((int(name[2:]) for name in names if re.fullmatch(r"v=\d+", name)), reverse=True)
+        return max((int(name[2:]) for name in names if re.fullmatch(r"v=\d+", name)), default=0)
 
     def _path(self, version: int) -> str:
         return f"{self.root}/v={version:06d}"
 
     def complete_paths(self) -> Iterator[str]:
         """The folders of the complete versions, newest first."""
-        return (path for path in map(self._path, self._started()) if files.exists(self.spark, f"{path}/_SUCCESS"))
+        paths = map(self._path, range(self._newest_started(), 0, -1))
+        return (path for path in paths if files.exists(self.spark, f"{path}/_SUCCESS"))
 
     def exists(self) -> bool:
         """Whether any version is complete."""
@@ -52,7 +61,9 @@ class Versions:
 
     def next_path(self) -> str:
         """The folder for a new version."""
-        return self._path(max(self._started(), default=0) + 1)
+        if newest := self._newest_started():
+            files.write_text(self.spark, f"{self.root}/{_HINT}", str(newest))
+        return self._path(newest + 1)
 
     @contextmanager
     def writing(self) -> Iterator[str]:
@@ -82,6 +93,7 @@ class PartitionedTable(Versions):
 
     A partition is one value of ``column``, such as a day, and goes by its folder name. Correcting a
     few days of a long history thus costs only those days, and they all change at the same moment.
+    A manifest in each version says where all partitions then lie, so readers look at no older one.
     """
 
     schema: StructType
@@ -89,8 +101,17 @@ class PartitionedTable(Versions):
 
     def partitions(self) -> dict[str, str]:
         """The current folder of each partition."""
-        oldest_first = reversed(list(self.complete_paths()))
-        return {name: f"{path}/{name}" for path in oldest_first for name in files.subfolders(self.spark, path)}
+        return {name: f"{self.root}/{version}/{name}" for name, version in self._holders().items()}
+
+    def _holders(self) -> dict[str, str]:
+        """The name of the version that holds each partition."""
+        holders = {}
+        for path in self.complete_paths():
+            if manifest := files.read_text(self.spark, f"{path}/{_MANIFEST}"):
+                return json.loads(manifest) | holders
+            # The job was interrupted between its rows and its manifest.
+            holders = dict.fromkeys(files.subfolders(self.spark, path), path.rpartition("/")[2]) | holders
+        return holders
 
     def partitions_of(self, rows: DataFrame) -> set[str]:
         """The partitions that ``rows`` belong to."""
@@ -111,3 +132,4 @@ class PartitionedTable(Versions):
             files.make_folder(self.spark, f"{path}/{name}")
         # Rebalancing gives a small partition one file, and shares a large one among many tasks.
         rows.hint("rebalance", self.column).write.parquet(path, mode="append", partitionBy=self.column)
+        files.write_text(self.spark, f"{path}/{_MANIFEST}", json.dumps(self._holders()))

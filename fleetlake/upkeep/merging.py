@@ -9,7 +9,7 @@ from fleetlake.functions.clock import utc_day
 from fleetlake.operators.joins import look_up
 from fleetlake.operators.records import latest_records
 from fleetlake.sources.lake import Lake
-from fleetlake.workspace import materialize_and_count
+from fleetlake.workspace import materialize, materialize_and_count
 
 _DAY = "event_date"
 
@@ -35,9 +35,14 @@ class MergedFeed:
         """Upsert by id the latest message of each record.
 
         Only the days that gain or lose a row are rewritten; of the others, just the ids are read.
-        Merging the same messages again changes no row, and neither does an interrupted merge.
+        Merging the same messages again writes nothing, and an interrupted merge changes no row.
         """
-        changes, change_count = materialize_and_count(_as_stored(latest_records(messages, self.feed), "topic"))
+        offered = materialize(_as_stored(latest_records(messages, self.feed), "topic"))
+        # A stored row from the topic is the only one with its id, so an equal offer changes nothing.
+        merged_before = self.table.read(self.table.partitions_of(offered)).filter(F.col("origin") == "topic")
+        changes, change_count = materialize_and_count(offered.subtract(merged_before))
+        if not change_count:
+            return
         changed_ids, is_outdated = changes.select("id", F.lit(True).alias("changed")), F.isnotnull("changed")
 
         def marked(stored: DataFrame) -> DataFrame:

@@ -47,14 +47,16 @@ class DailySpeeds:
             self.figures.replace(_figures(self.readings.read()).withColumn("change", F.lit("unchanged")))
 
     def update(self, vehicle: DataFrame) -> DataFrame:
-        """Take in more vehicle records and return the whole table. Only their days are read or written.
+        """Take in more vehicle records and return the whole table. Only days that change are written.
 
         Readings already known are ignored, and figures always come from the stored readings. So an
         update can be repeated, and repeating an interrupted one completes it.
         """
         arrived = materialize(_readings(vehicle))
         days = self.readings.partitions_of(arrived)
-        self.readings.replace(self.readings.read(days).unionByName(arrived).distinct())
+        unknown = materialize(arrived.subtract(self.readings.read(days)))
+        if grown_days := self.readings.partitions_of(unknown):
+            self.readings.replace(self.readings.read(grown_days).unionByName(unknown))
 
         old = self.figures.read(days).select(*_KEY, F.struct("readings", "change").alias("old"))
         change = (
@@ -62,6 +64,8 @@ class DailySpeeds:
             .when(F.col("readings") > F.col("old.readings"), "updated")
             .otherwise(F.col("old.change"))
         )
-        corrected = _figures(self.readings.read(days)).join(old, _KEY, "left")
-        self.figures.replace(corrected.withColumn("change", change).drop("old"))
+        corrected = materialize(_figures(self.readings.read(days)).join(old, _KEY, "left"))
+        stale = corrected.filter(~F.col("readings").eqNullSafe(F.col("old.readings"))).select("day").distinct()
+        if stale_days := [day for (day,) in stale.collect()]:
+            self.figures.replace(corrected.filter(F.col("day").isin(stale_days)).withColumn("change", change).drop("old"))
         return self.figures.read()

@@ -1,6 +1,7 @@
 """Stored tables, their upkeep, the catalog, exports and the warehouse."""
 
 import csv
+import hashlib
 from datetime import date
 
 import pytest
@@ -8,19 +9,20 @@ from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from fleetlake.feeds import EMERGENCY, FEEDS, GPS, VEHICLE
+from fleetlake.feeds import EMERGENCY, FEEDS, GPS, TRAFFIC, VEHICLE, WHOLE, schema_of
 from fleetlake.plans import quality
 from fleetlake.plans.setups import Setup
 from fleetlake.plans.shared_sql import TRAFFIC_ROWS, decoded
-from fleetlake.sources.catalog import Database
+from fleetlake.sources.catalog import Database, StoredCatalog
 from fleetlake.sources.exports import FORMAT_OPTIONS, export, read_export
 from fleetlake.sources.files import OwnFolder, exists
 from fleetlake.sources.warehouse import LoadMismatch, Warehouse
 from fleetlake.upkeep.merging import MergedFeed
 from fleetlake.upkeep.rollups import DailySpeeds
+from fleetlake.upkeep.snapshots import extract_snapshots
 from fleetlake.upkeep.tables import deduplicate
 from fleetlake.workspace import materialize, scratch_folder
-from tests.building import add_file, as_arrow, messages, payload, records, tick
+from tests.building import add_file, as_arrow, frame, messages, payload, records, tick
 from tests.comparing import ask, assert_same_rows, rows_of
 
 DAY_S = 86_400
@@ -59,6 +61,15 @@ def test_an_export_replaces_the_last_and_damages_nothing(spark, lake, file_forma
     assert_same_rows(export(rows, lake, "incidents", file_format), rows)
 
 
+def test_the_export_folder_and_its_manifest_show_only_the_current_export(spark, lake, tmp_path):
+    folder = tmp_path / "lake" / "output" / "receivers"
+    for number in range(3):
+        export(records(spark, GPS, [tick("a", number), tick("b", number)]), lake, "receivers")
+        manifest = (folder / "_manifest").read_text().split()
+        for location in (str(folder), manifest):
+            assert_same_rows(spark.read.csv(location, header=True).select("id"), [(f"a/{number}",), (f"b/{number}",)])
+
+
 def test_other_tools_can_read_the_csv(spark, lake, tmp_path):
     export(records(spark, EMERGENCY, TROUBLESOME).coalesce(1), lake, "incidents")
     with next(tmp_path.glob("lake/output/incidents/*/*.csv")).open(encoding="utf-8", newline="") as file:
@@ -85,6 +96,29 @@ def test_a_crawl_picks_up_new_rows_folders_and_partitions(spark, lake, tmp_path)
         assert database.table("gps_data").count() == database.table("by_day").count() == crawls
 
 
+def test_a_stored_catalog_keeps_its_tables_for_readers_that_never_crawl(spark, tmp_path):
+    def catalog():
+        return StoredCatalog(spark, str(tmp_path / "catalog"), "fleet")
+
+    for root, table in [("one", "gps_data"), ("other", "spare")]:
+        add_file(tmp_path / root / table, as_arrow(GPS, [tick("a", 0)]))
+        assert catalog().crawl(str(tmp_path / root)) == [table]
+    for table in ("gps_data", "uncrawled"):
+        add_file(tmp_path / "one" / table, as_arrow(GPS, [tick("a", 30)]))
+    assert sorted(catalog().definitions()) == ["gps_data", "spare"]
+    assert rows_of(catalog().open().sql("SELECT count(*), max(hour(timestamp)) FROM gps_data")) == [(2, 22)]
+    assert not spark.catalog.tableExists("gps_data")
+
+
+def test_each_inline_picture_is_stored_once(spark, lake):
+    kinds = {"QQ==": "inline", "QR==": "inline", "QUJD": "inline", "": "none", None: "none", "https://a.test/1": "link"}
+    kinds |= dict.fromkeys(["QQ", "Q===", "QUJ\n", "QQ==QQ==", "HTTP://a", "éé"], "damaged")
+    slim = extract_snapshots(records(spark, TRAFFIC, [{"id": text, "snapshot": text} for text in 2 * [*kinds]]), lake)
+    assert_same_rows(slim.select("id", "kind"), 2 * [*kinds.items()])
+    stored = [(hashlib.sha256(image).hexdigest(), image) for image in (b"A", b"ABC")]
+    assert_same_rows(lake.table("traffic_images").read(), stored)
+
+
 def test_sql_takes_parameters_runs_in_utc_and_leaves_the_session_as_it_was(spark, lake, tmp_path):
     add_file(tmp_path / "gps", as_arrow(GPS, [tick("o'clock", 0), tick("other", 0)]))
     database, zone = Database.of(lake), spark.conf.get("spark.sql.session.timeZone")
@@ -117,7 +151,9 @@ def test_a_correction_moves_its_record_and_leaves_other_days_alone(spark, lake):
     merged = MergedFeed(lake, VEHICLE)
     merged.start_from(records(spark, VEHICLE, [misdated, misdated, bystander, {}]))
     folder_before = merged.table.partitions()["event_date=2024-03-15"]
-    merged.merge(messages(spark, VEHICLE, [payload(VEHICLE, tick("a", DAY_S, id=misdated["id"]))]))
+    for _ in range(2):
+        merged.merge(messages(spark, VEHICLE, [payload(VEHICLE, tick("a", DAY_S, id=misdated["id"]))]))
+    assert len(list(merged.table.complete_paths())) == 2
     origins = [(misdated["id"], "topic"), (bystander["id"], "lake"), (None, "lake")]
     assert_same_rows(merged.read().select("id", "origin"), origins)
     assert merged.table.partitions()["event_date=2024-03-15"] == folder_before
@@ -135,6 +171,15 @@ def test_late_readings_correct_only_their_own_day_and_only_once(spark, lake):
             [(date(2024, 3, 10), 2, 15.0, "updated"), (date(2024, 3, 11), 1, 50.0, "unchanged")],
         )
     assert daily.figures.partitions()["day=2024-03-11"] == folder_before
+    assert [len(list(table.complete_paths())) for table in (daily.figures, daily.readings)] == [2, 2]
+
+
+def test_reading_a_partitioned_table_lists_none_of_its_history(spark, lake, monkeypatch):
+    table = lake.partitioned_table("counts", schema_of(n=WHOLE, part=WHOLE), "part")
+    for number in range(4):
+        table.replace(frame(spark, [(number, min(number, 1))], "n INT, part INT"))
+    monkeypatch.delattr("fleetlake.sources.files.subfolders")
+    assert_same_rows(table.read(), [(0, 0), (3, 1)])
 
 
 def test_rows_without_an_id_are_kept_aside(spark, lake):
