@@ -8,25 +8,29 @@ from collections.abc import Mapping, Sequence
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from fleetlake.feeds import FEEDS_BY_NAME
 from fleetlake.plans.registry import JOBS
 from fleetlake.plans.setups import Setup
 from fleetlake.session import cluster_session
 from fleetlake.sources.brokers import Broker, FolderBroker, KafkaBroker, MessageTables
-from fleetlake.sources.catalog import Database
+from fleetlake.sources.catalog import Database, StoredCatalog
 from fleetlake.sources.exports import FORMAT_OPTIONS, export
 from fleetlake.sources.lake import Lake
 from fleetlake.sources.warehouse import LOAD_MODES, Warehouse
 from fleetlake.streaming.ingest import start_feeds
-from fleetlake.streaming.publish import publish_readings, start_republishing
+from fleetlake.streaming.publish import publish_readings, relay_readings, start_republishing
 from fleetlake.streaming.running import DRAIN_BACKLOG, Trigger, supervise
 from fleetlake.streaming.tally import DeliveryTally
 
+log = logging.getLogger(__name__)
+
 
 def ingest(spark: SparkSession, args: argparse.Namespace) -> None:
     """Land topics in the lake as Parquet, and report what each delivered."""
-    feeds = [FEEDS_BY_NAME[name] for name in args.feeds]
+    added = {FEEDS_BY_NAME[name]: StructType.fromDDL(fields) for name, fields in args.add_fields}
+    feeds = [feed.widened(added.get(feed, StructType())) for feed in map(FEEDS_BY_NAME.get, args.feeds)]
     with DeliveryTally(spark) as tally:
         queries = start_feeds(
             _broker(args), Lake.at(spark, args.lake), feeds, trigger=_trigger(args), zone=args.zone, by_day=args.by_day
@@ -43,6 +47,11 @@ def publish(spark: SparkSession, args: argparse.Namespace) -> None:
         print(f"{topic}: {messages} messages")
 
 
+def relay(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Publish the new readings in a growing folder and land them, resuming where the last run stopped."""
+    relay_readings(args.readings, _broker(args), Lake.at(spark, args.lake), _trigger(args), args.key)
+
+
 def republish(spark: SparkSession, args: argparse.Namespace) -> None:
     """Replay a landed feed to its topic."""
     lake, feed, broker = Lake.at(spark, args.lake), FEEDS_BY_NAME[args.feed], _broker(args)
@@ -50,19 +59,22 @@ def republish(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def crawl(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Register the lake's data folders as tables, or bring the tables up to date."""
+    """Define a table for each of the lake's data folders in the stored catalog, and in any Hive metastore."""
     lake = Lake.at(spark, args.lake)
-    database = Database.of(lake, args.database)
-    for table in database.crawl(lake.data_root):
-        print(f"{database.name}.{table}")
+    print(*_catalog(lake, args).crawl(lake.data_root), sep="\n")
+    if spark.conf.get("spark.sql.catalogImplementation") == "hive":
+        Database.of(lake, args.database).crawl(lake.data_root)
+    else:
+        log.warning("Only 'fleetlake sql' will find these tables, as spark.sql.catalogImplementation is not 'hive'.")
 
 
 def sql(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Run SQL on the lake's tables."""
+    """Run SQL on the tables of the stored catalog. A lake that has none yet is crawled first."""
     lake = Lake.at(spark, args.lake)
-    database = Database.of(lake, args.database)
-    database.crawl(lake.data_root)
-    _deliver(database.sql(args.text, dict(args.arg)), args)
+    catalog = _catalog(lake, args)
+    if not (args.catalog or catalog.exists()):
+        catalog.crawl(lake.data_root)
+    _deliver(catalog.open().sql(args.text, dict(args.arg)), args)
 
 
 def load(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -108,6 +120,10 @@ def _deliver(result: DataFrame, args: argparse.Namespace) -> None:
         result.show(truncate=40)
 
 
+def _catalog(lake: Lake, args: argparse.Namespace) -> StoredCatalog:
+    return StoredCatalog(lake.spark, args.catalog or lake.catalog_root, args.database)
+
+
 def _broker(args: argparse.Namespace) -> Broker:
     renamed = {name: topic for name in FEEDS_BY_NAME if (topic := os.getenv(f"{name.upper()}_TOPIC"))}
     settings = (renamed | dict(args.topic), dict(args.option))
@@ -144,7 +160,8 @@ def _parser() -> argparse.ArgumentParser:
     pace.add_argument("--every", default="0 seconds", metavar="INTERVAL", help="time between a stream's batches")
     result.add_argument("--export", metavar="NAME", help="write the result to <lake>/output/NAME")
     result.add_argument("--format", choices=FORMAT_OPTIONS, default="csv")
-    catalog.add_argument("--database", help="default: a name derived from the lake's root")
+    catalog.add_argument("--catalog", metavar="DIR", help="where the catalog is stored; default: <lake>/catalog")
+    catalog.add_argument("--database", default="fleet")
 
     parser = argparse.ArgumentParser(prog="fleetlake", description=__doc__)
     commands = parser.add_subparsers(required=True, dest="name")
@@ -159,10 +176,11 @@ def _parser() -> argparse.ArgumentParser:
     options.add_argument("--feeds", nargs="+", choices=FEEDS_BY_NAME, default=list(FEEDS_BY_NAME))
     options.add_argument("--zone", default="UTC", help="time zone of event times that name none")
     options.add_argument("--by-day", action="store_true", help="partition the landed folders by event date")
+    _add_pairs(options, "--add-fields", "FEED=DDL", "more fields to land from now on, such as gps='altitude DOUBLE'")
 
-    options = command(publish, broker)
-    options.add_argument("readings", help="path of the sensor readings")
-    options.add_argument("--key", choices=["id", "deviceId"], default="id", help="field that keys the messages")
+    for options in (command(publish, broker), command(relay, broker, lake, stream)):
+        options.add_argument("readings", help="path of the sensor readings")
+        options.add_argument("--key", choices=["id", "deviceId"], default="id", help="field that keys the messages")
 
     command(republish, broker, lake, stream).add_argument("feed", choices=FEEDS_BY_NAME)
     command(crawl, lake, catalog)
@@ -185,7 +203,7 @@ def _parser() -> argparse.ArgumentParser:
     options.add_argument("--lake", metavar="ROOT", help="where the job stores results; default: a new lake")
     _add_pairs(options, "--set", "NAME=VALUE", "a setting of the job, such as training_ends=2024-03-12")
     options.add_argument(
-        "--max-clock-lead", type=float, metavar="SECONDS", help="let live jobs ignore messages dated further ahead"
+        "--max-clock-lead", type=float, metavar="SECONDS", help="set aside messages that are dated further ahead"
     )
 
     commands.add_parser("jobs", help="List the ready-made jobs.")

@@ -1,46 +1,75 @@
 """Streaming jobs. Each keeps a checkpoint in the lake and resumes from it when run there again.
 
 By default a job works off the backlog, stops and returns what it has stored. With another trigger
-in its ``Setup`` it keeps running.
+in its ``Setup`` it keeps running. Late rows that it drops are logged, and counted in its ``Journal``.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
-from fleetlake.feeds import EMERGENCY, FEEDS, GPS, TICK_SCHEMA, VEHICLE, WEATHER, Feed
+from fleetlake.feeds import EMERGENCY, FEEDS, GPS, VEHICLE, WEATHER, Feed
 from fleetlake.functions.clock import MINUTE_S, seconds_between, shifted
+from fleetlake.functions.columns import stacked
 from fleetlake.functions.payloads import decode
-from fleetlake.operators.points import positions, ticked
 from fleetlake.plans.setups import STANDALONE, Setup
 from fleetlake.sources import tables
 from fleetlake.streaming import joins, sessions, tracking, windows
-from fleetlake.streaming.running import LATENESS_S, appended, supervise
-
-
-def _records(spark: SparkSession, data_dir: str, setup: Setup, feed: Feed) -> DataFrame:
-    """A feed's topic as a stream of decoded records."""
-    records = decode(setup.topics(data_dir).subscribe(spark, feed), feed.schema, keep=["broker_time"])
-    if setup.max_clock_lead_s is not None:
-        lead_s = seconds_between("broker_time", "timestamp")
-        records = records.filter(lead_s.isNull() | (lead_s <= setup.max_clock_lead_s))
-    return records.drop("broker_time")
-
-
-def _settled_until(records: DataFrame) -> Column:
-    """The time up to which results are complete, with a minute to spare; null without records."""
-    return records.agg(shifted(F.max("timestamp"), -LATENESS_S - MINUTE_S)).scalar()
+from fleetlake.streaming.journal import Journal
+from fleetlake.streaming.running import LATENESS_S, start_appending, starting_together, supervise
+from fleetlake.streaming.sinks import BatchTable
+
+
+class _Run:
+    """One run of the job that keeps its checkpoint and results under ``name``."""
+
+    def __init__(self, spark: SparkSession, data_dir: str, setup: Setup, name: str):
+        self.lake, self.name, self._setup, self._broker = setup.lake(spark), name, setup, setup.topics(data_dir)
+        self._journal = Journal(self.lake, name)
+        self._set_aside: list[DataFrame] = []
+
+    def records(self, feed: Feed) -> DataFrame:
+        """A feed's topic as a stream of decoded records, less the messages that are set aside."""
+        messages = self._broker.subscribe(self.lake.spark, feed)
+        records = decode(messages, feed.schema, keep=messages.columns)
+        if self._setup.max_clock_lead_s is not None:
+            is_ahead = (seconds_between("broker_time", "timestamp") > self._setup.max_clock_lead_s).eqNullSafe(True)
+            self._set_aside.append(records.filter(is_ahead).select(messages.columns))
+            records = records.filter(~is_ahead)
+        return records.select(feed.columns)
+
+    def finish(self, query: StreamingQuery) -> None:
+        """See the job's stream through to its end, with a second one for the messages that it sets aside."""
+        with starting_together() as queries:
+            queries[self.name] = query
+            if self._set_aside:
+                aside = f"{self.name}_set_aside"
+                queries[aside] = start_appending(stacked(self._set_aside), self.lake, aside, self._setup.trigger)
+        supervise(queries, lambda: self._journal.catch_up(query))
+
+    def appended(self, results: DataFrame) -> DataFrame:
+        """Append a stream's results until it ends, and return all that is stored, from this run or earlier."""
+        self.finish(start_appending(results, self.lake, self.name, self._setup.trigger))
+        return self.lake.spark.read.schema(results.schema.toDDL()).parquet(self.lake.live(self.name))
+
+    def settled_until(self, label: str) -> Column:
+        """The time up to which results are complete, with a minute to spare; null without records."""
+        return shifted(self._journal.newest(label), -LATENESS_S - MINUTE_S)
 
 
 def record_dedup_stream(spark: SparkSession, data_dir: str, setup: Setup = STANDALONE) -> DataFrame:
     """Drop redelivered GPS messages in flight, so that each record lands once."""
-    unique = joins.first_deliveries(_records(spark, data_dir, setup, GPS))
-    return appended(unique, setup.lake(spark), "gps_unique", setup.trigger)
+    run = _Run(spark, data_dir, setup, "gps_unique")
+    return run.appended(joins.first_deliveries(run.records(GPS)))
 
 
 def tick_join_stream(spark: SparkSession, data_dir: str, setup: Setup = STANDALONE) -> DataFrame:
     """Join the five topics into wide tick rows as their records arrive."""
-    wide = joins.whole_ticks({feed: _records(spark, data_dir, setup, feed) for feed in FEEDS})
-    return appended(wide, setup.lake(spark), "wide_ticks", setup.trigger)
+    run = _Run(spark, data_dir, setup, "wide_ticks")
+    wide = joins.whole_ticks({feed: run.records(feed) for feed in FEEDS})
+    table = BatchTable(run.lake, run.name, wide.schema.toDDL())
+    run.finish(table.start(wide, setup.trigger))
+    return table.read()
 
 
 def tick_join_stream_left(spark: SparkSession, data_dir: str, setup: Setup = STANDALONE) -> DataFrame:
@@ -48,65 +77,62 @@ def tick_join_stream_left(spark: SparkSession, data_dir: str, setup: Setup = STA
 
     Returns the rows up to three minutes before the newest record of the feed that is further behind.
     """
-    feeds = (VEHICLE, WEATHER)
-    enriched = joins.enriched_ticks({feed: _records(spark, data_dir, setup, feed) for feed in feeds})
-    stored = appended(enriched, setup.lake(spark), "vehicle_weather", setup.trigger)
+    run, feeds = _Run(spark, data_dir, setup, "vehicle_weather"), (VEHICLE, WEATHER)
+    stored = run.appended(joins.enriched_ticks({feed: run.records(feed) for feed in feeds}))
     for feed in feeds:
-        ticks = ticked(decode(setup.topics(data_dir).read(spark, feed), TICK_SCHEMA))
-        stored = stored.filter(F.col("timestamp") <= _settled_until(ticks))
+        stored = stored.filter(F.col("timestamp") <= run.settled_until(feed.name))
     return stored
 
 
 def latest_position(spark: SparkSession, data_dir: str, setup: Setup = STANDALONE) -> DataFrame:
     """Keep a table with the last known position of every vehicle."""
-    lake, vehicle = setup.lake(spark), _records(spark, data_dir, setup, VEHICLE)
-    supervise({tracking.POSITIONS: tracking.start_position_tracking(vehicle, lake, setup.trigger)})
-    return tracking.position_table(lake).read()
+    run = _Run(spark, data_dir, setup, tracking.POSITIONS)
+    run.finish(tracking.start_position_tracking(run.records(VEHICLE), run.lake, setup.trigger))
+    return tracking.position_table(run.lake).read()
 
 
 def weather_windows(spark: SparkSession, data_dir: str, setup: Setup = STANDALONE) -> DataFrame:
     """Summarise the weather per five minutes and condition, as each window closes."""
-    summary = windows.weather_windows(_records(spark, data_dir, setup, WEATHER))
-    return appended(summary, setup.lake(spark), "weather_windows", setup.trigger)
+    run = _Run(spark, data_dir, setup, "weather_windows")
+    return run.appended(windows.weather_windows(run.records(WEATHER)))
 
 
 def incident_monitor(spark: SparkSession, data_dir: str, setup: Setup = STANDALONE) -> DataFrame:
     """Count active and resolved incident reports per five minutes and type, as each window closes."""
-    counts = windows.incident_counts(_records(spark, data_dir, setup, EMERGENCY))
-    return appended(counts, setup.lake(spark), "incident_counts", setup.trigger)
+    run = _Run(spark, data_dir, setup, "incident_counts")
+    return run.appended(windows.incident_counts(run.records(EMERGENCY)))
 
 
 def traffic_density_stream(spark: SparkSession, data_dir: str, setup: Setup = STANDALONE) -> DataFrame:
     """Map the traffic of the last 15 minutes every five, with an estimate of the distinct vehicles."""
-    density = windows.sliding_density(_records(spark, data_dir, setup, VEHICLE))
-    return appended(density, setup.lake(spark), "traffic_density", setup.trigger)
+    run = _Run(spark, data_dir, setup, "traffic_density")
+    return run.appended(windows.sliding_density(run.records(VEHICLE)))
 
 
 def congestion_alerts_stream(spark: SparkSession, data_dir: str, setup: Setup = STANDALONE) -> DataFrame:
     """Flag cells where live traffic is much slower than the landed history says is usual."""
-    lake = setup.lake(spark)
+    run = _Run(spark, data_dir, setup, "congestion_alerts")
     # Stored once, or every batch would scan the history again.
-    usual = lake.table("usual_speeds").write(windows.usual_speeds(tables.landed(spark, data_dir, VEHICLE)))
-    alerts = windows.congestion_alerts(_records(spark, data_dir, setup, VEHICLE), usual)
-    return appended(alerts, lake, "congestion_alerts", setup.trigger)
+    usual = run.lake.table("usual_speeds").write(windows.usual_speeds(tables.landed(spark, data_dir, VEHICLE)))
+    return run.appended(windows.congestion_alerts(run.records(VEHICLE), usual))
 
 
 def incident_warnings_stream(spark: SparkSession, data_dir: str, setup: Setup = STANDALONE) -> DataFrame:
     """Warn vehicles that come within 2 km of an incident that another vehicle has just reported."""
-    emergency, vehicle = (_records(spark, data_dir, setup, feed) for feed in (EMERGENCY, VEHICLE))
-    return appended(joins.incident_warnings(emergency, vehicle), setup.lake(spark), "incident_warnings", setup.trigger)
+    run = _Run(spark, data_dir, setup, "incident_warnings")
+    return run.appended(joins.incident_warnings(run.records(EMERGENCY), run.records(VEHICLE)))
 
 
 def silent_device_alerts(spark: SparkSession, data_dir: str, setup: Setup = STANDALONE) -> DataFrame:
     """Raise an alert when a moving vehicle stops reporting, as after a crash, theft or tracker fault."""
-    alerts = sessions.silent_device_alerts(_records(spark, data_dir, setup, VEHICLE))
-    return appended(alerts, setup.lake(spark), "silent_devices", setup.trigger)
+    run = _Run(spark, data_dir, setup, "silent_devices")
+    return run.appended(sessions.silent_device_alerts(run.records(VEHICLE)))
 
 
 def trip_sessions_stream(spark: SparkSession, data_dir: str, setup: Setup = STANDALONE) -> DataFrame:
     """Follow the landed vehicle feed and emit each trip, with its distance, once it is over."""
     trips = sessions.finished_trips(tables.landed_stream(spark, data_dir, VEHICLE))
-    return appended(trips, setup.lake(spark), "trips", setup.trigger)
+    return _Run(spark, data_dir, setup, "trips").appended(trips)
 
 
 def arrival_alerts_stream(spark: SparkSession, data_dir: str, setup: Setup = STANDALONE) -> DataFrame:
@@ -114,6 +140,7 @@ def arrival_alerts_stream(spark: SparkSession, data_dir: str, setup: Setup = STA
 
     Returns the alerts that are more than three minutes older than the newest point.
     """
-    alerts = tracking.AreaAlerts(setup.lake(spark))
-    supervise({tracking.ALERTS: alerts.start(tables.landed_stream(spark, data_dir, VEHICLE), setup.trigger)})
-    return alerts.read().filter(F.col("timestamp") < _settled_until(positions(tables.landed(spark, data_dir, VEHICLE))))
+    run = _Run(spark, data_dir, setup, tracking.ALERTS)
+    alerts = tracking.AreaAlerts(run.lake)
+    run.finish(alerts.start(tables.landed_stream(spark, data_dir, VEHICLE), setup.trigger))
+    return alerts.read().filter(F.col("timestamp") < run.settled_until("points"))

@@ -19,8 +19,9 @@ class Setup:
             cluster's shared folder.
         broker: The topics. Without one, the message tables among the input tables stand in.
         trigger: When streams take a batch. By default they work off the backlog and stop.
-        max_clock_lead_s: If given, stateful streams ignore messages that are dated more than this
-            after the broker took them. One such message would otherwise make all others late.
+        max_clock_lead_s: If given, stateful streams put messages that are dated more than this after
+            the broker took them into ``live/<name>_set_aside``. One such message would otherwise
+            make all others late.
     """
 
     lake_root: str | None = None

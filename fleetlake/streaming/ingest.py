@@ -12,9 +12,10 @@ from pyspark.sql.streaming import StreamingQuery
 from fleetlake.feeds import FEEDS, Feed
 from fleetlake.functions.clock import utc_day
 from fleetlake.functions.payloads import decode
+from fleetlake.sources import files
 from fleetlake.sources.brokers import Broker
 from fleetlake.sources.lake import Lake
-from fleetlake.streaming.running import DRAIN_BACKLOG, Trigger, start, stop_all, supervise, with_event_time
+from fleetlake.streaming.running import DRAIN_BACKLOG, Trigger, start, starting_together, supervise, with_event_time
 from fleetlake.streaming.tally import metered
 
 
@@ -28,8 +29,10 @@ def start_feed(
 ) -> StreamingQuery:
     """Append a stream of messages to ``<root>/data/<feed>``, exactly once across restarts.
 
-    ``zone`` is the zone of times that name none. ``by_day`` adds one folder per ``event_date``.
+    ``zone`` is the zone of times that name none. ``by_day`` adds one folder per ``event_date``, and
+    must be the same on every start.
     """
+    _keep_layout(lake, feed, by_day)
     records = with_event_time(decode(metered(messages.select("value")), feed.schema, zone=zone))
     if by_day:
         writer = records.withColumn("event_date", utc_day()).writeStream.partitionBy("event_date")
@@ -39,18 +42,26 @@ def start_feed(
     return start(lake.spark, writer, lake.checkpoint(feed.table), trigger)
 
 
+def _keep_layout(lake: Lake, feed: Feed, by_day: bool) -> None:
+    """Refuse to mix day folders with plain files, as readers would then see only the former."""
+    record, wanted = f"{lake.checkpoint(feed.table)}/layout", "by day" if by_day else "flat"
+    layout = files.read_text(lake.spark, record)
+    if not layout:
+        has_landed = files.exists(lake.spark, lake.data(feed.table))
+        layout = wanted if not has_landed else "by day" if files.subfolders(lake.spark, lake.data(feed.table)) else "flat"
+        files.write_text(lake.spark, record, layout)
+    if layout != wanted:
+        raise ValueError(f"{lake.data(feed.table)} is landed {layout}, so it cannot go on {wanted}. Use another lake.")
+
+
 def start_feeds(broker: Broker, lake: Lake, feeds: Sequence[Feed] = FEEDS, **settings) -> dict[str, StreamingQuery]:
     """Start one stream per feed, side by side, or none if one cannot start.
 
     ``settings`` are those of ``start_feed``. The streams are returned by table name.
     """
-    queries = {}
-    try:
+    with starting_together() as queries:
         for feed in feeds:
             queries[feed.table] = start_feed(broker.subscribe(lake.spark, feed), feed, lake, **settings)
-    except BaseException:
-        stop_all(queries)
-        raise
     return queries
 
 

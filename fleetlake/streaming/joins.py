@@ -1,48 +1,79 @@
 """Streams matched with each other, or with themselves, while they run. State ends at the watermark."""
 
 from collections.abc import Mapping
+from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fleetlake.feeds import Feed
+from fleetlake.feeds import TICK, Feed
 from fleetlake.functions.columns import all_present, is_active, is_incident
 from fleetlake.operators.points import POINT, positions, ticked
 from fleetlake.operators.proximity import Reach, join_nearby
-from fleetlake.operators.ticks import join_ticks
-from fleetlake.streaming.running import with_event_time
+from fleetlake.operators.ticks import join_ticks, own_columns
+from fleetlake.streaming.journal import noting_newest
+from fleetlake.streaming.running import on_stream_clock, true_time
 
 
 def first_deliveries(records: DataFrame) -> DataFrame:
     """Each distinct record with an id and a time, once. A correction is a record of its own."""
-    return with_event_time(records.filter(all_present("id", "timestamp"))).dropDuplicates()
+    unique = on_stream_clock(records.filter(all_present("id", "timestamp"))).dropDuplicates()
+    return unique.withColumn("timestamp", true_time())
 
 
 def whole_ticks(feeds: Mapping[Feed, DataFrame]) -> DataFrame:
-    """A wide row as soon as every feed has delivered its record of a tick. Redeliveries count once."""
-    return join_ticks({feed: with_event_time(ticked(records)).dropDuplicates() for feed, records in feeds.items()})
+    """In update mode, a wide row as soon as every feed has delivered its record of a tick. Redeliveries count once.
+
+    All feeds share one shuffle and one state, whose key is only the tick. It remembers in which batch
+    each record came, so a batch gives just the combinations that were not complete before it.
+    """
+    # Spark fixes this time for each batch, and keeps it if the batch is replayed.
+    this_batch = F.current_timestamp().alias("batch")
+
+    def deliveries(feed: Feed) -> DataFrame:
+        record = F.struct(*(F.col(name).alias(f"{feed.name}_{name}") for name in own_columns(feed)))
+        delivery = F.struct(this_batch, record.alias("record"))
+        return on_stream_clock(ticked(feeds[feed])).select(*TICK, delivery.alias(feed.table))
+
+    def is_new(feed: Feed) -> Column:
+        return F.forall(feed.table, lambda held: (held.batch == F.col("batch")) | (held.record != F.col(feed.name)))
+
+    together = reduce(lambda some, more: some.unionByName(more, allowMissingColumns=True), map(deliveries, feeds))
+    ticks = together.groupBy(*TICK).agg(*(F.collect_set(feed.table).alias(feed.table) for feed in feeds))
+    combinations = ticks.select("*", this_batch)
+    for feed in feeds:
+        combinations = combinations.withColumn(feed.name, F.explode(F.array_distinct(f"{feed.table}.record")))
+    return combinations.filter(reduce(lambda one, other: one | other, map(is_new, feeds))).select(
+        "deviceId", true_time().alias("timestamp"), *(f"{feed.name}.*" for feed in feeds)
+    )
 
 
 def enriched_ticks(feeds: Mapping[Feed, DataFrame]) -> DataFrame:
-    """The first feed's records with those of the others, or with nulls once it is too late for them."""
-    return join_ticks({feed: with_event_time(ticked(records)) for feed, records in feeds.items()}, "left")
+    """The first feed's records with those of the others, or with nulls once it is too late for them.
+
+    The newest tick of each feed is noted under the feed's name.
+    """
+    sides = {feed: on_stream_clock(noting_newest(ticked(records), feed.name)) for feed, records in feeds.items()}
+    return join_ticks(sides, "left").withColumn("timestamp", true_time())
 
 
 def incident_warnings(
     emergency: DataFrame, vehicle: DataFrame, radius_km: float = 2.0, within_s: int = 120
 ) -> DataFrame:
     """A warning for each position close to an active incident that another device has just reported."""
-    reports = positions(emergency.filter(is_incident() & is_active() & F.isnotnull("incidentId")))
+    # Quiet records must move the watermark too, or no state would be released until the next incident.
+    timed = noting_newest(on_stream_clock(emergency), "emergency")
+    reports = positions(timed.filter(is_incident() & is_active() & F.isnotnull("incidentId")))
     pairs = join_nearby(
-        with_event_time(reports.select("incidentId", "type", *POINT)),
-        with_event_time(positions(vehicle).select(*POINT)),
+        reports.select("incidentId", "type", *POINT),
+        on_stream_clock(positions(vehicle).select(*POINT)),
         Reach(radius_km, after_s=within_s, bucket_scale=2),
     )
     return pairs.filter(F.col("near_deviceId") != F.col("deviceId")).select(
         "incidentId",
         "type",
-        F.col("timestamp").alias("reported_at"),
+        true_time().alias("reported_at"),
         F.col("near_deviceId").alias("deviceId"),
-        F.col("near_timestamp").alias("seen_at"),
+        true_time("near_timestamp").alias("seen_at"),
         "distance_km",
     )

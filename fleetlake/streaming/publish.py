@@ -9,13 +9,15 @@ from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from fleetlake.feeds import FEEDS, GPS, MISSPELT_FIELDS, UNSENT_FIELDS, Feed
+from fleetlake.feeds import FEEDS, GPS, MISSPELT_FIELDS, READING_SCHEMA, UNSENT_FIELDS, Feed
 from fleetlake.functions.geo import with_position
 from fleetlake.functions.payloads import encode
 from fleetlake.session import side_by_side
 from fleetlake.sources.brokers import Broker
+from fleetlake.sources.files import stream_parquet
 from fleetlake.sources.lake import Lake
-from fleetlake.streaming.running import DRAIN_BACKLOG, Trigger, start
+from fleetlake.streaming.ingest import start_feeds
+from fleetlake.streaming.running import DRAIN_BACKLOG, Trigger, start, starting_together, supervise
 
 log = logging.getLogger(__name__)
 
@@ -73,6 +75,38 @@ def publish_readings(readings: DataFrame, broker: Broker, key: str = "id") -> di
     return delivered
 
 
+def start_publishing(
+    readings: DataFrame, broker: Broker, lake: Lake, trigger: Trigger = DRAIN_BACKLOG, key: str = "id"
+) -> dict[str, StreamingQuery]:
+    """Send a stream of readings to the five topics: none again after a stop, and all at least once after a crash.
+
+    Each topic has a stream and a checkpoint of its own, named ``<feed>_publish``.
+    """
+    with starting_together() as queries:
+        for feed in FEEDS:
+            name, writer = f"{feed.name}_publish", broker.stream_writer(encode(feed_records(readings, feed), key), feed)
+            queries[name] = start(lake.spark, writer, lake.checkpoint(name), trigger)
+    return queries
+
+
+def relay_readings(
+    readings_dir: str, broker: Broker, lake: Lake, trigger: Trigger = DRAIN_BACKLOG, key: str = "id"
+) -> None:
+    """Publish the new readings in a growing folder, and land them in the lake.
+
+    By default, all that is there is sent, then landed, and the call returns. With another trigger,
+    sender and ingest run side by side without end. A failed delivery stops both, and raises a
+    ``StreamFailure`` that names its stream.
+    """
+    readings = stream_parquet(lake.spark, readings_dir, READING_SCHEMA)
+    with starting_together() as queries:
+        queries |= start_publishing(readings, broker, lake, trigger, key)
+        if trigger == DRAIN_BACKLOG:
+            supervise(queries)
+        queries |= start_feeds(broker, lake, trigger=trigger)
+    supervise(queries)
+
+
 def replay_messages(records: DataFrame) -> DataFrame:
     """Landed records as messages again. Rows without an id have no key and are left out."""
     keyed = records.filter(F.col("id").isNotNull())

@@ -1,12 +1,15 @@
 """Starting streams with checkpoints, and watching over them."""
 
 import threading
-from collections.abc import Mapping
+import time
+from collections.abc import Callable, Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.errors import StreamingQueryException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from fleetlake.functions.clock import DAY_S, shifted
 from fleetlake.session import is_single_process, temporary_settings
 from fleetlake.sources.lake import Lake
 
@@ -33,7 +36,10 @@ _CHECKPOINT_ON_MOUNTED_DISK = {
     ),
 }
 
-_POLL_S = 0.05
+# Two thousand years, after which dates and weekdays are the same again.
+_STREAM_CLOCK_LEAD_S = 730_485 * DAY_S
+
+_POLL_S, _REPORT_S = 0.05, 10
 # A stream takes its settings from the session, so two must not start at the same moment.
 _STARTING = threading.Lock()
 
@@ -51,6 +57,19 @@ def with_event_time(records: DataFrame, lateness_s: float = LATENESS_S) -> DataF
     return records.withWatermark("timestamp", f"{lateness_s} seconds")
 
 
+def on_stream_clock(records: DataFrame) -> DataFrame:
+    """Declare event time for stateful steps, with ``timestamp`` put forward until ``true_time`` puts it back.
+
+    Spark's first watermark is the start of 1970, so a clock that was reset to zero would be late from the outset.
+    """
+    return with_event_time(records.withColumn("timestamp", shifted("timestamp", _STREAM_CLOCK_LEAD_S)))
+
+
+def true_time(stream_time: Column | str = "timestamp") -> Column:
+    """The instant that a time ``on_stream_clock`` stands for."""
+    return shifted(stream_time, -_STREAM_CLOCK_LEAD_S)
+
+
 def stream_defaults(spark: SparkSession, checkpoint: str) -> dict[str, str]:
     """The settings that a stream gets because the session has no others."""
     # Merge each task's rows into sessions before the shuffle, so that a busy device is no hot spot.
@@ -78,10 +97,15 @@ def start_appending(results: DataFrame, lake: Lake, name: str, trigger: Trigger
     return start(lake.spark, writer, lake.checkpoint(name), trigger)
 
 
-def appended(results: DataFrame, lake: Lake, name: str, trigger: Trigger = DRAIN_BACKLOG) -> DataFrame:
-    """Run ``start_appending`` to its end and return all that it has stored, in this run or earlier."""
-    supervise({name: start_appending(results, lake, name, trigger)})
-    return lake.spark.read.schema(results.schema.toDDL()).parquet(lake.live(name))
+@contextmanager
+def starting_together() -> Iterator[dict[str, StreamingQuery]]:
+    """A dictionary for the streams that a ``with`` block starts. They are stopped again if the block fails."""
+    queries = {}
+    try:
+        yield queries
+    except BaseException:
+        stop_all(queries)
+        raise
 
 
 def stop_all(queries: Mapping[str, StreamingQuery]) -> None:
@@ -90,11 +114,17 @@ def stop_all(queries: Mapping[str, StreamingQuery]) -> None:
         query.stop()
 
 
-def supervise(queries: Mapping[str, StreamingQuery]) -> None:
-    """Wait for all the streams. If one fails, stop the others and raise ``StreamFailure``."""
-    running = dict(queries)
+def supervise(queries: Mapping[str, StreamingQuery], report: Callable[[], None] = lambda: None) -> None:
+    """Wait for all the streams. If one fails, stop the others and raise ``StreamFailure``.
+
+    ``report`` is called every few seconds, and once more when all streams have ended.
+    """
+    running, reported_at = dict(queries), time.monotonic()
     try:
         while running:
+            if time.monotonic() - reported_at > _REPORT_S:
+                report()
+                reported_at = time.monotonic()
             for name, query in list(running.items()):
                 try:
                     if query.awaitTermination(_POLL_S):
@@ -103,3 +133,4 @@ def supervise(queries: Mapping[str, StreamingQuery]) -> None:
                     raise StreamFailure(name, cause) from cause
     finally:
         stop_all(running)
+        report()

@@ -8,28 +8,43 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetlake.feeds import TICK, TRIP_GAP_S
-from fleetlake.functions.clock import seconds_between, shifted
+from fleetlake.functions.clock import MICROS_PER_SECOND, seconds_between, shifted
 from fleetlake.functions.geo import distance_km
 from fleetlake.operators.points import POINT, POINT_ORDER, is_plausible, positions, ticked
-from fleetlake.streaming.running import LATENESS_S, with_event_time
+from fleetlake.streaming.running import LATENESS_S
 
-# A tick at the very end of a session still prolongs it, so the watermark has to pass that end and
-# not just reach it. Watermarks move in whole milliseconds.
-_SESSION_LATENESS_S = LATENESS_S + 0.001
+# Watermarks move in whole milliseconds. On a clock that runs this much faster, those are microseconds.
+_SPEEDUP = 1_000
+# The epoch seconds that such a clock can show: from the last day of 1899 to the year 2188.
+_CLOCK_START_S, _CLOCK_END_S = -2_209_075_200, 6_900_000_000
+# Points are put in order within moments of this length.
+_MOMENT_S = 0.01
+
+
+def _on_fast_clock(records: DataFrame) -> DataFrame:
+    """Add the event time ``clock``. It stands still before and after the years that it can show."""
+    start, end = (F.lit(seconds * MICROS_PER_SECOND) for seconds in (_CLOCK_START_S, _CLOCK_END_S))
+    clock = F.timestamp_micros((F.least(F.greatest(F.unix_micros("timestamp"), start), end) - start) * _SPEEDUP)
+    # A tick at the very end of a session still prolongs it, so the watermark has to pass that end.
+    return records.withColumn("clock", clock).withWatermark("clock", f"{_on_clock(LATENESS_S)} 1 millisecond")
+
+
+def _on_clock(seconds: float) -> str:
+    return f"{round(seconds * _SPEEDUP)} seconds"
 
 
 def silent_device_alerts(vehicle: DataFrame, silence_s: int = TRIP_GAP_S) -> DataFrame:
     """An alert whenever a device's last tick before a silence of over ``silence_s`` shows it moving."""
     return (
-        with_event_time(ticked(vehicle).select(*TICK, "speed"), _SESSION_LATENESS_S)
-        .groupBy("deviceId", F.session_window("timestamp", f"{silence_s} seconds"))
+        _on_fast_clock(ticked(vehicle).select(*TICK, "speed"))
+        .groupBy("deviceId", F.session_window("clock", _on_clock(silence_s)))
         .agg(F.max(F.struct("timestamp", "speed")).alias("last"))
         .filter(F.col("last.speed") > 0)
         .select(
             "deviceId",
             F.col("last.timestamp").alias("last_seen"),
             F.col("last.speed").alias("last_speed"),
-            F.col("session_window.end").alias("due_at"),
+            shifted("last.timestamp", silence_s).alias("due_at"),
         )
     )
 
@@ -37,18 +52,18 @@ def silent_device_alerts(vehicle: DataFrame, silence_s: int = TRIP_GAP_S) -> Dat
 def finished_trips(vehicle: DataFrame) -> DataFrame:
     """Each trip with its points and driven distance, as soon as no later point can belong to it.
 
-    Distance needs the points in order. They are sorted one second at a time, and the summaries of
-    the seconds one trip gap at a time, so the points of a whole trip are never held together.
+    Distance needs the points in order. They are sorted one moment at a time, and the summaries of
+    the moments one trip gap at a time, so the points of a whole trip are never held together.
     """
-    track = with_event_time(positions(vehicle).select(*POINT), _SESSION_LATENESS_S)
+    track = _on_fast_clock(positions(vehicle).select(*POINT))
     # Sightings mark out the sessions. A stretch is dated at the end of its period, which lies inside
     # its trip's session; it adds its totals to that session without prolonging it.
-    parts = track.select(*TICK).unionByName(_stretches(_seconds(track)), allowMissingColumns=True)
+    parts = track.select(*TICK, "clock").unionByName(_stretches(_moments(track)), allowMissingColumns=True)
     is_sighting = F.isnull("points")
-    gap = F.when(is_sighting, F.make_interval(secs=F.lit(TRIP_GAP_S))).otherwise(F.make_interval(secs=F.lit(1e-6)))
+    gap = F.make_interval(secs=F.when(is_sighting, TRIP_GAP_S * _SPEEDUP).otherwise(1e-6))
     seen_at = F.when(is_sighting, F.col("timestamp"))
     return (
-        parts.groupBy("deviceId", F.session_window("timestamp", gap))
+        parts.groupBy("deviceId", F.session_window("clock", gap))
         .agg(
             F.min(seen_at).alias("start_time"),
             F.max(seen_at).alias("end_time"),
@@ -74,8 +89,8 @@ def _hops_km(starts: Column, ends: Column) -> Column:
     return _total(F.zip_with(starts, ends, plausible_km))
 
 
-def _seconds(track: DataFrame) -> DataFrame:
-    """Per device and ``second`` that the watermark has passed: its first and last point, points and distance."""
+def _moments(track: DataFrame) -> DataFrame:
+    """Per device and ``moment`` that the watermark has passed: its first and last point, points and distance."""
     line = F.col("line")
     summary = F.struct(
         F.element_at(line, 1).alias("first"),
@@ -84,32 +99,32 @@ def _seconds(track: DataFrame) -> DataFrame:
         _hops_km(F.slice(line, 1, F.size(line) - 1), F.slice(line, 2, F.size(line))).alias("km"),
     )
     return (
-        track.groupBy("deviceId", F.window("timestamp", "1 second"))
+        track.groupBy("deviceId", F.window("clock", _on_clock(_MOMENT_S)))
         .agg(F.sort_array(F.collect_set(F.struct(*POINT_ORDER))).alias("line"))
-        .select("deviceId", F.window_time("window").alias("timestamp"), summary.alias("second"))
+        .select("deviceId", F.window_time("window").alias("clock"), summary.alias("moment"))
     )
 
 
-def _stretches(seconds: DataFrame) -> DataFrame:
+def _stretches(moments: DataFrame) -> DataFrame:
     """Per device and period of one trip gap: its ``points``, and the ``distance_km`` of the hops to them.
 
     A period's window also covers the period before, of which only the last point is kept, as the
     start of the first hop.
     """
-    own, second = F.col("own"), F.col("second")
-    is_own = F.col("timestamp") >= shifted("window.start", TRIP_GAP_S)
+    own, moment = F.col("own"), F.col("moment")
+    is_own = F.col("clock") >= shifted("window.start", TRIP_GAP_S * _SPEEDUP)
     periods = (
-        seconds.select("*", F.window("timestamp", f"{2 * TRIP_GAP_S} seconds", f"{TRIP_GAP_S} seconds"))
+        moments.select("*", F.window("clock", _on_clock(2 * TRIP_GAP_S), _on_clock(TRIP_GAP_S)))
         .groupBy("deviceId", "window")
         .agg(
-            F.sort_array(F.collect_list(F.when(is_own, second))).alias("own"),
-            F.max(F.when(~is_own, second["last"])).alias("before"),
+            F.sort_array(F.collect_list(F.when(is_own, moment))).alias("own"),
+            F.max(F.when(~is_own, moment["last"])).alias("before"),
         )
     )
-    between_seconds_km = _hops_km(F.concat(F.array("before"), own["last"]), own["first"])
+    between_moments_km = _hops_km(F.concat(F.array("before"), own["last"]), own["first"])
     return periods.filter(F.size(own) > 0).select(
         "deviceId",
-        F.window_time("window").alias("timestamp"),
+        F.window_time("window").alias("clock"),
         _total(own["points"]).cast("long").alias("points"),
-        (_total(own["km"]) + between_seconds_km).alias("distance_km"),
+        (_total(own["km"]) + between_moments_km).alias("distance_km"),
     )

@@ -3,14 +3,14 @@
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from fleetlake.functions.columns import literal_rows
 from fleetlake.functions.geo import ARRIVAL_RADIUS_KM, DESTINATION, Place
 from fleetlake.operators.points import POINT, positions
 from fleetlake.operators.trips import area_crossings
-from fleetlake.sources import files
 from fleetlake.sources.lake import Lake
 from fleetlake.sources.versions import VersionedTable
-from fleetlake.streaming.running import DRAIN_BACKLOG, Trigger, start, with_event_time
+from fleetlake.streaming.journal import noting_newest
+from fleetlake.streaming.running import DRAIN_BACKLOG, Trigger, on_stream_clock, start, true_time
+from fleetlake.streaming.sinks import BatchTable
 from fleetlake.upkeep.devices import DeviceTable, greatest_per_device
 from fleetlake.workspace import scratch_folder
 
@@ -46,12 +46,13 @@ class AreaAlerts:
 
     def __init__(self, lake: Lake, place: Place = DESTINATION, radius_km: float = ARRIVAL_RADIUS_KM):
         self._spark, self._place, self._radius_km = lake.spark, place, radius_km
-        self._folder, self._checkpoint = lake.live(ALERTS), lake.checkpoint(ALERTS)
+        self._alerts, self._checkpoint = BatchTable(lake, ALERTS, ALERT_SCHEMA), lake.checkpoint(ALERTS)
         self._last_alerts = DeviceTable(VersionedTable(lake.spark, f"{self._checkpoint}/last_alerts"), ALERT_SCHEMA)
 
     def start(self, vehicle: DataFrame, trigger: Trigger = DRAIN_BACKLOG) -> StreamingQuery:
-        """Follow a stream of vehicle records."""
-        settled_points = with_event_time(positions(vehicle).select(*POINT)).groupBy(*POINT).count()
+        """Follow a stream of vehicle records. The newest point is noted as ``points``."""
+        track = on_stream_clock(noting_newest(positions(vehicle).select(*POINT), "points"))
+        settled_points = track.groupBy(*POINT).count().withColumn("timestamp", true_time())
         return start(self._spark, settled_points.writeStream.foreachBatch(self.announce), self._checkpoint, trigger)
 
     def announce(self, settled_points: DataFrame, batch_id: int) -> None:
@@ -60,22 +61,16 @@ class AreaAlerts:
         The last alerts move on only after the batch is stored, so a replay either finds the batch
         complete or works it out again from the same start.
         """
-        batch = VersionedTable(self._spark, f"{self._folder}/batch={batch_id}")
         with scratch_folder(self._spark) as folder:
             # Spark commits the stream's state as the batch is read, so it is read once and in full.
             settled_points.select(*POINT).write.parquet(folder)
             stored_points = self._spark.read.parquet(folder)
-            if stored_points.isEmpty():
-                return
-            if not batch.exists():
-                batch.write(area_crossings(stored_points, self._last_alerts.read(), self._place, self._radius_km))
-        self._last_alerts.upsert(batch.read(ALERT_SCHEMA))
+            if not self._alerts.has(batch_id) and not stored_points.isEmpty():
+                crossings = area_crossings(stored_points, self._last_alerts.read(), self._place, self._radius_km)
+                self._alerts.append(crossings, batch_id)
+        if self._alerts.has(batch_id):
+            self._last_alerts.upsert(self._alerts.read(batch_id))
 
     def read(self) -> DataFrame:
         """All alerts stored so far."""
-        names = files.subfolders(self._spark, self._folder)
-        batches = (VersionedTable(self._spark, f"{self._folder}/{name}") for name in names)
-        paths = [batch.current_path() for batch in batches if batch.exists()]
-        if not paths:
-            return literal_rows(self._spark, [], ALERT_SCHEMA)
-        return self._spark.read.load(paths, "parquet", ALERT_SCHEMA)
+        return self._alerts.read()

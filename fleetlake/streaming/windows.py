@@ -10,12 +10,12 @@ from fleetlake.functions.columns import is_active, is_incident, is_moving
 from fleetlake.functions.geo import CELL, CELL_DEG, cell_of, here, located
 from fleetlake.operators.points import positions
 from fleetlake.operators.sketches import device_sketch
-from fleetlake.streaming.running import with_event_time
+from fleetlake.streaming.running import on_stream_clock, true_time
 
 
 def _per_window(records: DataFrame, window: Column, keys: list[Column | str], *figures: Column) -> DataFrame:
-    windows = with_event_time(records.filter(F.isnotnull("timestamp"))).groupBy(window, *keys).agg(*figures)
-    return windows.select(F.col("window.start").alias("window_start"), "*").drop("window")
+    windows = on_stream_clock(records.filter(F.isnotnull("timestamp"))).groupBy(window, *keys).agg(*figures)
+    return windows.select(true_time("window.start").alias("window_start"), "*").drop("window")
 
 
 def weather_windows(weather: DataFrame, size: str = "5 minutes") -> DataFrame:

@@ -2,12 +2,14 @@
 
 Silences last exactly as long as the limits, or a microsecond more or less. Ticks fall on midnight
 and on the edges of windows and slices. Vehicles cross the pole and the 180th meridian, one id is in
-many places at once, and rows are repeated, contradicted, blanked and corrupted on purpose.
+many places at once, clocks are reset to zero, and rows are repeated, contradicted, blanked and
+corrupted on purpose.
 """
 
 import random
 from collections.abc import Iterator
 from datetime import UTC, datetime, timedelta
+from itertools import product
 
 from fleetlake.feeds import COMPASS_POINTS, FEEDS, INCIDENT_TYPES, WEATHER_CONDITIONS, Feed
 from fleetlake.functions.geo import DESTINATION, ORIGIN
@@ -24,6 +26,7 @@ _BAD_MESSAGES = [
     b'[{"id": "a"}]',
     b'{"id": "a", "deviceId": "cut',
     b'{"id": "a", "deviceId": "b"} and more',
+    b'{"id": "a", "deviceId": "b", "timestamp": 1710108000},"x":1',
     b'{"id": "\xff", "deviceId": "b"}',
     b'{"ID": "a", "extra": {"id": "inner"}}',
     b'{"id": "", "deviceId": "b"}',
@@ -86,6 +89,9 @@ def _ticks(draw: random.Random) -> list[dict]:
     ticks = [tick for drive in drives for tick in _drive(draw, *drive)]
     ticks.append(ticks[0] | {"timestamp": datetime(1980, 1, 6, tzinfo=UTC)})
     ticks.append(ticks[0] | {"deviceId": "seen-once"})
+    crash = {"type": "Accident", "status": "Active", "speed": 12.5, "location": f"[{DESTINATION.lat},{DESTINATION.lon}]"}
+    for device, seconds in product(("reset", "also-reset"), (-86_400, -30, 0)):
+        ticks.append(ticks[0] | crash | {"deviceId": device, "timestamp": datetime.fromtimestamp(seconds, UTC)})
     return ticks
 
 

@@ -7,10 +7,11 @@ import pytest
 from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
-from fleetlake.feeds import FEEDS, GPS, VEHICLE, WEATHER
+from fleetlake.feeds import FEEDS, GPS, NUMBER, VEHICLE, WEATHER, schema_of
 from fleetlake.plans.ingest import delivery_counts
 from fleetlake.plans.setups import Setup
 from fleetlake.sources.brokers import FolderBroker, MessageTables
+from fleetlake.sources.catalog import Database
 from fleetlake.streaming.ingest import land_feeds, start_feeds
 from fleetlake.streaming.running import StreamFailure
 from tests.building import add_file, as_messages, payload, tick, write_tables
@@ -65,6 +66,29 @@ def test_zoneless_times_follow_the_given_zone_and_day_folders_follow_utc(lake, d
     assert "PartitionFilters: [isnotnull(event_date" in plan_of(by_day.filter("event_date = '2024-03-11'"))
 
 
+@pytest.mark.parametrize("by_day", [False, True])
+def test_a_feed_keeps_its_layout_so_that_no_row_is_hidden(lake, deliver, by_day):
+    land_feeds(deliver(tick("a", 0)), lake, [GPS], by_day=by_day)
+    with pytest.raises(ValueError, match="cannot go on"):
+        land_feeds(deliver(tick("a", 30)), lake, [GPS], by_day=not by_day)
+    land_feeds(deliver(tick("a", 60)), lake, [GPS], by_day=by_day)
+    assert landed_ids(lake) == ["a/0", "a/30", "a/60"]
+
+
+@pytest.mark.parametrize("by_day", [False, True])
+def test_an_added_field_reaches_the_catalog_and_leaves_old_files_alone(lake, tmp_path, by_day):
+    database, stored_files = Database.of(lake), []
+    for feed in (GPS, GPS.widened(schema_of(altitude=NUMBER))):
+        data_dir = write_tables(tmp_path, {}, {GPS: [b'{"id": "a", "timestamp": 1, "altitude": 12.5}']})
+        land_feeds(MessageTables(data_dir), lake, [feed], by_day=by_day)
+        database.crawl(lake.data_root)
+        stored_files.append(set(lake.scan(feed).inputFiles()))
+    assert_same_rows(database.table(GPS.table).select("id", "altitude"), [("a", None), ("a", 12.5)])
+    assert stored_files[0] < stored_files[1]
+    with pytest.raises(ValueError, match="already has speed"):
+        GPS.widened(schema_of(Speed=NUMBER))
+
+
 def test_one_failing_feed_stops_the_others_and_a_restart_completes_all(spark, lake, tmp_path):
     values = {feed: [payload(feed, tick("a", 0)), payload(feed, tick("a", 30))] for feed in FEEDS}
     data_dir = write_tables(tmp_path, {}, values)

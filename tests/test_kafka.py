@@ -5,11 +5,22 @@ from datetime import UTC, datetime
 from pathlib import Path
 
 import pytest
-from pyspark.sql.datasource import DataSource, DataSourceReader, DataSourceWriter, WriterCommitMessage
+from pyspark.sql.datasource import (
+    DataSource,
+    DataSourceReader,
+    DataSourceStreamReader,
+    DataSourceStreamWriter,
+    DataSourceWriter,
+    InputPartition,
+    WriterCommitMessage,
+)
 
 from fleetlake.feeds import GPS
 from fleetlake.sources.brokers import KafkaBroker, MessageTables
-from tests.building import frame
+from fleetlake.sources.tables import landed_stream
+from fleetlake.streaming.ingest import land_feeds
+from fleetlake.streaming.publish import start_republishing
+from tests.building import frame, tick, write_tables
 from tests.comparing import rows_of
 
 
@@ -19,7 +30,42 @@ class StandInKafka(KafkaBroker):
 
 @pytest.fixture(scope="module", autouse=True)
 def connector(spark):
-    """Its one message holds the options that it was given. It writes to the file named as its server."""
+    """Its one message holds the options that it was given. It writes to the file named as its server.
+
+    As a stream, it reads and appends to a file of one value per line, named after the topic, in that folder.
+    """
+
+    class TopicFile(DataSourceStreamReader, DataSourceStreamWriter):
+        def __init__(self, options):
+            self.options = options
+
+        def path(self, topic):
+            return Path(self.options["kafka.bootstrap.servers"], topic)
+
+        def values(self):
+            return self.path(self.options["subscribe"]).read_bytes().splitlines()
+
+        def initialOffset(self):
+            return {"next": 0} if self.options["startingOffsets"] == "earliest" else self.latestOffset()
+
+        def latestOffset(self):
+            return {"next": len(self.values())}
+
+        def partitions(self, start, end):
+            return [InputPartition(range(start["next"], end["next"]))]
+
+        def read(self, partition):
+            for offset in partition.value:
+                yield None, self.values()[offset], self.options["subscribe"], 0, offset, datetime.now(UTC)
+
+        def write(self, rows):
+            for row in rows:
+                with self.path(row.topic).open("ab") as topic:
+                    topic.write(row.value + b"\n")
+            return WriterCommitMessage()
+
+        def commit(self, *progress):
+            pass
 
     class StandInConnector(DataSource, DataSourceReader, DataSourceWriter):
         def schema(self):
@@ -32,6 +78,12 @@ def connector(spark):
             options = json.dumps(dict(self.options)).encode()
             yield b"key", options, self.options["subscribe"], 2, 7, datetime(2024, 3, 10, tzinfo=UTC)
 
+        def streamReader(self, schema):
+            return TopicFile(self.options)
+
+        def streamWriter(self, schema, overwrite):
+            return TopicFile(self.options)
+
         def writer(self, schema, overwrite):
             return self
 
@@ -59,3 +111,13 @@ def test_a_topic_is_read_from_its_earliest_offset_in_the_shape_of_stored_message
 def test_messages_are_appended_to_the_topic_of_their_feed(spark, tmp_path):
     StandInKafka(str(tmp_path / "sent")).send(frame(spark, [(b"a", b"{}")], "key BINARY, value BINARY"), GPS)
     assert json.loads((tmp_path / "sent").read_text()) == [["gps_data", "a", "{}"]]
+
+
+def test_streams_to_and_from_a_topic_resume_where_they_stopped(spark, lake, tmp_path):
+    broker, sent = StandInKafka(str(tmp_path), {"gps": "receivers"}), []
+    for arrived in ([tick("a", 0), tick("b", 0)], [tick("a", 30)]):
+        records = landed_stream(spark, write_tables(tmp_path / "tables", {GPS: arrived}, {}), GPS)
+        start_republishing(records, GPS, broker, lake).awaitTermination()
+        land_feeds(broker, lake, [GPS])
+        sent += [(row["id"],) for row in arrived]
+        assert sorted(rows_of(lake.scan(GPS).select("id"))) == sorted(sent)

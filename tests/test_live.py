@@ -5,15 +5,18 @@ from datetime import timedelta
 
 import pytest
 
-from fleetlake.feeds import GPS, VEHICLE, WEATHER
+from fleetlake.feeds import EMERGENCY, GPS, VEHICLE, WEATHER
 from fleetlake.functions.geo import DESTINATION, ORIGIN
 from fleetlake.operators.points import points
 from fleetlake.plans import live, live_sql
 from fleetlake.plans.setups import Setup
+from fleetlake.sources.lake import Lake
 from fleetlake.sources.tables import landed_stream
-from fleetlake.streaming.joins import first_deliveries
+from fleetlake.streaming.joins import enriched_ticks, first_deliveries, incident_warnings, whole_ticks
+from fleetlake.streaming.journal import Journal
 from fleetlake.streaming.running import LATENESS_S, start_appending
 from fleetlake.streaming.sessions import finished_trips, silent_device_alerts
+from fleetlake.streaming.sinks import BatchTable
 from fleetlake.streaming.tracking import AreaAlerts
 from fleetlake.streaming.windows import sliding_density
 from fleetlake.upkeep.devices import DeviceTable
@@ -77,10 +80,26 @@ def test_a_closed_window_is_not_reopened(run_on):
     assert_same_rows(windows.select("window_start", "readings"), [(plain(0), 1), (plain(300), 1)])
 
 
-def test_a_clock_far_ahead_need_not_make_all_others_late(run_on):
+def test_rows_dropped_as_late_are_reported(run_on, lake, caplog):
+    run_on(live.record_dedup_stream, GPS, [tick("fast", 400)], [tick("a", 0), tick("b", 30)])
+    assert Journal(lake, "gps_unique").late_rows == 2 and "dropped 2 late rows" in caplog.text
+
+
+def test_a_clock_far_ahead_need_not_make_all_others_late(spark, run_on, lake):
     batches = [tick("a", 0), tick("next-year", 31_536_000)], [tick("a", 30)]
     unique = run_on(live.record_dedup_stream, GPS, *batches, max_clock_lead_s=600)
     assert_same_rows(unique.select("id"), [("a/0",), ("a/30",)])
+    set_aside = spark.read.parquet(lake.live("gps_unique_set_aside"))
+    assert rows_of(set_aside.select("value")) == [(payload(GPS, batches[0][1]),)]
+
+
+@pytest.mark.overlapped
+@pytest.mark.parametrize("job", [live.silent_device_alerts, live.trip_sessions_stream])
+def test_a_session_closes_in_the_microsecond_after_its_limit(spark, tmp_path, job):
+    times = {"over": 0.0004, "on the limit": 0.000401, "newest": 300.000401}
+    rows = [tick(device, seconds, 1.0, 1.0, speed=9.0) for device, seconds in times.items()]
+    data_dir = write_tables(tmp_path / job.__name__, {VEHICLE: rows}, {VEHICLE: [payload(VEHICLE, row) for row in rows]})
+    assert rows_of(job(spark, data_dir).select("deviceId")) == [("over",)]
 
 
 def test_a_late_position_counts_but_never_replaces_a_newer_one(run_on):
@@ -99,6 +118,23 @@ def test_state_is_released_once_the_watermark_has_passed(spark, lake, tmp_path,
     assert held[0] > 200 and held[-1] <= 3
 
 
+@pytest.mark.overlapped
+@pytest.mark.parametrize("name", ["whole", "enriched", "warnings"])
+def test_joins_release_their_state_also_while_no_incident_is_reported(spark, tmp_path, name):
+    rows = [tick(f"car-{n}", n, 30 + n / 10, -117.0, type="Fire", status="Active", incidentId="i") for n in range(200)]
+    rows.append(tick("last", 9_000, 33.0, -117.0, type="None"))
+    data_dir = write_tables(tmp_path / name, dict.fromkeys([EMERGENCY, VEHICLE], rows), {})
+    lake, feeds = Lake.at(spark), {feed: landed_stream(spark, data_dir, feed) for feed in (EMERGENCY, VEHICLE)}
+    if name == "whole":
+        query = BatchTable(lake, name, "deviceId STRING").start(whole_ticks(feeds))
+    else:
+        joined = enriched_ticks(feeds) if name == "enriched" else incident_warnings(*feeds.values())
+        query = start_appending(joined, lake, name)
+    query.awaitTermination()
+    held = [sum(operator.numRowsTotal for operator in batch.stateOperators) for batch in query.recentProgress]
+    assert held[0] > 200 and held[-1] <= 4
+
+
 def test_a_replayed_batch_announces_nothing_twice(spark, lake):
     alerts = AreaAlerts(lake)
     for batch, place in enumerate([DESTINATION, ORIGIN, DESTINATION]):

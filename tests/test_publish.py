@@ -1,7 +1,9 @@
 """The sending side: what goes over the wire, and what happens when a topic refuses it."""
 
 import json
+import time
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 
 import pyarrow as pa
 import pytest
@@ -11,8 +13,9 @@ from fleetlake.plans.ingest import lake_republish, publish_feeds
 from fleetlake.plans.setups import Setup
 from fleetlake.plans.shared_sql import utc
 from fleetlake.sources.brokers import FolderBroker
-from fleetlake.streaming.publish import DeliveryFailure, publish_readings
-from tests.building import READING_COLUMNS, at, tick, write_tables
+from fleetlake.streaming.publish import DeliveryFailure, publish_readings, relay_readings
+from fleetlake.streaming.running import StreamFailure
+from tests.building import READING_COLUMNS, add_file, at, tick, write_tables
 from tests.comparing import ask, assert_same_rows, rows_of
 
 # Made up for the tests.
@@ -93,3 +96,22 @@ def test_republishing_resumes_with_the_rows_that_landed_since(spark, lake, tmp_p
     for row in (tick("a", 0), tick("b", 0)):
         replayed = lake_republish(spark, write_tables(tmp_path, {VEHICLE: [row]}, {}), Setup(lake.root))
     assert_same_rows(replayed.select("key"), [("a/0",), ("b/0",)])
+
+
+def test_an_endless_relay_lands_what_arrives_until_a_delivery_fails(spark, lake, tmp_path):
+    folder, broker = tmp_path / "readings", FolderBroker(str(tmp_path / "topics"))
+    add_file(folder, pa.Table.from_pylist([READING], READING_COLUMNS))
+    with ThreadPoolExecutor() as pool:
+        relay = pool.submit(relay_readings, str(folder), broker, lake, {"processingTime": "500 milliseconds"})
+        try:
+            while len(spark.streams.active) < 2 * len(FEEDS) and not relay.done():
+                time.sleep(0.1)
+            for query in 2 * spark.streams.active:
+                query.processAllAvailable()
+            assert [lake.scan(feed).count() for feed in FEEDS] == [1] * len(FEEDS)
+        finally:
+            # This file is damaged on purpose.
+            (folder / "damaged.parquet").write_text("no readings")
+        with pytest.raises(StreamFailure, match="_publish failed"):
+            relay.result(timeout=120)
+    assert not spark.streams.active
