@@ -6,6 +6,7 @@ from fleetlake.feeds import GPS, TRAFFIC, VEHICLE, WEATHER
 from fleetlake.operators import devices
 from fleetlake.operators.messages import sent_ticks
 from fleetlake.operators.smoothing import smooth_speeds
+from fleetlake.operators.untangling import vehicle_tracks
 from fleetlake.plans.setups import STANDALONE, Setup
 from fleetlake.sources.tables import landed
 
@@ -48,3 +49,8 @@ def frozen_camera_runs(spark: SparkSession, data_dir: str) -> DataFrame:
 def impossible_travel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tell one-off position glitches from device ids that several vehicles share."""
     return devices.impossible_travel(landed(spark, data_dir, VEHICLE))
+
+
+def shared_id_tracks(spark: SparkSession, data_dir: str, setup: Setup = STANDALONE) -> DataFrame:
+    """Untangle ids that several vehicles share into tracks that each follow one vehicle, and store them."""
+    return setup.lake(spark).table("vehicle_tracks").write(vehicle_tracks(landed(spark, data_dir, VEHICLE)))
