@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from fleetlake.feeds import TICK
 from fleetlake.functions.clock import MINUTE_S, utc_day
-from fleetlake.functions.columns import folded, is_incident, measured
+from fleetlake.functions.columns import folded, is_incident, literal_rows, measured
 from fleetlake.operators.points import points, ticked, with_hops
 from fleetlake.operators.sequences import runs, with_neighbours
 
@@ -48,14 +48,18 @@ def mix_rollup(vehicle: DataFrame) -> DataFrame:
         )
         .withColumns({kind: F.coalesce(F.nullif(folded(kind), F.lit("")), F.lit("unknown")) for kind in kinds})
     )
+    # Spark rolls up no rows to no total, so a weightless row takes part. Only the total keeps a trace of it.
+    weightless = literal_rows(vehicle.sparkSession, [(0,)], "records BIGINT")
     return (
-        per_device.rollup(*kinds)
+        per_device.unionByName(weightless, allowMissingColumns=True)
+        .rollup(*kinds)
         .agg(
             (len(kinds) - F.bit_count(F.grouping_id())).alias("level"),
             F.sum("records").alias("records"),
             F.count_distinct("deviceId").alias("vehicles"),
             F.try_divide(F.sum("speed_sum"), F.sum("speeds")).alias("mean_speed"),
         )
+        .filter((F.col("records") > 0) | (F.col("level") == 0))
         .select("level", *kinds, "records", "vehicles", "mean_speed")
     )
 

@@ -17,9 +17,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetlake.functions.geo import CELL, cell_number, cell_of, here
-from fleetlake.operators.joins import join_in_blocks
+from fleetlake.operators.joins import join_in_blocks, look_up
 from fleetlake.operators.points import positions
-from fleetlake.workspace import materialize
+from fleetlake.workspace import materialize, materialize_and_count
 
 _HASHES, _BANDS = 128, 32
 # Each level has bands that bring together this share of the pairs with the level's similarity.
@@ -40,8 +40,12 @@ def similar_devices(
     offered = buckets.select("bucket", F.col("deviceId").alias("partner"), F.col("cells").alias("partner_cells"))
 
     draw = F.struct(F.xxhash64("bucket", "partner"), "partner", "partner_cells")
-    delegates = offered.groupBy("bucket").agg(F.min(draw).alias("delegate")).select("bucket", "delegate.*")
-    first_found = materialize(_best_partners(_measured(buckets.join(delegates, "bucket"), patches)))
+    shared = offered.groupBy("bucket").agg(F.min(draw).alias("delegate"), F.count("*").alias("members"))
+    delegates, delegate_count = materialize_and_count(
+        shared.filter(F.col("members") > 1).select("bucket", "delegate.partner", "delegate.partner_cells")
+    )
+    introduced = look_up(buckets, delegates, ["bucket"], delegate_count)
+    first_found = materialize(_best_partners(_measured(introduced, patches)))
 
     needed = F.greatest(F.col("similarity") + slack, F.lit(min_similarity))
     level = sum((needed >= similarity).cast("int") for similarity in _LEVELS[1:])
@@ -87,12 +91,11 @@ def _measured(candidates: DataFrame, patches: DataFrame) -> DataFrame:
     """The distinct pairs of different devices among the candidates, with their exact ``similarity``."""
     pair = ["deviceId", "cells", "partner", "partner_cells"]
     shared = F.sum(F.bit_count(F.col("bits").bitwiseAND(F.col("partner_bits"))))
+    pairs = materialize(candidates.filter(F.col("deviceId") != F.col("partner")).select(*pair).distinct())
+    # The delegate of a popular bucket is the partner of all its members.
+    partner_patches = patches.toDF("partner", "patch", "partner_bits")
     return (
-        candidates.filter(F.col("deviceId") != F.col("partner"))
-        .select(*pair)
-        .distinct()
-        .join(patches, "deviceId")
-        .join(patches.toDF("partner", "patch", "partner_bits"), ["partner", "patch"])
+        join_in_blocks(pairs.join(patches, "deviceId"), partner_patches, ["partner", "patch"])
         .groupBy(*pair)
         .agg((shared / (F.col("cells") + F.col("partner_cells") - shared)).alias("similarity"))
         .drop("partner_cells")

@@ -6,17 +6,17 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetlake.feeds import INCIDENT_TYPES, TICK, WEATHER_CONDITIONS
-from fleetlake.functions.clock import period_of, seconds_between
+from fleetlake.functions.clock import period_of, seconds_between, shifted
 from fleetlake.functions.columns import all_present, is_active, is_incident, measured, stacked
 from fleetlake.functions.geo import CELL, cell_of, here, located
 from fleetlake.operators.devices import frames
 from fleetlake.operators.environment import tick_conditions
+from fleetlake.operators.joins import having_keys, join_in_blocks
 from fleetlake.operators.points import POINT, points, positions, presences, tick_speeds, ticked
 from fleetlake.operators.proximity import Reach, join_nearby
 from fleetlake.operators.range_sums import sums_nearby
-from fleetlake.operators.sequences import SLICE, with_margins, within_slice, without_guests
-from fleetlake.tuning import SLICE_SECONDS
-from fleetlake.workspace import materialize
+from fleetlake.operators.sequences import with_margins, within_slice, without_guests
+from fleetlake.workspace import materialize, materialize_and_count
 
 REPORT = ("incidentId", "deviceId", "timestamp", "location", "type")
 
@@ -141,24 +141,31 @@ def nearest_responders(
 def accident_evidence(emergency: DataFrame, traffic: DataFrame, vehicle: DataFrame, around_s: int = 120) -> DataFrame:
     """Per accident report: the reporter's camera frames and speeds within ``around_s`` seconds of it.
 
-    An accident without frames keeps one row. The join is by device and time slice, so a busy id
-    is spread over many tasks.
+    An accident without frames keeps one row. Only the frames of the devices and periods that have an
+    accident are looked at, and a busy id is joined in blocks.
     """
     accidents = (
         emergency.filter((F.col("type") == "Accident") & all_present("incidentId", *TICK))
         .select("incidentId", "deviceId", F.col("timestamp").alias("reported_at"))
         .distinct()
     )
-    footage = with_margins(frames(traffic).join(tick_speeds(vehicle), list(TICK), "left"), around_s, around_s)
-    footage = footage.withColumnsRenamed({"deviceId": "camera", "timestamp": "frame_time"})
-    shows_accident = (
-        (F.col("camera") == F.col("deviceId"))
-        & (F.col(SLICE) == period_of("reported_at", SLICE_SECONDS.of(footage)))
-        & (F.abs(seconds_between("reported_at", "frame_time")) <= around_s)
-    )
-    return accidents.join(footage.hint("merge"), shows_accident, "left").select(
-        *accidents.columns, "frame_time", "snapshot", "speed"
+    period_s, bucket = max(around_s, 1), ["deviceId", "period"]
+    reach = (period_of(shifted("reported_at", offset_s), period_s) for offset_s in (-around_s, around_s))
+    probes, probe_count = materialize_and_count(accidents.withColumn("period", F.explode(F.sequence(*reach))))
+
+    def near_accidents(records: DataFrame) -> DataFrame:
+        filed = ticked(records).withColumn("period", period_of("timestamp", period_s))
+        return having_keys(filed, probes.select(bucket), probe_count)
+
+    footage = materialize(
+        frames(near_accidents(traffic))
+        .join(tick_speeds(near_accidents(vehicle)), list(TICK), "left")
+        .withColumn("period", period_of("timestamp", period_s))
+        .withColumnRenamed("timestamp", "frame_time")
     )
+    shows_accident = F.abs(seconds_between("reported_at", "frame_time")) <= around_s
+    evidence = join_in_blocks(probes, footage, bucket).filter(shows_accident).drop("period")
+    return accidents.join(evidence, accidents.columns, "left")
 
 
 def blackspots(

@@ -96,6 +96,11 @@ def look_up(rows: DataFrame, table: DataFrame, keys: Sequence[str], table_rows:
     return join_in_blocks(rows, table, keys, "left")
 
 
+def having_keys(rows: DataFrame, keys: DataFrame, key_count: int) -> DataFrame:
+    """The rows that match one of ``key_count`` keys. If those are few, the other rows never leave their task."""
+    return rows.join(F.broadcast(keys) if key_count <= BROADCAST_ROWS.of(rows) else keys, keys.columns, "left_semi")
+
+
 def join_salted(
     few: DataFrame, many: DataFrame, keys: Sequence[str], how: Literal["inner", "right"] = "inner"
 ) -> DataFrame:

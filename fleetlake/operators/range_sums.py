@@ -24,7 +24,7 @@ from fleetlake.workspace import materialize
 Spans = Mapping[str, tuple[int, int]]
 
 _MIN_CELLS_PER_RADIUS = 4
-# The difference of two running totals is exact only if they are.
+# Values are added up without rounding, so that pairs and running totals give the very same sums.
 _EXACT = "decimal(28, 12)"
 
 
@@ -35,7 +35,7 @@ def sums_nearby(probes: DataFrame, readings: DataFrame, value: str, radius_km: f
     """
     starts, ends = zip(*spans.values())
     reach = Reach(radius_km, before_s=max(-min(starts), 0), after_s=max(*ends, 0))
-    readings = materialize(readings.select("timestamp", "lat", "lon", F.col(value).alias("value")))
+    readings = materialize(readings.select("timestamp", "lat", "lon", F.col(value).cast(_EXACT).alias("value")))
     crowding = reach.typical_crowd(readings) / BLOCK_ROWS.of(readings)
     if crowding <= 1:
         parts = _from_pairs(join_nearby(probes, readings, reach), probes.columns, spans)
@@ -47,11 +47,11 @@ def sums_nearby(probes: DataFrame, readings: DataFrame, value: str, radius_km: f
         on_rim = join_nearby(touched.filter(~F.col("is_inside")), readings, reach, same=CELL)
         inside = _from_running_totals(touched.filter("is_inside"), probes.columns, readings, spans)
         parts = _from_pairs(on_rim, probes.columns, spans).unionByName(inside)
-    return _summed(parts, probes.columns)
+    return _summed(parts, probes.columns).withColumn("total", F.col("total").cast("double"))
 
 
 def _summed(parts: DataFrame, probe: list[str]) -> DataFrame:
-    sums = [F.sum("count").alias("count"), F.sum("total").cast("double").alias("total")]
+    sums = [F.sum("count").alias("count"), F.sum("total").cast(_EXACT).alias("total")]
     return parts.groupBy(*probe, "span").agg(*sums).filter(F.col("count") > 0)
 
 
@@ -87,9 +87,7 @@ def _from_running_totals(inside: DataFrame, probe: list[str], readings: DataFram
 
     bounds = [bound(name, span[is_end], is_end) for name, span in spans.items() for is_end in (False, True)]
     look_ups = inside.select(*CELL, F.struct(*probe).alias("probe"), F.inline(F.array(*bounds)))
-    instants = readings.groupBy(*CELL, "timestamp").agg(
-        F.count("*").alias("count"), F.sum(F.col("value").cast(_EXACT)).alias("total")
-    )
+    instants = readings.groupBy(*CELL, "timestamp").agg(F.count("*").alias("count"), F.sum("value").alias("total"))
     # A look-up sorts before the readings of its own instant, and so sees only the earlier ones.
     together = look_ups.unionByName(instants, allowMissingColumns=True).withColumn("is_reading", F.isnull("span"))
     sums = {name: Measure(F.sum, F.col(name)) for name in ("count", "total")}

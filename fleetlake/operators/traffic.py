@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetlake.feeds import TICK
-from fleetlake.functions.clock import MINUTE_S, period_start, utc_day, utc_hour
+from fleetlake.functions.clock import HOUR_S, MINUTE_S, period_of, period_start, utc_day, utc_hour
 from fleetlake.functions.columns import is_moving
 from fleetlake.functions.geo import CELL, CELL_DEG, DESTINATION, Place, cell_number, cell_of, distance_km, here
 from fleetlake.operators.graphs import least_costs_to, with_components
@@ -70,22 +70,25 @@ def congestion_ranking(
 def convoy_pairs(vehicle: DataFrame, radius_km: float = 0.5, within_s: int = 30, min_minutes: int = 10) -> DataFrame:
     """Pairs of devices that were close to each other in at least ``min_minutes`` minutes of a day."""
     # These periods fit into both the reach and a minute, so thinning loses no minute of any pair.
-    track = presences(vehicle, min(within_s, math.gcd(within_s, MINUTE_S)))
+    track = materialize(presences(vehicle, min(within_s, math.gcd(within_s, MINUTE_S))))
     # The earlier point of a meeting looks for the later one, and gives the meeting its minute.
     meetings = join_nearby(track, track, Reach(radius_km, after_s=within_s, bucket_scale=2))
-    minute = F.col("minute")
+    minute, minutes_per_hour = period_of("timestamp", MINUTE_S), F.lit(HOUR_S // MINUTE_S)
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod(minute, minutes_per_hour).cast("int"))
     return (
         meetings.filter(F.col("deviceId") != F.col("near_deviceId"))
-        .select(
+        # A task hands on one bitmap of minutes for each pair and hour, however often the two met.
+        .groupBy(
             F.least("deviceId", "near_deviceId").alias("device_a"),
             F.greatest("deviceId", "near_deviceId").alias("device_b"),
-            period_start("timestamp", MINUTE_S).alias("minute"),
+            period_start("timestamp", HOUR_S).alias("hour"),
         )
-        .groupBy("device_a", "device_b", utc_day(minute).alias("day"))
+        .agg(F.bit_or(bit).alias("minutes"), F.min(minute).alias("first"), F.max(minute).alias("last"))
+        .groupBy("device_a", "device_b", utc_day("hour").alias("day"))
         .agg(
-            F.count_distinct(minute).alias("minutes_together"),
-            F.min(minute).alias("first_minute"),
-            F.max(minute).alias("last_minute"),
+            F.sum(F.bit_count("minutes")).alias("minutes_together"),
+            F.timestamp_seconds(F.min("first") * MINUTE_S).alias("first_minute"),
+            F.timestamp_seconds(F.max("last") * MINUTE_S).alias("last_minute"),
         )
         .filter(F.col("minutes_together") >= min_minutes)
     )

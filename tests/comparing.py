@@ -1,9 +1,7 @@
 """Comparing results as bags of rows, with Spark on one side and DuckDB or plain Python on the other."""
 
-import io
 import math
 from collections.abc import Iterable, Sequence
-from contextlib import redirect_stdout
 from pathlib import Path
 
 import duckdb
@@ -36,10 +34,8 @@ def dicts_of(frame: DataFrame) -> list[dict]:
 
 
 def plan_of(frame: DataFrame) -> str:
-    """The physical plan as ``explain`` prints it."""
-    with redirect_stdout(io.StringIO()) as printed:
-        frame.explain()
-    return printed.getvalue()
+    """The physical plan as ``explain`` would print it, which tests that run side by side could not capture."""
+    return frame._jdf.queryExecution().simpleString()
 
 
 def great_circle_km(lat1: float, lon1: float, lat2: float, lon2: float) -> float:

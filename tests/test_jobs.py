@@ -2,12 +2,13 @@
 
 import importlib
 import importlib.util
+from collections import defaultdict
 
 import pytest
 
 from fleetlake.plans.registry import JOBS
 from fleetlake.session import temporary_settings
-from fleetlake.tuning import BLOCK_ROWS, BROADCAST_ROWS, SLICE_SECONDS
+from fleetlake.tuning import BLOCK_ROWS, BROADCAST_ROWS, PIECE_EDGES, SLICE_SECONDS
 from tests.comparing import assert_matches_sql, plan_of, rows_of
 
 
@@ -18,13 +19,14 @@ def sql_of(name: str) -> str | None:
 
 STATED_IN_SQL = [name for name in JOBS if sql_of(name)]
 
-# Jobs that report on each feed, each column or the destination's own cell, whether it has rows or not.
+# Jobs that report on each feed, each column, the whole fleet or the destination's cell, whether it has rows or not.
 ROWS_WITHOUT_INPUT = {
     "ingest_all_feeds": 5,
     "delivery_counts": 5,
     "catalog_register": 40,
     "lake_column_profile": 40,
     "fastest_routes": 1,
+    "fleet_mix_rollup": 1,
 }
 
 UNSCALABLE_OPERATORS = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython")
@@ -34,6 +36,7 @@ AS_IF_HUGE = {
     SLICE_SECONDS.key: "70",
     BLOCK_ROWS.key: "2",
     BROADCAST_ROWS.key: "0",
+    PIECE_EDGES.key: "50",
     "spark.sql.autoBroadcastJoinThreshold": "-1",
     "spark.sql.adaptive.coalescePartitions.enabled": "false",
     "spark.sql.execution.arrow.maxRecordsPerBatch": "50",
@@ -56,15 +59,29 @@ TUNABLE_JOBS = (
 )
 
 
+@pytest.fixture
+def written(spark, monkeypatch):
+    """By session, every DataFrame that is written, since a job that stores its result returns only a scan."""
+    frames, frame_type = defaultdict(list), type(spark.range(0))
+    writer_of = frame_type.write.fget
+
+    def noted(rows):
+        frames[rows.sparkSession].append(rows)
+        return writer_of(rows)
+
+    monkeypatch.setattr(frame_type, "write", property(noted))
+    return frames
+
+
 @pytest.mark.overlapped
 @pytest.mark.parametrize("tables", ["sample", "awkward"])
 @pytest.mark.parametrize("name", STATED_IN_SQL)
-def test_job_matches_its_sql(spark, data_dirs, name, tables):
+def test_job_matches_its_sql(spark, data_dirs, written, name, tables):
     data_dir = data_dirs[tables]
     result = JOBS[name](spark, data_dir)
     rows = assert_matches_sql(result, sql_of(name), data_dir)
     assert rows or tables == "sample", "the made-up fleet should give every job something to find"
-    plan = plan_of(result)
+    plan = "".join(map(plan_of, [result, *written[spark]]))
     assert not [operator for operator in UNSCALABLE_OPERATORS if operator in plan]
 
 

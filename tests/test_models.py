@@ -6,6 +6,7 @@ from itertools import product
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import DataFrame
 
 from fleetlake.feeds import EMERGENCY, VEHICLE, WEATHER
 from fleetlake.models import anomalies, duration
@@ -154,6 +155,23 @@ def test_later_truth_never_reaches_a_prediction(spark, awkward_dir, tmp_path, jo
     assert_same_rows(with_forgery, honest)
 
 
+@pytest.mark.overlapped
+@pytest.mark.parametrize(("job", "truth"), [(learning.traffic_forecast, "vehicles"), (learning.trip_duration_model, "minutes")])
+def test_later_trips_never_reach_a_prediction(spark, tmp_path, job, truth):
+    def result(later_tick_s: int) -> DataFrame:
+        rows = [
+            tick(f"car-{n}", day * 86_400 + n * 600 + step * tick_s, 33 + step * n / 4_000, -117.0)
+            for day, tick_s in [(0, 30), (2, later_tick_s)]
+            for n in range(1, 25)
+            for step in range(12 + n)
+        ]
+        return job(spark, write_tables(tmp_path / f"{truth}-{later_tick_s}", {VEHICLE: rows}, {}))
+
+    brisk, slow = result(30), result(150)
+    assert sorted(rows_of(brisk.select(truth))) != sorted(rows_of(slow.select(truth)))
+    assert_same_rows(brisk.drop(truth), slow.drop(truth))
+
+
 @pytest.mark.overlapped
 @pytest.mark.parametrize(
     "job",
