@@ -50,9 +50,12 @@ def simhash_near_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     return groups.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
 
 
-def token_output(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write the corpus as token files, and read back every document's place, length and checksum."""
-    path = fresh_folder(spark, "tokens")
+def token_output(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
+    """Write the corpus as token files, and read back every document's place, length and checksum.
+
+    Without a ``path``, the files go to a new one in the cluster's shared folder.
+    """
+    path = path or fresh_folder(spark, "tokens")
     write_token_files(read_table(spark, data_dir, "documents"), path, vocabulary_path(), FILE_END_ID)
     n_tokens = (F.octet_length("ids") / ID_TYPE.itemsize).cast("long")
     written = read_token_files(spark, path)

@@ -30,6 +30,7 @@ _HASHED_AT_ONCE = 1 << 20
 # The documents of each language share this weight. Whole numbers add up alike in any order.
 _LANGUAGE_WEIGHT = 1 << 50
 _RAREST_SHARE = 0.01
+_TELLING_FEATURES = 150
 _KMEANS_PASSES = 15
 _PREDICTION = pa.struct({"lang": pa.string(), "score": pa.float64(), "distance": pa.float64(), "rejected": pa.bool_()})
 
@@ -47,7 +48,8 @@ class LanguageModel:
 
         A short text has too few n-grams for a high cosine in any language. So ``distance`` is the share
         by which the cosine falls short of the best that so many n-grams could reach, and a text farther
-        than ``max_distance`` is rejected. It still names its nearest language, the first by name in a tie.
+        than ``max_distance`` is rejected. Below about ten words that limit eases towards 1, since a few
+        words may be rare ones. A rejected text still names its nearest language, the first by name in a tie.
 
         A null text or one without a letter is ``und``, scores 0 and is rejected. A model without
         languages calls all other texts ``und`` too, but has no ground to reject them. Texts of any
@@ -78,7 +80,8 @@ class LanguageModel:
         cosines = np.einsum("f,fc->c", weights, self.centroids.take(features, axis=0))
         nearest = cosines.argmax()
         distance = max(0.0, 1 - float(cosines[nearest] / self._best_cosines[len(features) - 1, nearest]))
-        return self.languages[nearest], min(1.0, float(cosines[nearest])), distance, distance > max_distance
+        limit = 1 - (1 - max_distance) * min(1.0, len(features) / _TELLING_FEATURES)
+        return self.languages[nearest], min(1.0, float(cosines[nearest])), distance, distance > limit
 
 
 def ngram_counts(text: str) -> tuple[np.ndarray, np.ndarray]:
