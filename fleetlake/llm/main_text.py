@@ -94,7 +94,8 @@ def _places(page: Page) -> dict[Element, _Place]:
     for element in elements:
         tag, name, around = element.tag, names[element], places[element.parent]
         is_paragraph = not element.inner_blocks and (not name or siblings[element.parent, tag, name] > 1)
-        is_structure = tag in TEXT_STRUCTURE or is_paragraph or tag == "section" and not name
+        is_list_entry = tag == "li" and element.inner_blocks > 1
+        is_structure = tag in TEXT_STRUCTURE and not is_list_entry or is_paragraph or tag == "section" and not name
         is_box = tag == "article" or not (is_structure or around.is_in_article)
         step = (around.path, tag, element.position if is_box and not name else name)
         places[element] = _Place(
@@ -122,7 +123,7 @@ def _furniture(element: Element) -> set[str]:
 
 
 def _article_wrappers(page: Page) -> set[Element]:
-    """Elements around the headline or main part and much of the text, like a form around a whole page."""
+    """Elements that are no furniture whatever they say, such as a form or a column around most of the text."""
     chars, leading = Counter(), set()
     for block in page.blocks:
         chars[block.element] += len(block.text) - block.link_chars
@@ -130,6 +131,7 @@ def _article_wrappers(page: Page) -> set[Element]:
         chars[element.parent] += chars[element]
         if element.tag in ("h1", "main") or element in leading:
             leading |= {element, element.parent}
+    leading |= {element for element in page.elements if element.tag == "form"}
     return {
         element
         for element in leading - {None}

@@ -13,6 +13,7 @@ LINES = ["A headline", prose(1, 60), "A subheading", prose(2, 90), "Short.", "fi
 HEADLINE = f"<h1>{LINES[0]}</h1>"
 BODY = "<p>{}</p><h2>{}</h2><p>{}<p><b>{}<br><ul><li>{}<li>{}</ul><blockquote><p>{}</p></blockquote>".format(*LINES[1:])
 MENU = "<ul>" + "".join(f'<li><a href="/{n}">{prose(n, 3)}</a></li>' for n in range(12)) + "</ul>"
+SOUP = "<p> </p> <li> <td> <tr> <h1> </h2> <div> </div> <b> </b> <svg> </svg> < > & a. <!--".split()
 NOTE = f"<p>{prose('note', 35)}</p>"
 
 
@@ -29,9 +30,11 @@ LAYOUTS = {
     f"{comments('class=comment')}</div>",
     "meaningless names": f"<div class=a1>{MENU}</div><div class=b2>{NOTE}</div><div class=c3>{HEADLINE}{BODY}</div>"
     f"<div class=d4>{comments('class=e5')}</div><div class=f6>{NOTE}</div>",
-    "no names": f"<div>{MENU}</div><div>{NOTE}</div><div>{HEADLINE}{BODY}</div><div>{comments('')}</div><div>{NOTE}</div>",
+    "no names": f"<div>{MENU}</div><div>{NOTE}</div><div>{HEADLINE}{BODY}</div>"
+    f"<div>{comments('')}</div><div>{NOTE}</div>",
     "table": f"<table><tr><td>{MENU}<td>{HEADLINE}{BODY}<td>{NOTE}<tr><td>{prose('foot', 12)}</table>",
     "all in a form": f"<form><div>{MENU}</div><div>{HEADLINE}{BODY}</div><div class=footer>{NOTE}</div></form>",
+    "comments in a list": f"<div>{HEADLINE}{BODY}<ol>{f'<li><div>reader</div>{NOTE}' * 9}</ol></div>",
     "bare": HEADLINE + BODY,
 }
 
@@ -42,8 +45,9 @@ def test_the_article_is_found_whole_and_alone(layout):
     assert main_text(f"{head}<body>{LAYOUTS[layout]}</body></html>").split("\n") == LINES
 
 
-def test_ratios_alone_tell_an_article_without_headline_from_its_surroundings():
-    assert main_text(LAYOUTS["meaningless names"].replace(HEADLINE, "")).split("\n") == LINES[1:]
+@pytest.mark.parametrize("layout", ["meaningless names", "no names", "table", "all in a form"])
+def test_ratios_alone_tell_an_article_without_headline_from_its_surroundings(layout):
+    assert main_text(LAYOUTS[layout].replace(HEADLINE, "")).split("\n") == LINES[1:]
 
 
 def test_a_box_in_the_midst_of_the_article_belongs_to_it_unless_it_holds_links():
@@ -68,7 +72,7 @@ def test_markup_is_read_as_a_browser_shows_it(markup, blocks):
 
 
 @settings(deadline=None)
-@given(st.lists(st.sampled_from("<p> </p> <li> <td> <tr> <h1> </h2> <div> </div> <b> </b> <svg> </svg> < > & a. <!--".split())))
+@given(st.lists(st.sampled_from(SOUP)))
 def test_no_soup_of_tags_fails(tokens):
     assert "<div>" not in main_text("".join(tokens))
 
