@@ -17,7 +17,8 @@ TEXT_STRUCTURE = HEADINGS | set(
     "address blockquote caption dd details dl dt figcaption figure header hgroup hr li ol p pre summary"
     " table tbody tfoot thead tr ul".split()
 )
-BLOCKS = TEXT_STRUCTURE | set("article aside center dialog div fieldset footer form main menu nav section td th".split())
+_BOXES = set("article aside center dialog div fieldset footer form main menu nav section td th".split())
+BLOCKS = TEXT_STRUCTURE | _BOXES
 _VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 _IGNORED = {"html", "head", "body"}
 _UNSEEN = set("audio button canvas datalist label object select svg template video".split())

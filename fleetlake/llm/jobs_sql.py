@@ -16,12 +16,14 @@ WITH texts AS (
 ), passages AS (
     SELECT id, size, unnest(list_transform(
         generate_series(1, len(words) - size + 1),
-        lambda first: {'first': first, 'phrase': array_to_string(words[first:first + size - 1], ' ')}), recursive := true)
+        lambda first: {'first': first, 'phrase': array_to_string(words[first:first + size - 1], ' ')}
+    ), recursive := true)
     FROM worded, (SELECT DISTINCT size FROM windows) WHERE kind = 'document'
 ), hits AS (
     SELECT id, count(DISTINCT place) AS n_hit, count(DISTINCT item_id) AS n_items,
            string_agg(DISTINCT item_id, ',' ORDER BY item_id) AS items
-    FROM (SELECT id, item_id, unnest(range(first, first + size)) AS place FROM passages JOIN windows USING (size, phrase))
+    FROM (SELECT id, item_id, unnest(range(first, first + size)) AS place
+          FROM passages JOIN windows USING (size, phrase))
     GROUP BY id
 )
 SELECT id AS doc_id, len(words) AS n_words, coalesce(n_hit, 0) AS n_hit, coalesce(n_items, 0) AS n_items,

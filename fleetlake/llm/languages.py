@@ -155,7 +155,8 @@ def _fit_centroids(picked: DataFrame, idf: np.ndarray, clusters: int) -> pa.Tabl
     """The ``centroid`` rows of every ``lang``, in order."""
 
     def fitted(rows: pa.Table) -> pa.Table:
-        centroids = _spherical_kmeans([unit_vector(text.as_py(), idf) for text in rows.sort_by("number")["text"]], clusters)
+        vectors = [unit_vector(text.as_py(), idf) for text in rows.sort_by("number")["text"]]
+        centroids = _spherical_kmeans(vectors, clusters)
         numbers = np.arange(len(centroids))
         return pa.table({"lang": rows["lang"].take(numbers), "number": numbers, "centroid": list(centroids)})
 

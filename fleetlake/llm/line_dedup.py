@@ -183,8 +183,9 @@ def _grouped(suspects: DataFrame, likeness: Likeness) -> DataFrame:
         return grouped
 
     own_visit = F.pmod(F.hash("line"), "visits").alias("visit")
-    as_host = F.transform(F.sequence(F.lit(0), F.col("visits") - 1), lambda visit: F.struct("part", visit.alias("visit")))
-    as_guest = F.transform(F.sequence(F.lit(0), F.col("parts") - 1), lambda part: F.struct(part.alias("part"), own_visit))
+    all_visits, all_parts = (F.sequence(F.lit(0), F.col(total) - 1) for total in ("visits", "parts"))
+    as_host = F.transform(all_visits, lambda visit: F.struct("part", visit.alias("visit")))
+    as_guest = F.transform(all_parts, lambda part: F.struct(part.alias("part"), own_visit))
     tiles = F.when(F.col("group") == F.col("largest"), as_host).otherwise(F.concat(as_host, as_guest))
     across_parts = (
         look_up(crowd, divided, ["bucket"], divided_count)

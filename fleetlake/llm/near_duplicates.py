@@ -24,6 +24,7 @@ from fleetlake.workspace import materialize, materialize_and_count
 
 HASH_SEED = 42
 
+_FINGERPRINTED = "id_order LONG, text_hash LONG, doc_id LONG, fingerprint LONG"
 _SLICE_BYTES = 1 << 20
 
 
@@ -68,7 +69,7 @@ def _with_groups(docs: DataFrame, shingle_words: int, max_bits: int, segments: i
             yield batch.drop_columns("text").append_column("fingerprint", pa.array(fingerprints.view(np.int64)))
 
     texts = docs.select(*document_key(), id_column(), text_column())
-    members = materialize(texts.mapInArrow(fingerprinted, "id_order LONG, text_hash LONG, doc_id LONG, fingerprint LONG"))
+    members = materialize(texts.mapInArrow(fingerprinted, _FINGERPRINTED))
     distinct = materialize(members.select("fingerprint").distinct())
     return with_components(members, "fingerprint", hamming_links(distinct, max_bits, segments))
 

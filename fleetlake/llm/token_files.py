@@ -35,6 +35,7 @@ _LARGE_ROWS = {
     "parquet.page.size.row.check.min": "1",
     "parquet.page.size.row.check.max": "1",
 }
+_HEADER = ("shard", "start", "doc_ids", "lengths")
 _PLAIN_FRAME = (
     "shard INT, start LONG, size LONG, doc_ids ARRAY<LONG>, lengths ARRAY<LONG>, ids BINARY,"
     " distinct_ids ARRAY<LONG>, counts ARRAY<LONG>"
@@ -75,8 +76,8 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
             lengths, *index = (frame[name].values.to_numpy() for name in ("lengths", "checkpoints", "checksums"))
             bounds = bounds_of(lengths)
             ids = coder().decode(rans.Blocks(frame["payload"].as_py(), *index), bounds[-1])
-            starts = frame["start"].as_py() + bounds[:-1]
-            yield pa.record_batch({"doc_id": frame["doc_ids"].values, "start": starts, "ids": binary_values(ids, bounds)})
+            doc_ids, starts = frame["doc_ids"].values, frame["start"].as_py() + bounds[:-1]
+            yield pa.record_batch({"doc_id": doc_ids, "start": starts, "ids": binary_values(ids, bounds)})
 
     frames = spark.read.schema(_CODED_FRAME).parquet(f"{path}/frames")
     return frames.mapInArrow(documents, "doc_id LONG, start LONG, ids BINARY")
@@ -141,7 +142,7 @@ def _coded_frames(frames: DataFrame, table: pa.Table) -> DataFrame:
         for frame in (batch.slice(row, 1) for batch in batches for row in range(batch.num_rows)):
             plain, size = frame["ids"][0].as_buffer(), frame["size"][0].as_py()
             blocks = coder().encode(np.frombuffer(plain, f"<u{plain.size // size}"))
-            header = frame.drop_columns(["ids", "size"])
-            yield pa.record_batch([*header.columns, *([part] for part in blocks)], [*header.column_names, *blocks._fields])
+            header = {name: frame[name] for name in _HEADER}
+            yield pa.record_batch(header | {name: [part] for name, part in blocks._asdict().items()})
 
-    return frames.select("shard", "start", "doc_ids", "lengths", "ids", "size").mapInArrow(coded, _CODED_FRAME)
+    return frames.select(*_HEADER, "ids", "size").mapInArrow(coded, _CODED_FRAME)

@@ -29,7 +29,8 @@ def test_chunks_end_where_the_rolling_hash_says(text):
 
 def test_an_insertion_changes_only_the_chunks_around_it():
     text = prose(1, 2_000).encode()
-    before, after = (set(Chunking().chunks(each)[1]) for each in (text, b"x" + text[:7_000] + b"inserted" + text[7_000:]))
+    changed = b"x" + text[:7_000] + b"inserted" + text[7_000:]
+    before, after = (set(Chunking().chunks(each)[1]) for each in (text, changed))
     assert len(before) > 300 and len(before - after) <= 5
 
 
@@ -37,8 +38,9 @@ def test_later_copies_of_a_passage_go_and_all_else_stays(spark):
     passages = [prose(f"shared {n}", 51, language) for n in range(20) for language in ("north", "east")]
     unspaced = prose("unspaced", 80, "east").replace(" ", "")
     texts = [f"{prose(n, 20 + n % 7)} {passage} {prose(-1 - n, 20)}" for n, passage in enumerate(3 * passages)]
-    texts += [prose("clean", 500), unspaced, f"文字{unspaced}文字", f"{prose('own', 60)} and again {prose('own', 60)}", texts[0]]
-    result = {doc_id: rest for doc_id, *rest in rows_of(remove_repeated_passages(documents(spark, [*enumerate(texts)])))}
+    texts += [prose("clean", 500), unspaced, f"文字{unspaced}文字", " and again ".join(2 * [prose("own", 60)]), texts[0]]
+    shortened = remove_repeated_passages(documents(spark, [*enumerate(texts)]))
+    result = {doc_id: rest for doc_id, *rest in rows_of(shortened)}
 
     for doc_id, (kept, spans) in result.items():
         cuts = [0, *(span[side] for span in spans for side in ("start", "end")), len(texts[doc_id])]

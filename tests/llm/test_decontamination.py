@@ -21,7 +21,8 @@ ITEMS += [(10, ITEMS[2][1]), ITEMS[0], (None, prose("nameless", 12)), (11, None)
 
 
 def words_of(text: str | None) -> list[str]:
-    return re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", re.sub("[A-Z]", lambda capital: capital[0].lower(), text or ""))
+    lowered = re.sub("[A-Z]", lambda capital: capital[0].lower(), text or "")
+    return re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", lowered)
 
 
 def plain_match(text: str | None) -> tuple[int, list[int], list[str]]:
@@ -65,7 +66,8 @@ def test_most_of_a_clean_text_is_skipped():
 @pytest.mark.parametrize("table_bytes", [TABLE_BYTES, 1_500])
 def test_hits_match_a_plain_search_in_one_table_or_several(spark, table_bytes):
     texts = [f"{prose(n, 9)} {item} {prose(-n, 3)}" for n, (_, item) in enumerate(ITEMS)]
-    texts += [ITEMS[0][1].upper().replace(" ", " -\n"), " ".join(ITEMS[0][1].split()[5:14]), "école naïve", " ".join(texts)]
+    texts += [ITEMS[0][1].upper().replace(" ", " -\n"), " ".join(ITEMS[0][1].split()[5:14]), "école naïve"]
+    texts.append(" ".join(texts))
     rows = [*enumerate(texts), (0, texts[0]), (None, texts[1]), *odd_rows()]
     docs, benchmark = documents(spark, rows), frame(spark, ITEMS, "item_id LONG, text STRING")
 

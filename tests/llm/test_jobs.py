@@ -25,7 +25,8 @@ def checksum(ids: list[int]) -> int:
 
 @pytest.fixture(scope="module")
 def sample_ids(sample_dir):
-    return {doc_id: token_ids(text) for doc_id, text in ask("SELECT doc_id, text FROM documents ORDER BY 1", sample_dir)}
+    texts = ask("SELECT doc_id, text FROM documents ORDER BY doc_id", sample_dir)
+    return {doc_id: token_ids(text) for doc_id, text in texts}
 
 
 def test_articles_are_what_the_sample_pages_mark_as_such(spark, sample_dir):
@@ -72,7 +73,8 @@ def test_held_out_languages_are_right_and_hardly_any_is_rejected(spark, sample_d
     labels = dict(ask("SELECT doc_id, lang FROM documents", sample_dir))
     held_out = [row for row in dicts_of(jobs.language_id(spark, sample_dir)) if row["held_out"]]
     assert {row["doc_id"] for row in held_out} == {n for n in labels if zlib.crc32(str(n).encode()) % 4 == 2}
-    assert sum(row["lang_pred"] == labels[row["doc_id"]] and not row["rejected"] for row in held_out) > 0.95 * len(held_out)
+    right = [row for row in held_out if row["lang_pred"] == labels[row["doc_id"]] and not row["rejected"]]
+    assert len(right) > 0.95 * len(held_out)
 
 
 def test_quality_matches_its_sql_and_its_labels(spark, sample_dir):

@@ -42,9 +42,8 @@ def test_unseen_texts_of_any_length_get_their_language(spark, model):
 
 
 def test_unknown_scripts_are_rejected_and_texts_without_letters_are_undetermined(spark, model):
-    *foreign, null, empty, digits = predictions(
-        spark, model, ["καλημέρα κόσμε, τι κάνεις σήμερα", "今日は良い天気ですね", "xkcd vwvw zzkp fxwv kpxz", None, "", "12 + 3 😀"]
-    )
+    unknown = ["καλημέρα κόσμε, τι κάνεις σήμερα", "今日は良い天気ですね", "xkcd vwvw zzkp fxwv kpxz"]
+    *foreign, null, empty, digits = predictions(spark, model, [*unknown, None, "", "12 + 3 😀"])
     assert all(predicted["rejected"] and predicted["lang"] in model.languages for predicted in foreign)
     assert null == empty == digits == {"lang": "und", "score": 0.0, "distance": 1.0, "rejected": True}
 

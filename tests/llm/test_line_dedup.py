@@ -57,7 +57,8 @@ def test_similarity_is_exact_at_its_threshold_for_long_lines():
         left = prose(seed, 60)
         right = reworded(left, draw, seed + 1)
         distance, longer = edit_distance(left, right), max(len(left), len(right))
-        assert are_similar(left, right, 1 - distance / longer) and not are_similar(left, right, 1 - (distance - 1) / longer)
+        assert are_similar(left, right, 1 - distance / longer)
+        assert not are_similar(left, right, 1 - (distance - 1) / longer)
 
 
 @settings(deadline=None)

@@ -50,7 +50,8 @@ def test_links_connect_what_all_pairs_connect_also_in_crowded_buckets(spark, max
     draw = random.Random(segments)
     made = [draw.getrandbits(64) for _ in range(8)]
     for _ in range(400):
-        made.append(draw.choice([made[0], draw.choice(made)]) ^ sum(1 << bit for bit in draw.sample(range(64), draw.randint(1, 5))))
+        parent = draw.choice([made[0], draw.choice(made)])
+        made.append(parent ^ sum(1 << bit for bit in draw.sample(range(64), draw.randint(1, 5))))
     prints = sorted(set(map(signed, made)))
     with temporary_settings(spark, {BLOCK_ROWS.key: "8"}):
         links = rows_of(hamming_links(frame(spark, list(zip(prints)), "fingerprint LONG"), max_bits, segments))
@@ -63,10 +64,8 @@ def test_groups_and_survivors_match_all_pairs_with_odd_rows(spark):
     rows += [(40, rows[0][1].upper().replace(" ", "\t\n")), (None, rows[1][1]), *odd_rows()]
     prints = [fingerprint(text) for _, text in rows]
     groups = groups_of(prints, (pair for pair in combinations(prints, 2) if distance(*pair) <= 3))
-    least = {
-        group: min((doc_id for (doc_id, _), own in zip(rows, prints) if own in group and doc_id is not None), default=None)
-        for group in groups.values()
-    }
+    named = [(doc_id, own) for (doc_id, _), own in zip(rows, prints) if doc_id is not None]
+    least = {group: min((doc_id for doc_id, own in named if own in group), default=None) for group in groups.values()}
     docs = documents(spark, rows)
     assert any(len(group) > 1 for group in least)
     assert_same_rows(near_duplicate_groups(docs), [(row[0], own, least[groups[own]]) for row, own in zip(rows, prints)])

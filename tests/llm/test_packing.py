@@ -16,13 +16,10 @@ from tests.llm.building import documents, odd_rows, prose, token_ids, unpacked
 
 @cache
 def fewest_bins(items: tuple[int, ...], capacity: int, room: int = 0) -> int:
-    return min(
-        (
-            (item > room) + fewest_bins(items[:n] + items[n + 1 :], capacity, (room if item <= room else capacity) - item)
-            for n, item in enumerate(items)
-        ),
-        default=0,
-    )
+    def starting_with(item: int, rest: tuple[int, ...]) -> int:
+        return (item > room) + fewest_bins(rest, capacity, (room if item <= room else capacity) - item)
+
+    return min((starting_with(item, items[:n] + items[n + 1 :]) for n, item in enumerate(items)), default=0)
 
 
 def items_of(packing: Counter) -> Counter:

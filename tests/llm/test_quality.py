@@ -58,7 +58,7 @@ def test_learnt_rules_reject_unseen_junk_without_python_or_shuffle(spark):
     labels = [*((seed, int(seed % 5 > 1)) for seed in range(150)), (0, 1), (None, 0), (151, None), (921, 1), (5_000, 0)]
     judged = judge_quality(docs, learn_quality_rules(docs, frame(spark, labels, LABELS), max_examples=100))
     assert not re.search("Python|Arrow|Exchange", plan_of(judged))
-    assert_same_rows(judged.filter("doc_id < 300").select("doc_id", "kept"), [(seed, seed % 5 > 1) for seed in range(300)])
+    assert_same_rows(judged.filter("doc_id < 300").select("doc_id", "kept"), [(n, n % 5 > 1) for n in range(300)])
 
 
 def test_the_first_rule_that_holds_is_named(spark):

@@ -40,8 +40,9 @@ def counted_by_characters(text: str, lengths: list[int], rule: str, vocabulary:
     owners = [section for section, (start, end) in enumerate(pairwise(cuts)) for _ in range(start, end)]
     tokens = [owners[start:end] for start, end in tokenizer(vocabulary).encode(text, add_special_tokens=False).offsets]
     deciding = [token[{"first": 0, "middle": (len(token) - 1) // 2, "last": -1}[rule]] for token in tokens]
+    crossing = [token for token in tokens if len(set(token)) > 1]
     return [
-        (section, start, end, deciding.count(section), sum(section in token and len(set(token)) > 1 for token in tokens))
+        (section, start, end, deciding.count(section), sum(section in token for token in crossing))
         for section, (start, end) in enumerate(pairwise(cuts))
     ]
 
@@ -58,7 +59,7 @@ def test_crossing_tokens_follow_the_rule(spark, rule, vocabulary):
     docs = documents(spark, rows, "doc_id LONG, text STRING, lengths ARRAY<INT>")
     assert_same_rows(
         count_section_tokens(docs, sections, vocabulary_path(vocabulary), rule).drop("name"),
-        [(n, *counts) for n, text, lengths in rows for counts in counted_by_characters(text, lengths, rule, vocabulary)],
+        [(n, *counts) for n, *parts in rows for counts in counted_by_characters(*parts, rule, vocabulary)],
     )
 
 
