@@ -51,11 +51,12 @@ def parse_object(text: Column, schema: StructType, zone: str = "UTC") -> Column:
     Names match by exact case and unknown ones are ignored. A missing or mistyped field is null and
     spares the others. Times are read by ``event_time``.
     """
-    as_sent = {field.name: VariantType() if field.dataType == TIME else field.dataType for field in schema}
+    times = [field.name for field in schema if field.dataType == TIME]
+    as_sent = {field.name: field.dataType for field in schema} | dict.fromkeys(times, VariantType())
 
     def typed(sent: Column) -> Column:
-        values = (event_time(sent[field.name], zone) if field.dataType == TIME else sent[field.name] for field in schema)
-        return F.when(sent.isNotNull(), F.struct(*(value.alias(name) for value, name in zip(values, as_sent))))
+        values = {name: sent[name] for name in schema.names} | {name: event_time(sent[name], zone) for name in times}
+        return F.when(sent.isNotNull(), F.struct(*(value.alias(name) for name, value in values.items())))
 
     return let(_only_object(text, schema_of(**as_sent, **{_END_MARK: BooleanType()})), typed)
 

@@ -67,7 +67,8 @@ def _with_lanes(points: DataFrame) -> DataFrame:
         .groupBy("node")
         .agg(F.min(F.struct("cost", "near_model")).near_model.alias("lane"))
     )
-    return points.join(borrowed, "node", "left").withColumn("lane", F.xxhash64(F.coalesce("model", "lane"))).drop("model")
+    lane = F.xxhash64(F.coalesce("model", "lane"))
+    return points.join(borrowed, "node", "left").withColumn("lane", lane).drop("model")
 
 
 def _cheapest_first(offers: DataFrame) -> DataFrame:

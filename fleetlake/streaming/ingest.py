@@ -47,8 +47,9 @@ def _keep_layout(lake: Lake, feed: Feed, by_day: bool) -> None:
     record, wanted = f"{lake.checkpoint(feed.table)}/layout", "by day" if by_day else "flat"
     layout = files.read_text(lake.spark, record)
     if not layout:
-        has_landed = files.exists(lake.spark, lake.data(feed.table))
-        layout = wanted if not has_landed else "by day" if files.subfolders(lake.spark, lake.data(feed.table)) else "flat"
+        layout = wanted
+        if files.exists(lake.spark, lake.data(feed.table)):
+            layout = "by day" if files.subfolders(lake.spark, lake.data(feed.table)) else "flat"
         files.write_text(lake.spark, record, layout)
     if layout != wanted:
         raise ValueError(f"{lake.data(feed.table)} is landed {layout}, so it cannot go on {wanted}. Use another lake.")

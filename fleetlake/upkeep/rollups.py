@@ -67,5 +67,6 @@ class DailySpeeds:
         corrected = materialize(_figures(self.readings.read(days)).join(old, _KEY, "left"))
         stale = corrected.filter(~F.col("readings").eqNullSafe(F.col("old.readings"))).select("day").distinct()
         if stale_days := [day for (day,) in stale.collect()]:
-            self.figures.replace(corrected.filter(F.col("day").isin(stale_days)).withColumn("change", change).drop("old"))
+            renewed = corrected.filter(F.col("day").isin(stale_days))
+            self.figures.replace(renewed.withColumn("change", change).drop("old"))
         return self.figures.read()

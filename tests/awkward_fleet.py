@@ -89,7 +89,7 @@ def _ticks(draw: random.Random) -> list[dict]:
     ticks = [tick for drive in drives for tick in _drive(draw, *drive)]
     ticks.append(ticks[0] | {"timestamp": datetime(1980, 1, 6, tzinfo=UTC)})
     ticks.append(ticks[0] | {"deviceId": "seen-once"})
-    crash = {"type": "Accident", "status": "Active", "speed": 12.5, "location": f"[{DESTINATION.lat},{DESTINATION.lon}]"}
+    crash = {"type": "Accident", "status": "Active", "speed": 12.5, "location": "[{},{}]".format(*DESTINATION)}
     for device, seconds in product(("reset", "also-reset"), (-86_400, -30, 0)):
         ticks.append(ticks[0] | crash | {"deviceId": device, "timestamp": datetime.fromtimestamp(seconds, UTC)})
     return ticks

@@ -47,7 +47,7 @@ def test_vehicles_of_one_id_and_model_keep_their_own_tracks(spark):
             for step in steps
         ]
 
-    rows = [*drive(-117.0, 0, "Van"), *drive(-117.01, 5, "Van"), *drive(-117.005, 11, "Bus"), tick("other", 0, 33.0, 0.0)]
+    rows = [*drive(-117.0, 0, "Van"), *drive(-117.01, 5, "Van"), *drive(-117.005, 11, "Bus"), tick("b", 0, 33.0, 0.0)]
     tracks = vehicle_tracks(records(spark, VEHICLE, [*rows, rows[0], {}]))
     sizes = rows_of(tracks.groupBy("track", "lon").count())
     assert sorted(size for *_, size in sizes) == [1, 18, 18, 18] and len({track for track, *_ in sizes}) == 4

@@ -98,7 +98,8 @@ def test_a_clock_far_ahead_need_not_make_all_others_late(spark, run_on, lake):
 def test_a_session_closes_in_the_microsecond_after_its_limit(spark, tmp_path, job):
     times = {"over": 0.0004, "on the limit": 0.000401, "newest": 300.000401}
     rows = [tick(device, seconds, 1.0, 1.0, speed=9.0) for device, seconds in times.items()]
-    data_dir = write_tables(tmp_path / job.__name__, {VEHICLE: rows}, {VEHICLE: [payload(VEHICLE, row) for row in rows]})
+    sent = [payload(VEHICLE, row) for row in rows]
+    data_dir = write_tables(tmp_path / job.__name__, {VEHICLE: rows}, {VEHICLE: sent})
     assert rows_of(job(spark, data_dir).select("deviceId")) == [("over",)]
 
 

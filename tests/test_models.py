@@ -156,7 +156,9 @@ def test_later_truth_never_reaches_a_prediction(spark, awkward_dir, tmp_path, jo
 
 
 @pytest.mark.overlapped
-@pytest.mark.parametrize(("job", "truth"), [(learning.traffic_forecast, "vehicles"), (learning.trip_duration_model, "minutes")])
+@pytest.mark.parametrize(
+    ("job", "truth"), [(learning.traffic_forecast, "vehicles"), (learning.trip_duration_model, "minutes")]
+)
 def test_later_trips_never_reach_a_prediction(spark, tmp_path, job, truth):
     def result(later_tick_s: int) -> DataFrame:
         rows = [

@@ -15,10 +15,8 @@ from tests.comparing import dicts_of, plan_of, rows_of
 
 NOT_OBJECTS = [None, b"", b"junk", b"7", b"null", b'[{"id": "a"}]', b'{"id": "a"', b'{"id": "a"} x', b'{"id": "\xff"}']
 _SOUND = b'{"id": "a", "deviceId": "b", "timestamp": 1}'
-NOT_OBJECTS += [
-    _SOUND + tail
-    for tail in (b',"x":1', b',"intact":true} junk', b',"payload":' + _SOUND, b"," + _SOUND, b",{}]", b"]", b",", _SOUND)
-]
+_TAILS = [b',"x":1', b',"intact":true} junk', b',"payload":' + _SOUND, b"," + _SOUND, b",{}]", b"]", b",", _SOUND]
+NOT_OBJECTS += [_SOUND + tail for tail in _TAILS]
 
 
 def sent(spark, feed, *objects):
@@ -43,7 +41,8 @@ def test_the_audit_calls_mistyped_exactly_what_the_ingest_loses(spark, awkward_d
     lost = {name: sum(row[name] is None for row in landed[2:]) for name in names}
     assert dict(rows_of(audit_fields({VEHICLE: topic}).filter("issue = 'mistyped'").select("field", "n"))) == lost
     assert lost == {"timestamp": 9, "speed": 7, "year": 11}
-    assert plan_of(audit_fields({GPS: spark.read.parquet(f"{awkward_dir}/gps_messages.parquet")})).count("from_json") == 1
+    stored_topic = spark.read.parquet(f"{awkward_dir}/gps_messages.parquet")
+    assert plan_of(audit_fields({GPS: stored_topic})).count("from_json") == 1
 
 
 def test_a_mistyped_field_spares_the_others(spark):
