@@ -72,6 +72,7 @@ def remove_repeated_passages(docs: DataFrame, min_bytes: int = 120, chunking: Ch
 
     A passage is a run of repeated chunks that is at least ``min_bytes`` long; shorter runs are
     ordinary phrases and stay. No chunk is that long, so a lone collision of digests removes nothing.
+    The chunks of a run need not have stood together before, so a larger corpus calls for a larger value.
 
     Returns ``doc_id``, the remaining ``text`` and the ``removed_spans``, as ``start`` and ``end`` in
     code points of the original, once for every row. A null text counts as empty and stays so. Texts

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetlake.llm.chunk_dedup import remove_repeated_passages
+from fleetlake.llm.corpus import read_table
 from fleetlake.llm.decontamination import find_contamination
 from fleetlake.llm.languages import learn_languages
 from fleetlake.llm.line_dedup import remove_repeated_lines
@@ -18,7 +19,6 @@ from fleetlake.llm.quality import judge_quality, learn_quality_rules
 from fleetlake.llm.token_counts import count_section_tokens, line_sections
 from fleetlake.llm.token_files import read_token_files, write_token_files
 from fleetlake.llm.tokenizing import ID_TYPE, vocabulary_path
-from fleetlake.sources.tables import table_path
 from fleetlake.workspace import fresh_folder
 
 SEQUENCE_TOKENS = 1024
@@ -26,11 +26,6 @@ SEQUENCE_TOKENS = 1024
 FILE_END_ID, SEQUENCE_END_ID = 0, 2
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """The Parquet table ``name`` in the folder."""
-    return spark.read.parquet(table_path(spark, data_dir, name))
-
-
 def substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document without the passages that the corpus has had before, and what was cut from it."""
     removed = F.aggregate("removed_spans", F.lit(0).cast("long"), lambda total, span: total + span.end - span.start)

@@ -10,6 +10,7 @@ import pytest
 
 import corpus_pipeline
 from fleetlake.llm import jobs, jobs_sql
+from fleetlake.llm.__main__ import main
 from fleetlake.workspace import materialize
 from tests.comparing import ask, assert_matches_sql, assert_same_rows, dicts_of, rows_of
 from tests.llm.building import CLASHING, documents, odd_rows, prose, token_ids, tokenizer, unpacked
@@ -63,6 +64,12 @@ def test_packing_comes_close_to_the_fewest_sequences(spark, sample_dir, sample_i
         assert piece["ids_crc32"] == checksum([*sample_ids[piece["doc_id"]], 2][piece["start"] :][: piece["length"]])
 
 
+def test_the_command_line_stores_token_counts_that_add_up(spark, sample_dir, sample_ids, tmp_path):
+    main(["token_counts", sample_dir, str(tmp_path / "counts")], spark)
+    totals = spark.read.parquet(str(tmp_path / "counts")).groupBy("doc_id").sum("n_tokens")
+    assert_same_rows(totals, [(doc_id, len(ids)) for doc_id, ids in sample_ids.items()])
+
+
 def test_decontamination_matches_its_sql(spark, sample_dir):
     assert assert_matches_sql(
         jobs.benchmark_decontamination(spark, sample_dir), jobs_sql.BENCHMARK_DECONTAMINATION, sample_dir
@@ -85,6 +92,29 @@ def test_quality_matches_its_sql_and_its_labels(spark, sample_dir):
     assert sum(agreed) > 0.98 * len(agreed)
 
 
+@pytest.mark.overlapped
+@pytest.mark.parametrize(
+    "job",
+    [
+        jobs.substring_dedup,
+        jobs.simhash_near_dedup,
+        jobs.token_output,
+        jobs.line_dedup,
+        jobs.best_fit_packing,
+        jobs.token_counts,
+        jobs.benchmark_decontamination,
+        jobs.language_id,
+        jobs.quality_rules,
+    ],
+)
+def test_tables_of_nothing_but_nulls_give_one_row_for_each(spark, tmp_path, job):
+    folder = tmp_path / job.__name__
+    tables = {"documents": SCHEMA, "benchmark": "item_id LONG, text STRING", "labels": "doc_id LONG, quality INT"}
+    for name, schema in tables.items():
+        documents(spark, [(), ()], schema).write.parquet(str(folder / f"{name}.parquet"))
+    assert [row[0] for row in rows_of(job(spark, str(folder)))] == [None, None]
+
+
 def test_each_stage_acts_on_what_was_planted_for_it(spark, tmp_path):
     leak, footer, story = prose("leak", 12), prose("footer", 9), prose("story", 300)
     pq.write_table(pa.table({"item_id": [1], "text": [leak]}), tmp_path / "benchmark.parquet")
