@@ -20,6 +20,8 @@ _ISO_TIME = (
     r'(?<zone>Z|[-+]\d\d(?::?\d\d)?)?)?"\z'
 )
 _SPELT_OUT = "${year}-${month}-${day} <${hour}>:<${minute}>:<${second}>.<${part}> (${zone})"
+# The shape that nearly all messages have, which needs no rewriting.
+_USUAL_TIME = r"^2\d{3}-\d\d-\d\dT\d\d:\d\d:\d\d(?:\.\d+)?\z"
 # No sender can know this name, so none can forge the end of the array that its payload is read in.
 _END_MARK = uuid.uuid4().hex
 # The years 1 to 9999 in epoch seconds. Epoch milliseconds, sent by mistake, lie far beyond.
@@ -73,7 +75,9 @@ def event_time(sent: Column, zone: str = "UTC") -> Column:
     time = F.when(kind == "STRING", spelt_out.try_cast(TIME)).when(
         (kind == "BIGINT") & seconds.between(*_CALENDAR_S), F.timestamp_seconds(seconds)
     )
-    return let(time, lambda instant: F.when(F.unix_seconds(instant).between(*_CALENDAR_S), instant))
+    any_time = let(time, lambda instant: F.when(F.unix_seconds(instant).between(*_CALENDAR_S), instant))
+    text = sent.try_cast(TEXT)
+    return F.when(text.rlike(_USUAL_TIME), F.concat(text, F.lit(f" {zone}")).try_cast(TIME)).otherwise(any_time)
 
 
 def decode(messages: DataFrame, schema: StructType, keep: Sequence[Column | str] = (), zone: str = "UTC") -> DataFrame:
