@@ -1,7 +1,7 @@
 """The normal form of a line, and its SimHash fingerprint.
 
 A line's features are its distinct stretches of eight bytes that begin a word or carry a long one on.
-The fingerprint is made of 32-bit blocks. As in a sparse random projection, only a random half of
+The fingerprint is made of 32-bit blocks. As in a sparse random projection, only a random quarter of
 the features votes on each block, which gives an edit a fair chance to leave a whole block as it was.
 """
 
@@ -19,7 +19,9 @@ _MARKS_TO_SPACES = bytes(value if value > 0x7F or chr(value).isalnum() else _SPA
 # From here on, UTF-8 holds the scripts that are written without spaces. Each such character begins a word.
 _WIDE_LEAD = 0xE0
 _FEATURE_BYTES, _FEATURE_BITS = 8, 40
-# With fewer voters than this, unrelated lines would share a block, so then all features vote.
+# Each feature draws a lot from 0 to 255. These last lots admit a half and a quarter of the features.
+_SPARSE_LOTS = (127, 63)
+# With fewer voters than this, unrelated lines would share a block, so then a larger share votes.
 _QUORUM = 4
 
 
@@ -45,12 +47,12 @@ def fingerprints(lines: pa.Array, blocks: int, max_digit_share: float) -> np.nda
     result = np.empty((len(lines), blocks), dtype=np.uint32)
     for block in range(blocks):
         hashes = _mixed(features + np.uint64((block + 1) << _FEATURE_BITS))
-        votes = hashes.view(np.int64) < 0
-        voters = np.add.reduceat(votes, firsts, dtype=np.int64)
-        votes |= np.repeat(voters < _QUORUM, totals)
-        result[:, block] = majority_bits(
-            hashes.astype(np.uint32).compress(votes), np.where(voters < _QUORUM, totals, voters)
-        )
+        lots = (hashes >> 56).astype(np.uint8)
+        voters, last_lot = totals, np.full(len(lines), 255, dtype=np.uint8)
+        for lot in _SPARSE_LOTS:
+            fewer = np.add.reduceat(lots <= lot, firsts, dtype=np.int64)
+            voters, last_lot = np.where(fewer < _QUORUM, voters, fewer), np.where(fewer < _QUORUM, last_lot, lot)
+        result[:, block] = majority_bits(hashes.astype(np.uint32).compress(lots <= np.repeat(last_lot, totals)), voters)
     return result
 
 

@@ -67,13 +67,13 @@ def test_normal_forms_ignore_case_spacing_and_punctuation(lines):
     assert normalised(pa.array(lines, pa.string())).to_pylist() == list(map(normal_form, lines))
 
 
-@pytest.mark.parametrize("words", [12, 40, 200])
-def test_a_changed_word_often_and_a_changed_number_always_leaves_lines_in_one_bucket(words):
+@pytest.mark.parametrize(("words", "recall"), [(12, 0.55), (40, 0.85), (200, 0.95)])
+def test_a_changed_word_often_and_a_changed_number_always_leaves_lines_in_one_bucket(words, recall):
     def of(lines):
         return fingerprints(normalised(pa.array(lines)), Likeness().blocks, 0.2)
 
     draw, lines = random.Random(words), [f"{prose(seed, words)} 2019" for seed in range(200)]
-    assert meet(of(lines), of([reworded(line, draw) for line in lines])).mean() > 0.4
+    assert meet(of(lines), of([reworded(line, draw) for line in lines])).mean() > recall
     assert meet(of(lines), of([line.replace("2019", "2024") for line in lines])).all()
     assert not meet(of(lines[1:]), of(lines[:-1])).any()
     assert (of(lines[::-1])[::-1] == of(lines)).all()

@@ -1,12 +1,14 @@
 """Articles in several page layouts. All pages are made up."""
 
+import re
+
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from fleetlake.llm.html_blocks import Page
 from fleetlake.llm.main_text import extract_main_text, main_text
-from tests.comparing import assert_same_rows, plan_of, rows_of
+from tests.comparing import ask, assert_same_rows, plan_of, rows_of
 from tests.llm.building import documents, prose
 
 LINES = ["A headline", prose(1, 60), "A subheading", prose(2, 90), "Short.", "first item", "second item", prose(3, 40)]
@@ -50,6 +52,12 @@ def test_ratios_alone_tell_an_article_without_headline_from_its_surroundings(lay
     assert main_text(LAYOUTS[layout].replace(HEADLINE, "")).split("\n") == LINES[1:]
 
 
+def test_ratios_alone_find_the_sample_articles_when_no_tag_or_name_gives_them_away(sample_dir):
+    pages = [page for (page,) in ask("SELECT html FROM pages", sample_dir)]
+    anonymous = (re.sub("<(/?)(?:article|div|footer|nav)[^>]*>", r"<\1div>", page) for page in pages)
+    assert sum(main_text(page) == main_text(other) for page, other in zip(pages, anonymous)) > 0.97 * len(pages)
+
+
 def test_a_box_in_the_midst_of_the_article_belongs_to_it_unless_it_holds_links():
     page = f"<div class=a>{BODY}<div class=b><pre>x = 1</pre></div><div class=c>{MENU}</div>{BODY}</div>"
     assert main_text(page).split("\n") == [*LINES[1:], "x = 1", *LINES[1:]]
