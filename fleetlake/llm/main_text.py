@@ -38,9 +38,11 @@ _FURNITURE_WORDS = set(
 )
 # Classes such as "has-sidebar" and "tag-social" tell something about an element, but not what it is.
 _DESCRIBING_CLASS = re.compile(r"\b(?:category|has|no|tag|with|without)[-_]\S*")
+_MAIN_NAME = re.compile(r"(?:article|entry|post|story)(?![a-z])")
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 _PUNCTUATION = re.compile(r"[.,;:!?،।、。！，？]")
-_HEADLINE_WEIGHT = 4
+# A box that holds or follows a headline counts for more, and all the more if it is marked as an article.
+_HEADLINE_WEIGHT, _ARTICLE_WEIGHT = 4, 16
 
 
 def extract_main_text(pages: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
@@ -102,7 +104,7 @@ def _places(page: Page) -> dict[Element, _Place]:
             paths.setdefault(step, len(paths) + 1),
             element if is_box else around.box,
             around.is_in_article or tag == "article",
-            around.is_in_main or tag == "main",
+            around.is_in_main or tag == "main" or bool(_MAIN_NAME.match(name)),
             around.furniture if element in wrappers else around.furniture | _furniture(element),
         )
     return places
@@ -171,7 +173,7 @@ def _path_scores(blocks: list[Block], places: dict[Element, _Place]) -> dict[int
         by_path[place.path].add(number, block, punctuation, place.box)
         pooled.add(number, block, punctuation, place.box)
         if any(near.element.tag == "h1" for near in blocks[max(number - 1, 0) : number + 1]):
-            pooled.weight = _HEADLINE_WEIGHT
+            pooled.weight = _ARTICLE_WEIGHT if place.box.tag == "article" else _HEADLINE_WEIGHT
 
     scores = {}
     for path, own in by_path.items():

@@ -58,6 +58,14 @@ def test_ratios_alone_find_the_sample_articles_when_no_tag_or_name_gives_them_aw
     assert sum(main_text(page) == main_text(other) for page, other in zip(pages, anonymous)) > 0.97 * len(pages)
 
 
+def test_a_brief_article_keeps_its_headline_and_outweighs_longer_comments():
+    for page in (
+        f"<article>{HEADLINE}<p>{prose(4, 15)}</p></article><div class=a>{comments('class=b')}</div>",
+        f"<div class=post><div class=post-header>{HEADLINE}By someone</div><p>{prose(4, 15)}</p></div>",
+    ):
+        assert main_text(page).split("\n") == [LINES[0], prose(4, 15)]
+
+
 def test_a_box_in_the_midst_of_the_article_belongs_to_it_unless_it_holds_links():
     page = f"<div class=a>{BODY}<div class=b><pre>x = 1</pre></div><div class=c>{MENU}</div>{BODY}</div>"
     assert main_text(page).split("\n") == [*LINES[1:], "x = 1", *LINES[1:]]
