@@ -3,7 +3,6 @@
 import json
 import os
 import string
-from array import array
 from collections.abc import Callable
 from itertools import batched, chain
 from pathlib import Path
@@ -19,8 +18,9 @@ from fleetlake.llm.tasks import binary_values, bounds_of, flat_bytes, once_per_w
 # Ids leave the operators as binary values of this type, which ``numpy.frombuffer`` reads as they are.
 ID_TYPE = np.dtype("<u4")
 
-_REMEMBERED_WORDS, _LONGEST_REMEMBERED = 400_000, 48
-_WORDS_PER_CALL = 512
+# A worker remembers the ids of the first words that it meets, up to this size.
+_KNOWN_WORDS_BYTES = 20 << 20
+_WORDS_IN_A_ROW = 128
 
 # The roles of a byte. A solid one cannot begin white space, as these four lead bytes of UTF-8 can.
 _SPACE, _SOLID, _LETTER, _MARK = 1, 2, 4, 8
@@ -74,7 +74,7 @@ class ByteLevelEncoder(Encoder):
         sizes |= {number: len(token) for number, token in added.items()}
         self._token_bytes = np.array([sizes.get(number, 0) for number in range(max(sizes) + 1)], dtype=np.int32)
         self._roles = _byte_roles(list(added.values()))
-        self._remembered: dict[bytes, bytes] = {}
+        self._known = pa.record_batch(dict.fromkeys(["word", "ids"], pa.array([], pa.binary())))
 
     @staticmethod
     def suits(definition: dict) -> bool:
@@ -96,8 +96,7 @@ class ByteLevelEncoder(Encoder):
         data, text_bounds = flat_bytes(texts)
         word_bounds = self._word_bounds(data, text_bounds)
         words = binary_values(data, word_bounds).dictionary_encode()
-        encoded = pa.array(self._encoded(words.dictionary.to_pylist()), pa.large_binary())
-        ids, id_bounds = flat_bytes(encoded.take(words.indices))
+        ids, id_bounds = flat_bytes(self._encoded(words.dictionary).take(words.indices))
         return ids.view(ID_TYPE), id_bounds[np.searchsorted(word_bounds, text_bounds)] // ID_TYPE.itemsize
 
     def spans(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -116,22 +115,36 @@ class ByteLevelEncoder(Encoder):
         is_cut[text_bounds] = True
         return np.flatnonzero(is_cut)
 
-    def _encoded(self, words: list[bytes]) -> list[bytes]:
-        encoded = list(map(self._remembered.get, words))
-        for places in batched([place for place, ids in enumerate(encoded) if ids is None], _WORDS_PER_CALL):
-            unknown = [words[place].decode() for place in places]
-            for place, encoding in zip(places, self.tokenizer.encode_batch_fast(unknown, add_special_tokens=False)):
-                encoded[place] = array("I", encoding.ids).tobytes()
-                if len(self._remembered) < _REMEMBERED_WORDS and len(words[place]) <= _LONGEST_REMEMBERED:
-                    self._remembered[words[place]] = encoded[place]
+    def _encoded(self, words: pa.Array) -> pa.Array:
+        """The ids of each of the distinct words, as a binary value."""
+        places = pc.index_in(words, self._known["word"])
+        new_words = words.filter(places.is_null())
+        learnt = pa.record_batch({"word": new_words, "ids": self._tokenized(new_words)})
+        encoded = pc.replace_with_mask(self._known["ids"].take(places), places.is_null(), learnt["ids"])
+        if self._known.nbytes + learnt.nbytes <= _KNOWN_WORDS_BYTES:
+            self._known = pa.concat_batches([self._known, learnt])
         return encoded
 
+    def _tokenized(self, words: pa.Array) -> pa.Array:
+        """Like ``_encoded``, by the tokenizer. Words that bring their own space go to it many in a row."""
+        data, bounds = flat_bytes(words)
+        roles, sizes = translated(data, self._roles), np.diff(bounds)
+        soft_bytes = np.add.reduceat(roles & _SOLID == 0, bounds[:-1], dtype=np.int64)
+        stands_alone = (roles[bounds[:-1]] != _SPACE) | (soft_bytes > 1) | (sizes < 2)
+        order = np.argsort(stands_alone, stable=True)
+        spaced, others = np.split(words.take(order).to_numpy(zero_copy_only=False), [np.count_nonzero(~stands_alone)])
+        texts = chain(map(b"".join, batched(spaced, _WORDS_IN_A_ROW)), others)
+        encodings = (self.tokenizer.encode_batch_fast([text.decode()], add_special_tokens=False)[0] for text in texts)
+        ids = np.fromiter(chain.from_iterable(encoding.ids for encoding in encodings), ID_TYPE)
+        id_bounds = np.searchsorted(bounds_of(self._token_bytes.take(ids)), bounds_of(sizes[order]))
+        return binary_values(ids, id_bounds).take(np.argsort(order))
+
 
 def _byte_roles(added_tokens: list[bytes]) -> bytes:
     """The roles of each byte value, such that no cut falls inside an added token or in the space before it."""
     holders = {
         _SPACE: set(b" \n"),
-        _SOLID: {*range(0x21, 0x7F), *range(0xC2, 0xF5)} - {*_WIDE_SPACE_LEADS} - {token[0] for token in added_tokens},
+        _SOLID: {*range(0x21, 0x7F), *range(0x80, 0xF5)} - {*_WIDE_SPACE_LEADS} - {token[0] for token in added_tokens},
         _LETTER: set(string.ascii_letters.encode()),
         _MARK: set(string.punctuation.encode()) - set(b"".join(added_tokens)),
     }
