@@ -142,7 +142,7 @@ def _suspects(lines: DataFrame, likeness: Likeness) -> DataFrame:
         .groupBy("line")
         .agg(F.collect_list(F.struct(*_PART, "parts")).alias("seats"))
     )
-    return lines.drop("is_repeat").join(seats, "line")
+    return lines.drop("is_repeat").join(materialize(seats), "line")
 
 
 def _with_text(lines: DataFrame, docs: DataFrame) -> DataFrame:
