@@ -89,14 +89,20 @@ def hamming_links(fingerprints: DataFrame, max_bits: int, segments: int) -> Data
     if not 2 <= segments <= 64:
         raise ValueError("A fingerprint is cut into 2 to 64 segments")
     fingerprint = F.col("fingerprint")
-    indexed = fingerprints.select(fingerprint, F.inline(F.array(*_segments(fingerprint, max_bits, segments))))
+
+    def segmented(rows: DataFrame) -> DataFrame:
+        return rows.select(fingerprint, F.inline(F.array(*_segments(fingerprint, max_bits, segments))))
+
     tables = materialize(
-        split_buckets(indexed.drop("ball"), "fingerprint")
+        split_buckets(segmented(fingerprints).drop("ball"), "fingerprint")
         .groupBy("bucket", "part")
         .agg(F.collect_list(fingerprint).alias("members"))
     )
+    # Stored fingerprints are tiny and each becomes dozens of probes, so they need more tasks than their files get.
+    tasks = int(fingerprints.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     probes = (
-        indexed.select(fingerprint, F.col("bucket").alias("own"), F.explode("ball").alias("flips"))
+        segmented(fingerprints.repartition(tasks, fingerprint))
+        .select(fingerprint, F.col("bucket").alias("own"), F.explode("ball").alias("flips"))
         .withColumn("bucket", F.col("own").bitwiseXOR(F.col("flips")))
         .filter(F.col("bucket") <= F.col("own"))
         .select("bucket", fingerprint)
