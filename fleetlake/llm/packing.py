@@ -110,10 +110,10 @@ def _slots(packing: Mapping[Pattern, int]) -> pa.Table:
 def _ranked_within_length(rows: DataFrame, histogram: Mapping[int, int]) -> DataFrame:
     """Number the pieces of each length from 0, as ``rank``.
 
-    The ``n`` pieces of a length are dealt into about the root of ``n`` hands. One window numbers the
-    pieces of a hand and another adds up the hands, so neither sees more than about that root.
+    The ``n`` pieces of a length are dealt into eight times the root of ``n`` hands. One window numbers
+    the wide rows of a hand and another adds up the hands, so both grow only with that root.
     """
-    hands = np.array([isqrt(histogram.get(length, 1)) for length in range(max(histogram, default=0) + 1)])
+    hands = np.array([8 * isqrt(histogram.get(length, 1)) for length in range(max(histogram, default=0) + 1)])
     dealt = rows.withColumn("hand", F.pmod(F.xxhash64("doc_id", "piece"), F.lit(hands)[F.col("length").cast("int")]))
     earlier = F.sum("count").over(Window.partitionBy("length").orderBy("hand")) - F.col("count")
     origins = dealt.groupBy("length", "hand").count().select("length", "hand", earlier.alias("origin"))
