@@ -1,30 +1,40 @@
-"""Substring deduplication by content-defined chunking.
-
-A gear hash rolls over the bytes of a text, and chunks end where its top bits are zero (Xia et al.,
-"Ddelta", 2014). A cut depends only on the few bytes before it, so a passage falls into the same chunks
-wherever it stands, and an insertion changes only the chunks around it. Only digests are compared.
+"""Substring deduplication by content-defined chunking (Xia et al., "Ddelta", 2014).
+
+1. A gear hash rolls over the bytes of a text, and chunks end where its top bits are zero. A cut depends
+   only on the few bytes before it, so a passage falls into the same chunks wherever it stands, and an
+   insertion changes only the chunks around it.
+2. Chunks are deduplicated by digest, and the repeated ones of a document form runs.
+3. A passage seldom begins or ends at a cut. So the bytes beyond the two edges of a run are compared with
+   those beside the first occurrence of the chunk at that edge, and the run grows as far as they agree.
 """
 
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import pairwise
+from functools import partial
+from itertools import batched, pairwise
+from os.path import commonprefix
 
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
+from fleetlake.functions.arrays import let
 from fleetlake.llm.corpus import DOCUMENT, bulk_settings, document_key, id_column, keyed_texts, text_column
 from fleetlake.llm.crowds import mark_batch_repeats, mark_corpus_repeats
 from fleetlake.llm.tasks import in_slices, places_within
+from fleetlake.operators.joins import join_in_blocks
 from fleetlake.workspace import materialize
 
 # One random 16-bit number per byte value. A hash of that width forgets a byte after 16 steps.
 GEAR = np.array([xxhash.xxh32_intdigest(bytes([value])) & 0xFFFF for value in range(256)], dtype=np.uint16)
 
+_PLACE = (*DOCUMENT, "start")
+_SIDE = ("digest", "is_end")
+_CHUNKS = "id_order LONG, text_hash LONG, start INT, size INT, digest LONG, is_repeat BOOLEAN, is_repeated BOOLEAN"
 _SLICE_BYTES = 8 << 20
 _WORD_START = re.compile(rb"(?<=\s)")
 _LONGEST_WORD = 24
@@ -39,15 +49,20 @@ _RESULT = pa.schema(
 
 @dataclass(frozen=True)
 class Chunking:
-    """Where chunks end. The defaults make them about 32 bytes long.
+    """Where chunks end, and how they are compared. The defaults give a cut about every 32 bytes.
 
     A cut is proposed where the top ``mask_bits`` of the hash are zero, and made unless the proposal
     before it lies less than ``min_bytes`` back. A chunk that reaches ``max_bytes`` ends there.
+
+    A large corpus has had nearly every short phrase before. So a chunk is digested together with as
+    many of the next ones as make ``telling_bytes``. Edges are compared over ``edge_bytes``.
     """
 
     mask_bits: int = 4
     min_bytes: int = 12
     max_bytes: int = 96
+    telling_bytes: int = 56
+    edge_bytes: int = 256
 
     def bounds(self, text: bytes) -> np.ndarray:
         """The start of each chunk, and the end of the last."""
@@ -60,60 +75,101 @@ class Chunking:
         chunks = -((cuts[:-1] - cuts[1:]) // self.max_bytes)
         return np.append(np.repeat(cuts[:-1], chunks) + places_within(chunks) * self.max_bytes, len(text))
 
-    def chunks(self, text: bytes) -> tuple[np.ndarray, np.ndarray]:
-        """The bounds of the chunks, and their 64-bit digests."""
-        bounds = self.bounds(text)
-        digests = [xxhash.xxh3_64_intdigest(text[start:end]) for start, end in pairwise(bounds.tolist())]
-        return bounds, np.array(digests, dtype=np.uint64).view(np.int64)
+    def chunks(self, text: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The start, the digested size and the 64-bit digest of each chunk with ``telling_bytes`` ahead."""
+        bounds = self.bounds(text).astype(np.int32)
+        starts = bounds[: bounds.searchsorted(len(text) - self.telling_bytes, "right")]
+        ends = bounds.take(bounds.searchsorted(starts + self.telling_bytes))
+        digests = [xxhash.xxh3_64_intdigest(text[start:end]) for start, end in zip(starts.tolist(), ends.tolist())]
+        return starts, ends - starts, np.array(digests, dtype=np.uint64).view(np.int64)
 
 
 def remove_repeated_passages(docs: DataFrame, min_bytes: int = 120, chunking: Chunking = Chunking()) -> DataFrame:
     """Cut out every passage that the corpus has had before, in an earlier document or earlier in the same.
 
-    A passage is a run of repeated chunks that is at least ``min_bytes`` long; shorter runs are
-    ordinary phrases and stay. No chunk is that long, so a lone collision of digests removes nothing.
-    The chunks of a run need not have stood together before, so a larger corpus calls for a larger value.
+    A passage is a grown run of repeated chunks that is at least ``min_bytes`` long; shorter ones are
+    ordinary phrases and stay. It is cut from its first whole word to its last.
 
     Returns ``doc_id``, the remaining ``text`` and the ``removed_spans``, as ``start`` and ``end`` in
     code points of the original, once for every row. A null text counts as empty and stays so. Texts
     of any length are read whole. Null and shared ids are ordered as ``corpus`` describes, and
     repeated rows all get the result of one. Other columns are ignored; no rows give no rows.
     """
-
-    def digests_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in in_slices(batches, "text", _SLICE_BYTES):
-            digests = [chunking.chunks(text)[1] for text in batch["text"].cast(pa.binary()).to_pylist()]
-            owners = batch.select(DOCUMENT).take(np.repeat(np.arange(len(digests)), list(map(len, digests))))
-            yield mark_batch_repeats(owners.append_column("digest", pa.array(np.concatenate(digests))), DOCUMENT)
-
-    def shortened(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in in_slices(batches, "text", _SLICE_BYTES):
-            results = [
-                _without(text, _repeated_spans(text, seen.values.to_numpy(), chunking, min_bytes))
-                for text, seen in zip(batch["text"].cast(pa.binary()).to_pylist(), batch["seen"])
-            ]
-            yield pa.record_batch([batch["doc_id"], *map(list, zip(*results))], schema=_RESULT)
-
-    chunks = keyed_texts(docs).mapInArrow(digests_of, "id_order LONG, text_hash LONG, digest LONG, is_repeat BOOLEAN")
-    repeats = mark_corpus_repeats(chunks, DOCUMENT).filter("is_repeat")
+    chunks = keyed_texts(docs).mapInArrow(partial(_chunks, chunking), _CHUNKS)
     with bulk_settings(docs):
-        seen_before = materialize(repeats.groupBy(*DOCUMENT).agg(F.collect_list("digest").alias("seen")))
+        shared = materialize(mark_corpus_repeats(chunks, _PLACE).filter("is_repeat OR is_repeated"))
+        edges = materialize(_edges_of_runs(shared.filter("is_repeat")))
+        originals = shared.filter(~F.col("is_repeat")).join(edges.select(*_SIDE).distinct(), "digest")
+        beyond = materialize(_bytes_beyond(originals, docs, chunking.edge_bytes))
+        runs = materialize(
+            join_in_blocks(edges, beyond, _SIDE)
+            .groupBy(*DOCUMENT)
+            .agg(F.sort_array(F.collect_list(F.struct("at", "beyond"))).alias("edges"))
+        )
     return (
         docs.select(*document_key(), id_column(), text_column())
-        .join(seen_before, list(DOCUMENT), "left")
-        .select("doc_id", "text", F.coalesce("seen", F.array()).alias("seen"))
-        .mapInArrow(shortened, from_arrow_schema(_RESULT))
+        .join(runs.hint("merge"), list(DOCUMENT), "left")
+        .select("doc_id", "text", "edges")
+        .mapInArrow(partial(_shortened, min_bytes), from_arrow_schema(_RESULT))
+    )
+
+
+def _chunks(chunking: Chunking, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in in_slices(batches, "text", _SLICE_BYTES):
+        starts, sizes, digests = zip(*map(chunking.chunks, batch["text"].cast(pa.binary()).to_pylist()))
+        owners = batch.select(DOCUMENT).take(np.repeat(np.arange(batch.num_rows), list(map(len, starts))))
+        columns = [*owners.columns, *map(np.concatenate, (starts, sizes, digests))]
+        yield mark_batch_repeats(pa.record_batch(columns, [*_PLACE, "size", "digest"]), _PLACE)
+
+
+def _edges_of_runs(repeats: DataFrame) -> DataFrame:
+    """Where each run of overlapping or touching chunks starts and ends, as ``at``, with the ``digest`` there."""
+    start, end = F.col("start"), F.col("start") + F.col("size")
+    in_order = Window.partitionBy(*DOCUMENT).orderBy(start)
+    at_start = F.when(F.lag(end, 1, -1).over(in_order) < start, start)
+    at_end = F.when(F.coalesce(F.lead(start).over(in_order) > end, F.lit(True)), end)
+    return (
+        repeats.withColumn("sides", F.create_map(F.lit(False), at_start, F.lit(True), at_end))
+        .select(*DOCUMENT, "digest", F.explode("sides").alias("is_end", "at"))
+        .filter(F.isnotnull("at"))
     )
 
 
-def _repeated_spans(text: bytes, seen: np.ndarray, chunking: Chunking, min_bytes: int) -> list[tuple[int, int]]:
-    """Byte spans of the long runs of chunks that were ``seen`` in earlier documents or earlier in the text."""
-    bounds, digests = chunking.chunks(text)
-    firsts = np.unique(np.concatenate([seen, digests]), return_index=True)[1] - len(seen)
-    is_repeat = np.ones(len(digests), dtype=bool)
-    is_repeat[firsts[firsts >= 0]] = False
-    runs = bounds[np.diff(is_repeat, prepend=False, append=False)].reshape(-1, 2)
-    spans = (_whole_words(text, start, end) for start, end in runs[runs[:, 1] - runs[:, 0] >= min_bytes].tolist())
+def _bytes_beyond(sides: DataFrame, docs: DataFrame, reach: int) -> DataFrame:
+    """Up to ``reach`` bytes ``beyond`` each side of a chunk. A text moves once, however many are wanted of it."""
+
+    def beyond(text: Column, side: Column) -> Column:
+        after = F.substr(text, side["start"] + side["size"] + 1, F.lit(reach))
+        size_before = F.least(side["start"], F.lit(reach))
+        before = F.substr(text, side["start"] - size_before + 1, size_before)
+        return side.withField("beyond", F.when(side["is_end"], after).otherwise(before))
+
+    wanted = sides.groupBy(*DOCUMENT).agg(F.collect_list(F.struct(*_SIDE, "start", "size")).alias("wanted"))
+    fetched = let(F.col("text").cast("binary"), lambda text: F.transform("wanted", lambda side: beyond(text, side)))
+    return keyed_texts(docs).join(wanted, list(DOCUMENT)).select(F.inline(fetched)).select(*_SIDE, "beyond").distinct()
+
+
+def _shortened(min_bytes: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in in_slices(batches, "text", _SLICE_BYTES):
+        results = [
+            _without(text, _passages(text, edges or [], min_bytes))
+            for text, edges in zip(batch["text"].cast(pa.binary()).to_pylist(), batch["edges"].to_pylist())
+        ]
+        yield pa.record_batch([batch["doc_id"], *map(list, zip(*results))], schema=_RESULT)
+
+
+def _passages(text: bytes, edges: list[dict], min_bytes: int) -> list[tuple[int, int]]:
+    """Byte spans of the runs between the ordered ``edges`` that are long enough once they have grown and merged."""
+    runs = []
+    for opening, closing in batched(edges, 2):
+        (start, before), (end, after) = opening.values(), closing.values()
+        start -= len(commonprefix([before[::-1], text[max(start - len(before), 0) : start][::-1]]))
+        end += len(commonprefix([after, text[end : end + len(after)]]))
+        while runs and runs[-1][1] >= start:
+            earlier_start, earlier_end = runs.pop()
+            start, end = min(start, earlier_start), max(end, earlier_end)
+        runs.append((start, end))
+    spans = (_whole_words(text, start, end) for start, end in runs if end - start >= min_bytes)
     return [(start, end) for start, end in spans if start < end]
 
 
@@ -126,7 +182,7 @@ def _whole_words(text: bytes, start: int, end: int) -> tuple[int, int]:
 
     if start:
         start = min(cuts_between(start, min(start + _LONGEST_WORD, end)), default=end)
-    if end < len(text):
+    if text[end : end + 1].strip():
         end = max(cuts_between(max(end - _LONGEST_WORD, start), end), default=start)
     return start, end
 

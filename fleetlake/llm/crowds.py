@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -16,22 +17,30 @@ _GAUGED_PER_BLOCK = 64
 
 
 def mark_batch_repeats(occurrences: pa.RecordBatch, place: Sequence[str]) -> pa.RecordBatch:
-    """The distinct occurrences, and as ``is_repeat`` whether the batch has their ``digest`` at an earlier ``place``."""
+    """The distinct occurrences, with two marks.
+
+    One ``is_repeat`` if the batch has its ``digest`` at an earlier ``place``, and ``is_repeated`` if at a later.
+    """
     ordered = occurrences.sort_by([(column, "ascending") for column in ("digest", *place)])
-    is_first = starts_run(ordered, ["digest"])
-    return ordered.append_column("is_repeat", pa.array(~is_first)).filter(is_first | starts_run(ordered, place))
+    distinct = ordered.filter(starts_run(ordered, ["digest", *place]))
+    is_repeat = ~starts_run(distinct, ["digest"])
+    marked = distinct.append_column("is_repeat", pa.array(is_repeat))
+    return marked.append_column("is_repeated", pa.array(np.roll(is_repeat, -1)))
 
 
 def mark_corpus_repeats(occurrences: DataFrame, place: Sequence[str]) -> DataFrame:
     """Carry ``mark_batch_repeats`` on to all batches, so that one row per ``digest`` is no repeat.
 
     Known repeats scatter by their place. Only the first of each batch meets its rivals, so no group
-    has more rows than there are batches, however common a digest is.
+    has more rows than there are batches, however common a digest is. An occurrence that two batches
+    hold at the same place comes back once, and counts as repeated.
     """
     scatter = F.when(F.col("is_repeat"), F.xxhash64(*place))
     rivals = Window.partitionBy("digest", scatter).orderBy(*place)
+    is_repeated = F.col("is_repeated") | F.isnotnull(F.lead("is_repeat").over(rivals))
+    numbers = {"rank": F.rank().over(rivals), "number": F.row_number().over(rivals)}
     return (
-        occurrences.withColumns({"rank": F.rank().over(rivals), "number": F.row_number().over(rivals)})
+        occurrences.withColumns(numbers | {"is_repeated": is_repeated})
         .filter(F.col("rank") == F.col("number"))
         .withColumn("is_repeat", F.col("is_repeat") | (F.col("rank") > 1))
         .select(occurrences.columns)

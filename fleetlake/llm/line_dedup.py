@@ -34,7 +34,10 @@ from fleetlake.workspace import materialize, materialize_and_count
 _PLACE = (*DOCUMENT, "line_number")
 _PART = ("bucket", "part")
 _TILE = (*_PART, "visit")
-_LINES = "id_order LONG, text_hash LONG, line_number INT, digest BINARY, fingerprint ARRAY<INT>, is_repeat BOOLEAN"
+_LINES = (
+    "id_order LONG, text_hash LONG, line_number INT, digest BINARY, fingerprint ARRAY<INT>,"
+    " is_repeat BOOLEAN, is_repeated BOOLEAN"
+)
 _SLICE_BYTES = 1 << 20
 
 
@@ -70,7 +73,7 @@ def remove_repeated_lines(
     """
     with bulk_settings(docs):
         lines = mark_corpus_repeats(keyed_texts(docs).mapInArrow(partial(_lines, likeness), _LINES), _PLACE)
-        lines = materialize(lines.drop("digest").withColumn("line", F.monotonically_increasing_id()))
+        lines = materialize(lines.drop("digest", "is_repeated").withColumn("line", F.monotonically_increasing_id()))
         suspects = materialize(_with_text(_suspects(lines.filter(~F.col("is_repeat")), likeness), docs))
         grouped = _grouped(suspects, likeness)
         firsts = grouped.groupBy("component").agg(F.min(F.struct(*_PLACE)).alias("first")).select("first.*")

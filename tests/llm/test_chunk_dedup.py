@@ -2,6 +2,7 @@
 
 from itertools import pairwise
 
+import numpy as np
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
@@ -30,8 +31,11 @@ def test_chunks_end_where_the_rolling_hash_says(text):
 def test_an_insertion_changes_only_the_chunks_around_it():
     text = prose(1, 2_000).encode()
     changed = b"x" + text[:7_000] + b"inserted" + text[7_000:]
-    before, after = (set(Chunking().chunks(each)[1]) for each in (text, changed))
+    before, after = (set(Chunking(telling_bytes=1).chunks(each)[2]) for each in (text, changed))
     assert len(before) > 300 and len(before - after) <= 5
+    starts, _, digests = Chunking().chunks(text)
+    lost = starts[~np.isin(digests, Chunking().chunks(changed)[2])]
+    assert all(start == 0 or abs(start - 7_000) < 200 for start in lost)
 
 
 def test_later_copies_of_a_passage_go_and_all_else_stays(spark):
@@ -49,8 +53,25 @@ def test_later_copies_of_a_passage_go_and_all_else_stays(spark):
     for doc_id in range(40, 120):
         (span,) = result[doc_id][1]
         removed = texts[doc_id][span["start"] : span["end"]]
-        assert f" {removed}" in f" {passages[doc_id % 40]} " and len(removed.split()) > 15
-    assert result[123][0].startswith(prose("own", 60)) and result[124][0] == ""
+        assert removed == f"{passages[doc_id % 40]} "
+    assert [result[doc_id][0] for doc_id in (122, 123, 124)] == ["文字文字", f"{prose('own', 60)} and again ", ""]
+
+
+def test_a_new_text_of_known_phrases_stays(spark):
+    text = prose("new", 300).encode()
+    # Each earlier document holds one chunk of the text, after just enough of it to be cut in the same place.
+    phrases = [text[max(start - 28, 0) : end].decode() for start, end in pairwise(Chunking().bounds(text))]
+    rows = [(n, f"{prose(n, 9)} {phrase}#{prose(-1 - n, 9)}") for n, phrase in enumerate(phrases) if len(phrase) < 84]
+    result = rows_of(remove_repeated_passages(documents(spark, [*rows, (1_000, text.decode())])))
+    assert len(rows) > 0.8 * len(phrases) and not any(spans for _, _, spans in result)
+
+
+def test_edges_split_no_character_and_a_loop_keeps_its_first_turn(spark):
+    passage, turn = prose("edges", 60, "east").replace(" ", ""), f"{prose('turn', 9)}\n"
+    # Each pair of these letters shares its first or its last byte.
+    rows = [(1, f"é{passage}я"), (2, f"ĩ{passage}ю"), (3, turn * 50)]
+    result = remove_repeated_passages(documents(spark, rows)).select("doc_id", "text")
+    assert_same_rows(result, [rows[0], (2, "ĩю"), (3, turn)])
 
 
 def test_a_passage_in_every_document_stays_in_the_first(spark):
