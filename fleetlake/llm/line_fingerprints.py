@@ -3,6 +3,9 @@
 A line's features are its distinct stretches of eight bytes that begin a word or carry a long one on.
 The fingerprint is made of 32-bit blocks. As in a sparse random projection, only a random quarter of
 the features votes on each block, which gives an edit a fair chance to leave a whole block as it was.
+
+A short line has too few features to rely on chance. Its blocks come in threes, on which vote its first
+half, its two outer quarters and its last half, so that an edit in any one place misses one of them.
 """
 
 import numpy as np
@@ -23,6 +26,10 @@ _FEATURE_BYTES, _FEATURE_BITS = 8, 40
 _SPARSE_LOTS = (127, 63)
 # With fewer voters than this, unrelated lines would share a block, so then a larger share votes.
 _QUORUM = 4
+# Short lines fall into classes by their number of features, each this much wider than the one before, up to
+# the last. All lines of a class have the same number of voters: this share of the features of its shortest.
+_CLASS_GROWTH, _LAST_CLASS, _VOTING_SHARE = 1.5, 8, 0.6
+_GOLDEN_SECTION = 0.618
 
 
 def normalised(lines: pa.Array) -> pa.Array:
@@ -41,21 +48,46 @@ def fingerprints(lines: pa.Array, blocks: int, max_digit_share: float) -> np.nda
     differ only in a date or a counter are sure to meet.
     """
     data, bounds = flat_bytes(lines)
-    owners, features = _features(_with_digits_alike(data, bounds, max_digit_share), bounds)
-    totals = np.bincount(owners, minlength=len(lines))
-    firsts = bounds_of(totals)[:-1]
-    result = np.empty((len(lines), blocks), dtype=np.uint32)
+    counts, features = _features(_with_digits_alike(data, bounds, max_digit_share), bounds)
+    result = _voted_by_lot(*_distinct(counts, features), blocks)
+    for block in range(blocks):
+        short, bits = _voted_by_place(counts, features, block)
+        result[short, block] = bits
+    return result
+
+
+def _voted_by_lot(counts: np.ndarray, features: np.ndarray, blocks: int) -> np.ndarray:
+    firsts = bounds_of(counts)[:-1]
+    result = np.empty((len(counts), blocks), dtype=np.uint32)
     for block in range(blocks):
-        hashes = _mixed(features + np.uint64((block + 1) << _FEATURE_BITS))
+        hashes = _hashed_for(block, features)
         lots = (hashes >> 56).astype(np.uint8)
-        voters, last_lot = totals, np.full(len(lines), 255, dtype=np.uint8)
+        voters, last_lot = counts, np.full(len(counts), 255, dtype=np.uint8)
         for lot in _SPARSE_LOTS:
             fewer = np.add.reduceat(lots <= lot, firsts, dtype=np.int64)
             voters, last_lot = np.where(fewer < _QUORUM, voters, fewer), np.where(fewer < _QUORUM, last_lot, lot)
-        result[:, block] = majority_bits(hashes.astype(np.uint32).compress(lots <= np.repeat(last_lot, totals)), voters)
+        result[:, block] = majority_bits(hashes.astype(np.uint32).compress(lots <= np.repeat(last_lot, counts)), voters)
     return result
 
 
+def _voted_by_place(counts: np.ndarray, features: np.ndarray, block: int) -> tuple[np.ndarray, np.ndarray]:
+    """The short lines and their bits. Each three blocks draw the classes anew, as an edit may cross a border."""
+    three, halves_at_end = divmod(block, 3)
+    shift = three * _GOLDEN_SECTION % 1
+    classes = np.floor(np.emath.logn(_CLASS_GROWTH, counts) + shift)
+    voters = np.maximum(np.rint(_VOTING_SHARE * _CLASS_GROWTH ** (classes - shift)).astype(int), _QUORUM)
+    short = np.flatnonzero((classes <= _LAST_CLASS) & (voters < counts))
+    firsts, counts, voters = bounds_of(counts)[short], counts[short], voters[short]
+    places = places_within(voters)
+    is_at_end = places >= np.repeat(voters - voters * halves_at_end // 2, voters)
+    voting = features[np.repeat(firsts, voters) + places + is_at_end * np.repeat(counts - voters, voters)]
+    return short, majority_bits(_hashed_for(block, voting).astype(np.uint32), voters)
+
+
+def _hashed_for(block: int, features: np.ndarray) -> np.ndarray:
+    return _mixed(features + np.uint64((block + 1) << _FEATURE_BITS))
+
+
 def _with_digits_alike(data: np.ndarray, bounds: np.ndarray, max_share: float) -> np.ndarray:
     """A copy of the bytes, with room to read one feature past their end."""
     digits = np.flatnonzero((data >= ord("0")) & (data <= ord("9")))
@@ -66,7 +98,7 @@ def _with_digits_alike(data: np.ndarray, bounds: np.ndarray, max_share: float) -
 
 
 def _features(padded: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The line and the hash of each distinct feature, in order of the lines."""
+    """How many features each line has, and the hashes of all in the order of the text."""
     size = bounds[-1]
     begins = padded[: size + 1] >= _WIDE_LEAD
     begins[1:] |= padded[:size] == _SPACE
@@ -80,10 +112,14 @@ def _features(padded: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.nd
     counts = np.diff(np.searchsorted(starts, bounds))
     beyond_line = np.maximum(starts + _FEATURE_BYTES - np.repeat(bounds[1:], counts), 0).view(np.uint64)
     stretches = np.ndarray(size, "<u8", padded, strides=(1,))[starts] << (8 * beyond_line)
-    owners = np.repeat(np.arange(len(counts), dtype=np.uint64) << _FEATURE_BITS, counts)
-    keys = np.sort(owners | _mixed(stretches) >> (64 - _FEATURE_BITS))
+    return counts, _mixed(stretches) >> (64 - _FEATURE_BITS)
+
+
+def _distinct(counts: np.ndarray, features: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The counts and features once no line has a feature twice."""
+    keys = np.sort(np.repeat(np.arange(len(counts), dtype=np.uint64) << _FEATURE_BITS, counts) | features)
     keys = np.delete(keys, np.flatnonzero(keys[1:] == keys[:-1]))
-    return (keys >> _FEATURE_BITS).view(np.int64), keys & ((1 << _FEATURE_BITS) - 1)
+    return np.bincount((keys >> _FEATURE_BITS).view(np.int64)), keys & ((1 << _FEATURE_BITS) - 1)
 
 
 def _mixed(values: np.ndarray) -> np.ndarray:

@@ -67,7 +67,7 @@ def test_normal_forms_ignore_case_spacing_and_punctuation(lines):
     assert normalised(pa.array(lines, pa.string())).to_pylist() == list(map(normal_form, lines))
 
 
-@pytest.mark.parametrize(("words", "recall"), [(12, 0.55), (40, 0.85), (200, 0.95)])
+@pytest.mark.parametrize(("words", "recall"), [(8, 0.85), (12, 0.95), (20, 0.95), (40, 0.85), (200, 0.95)])
 def test_a_changed_word_often_and_a_changed_number_always_leaves_lines_in_one_bucket(words, recall):
     def of(lines):
         return fingerprints(normalised(pa.array(lines)), Likeness().blocks, 0.2)
@@ -79,6 +79,14 @@ def test_a_changed_word_often_and_a_changed_number_always_leaves_lines_in_one_bu
     assert (of(lines[::-1])[::-1] == of(lines)).all()
 
 
+@pytest.mark.parametrize("words", [12, 16, 24])
+def test_a_wrong_letter_anywhere_in_a_short_line_leaves_it_in_one_bucket(words):
+    line = normal_form(prose(words, words))
+    mistyped = [f"{line[:place]}x{line[place + 1 :]}" for place, letter in enumerate(line) if letter != " "]
+    blocks = fingerprints(pa.array([line, *mistyped]), Likeness().blocks, 0.2)
+    assert meet(blocks[1:], blocks[:1]).all()
+
+
 @pytest.mark.overlapped
 @pytest.mark.parametrize(("block_rows", "least"), [("2000", 0.8), ("3", 0.96)])
 def test_the_first_line_of_each_group_stays_also_in_crowded_buckets(spark, block_rows, least):
