@@ -6,11 +6,11 @@ they take. Those of menus and notices carry little. For each page:
 1. Text, punctuation and links are added up for every path from the root to a block. A step of a path is
    a tag with its first class, or with its position if it is a box without one.
 2. Paths are smoothed with those that end in the same box, so that a heading or a list has the ratios
-   of the paragraphs beside it, and with the box around them if they stand in the midst of its text.
+   of the paragraphs beside it, and with the boxes around them if they stand in the midst of their text.
 3. The ratios of text and punctuation are fused by their geometric mean, and lessened by the share of links.
 4. Paths that reach a share of the page's best score are content.
 
-Elements that declare themselves as furniture, by tag, role or name, carry no weight.
+What ``page_outline`` knows as furniture carries no weight, and its records carry little.
 """
 
 import re
@@ -23,26 +23,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetlake.llm.corpus import text_column
-from fleetlake.llm.html_blocks import TEXT_STRUCTURE, Block, Element, Page
+from fleetlake.llm.html_blocks import HEADINGS, TEXT_STRUCTURE, Block, Element, Page
+from fleetlake.llm.page_outline import LABEL_CHARS, Outline, are_links
 
 THRESHOLD = 0.45
 
-# Tags, ARIA roles and words in classes or ids that mark what surrounds an article.
-_FURNITURE_TAGS = set("aside dialog footer form header menu nav".split())
-_FURNITURE_WORDS = set(
-    "ad ads adsbygoogle advert advertisement advertising adverts alert alertdialog aside banner breadcrumb breadcrumbs"
-    " comment commentlist comments complementary consent contentinfo cookie cookies copyright dialog disclaimer"
-    " discussion foot footer gdpr header masthead menu menubar modal nav navbar navigation newsletter notice overlay"
-    " pager pagination popup promo rail recommended related replies reply respond responses search share sharing side"
-    " sidebar signup social sponsor sponsored subscribe toolbar topbar widget".split()
-)
-# Classes such as "has-sidebar" and "tag-social" tell something about an element, but not what it is.
-_DESCRIBING_CLASS = re.compile(r"\b(?:category|has|no|tag|with|without)[-_]\S*")
 _MAIN_NAME = re.compile(r"(?:article|entry|post|story)(?![a-z])")
-_NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
+# A box around nothing but one of these is only its frame.
+_FRAMED = {"figure", "pre", "table"}
 _PUNCTUATION = re.compile(r"[.,;:!?،।、。！，？]")
 # A box that holds or follows a headline counts for more, and all the more if it is marked as an article.
-_HEADLINE_WEIGHT, _ARTICLE_WEIGHT = 4, 16
+_HEADLINE_WEIGHT, _ARTICLE_WEIGHT, _RECORD_WEIGHT = 4, 16, 1 / 16
 
 
 def extract_main_text(pages: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
@@ -61,25 +52,43 @@ def extract_main_text(pages: DataFrame, threshold: float = THRESHOLD) -> DataFra
 
 def main_text(markup: str, threshold: float = THRESHOLD) -> str:
     """The blocks whose path scores at least ``threshold`` times the best, and their headline, one on each line."""
-    page = Page(markup)
-    places = _places(page)
-    blocks = [block for block in page.blocks if places[block.element].admits(block.element)]
-    scores = _path_scores(blocks, places)
+    outline = Outline(Page(markup))
+    if not outline.blocks:
+        return ""
+    places, announced = _places(outline), outline.announced()
+    blocks = [
+        block
+        for number, block in enumerate(outline.blocks)
+        if number not in announced and places[block.element].admits(block.element)
+    ]
+    scores = _path_scores(blocks, places, outline)
     least = threshold * max(scores.values(), default=0)
-    chosen = {number for number, block in enumerate(blocks) if 0 < scores[places[block.element].path] >= least}
-    headlines = [number for number in range(min(chosen, default=-1) + 1) if blocks[number].element.tag == "h1"]
-    return "\n".join(blocks[number].text for number in sorted(chosen.union(headlines[-1:])))
+    chosen = [number for number, block in enumerate(blocks) if 0 < scores[places[block.element].path] >= least]
+    headline = _headline(blocks[: chosen[0] + 1], outline) if chosen else []
+    return "\n".join(blocks[number].text for number in sorted({*headline, *chosen}))
+
+
+def _headline(blocks: list[Block], outline: Outline) -> list[int]:
+    """The last ``h1`` among the blocks up to an article's first, unless it is the name of the site.
+
+    That one opens the page, and other blocks part it from an article that has a title of its own.
+    """
+    numbers = [number for number, block in enumerate(blocks) if block.element.tag == "h1"][-1:]
+    title = blocks[-1].element
+    is_titled_apart = title.tag in HEADINGS and outline.extents[title].first > 1
+    return [number for number in numbers if outline.extents[blocks[number].element].first or not is_titled_apart]
 
 
 @dataclass(repr=False)
 class _Place:
-    """The number of an element's ``path``, the ``box`` that its text belongs to, and the ``furniture`` it lies in."""
+    """The number of an element's ``path``, the ``box`` that its text belongs to, and what it lies in."""
 
     path: int
     box: Element
     is_in_article: bool = False
     is_in_main: bool = False
     furniture: frozenset[str] = frozenset()
+    records: Element | None = None
 
     def admits(self, element: Element) -> bool:
         """Whether the element's text can be content. Of an article's own header, the headline can."""
@@ -87,60 +96,34 @@ class _Place:
         return self.furniture <= ({"header"} if is_headline else set())
 
 
-def _places(page: Page) -> dict[Element, _Place]:
-    root, *elements = page.elements
-    wrappers = _article_wrappers(page)
-    names = {element: _name(element) for element in elements}
+def _places(outline: Outline) -> dict[Element, _Place]:
+    root, *elements = outline.elements
+    names, furniture, records = outline.names, outline.furniture(), outline.records()
     siblings = Counter((element.parent, element.tag, names[element]) for element in elements)
-    places, paths = {root: _Place(0, root)}, {}
+    frames = {element.parent for element in elements if element.tag in _FRAMED and element.parent.inner_blocks == 1}
+    places, paths, titled = {root: _Place(0, root)}, {}, set()
     for element in elements:
-        tag, name, around = element.tag, names[element], places[element.parent]
+        tag, name, around, extent = element.tag, names[element], places[element.parent], outline.extents[element]
+        if tag == "h1" and outline.extents[element.parent].first:
+            titled.add(element.parent)
         is_paragraph = not element.inner_blocks and (not name or siblings[element.parent, tag, name] > 1)
         is_list_entry = tag == "li" and element.inner_blocks > 1
-        is_structure = tag in TEXT_STRUCTURE and not is_list_entry or is_paragraph or tag == "section" and not name
-        is_box = tag == "article" or not (is_structure or around.is_in_article)
-        step = (around.path, tag, element.position if is_box and not name else name)
+        is_part = tag == "div" and element in frames or not name and (tag == "section" or element.parent in titled)
+        is_structure = tag in TEXT_STRUCTURE and not is_list_entry or is_paragraph or is_part
+        is_box = tag == "article" or element in records or not (is_structure or around.is_in_article)
+        is_links = element.inner_blocks > 0 and are_links(extent.chars, extent.link_chars)
+        step = (around.path, tag, element.position if is_box and not name else name, is_links)
         places[element] = _Place(
             paths.setdefault(step, len(paths) + 1),
             element if is_box else around.box,
             around.is_in_article or tag == "article",
             around.is_in_main or tag == "main" or bool(_MAIN_NAME.match(name)),
-            around.furniture if element in wrappers else around.furniture | _furniture(element),
+            around.furniture.union(furniture.get(element, ())),
+            around.records or (element if element in records else None),
         )
     return places
 
 
-def _name(element: Element) -> str:
-    names = (element.attributes.get("class") or element.attributes.get("id", "")).split()
-    return names[0] if names else ""
-
-
-def _furniture(element: Element) -> set[str]:
-    """The kinds of furniture that the element says it is."""
-    kinds = {element.tag} & _FURNITURE_TAGS
-    if element.attributes:
-        names = " ".join(element.attributes.get(attribute, "") for attribute in ("class", "id", "role"))
-        kinds |= {word.lower() for word in _NAME_WORD.findall(_DESCRIBING_CLASS.sub("", names))} & _FURNITURE_WORDS
-    return kinds
-
-
-def _article_wrappers(page: Page) -> set[Element]:
-    """Elements that are no furniture whatever they say, such as a form or a column around most of the text."""
-    chars, leading = Counter(), set()
-    for block in page.blocks:
-        chars[block.element] += len(block.text) - block.link_chars
-    for element in reversed(page.elements):
-        chars[element.parent] += chars[element]
-        if element.tag in ("h1", "main") or element in leading:
-            leading |= {element, element.parent}
-    leading |= {element for element in page.elements if element.tag == "form"}
-    return {
-        element
-        for element in leading - {None}
-        if element.tag in ("article", "main") or element.tag != "header" and 2 * chars[element] > chars[None]
-    }
-
-
 @dataclass
 class _Tally:
     """What some blocks hold, the ``boxes`` they lie in, and the numbers of the ``first`` and ``last`` of them."""
@@ -151,7 +134,7 @@ class _Tally:
     first: int | None = None
     last: int = 0
     boxes: set[Element] = field(default_factory=set)
-    weight: int = 1
+    weight: float = 1
 
     def add(self, number: int, block: Block, punctuation: int, box: Element) -> None:
         self.chars += len(block.text) - block.link_chars
@@ -165,22 +148,58 @@ class _Tally:
         return self.weight * sqrt(self.chars / len(self.boxes) * (1 + self.punctuation / len(self.boxes)))
 
 
-def _path_scores(blocks: list[Block], places: dict[Element, _Place]) -> dict[int, float]:
+def _path_scores(blocks: list[Block], places: dict[Element, _Place], outline: Outline) -> dict[int, float]:
     by_path, by_box = defaultdict(_Tally), defaultdict(_Tally)
+
+    def pool_of(element: Element) -> _Tally:
+        return by_box[places[places[element].box].path]
+
+    led = _led_by_headline(blocks, places, outline)
     for number, block in enumerate(blocks):
-        place, punctuation = places[block.element], len(_PUNCTUATION.findall(block.text))
-        pooled = by_box[places[place.box].path]
+        place, pooled = places[block.element], pool_of(block.element)
+        punctuation = len(_PUNCTUATION.findall(block.text))
         by_path[place.path].add(number, block, punctuation, place.box)
         pooled.add(number, block, punctuation, place.box)
-        if any(near.element.tag == "h1" for near in blocks[max(number - 1, 0) : number + 1]):
+        if number in led:
             pooled.weight = _ARTICLE_WEIGHT if place.box.tag == "article" else _HEADLINE_WEIGHT
-
-    scores = {}
-    for path, own in by_path.items():
-        box = places[blocks[own.first].element].box
-        smoothed = by_box[places[box].path].fused_ratio()
-        around = by_box.get(places[places[box.parent].box].path) if box.parent else None
-        if around and around.first < own.first and own.last < around.last:
-            smoothed = max(smoothed, around.fused_ratio())
-        scores[path] = smoothed * own.chars / (own.chars + own.link_chars)
-    return scores
+        elif place.records and number == pooled.first:
+            pooled.weight = _RECORD_WEIGHT
+
+    def smoothed(own: _Tally) -> float:
+        leaf = blocks[own.first].element
+        pooled, inset = pool_of(leaf), places[leaf].records or places[leaf].box
+        # A lone block with a link, boxed off from the paragraphs beside it, promotes something else.
+        holder = leaf.parent if leaf.tag == "p" and leaf.parent.inner_blocks == 1 else leaf
+        promotes = holder.tag == "div" and own.link_chars > 0
+        if promotes and 4 * own.chars < pooled.chars:
+            return min(own.fused_ratio(), pooled.fused_ratio())
+        ratios = [pooled.fused_ratio()]
+        around = pool_of(inset.parent or inset)
+        if around.boxes and around.first < own.first and own.last < around.last and not promotes:
+            ratios.append(around.fused_ratio())
+        is_plain = leaf.tag in TEXT_STRUCTURE and not pooled.link_chars and not places[leaf].records
+        if is_plain and 0 < pooled.first and pooled.last + 1 < len(blocks):
+            beside = [blocks[number].element for number in (pooled.first - 1, pooled.last + 1)]
+            if all(places[element].box.parent is inset.parent for element in beside):
+                ratios.append(min(pool_of(element).fused_ratio() for element in beside))
+        return max(ratios)
+
+    return {path: smoothed(own) * own.chars / (own.chars + own.link_chars) for path, own in by_path.items()}
+
+
+def _led_by_headline(blocks: list[Block], places: dict[Element, _Place], outline: Outline) -> set[int]:
+    """Each ``h1`` and the block after it.
+
+    Unless its parent opens the page, it also leads past a byline, and on as far as paragraphs carry its text.
+    """
+    led, reach = set(), -1
+    for number, (_, _, element) in enumerate(blocks):
+        if element.tag == "h1":
+            parent = outline.extents[element.parent]
+            reach = parent.last if parent.first else -1
+            has_byline = parent.first > 0 and 0 < parent.chars - outline.extents[element].chars <= LABEL_CHARS
+            led.update(range(number, number + 2 + has_byline))
+        elif number - 1 in led and outline.extents[element].last <= reach and not places[element].records:
+            if element.tag == "p" or places[element].box is places[blocks[number - 1].element].box:
+                led.add(number)
+    return led

@@ -16,6 +16,7 @@ HEADLINE = f"<h1>{LINES[0]}</h1>"
 BODY = "<p>{}</p><h2>{}</h2><p>{}<p><b>{}<br><ul><li>{}<li>{}</ul><blockquote><p>{}</p></blockquote>".format(*LINES[1:])
 MENU = "<ul>" + "".join(f'<li><a href="/{n}">{prose(n, 3)}</a></li>' for n in range(12)) + "</ul>"
 SOUP = "<p> </p> <li> <td> <tr> <h1> </h2> <div> </div> <b> </b> <svg> </svg> < > & a. <!--".split()
+SOUP += ["<a href=x>", "<section id=a-b>", "<article>", "<pre>", "<form>", "<h3>", "Comments", "Advertisement"]
 NOTE = f"<p>{prose('note', 35)}</p>"
 
 
@@ -71,6 +72,73 @@ def test_a_box_in_the_midst_of_the_article_belongs_to_it_unless_it_holds_links()
     assert main_text(page).split("\n") == [*LINES[1:], "x = 1", *LINES[1:]]
 
 
+TEXTS = [prose(seed, words) for seed, words in enumerate([25, 70, 90, 12, 60, 45])]
+PARAGRAPHS = [f"<p>{text}</p>" for text in TEXTS]
+OPENING, BRIEF, CLOSING = "".join(PARAGRAPHS[:3]), PARAGRAPHS[3], "".join(PARAGRAPHS[4:])
+TEASER = f"<div class=t><h3><a href=/x>{prose('title', 5)}</a></h3>{NOTE}</div>"
+
+DIVISIONS = {
+    "boxes of several names": f"<div class=a>{OPENING}</div><div class=b>{BRIEF}</div><div class=c>{CLOSING}</div>",
+    "a box for each paragraph": "".join(f"<div>{paragraph}</div>" for paragraph in PARAGRAPHS),
+    "numbered paragraphs": "".join(f"<div id=p{number}>{text}</div>" for number, text in enumerate(TEXTS)),
+    "numbered sections": "".join(f"<section id=s{n}>{paragraph}</section>" for n, paragraph in enumerate(PARAGRAPHS)),
+    "framed code at the end": "".join(PARAGRAPHS[:-1]) + f"<div class=k><pre>{TEXTS[-1]}</pre></div>",
+}
+INSERTS = {
+    "words around a link": f"<div class=k>{prose('offer', 9)} <a href=/buy>Buy</a></div>",
+    "a paragraph around a link": f"<div class=k><p>{prose('offer', 9)} <a href=/buy>Buy</a></p></div>",
+    "a labelled advert": f"<div class=k><span>Advertisement</span>{NOTE}</div>",
+    "titled links": f"<div class=k><h3>Also worth a look</h3>{MENU}</div>",
+}
+AFTERWORDS = {
+    "comments": f"<div class=k><h3>What others think</h3>{comments('class=e')}</div>",
+    "comments as articles": comments("").replace("div", "article"),
+    "announced comments": f"<h3>Comments (2)</h3>{NOTE * 2}",
+    "one long comment": f"<div class=k><h3>1 Kommentar</h3><div class=e>{NOTE * 30}</div></div>",
+    "teasers": TEASER * 4,
+}
+
+
+def lines_found(content: str) -> list[list[str]]:
+    """What is extracted of a headline and content, both in an ``article`` and in a box that tells nothing."""
+    pages = (f"<div>{MENU}</div><{tag} class=m>{HEADLINE}{content}</{tag}>{NOTE}" for tag in ("article", "div"))
+    return [main_text(page).split("\n") for page in pages]
+
+
+@pytest.mark.parametrize("division", DIVISIONS)
+def test_no_part_of_a_divided_article_is_lost(division):
+    assert lines_found(DIVISIONS[division]) == [[LINES[0], *TEXTS]] * 2
+
+
+@pytest.mark.parametrize("insert", INSERTS)
+def test_promotions_between_paragraphs_go(insert):
+    assert lines_found(OPENING + INSERTS[insert] + BRIEF + CLOSING) == [[LINES[0], *TEXTS]] * 2
+
+
+@pytest.mark.parametrize("afterword", AFTERWORDS)
+def test_comments_and_teasers_in_the_box_of_the_article_go(afterword):
+    assert lines_found("".join(PARAGRAPHS) + AFTERWORDS[afterword]) == [[LINES[0], *TEXTS]] * 2
+
+
+def test_a_list_of_links_is_told_from_a_list_of_words():
+    assert lines_found(BODY + MENU) == [LINES] * 2
+
+
+def test_an_id_that_spells_a_heading_marks_no_furniture():
+    content = f"{OPENING}<h2 id=search>Search</h2>{BRIEF}<section id=related-work><h2>Related work</h2>{CLOSING}"
+    assert lines_found(content) == [[LINES[0], *TEXTS[:3], "Search", TEXTS[3], "Related work", *TEXTS[4:]]] * 2
+
+
+def test_a_layout_named_after_its_sidebar_keeps_the_article_however_many_comments_follow():
+    page = f"<div class=content-sidebar-wrap>{HEADLINE}{BODY}</div><div id=comments>{comments('')}</div>"
+    assert main_text(page).split("\n") == LINES
+
+
+def test_the_name_of_the_site_is_no_headline():
+    page = f"<div class=a><h1>Site</h1></div><div class=b>{MENU}</div><div class=c><h2>{LINES[0]}</h2>{BODY}</div>"
+    assert main_text(page).split("\n") == LINES
+
+
 @pytest.mark.parametrize(
     ("markup", "blocks"),
     [
@@ -87,7 +155,7 @@ def test_markup_is_read_as_a_browser_shows_it(markup, blocks):
     assert [block.text for block in Page(markup).blocks] == blocks
 
 
-@settings(deadline=None)
+@settings(deadline=None, max_examples=500)
 @given(st.lists(st.sampled_from(SOUP)))
 def test_no_soup_of_tags_fails(tokens):
     assert "<div>" not in main_text("".join(tokens))
