@@ -180,6 +180,9 @@ def _path_scores(blocks: list[Block], places: dict[Element, _Place], outline: Ou
         is_plain = leaf.tag in TEXT_STRUCTURE and not pooled.link_chars and not places[leaf].records
         if is_plain and 0 < pooled.first and pooled.last + 1 < len(blocks):
             beside = [blocks[number].element for number in (pooled.first - 1, pooled.last + 1)]
+            # What follows the headline and is too long for a byline is a lead, which goes with the text after it.
+            if beside[0].tag == "h1" and pooled.chars > LABEL_CHARS and beside[0].parent is inset.parent:
+                del beside[0]
             if all(places[element].box.parent is inset.parent for element in beside):
                 ratios.append(min(pool_of(element).fused_ratio() for element in beside))
         return max(ratios)

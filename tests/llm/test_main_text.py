@@ -79,6 +79,7 @@ TEASER = f"<div class=t><h3><a href=/x>{prose('title', 5)}</a></h3>{NOTE}</div>"
 
 DIVISIONS = {
     "boxes of several names": f"<div class=a>{OPENING}</div><div class=b>{BRIEF}</div><div class=c>{CLOSING}</div>",
+    "a lead before the body": f"<div class=a>{PARAGRAPHS[0]}</div><div class=b>{''.join(PARAGRAPHS[1:])}</div>",
     "a box for each paragraph": "".join(f"<div>{paragraph}</div>" for paragraph in PARAGRAPHS),
     "numbered paragraphs": "".join(f"<div id=p{number}>{text}</div>" for number, text in enumerate(TEXTS)),
     "numbered sections": "".join(f"<section id=s{n}>{paragraph}</section>" for n, paragraph in enumerate(PARAGRAPHS)),
