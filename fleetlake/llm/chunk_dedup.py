@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from fleetlake.functions.arrays import let
-from fleetlake.llm.corpus import DOCUMENT, bulk_settings, document_key, id_column, keyed_texts, text_column
+from fleetlake.llm.corpus import DOCUMENT, bulk_settings, document_key, id_column, replayable_texts, text_column
 from fleetlake.llm.crowds import mark_batch_repeats, mark_corpus_repeats
 from fleetlake.llm.tasks import in_slices, places_within
 from fleetlake.operators.joins import join_in_blocks
@@ -95,12 +95,13 @@ def remove_repeated_passages(docs: DataFrame, min_bytes: int = 120, chunking: Ch
     of any length are read whole. Null and shared ids are ordered as ``corpus`` describes, and
     repeated rows all get the result of one. Other columns are ignored; no rows give no rows.
     """
-    chunks = keyed_texts(docs).mapInArrow(partial(_chunks, chunking), _CHUNKS)
     with bulk_settings(docs):
+        texts = replayable_texts(docs)
+        chunks = texts.mapInArrow(partial(_chunks, chunking), _CHUNKS)
         shared = materialize(mark_corpus_repeats(chunks, _PLACE).filter("is_repeat OR is_repeated"))
         edges = materialize(_edges_of_runs(shared.filter("is_repeat")))
         originals = shared.filter(~F.col("is_repeat")).join(edges.select(*_SIDE).distinct(), "digest")
-        beyond = materialize(_bytes_beyond(originals, docs, chunking.edge_bytes))
+        beyond = materialize(_bytes_beyond(originals, texts, chunking.edge_bytes))
         runs = materialize(
             join_in_blocks(edges, beyond, _SIDE)
             .groupBy(*DOCUMENT)
@@ -135,7 +136,7 @@ def _edges_of_runs(repeats: DataFrame) -> DataFrame:
     )
 
 
-def _bytes_beyond(sides: DataFrame, docs: DataFrame, reach: int) -> DataFrame:
+def _bytes_beyond(sides: DataFrame, texts: DataFrame, reach: int) -> DataFrame:
     """Up to ``reach`` bytes ``beyond`` each side of a chunk. A text moves once, however many are wanted of it."""
 
     def beyond(text: Column, side: Column) -> Column:
@@ -146,7 +147,7 @@ def _bytes_beyond(sides: DataFrame, docs: DataFrame, reach: int) -> DataFrame:
 
     wanted = sides.groupBy(*DOCUMENT).agg(F.collect_list(F.struct(*_SIDE, "start", "size")).alias("wanted"))
     fetched = let(F.col("text").cast("binary"), lambda text: F.transform("wanted", lambda side: beyond(text, side)))
-    return keyed_texts(docs).join(wanted, list(DOCUMENT)).select(F.inline(fetched)).select(*_SIDE, "beyond").distinct()
+    return texts.join(wanted, list(DOCUMENT)).select(F.inline(fetched)).select(*_SIDE, "beyond").distinct()
 
 
 def _shortened(min_bytes: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -5,6 +5,7 @@ their ids, those without an id last, and different texts under one id in the ord
 Rows that repeat both id and text are the same document.
 """
 
+import re
 from contextlib import AbstractContextManager
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -12,11 +13,13 @@ from pyspark.sql import functions as F
 
 from fleetlake.session import temporary_settings
 from fleetlake.sources.tables import table_path
+from fleetlake.workspace import materialize
 
 # The columns that tell documents apart and put them in order. Neither is ever null.
 DOCUMENT = ("id_order", "text_hash")
 
 _AFTER_ALL_IDS = 2**63 - 1
+_SHUFFLE = re.compile(r"\bExchange ")
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -44,6 +47,15 @@ def keyed_texts(docs: DataFrame) -> DataFrame:
     return docs.select(*document_key(), text_column())
 
 
+def replayable_texts(docs: DataFrame) -> DataFrame:
+    """The ``keyed_texts`` in an order that a task finds again when it is repeated after a lost executor.
+
+    Rows that are read from files have one. Those that come out of a shuffle have none, and are stored first.
+    """
+    texts = keyed_texts(docs)
+    return materialize(texts) if _SHUFFLE.search(texts._jdf.queryExecution().executedPlan().toString()) else texts
+
+
 def keyed_rows(docs: DataFrame) -> DataFrame:
     """The ``DOCUMENT`` columns, and the whole ``row`` in a struct where its names clash with nothing."""
     return docs.select(*document_key(), F.struct("*").alias("row"))

@@ -34,6 +34,8 @@ def mark_corpus_repeats(occurrences: DataFrame, place: Sequence[str]) -> DataFra
     Known repeats scatter by their place. Only the first of each batch meets its rivals, so no group
     has more rows than there are batches, however common a digest is. An occurrence that two batches
     hold at the same place comes back once, and counts as repeated.
+
+    Where a row goes depends on its batch, so the batches must come from ``corpus.replayable_texts``.
     """
     scatter = F.when(F.col("is_repeat"), F.xxhash64(*place))
     rivals = Window.partitionBy("digest", scatter).orderBy(*place)

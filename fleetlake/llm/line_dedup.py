@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from fleetlake.functions.arrays import let
 from fleetlake.functions.batches import starts_run, whole_groups
-from fleetlake.llm.corpus import DOCUMENT, bulk_settings, keyed_rows, keyed_texts
+from fleetlake.llm.corpus import DOCUMENT, bulk_settings, keyed_rows, replayable_texts
 from fleetlake.llm.crowds import mark_batch_repeats, mark_corpus_repeats, split_buckets
 from fleetlake.llm.edit_distance import are_similar
 from fleetlake.llm.line_fingerprints import BLOCK_BITS, fingerprints, normalised
@@ -72,9 +72,10 @@ def remove_repeated_lines(
     and repeated rows all get the result of one. No rows give no rows.
     """
     with bulk_settings(docs):
-        lines = mark_corpus_repeats(keyed_texts(docs).mapInArrow(partial(_lines, likeness), _LINES), _PLACE)
+        texts = replayable_texts(docs)
+        lines = mark_corpus_repeats(texts.mapInArrow(partial(_lines, likeness), _LINES), _PLACE)
         lines = materialize(lines.drop("digest", "is_repeated").withColumn("line", F.monotonically_increasing_id()))
-        suspects = materialize(_with_text(_suspects(lines.filter(~F.col("is_repeat")), likeness), docs))
+        suspects = materialize(_with_text(_suspects(lines.filter(~F.col("is_repeat")), likeness), texts))
         grouped = _grouped(suspects, likeness)
         firsts = grouped.groupBy("component").agg(F.min(F.struct(*_PLACE)).alias("first")).select("first.*")
         variants = suspects.select(*_PLACE).join(firsts, list(_PLACE), "left_anti")
@@ -148,14 +149,14 @@ def _suspects(lines: DataFrame, likeness: Likeness) -> DataFrame:
     return lines.drop("is_repeat").join(materialize(seats), "line")
 
 
-def _with_text(lines: DataFrame, docs: DataFrame) -> DataFrame:
+def _with_text(lines: DataFrame, texts: DataFrame) -> DataFrame:
     """Add each line's ``text``. A document is split once, however many of its lines are wanted."""
 
-    def filled_in(texts: Column) -> Column:
-        return F.transform("wanted", lambda line: line.withField("text", texts[line["line_number"]]))
+    def filled_in(split: Column) -> Column:
+        return F.transform("wanted", lambda line: line.withField("text", split[line["line_number"]]))
 
     wanted = lines.groupBy(*DOCUMENT).agg(F.collect_list(F.struct(*lines.columns)).alias("wanted"))
-    holders = keyed_texts(docs).join(wanted, list(DOCUMENT)).dropDuplicates(list(DOCUMENT))
+    holders = texts.join(wanted, list(DOCUMENT)).dropDuplicates(list(DOCUMENT))
     return holders.select(F.inline(let(F.split("text", "\n"), filled_in)))
 
 
