@@ -2,12 +2,19 @@
 
 from os.path import commonprefix
 
+import numpy as np
+
 _ANCHOR_CHARS = 12
 
 
+def allowed_edits(longer: int | np.ndarray, min_similarity: float) -> np.int64 | np.ndarray:
+    """The greatest distance at which two lines are similar, from the length of the ``longer`` one."""
+    return np.int64((1 - min_similarity) * longer + 1e-9)
+
+
 def are_similar(left: str, right: str, min_similarity: float) -> bool:
     """Whether one minus the Levenshtein distance over the greater length is at least ``min_similarity``."""
-    allowed = int((1 - min_similarity) * max(len(left), len(right)) + 1e-9)
+    allowed = int(allowed_edits(max(len(left), len(right)), min_similarity))
     if abs(len(left) - len(right)) > allowed:
         return False
     left, right = _without_common_ends(left, right)

@@ -4,7 +4,10 @@
 2. Those lines meet in one bucket per block of their SimHash fingerprint. By the pigeonhole principle,
    fingerprints that differ in fewer bits than there are blocks always share one.
 3. Only lines with a close fingerprint in a bucket have their text fetched, to verify the edit similarity.
-4. Verified lines form connected groups, of which the first occurrence stays.
+4. That connects close variants cheaply, also in crowds, but similar lines can have any two fingerprints.
+   So all lines that are still apart, and close enough in length, are then searched by ``edit_search``.
+   This misses no pair, and its work grows with the square of the number of distinct lines.
+5. Verified lines form connected groups, of which the first occurrence stays.
 """
 
 from collections.abc import Iterator
@@ -23,9 +26,10 @@ from fleetlake.functions.arrays import let
 from fleetlake.functions.batches import starts_run, whole_groups
 from fleetlake.llm.corpus import DOCUMENT, bulk_settings, keyed_rows, replayable_texts
 from fleetlake.llm.crowds import mark_batch_repeats, mark_corpus_repeats, split_buckets
-from fleetlake.llm.edit_distance import are_similar
+from fleetlake.llm.edit_distance import allowed_edits, are_similar
+from fleetlake.llm.edit_search import spanning_links
 from fleetlake.llm.line_fingerprints import BLOCK_BITS, fingerprints, normalised
-from fleetlake.llm.tasks import in_slices, places_within
+from fleetlake.llm.tasks import bounds_of, in_slices, places_within
 from fleetlake.operators.graphs import with_components
 from fleetlake.operators.joins import look_up
 from fleetlake.tuning import BLOCK_ROWS
@@ -35,19 +39,22 @@ _PLACE = (*DOCUMENT, "line_number")
 _PART = ("bucket", "part")
 _TILE = (*_PART, "visit")
 _LINES = (
-    "id_order LONG, text_hash LONG, line_number INT, digest BINARY, fingerprint ARRAY<INT>,"
+    "id_order LONG, text_hash LONG, line_number INT, length INT, digest BINARY, fingerprint ARRAY<INT>,"
     " is_repeat BOOLEAN, is_repeated BOOLEAN"
 )
 _SLICE_BYTES = 1 << 20
+_BANDS = ("shorter_band", "longer_band")
+# A band holds this many characters for each of the ``BLOCK_ROWS``, where a line counts as so many more than it has.
+_BAND_CHARS_PER_ROW, _LINE_OVERHEAD = 4_000, 200
 
 
 @dataclass(frozen=True)
 class Likeness:
     """When two lines are variants of each other.
 
-    Their fingerprints agree in one of the ``blocks`` and differ in at most ``max_bit_share`` of all
-    bits, and their normal forms have an edit similarity of at least ``min_similarity``. More blocks
-    find more of the similar lines, at a cost in proportion.
+    Their normal forms have an edit similarity of at least ``min_similarity``. Those whose fingerprints
+    agree in one of the ``blocks`` and differ in at most ``max_bit_share`` of all bits are compared
+    first, which has no bearing on the result.
     """
 
     min_similarity: float = 0.8
@@ -75,10 +82,13 @@ def remove_repeated_lines(
         texts = replayable_texts(docs)
         lines = mark_corpus_repeats(texts.mapInArrow(partial(_lines, likeness), _LINES), _PLACE)
         lines = materialize(lines.drop("digest", "is_repeated").withColumn("line", F.monotonically_increasing_id()))
-        suspects = materialize(_with_text(_suspects(lines.filter(~F.col("is_repeat")), likeness), texts))
-        grouped = _grouped(suspects, likeness)
+        distinct = lines.filter(~F.col("is_repeat"))
+        suspects = materialize(_with_text(_suspects(distinct, likeness), texts))
+        known = distinct.join(_grouped(suspects, likeness).select("line", "component"), "line", "left")
+        known = materialize(known.select(*_PLACE, "length", F.coalesce("component", "line").alias("group")))
+        grouped = with_components(known, "group", _remaining_links(known, texts, likeness))
         firsts = grouped.groupBy("component").agg(F.min(F.struct(*_PLACE)).alias("first")).select("first.*")
-        variants = suspects.select(*_PLACE).join(firsts, list(_PLACE), "left_anti")
+        variants = known.select(*_PLACE).join(firsts, list(_PLACE), "left_anti")
         repeats = lines.filter("is_repeat").select(*_PLACE).union(variants)
         removals = materialize(repeats.groupBy(*DOCUMENT).agg(F.collect_list("line_number").alias("removed")))
 
@@ -109,10 +119,11 @@ def _lines(likeness: Likeness, batches: Iterator[pa.RecordBatch]) -> Iterator[pa
         columns = [
             *batch.select(DOCUMENT).take(np.repeat(np.arange(batch.num_rows), counts)[filled]).columns,
             pa.array(places_within(counts)[filled], pa.int32()),
+            pc.utf8_length(lines),
             pa.array(map(xxhash.xxh3_128_digest, lines.view(pa.binary()).to_pylist()), pa.binary()),
             pa.ListArray.from_arrays(np.arange(len(lines) + 1) * likeness.blocks, blocks),
         ]
-        yield mark_batch_repeats(pa.record_batch(columns, [*_PLACE, "digest", "fingerprint"]), _PLACE)
+        yield mark_batch_repeats(pa.record_batch(columns, [*_PLACE, "length", "digest", "fingerprint"]), _PLACE)
 
 
 def _blocks_of(rows: pa.RecordBatch) -> np.ndarray:
@@ -229,3 +240,44 @@ def _spanning_links(
                 yield groups[line], groups[rival]
                 groups[groups == groups[line]] = groups[rival]
                 rivals = rivals[groups[rivals] != groups[line]]
+
+
+def _remaining_links(lines: DataFrame, texts: DataFrame, likeness: Likeness) -> DataFrame:
+    """Edges ``src, dst`` that connect all groups with similar lines, whatever their fingerprints.
+
+    The lines are cut into bands of equal size in order of length, so that one common length may fill
+    many. A task searches a band against itself or another. Only a histogram of lengths is collected.
+    """
+
+    def links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in whole_groups(batches, _BANDS):
+            for start, end in pairwise([*np.flatnonzero(starts_run(rows, _BANDS)), rows.num_rows]):
+                tile = rows.slice(start, end - start)
+                bands, (shorter, longer) = tile["band"].to_numpy(), (tile[name][0].as_py() for name in _BANDS)
+                sides = np.searchsorted(bands, shorter, "right"), np.searchsorted(bands, longer)
+                forms, groups = normalised(tile["text"]).to_pylist(), tile["group"].to_numpy().copy()
+                edges = list(spanning_links(forms, groups, *sides, likeness.min_similarity))
+                yield pa.record_batch(list(np.array(edges, dtype=np.int64).reshape(-1, 2).T), ["src", "dst"])
+
+    histogram = lines.groupBy(F.col("length").cast("long").alias("length")).count().toArrow().sort_by("length")
+    lengths, band_chars = histogram["length"].to_numpy(), BLOCK_ROWS.of(lines) * _BAND_CHARS_PER_ROW
+    bounds = bounds_of(histogram["count"].to_numpy() * (lengths + _LINE_OVERHEAD))
+    shortest = lengths - allowed_edits(lengths, likeness.min_similarity)
+    spans = {
+        "length": lengths,
+        "start": bounds[:-1],
+        "size": np.diff(bounds),
+        "first_band": bounds[np.searchsorted(lengths, shortest)] // band_chars,
+        "last_band": (bounds[np.searchsorted(shortest, lengths, "right")] - 1) // band_chars,
+    }
+    tasks = (bounds[-1] // band_chars + 1) * ((spans["last_band"] - spans["first_band"]).max(initial=0) + 1)
+    band = F.floor((F.col("start") + F.pmod(F.xxhash64(*_PLACE), "size")) / band_chars)
+    return (
+        look_up(_with_text(lines, texts), lines.sparkSession.createDataFrame(pa.table(spans)), ["length"], len(lengths))
+        .withColumns({"band": band, "other": F.explode(F.sequence("first_band", "last_band"))})
+        .withColumns({"shorter_band": F.least("band", "other"), "longer_band": F.greatest("band", "other")})
+        .select(*_BANDS, "band", "length", "group", "text")
+        .repartition(int(tasks), *_BANDS)
+        .sortWithinPartitions(*_BANDS, "band", "length")
+        .mapInArrow(links, "src LONG, dst LONG")
+    )

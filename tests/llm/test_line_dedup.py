@@ -2,7 +2,7 @@
 
 import random
 import re
-from itertools import combinations
+from itertools import combinations, product
 
 import numpy as np
 import pyarrow as pa
@@ -10,6 +10,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from fleetlake.llm.corpus import read_table
 from fleetlake.llm.edit_distance import are_similar, edit_distance
 from fleetlake.llm.line_dedup import Likeness, remove_repeated_lines
 from fleetlake.llm.line_fingerprints import fingerprints, normalised
@@ -43,6 +44,21 @@ def meet(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     return (left == right).any(axis=1) & Likeness().are_close(left, right)
 
 
+def staying_by_brute_force(lines: list[str], least: float) -> set[int]:
+    def are_linked(left: str, right: str) -> bool:
+        allowed = round((1 - least) * max(len(left), len(right)), 6)
+        return abs(len(left) - len(right)) <= allowed and edit_distance(left, right) <= allowed
+
+    forms = list(map(normal_form, lines))
+    links = [(one, other) for one, other in combinations(range(len(lines)), 2) if are_linked(forms[one], forms[other])]
+    return set(map(min, groups_of(range(len(lines)), links).values()))
+
+
+def staying_lines(spark, lines: list[str], least: float) -> set[int]:
+    result = remove_repeated_lines(documents(spark, [*enumerate(lines)]), Likeness(least))
+    return {number for number, text in rows_of(result.select("doc_id", "text")) if text}
+
+
 @settings(deadline=None, max_examples=200)
 @given(st.text("abé", max_size=70), st.text("abé", max_size=70), st.sampled_from([0.3, 0.6, 0.8, 1.0]))
 def test_edit_distance_and_similarity_are_exact(left, right, least):
@@ -94,15 +110,7 @@ def test_the_first_line_of_each_group_stays_also_in_crowded_buckets(spark, block
     for _ in range(150):
         lines.append(reworded(draw.choice([lines[0], draw.choice(lines)]), draw, draw.choice([0, 1, 1, 2])))
     draw.shuffle(lines)
-    forms = list(map(normal_form, lines))
-    blocks = fingerprints(pa.array(forms), Likeness().blocks, 1 - least)
-    pairs = np.array(list(combinations(range(len(lines)), 2)))
-    links = [
-        (one, other)
-        for one, other in pairs[meet(blocks[pairs[:, 0]], blocks[pairs[:, 1]])].tolist()
-        if edit_distance(forms[one], forms[other]) <= round((1 - least) * max(len(forms[one]), len(forms[other])), 6)
-    ]
-    staying = set(map(min, groups_of(range(len(lines)), links).values()))
+    staying = staying_by_brute_force(lines, least)
     assert len(staying) < len(set(lines)) - 20
 
     firsts = range(0, len(lines), 3)
@@ -117,6 +125,30 @@ def test_the_first_line_of_each_group_stays_also_in_crowded_buckets(spark, block
     assert_same_rows(result.select("doc_id", "text", "gone"), expected)
 
 
+@pytest.mark.overlapped
+@pytest.mark.parametrize(("block_rows", "least"), [("2000", 0.8), ("1", 0.8), ("2", 0.6)])
+def test_edits_are_found_up_to_the_threshold_wherever_they_lie(spark, block_rows, least):
+    # Made up for the test: lines corrupted on purpose, by as many edits as are allowed and by one more.
+    lines = []
+    for length, extra, kind in product([5, 14, 64, 130, 400], [0, 1], range(4)):
+        line = normal_form(prose(len(lines), length, ["north", "east"][kind % 2]))[: length - 1] + "z"
+        edits = int(round((1 - least) * length, 6)) + extra
+        spread = {number * length // edits for number in range(edits)}
+        variants = ["".join(mark if n in spread else letter for n, letter in enumerate(line)) for mark in ("漢", "")]
+        variants += [line[edits:], line[edits // 2 :] + "q" * (edits // 2)]
+        lines += [line, variants[kind]]
+    with temporary_settings(spark, {BLOCK_ROWS.key: block_rows}):
+        assert staying_lines(spark, lines, least) == staying_by_brute_force(lines, least)
+
+
+def test_short_lines_of_the_sample_documents_go_as_by_brute_force(spark, sample_dir):
+    texts = rows_of(read_table(spark, sample_dir, "documents").select("text").dropna())
+    forms = {normal_form(line) for (text,) in texts for line in text.split("\n")}
+    lines = sorted(form for form in forms if 0 < len(form) <= 50)
+    staying = staying_by_brute_force(lines, 0.8)
+    assert len(staying) < len(lines) and staying_lines(spark, lines, 0.8) == staying
+
+
 def test_boilerplate_goes_while_odd_rows_and_other_columns_stay(spark):
     notice = "Copyright 2019 by the makers of this page. All rights reserved."
     before = [
