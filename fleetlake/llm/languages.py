@@ -18,6 +18,7 @@ from fleetlake.llm.corpus import DOCUMENT, bulk_settings, document_key, text_col
 
 UNDETERMINED = "und"
 MAX_LANGUAGES = 500
+# No learnt limit is looser than this, and a language with too few examples to learn one gets it.
 MAX_DISTANCE = 0.85
 
 _FEATURE_BITS = 15
@@ -32,24 +33,30 @@ _LANGUAGE_WEIGHT = 1 << 50
 _RAREST_SHARE = 0.01
 _TELLING_FEATURES = 150
 _KMEANS_PASSES = 15
+# A language's limit is this quantile of its examples' distances, which some junk or wrong labels hardly
+# move, and this share of the way from there to 1 as a margin.
+_LIMIT_QUANTILE, _LIMIT_MARGIN = 0.9, 1 / 3
+_EXAMPLES_FOR_A_LIMIT = 20
 _PREDICTION = pa.struct({"lang": pa.string(), "score": pa.float64(), "distance": pa.float64(), "rejected": pa.bool_()})
 
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """The ``idf`` of every feature, and a column of ``centroids`` for each entry of ``languages``."""
+    """The ``idf`` of every feature, and for each of ``languages`` a column of ``centroids`` and its limit."""
 
     languages: list[str]
     idf: np.ndarray
     centroids: np.ndarray
+    max_distances: list[float]
 
-    def predict(self, column: str = "text", max_distance: float = MAX_DISTANCE) -> Column:
+    def predict(self, column: str = "text", max_distance: float | None = None) -> Column:
         """A struct of the nearest centroid's ``lang``, its cosine as ``score``, a ``distance`` and ``rejected``.
 
         A short text has too few n-grams for a high cosine in any language. So ``distance`` is the share
         by which the cosine falls short of the best that so many n-grams could reach, and a text farther
-        than ``max_distance`` is rejected. Below about ten words that limit eases towards 1, since a few
-        words may be rare ones. A rejected text still names its nearest language, the first by name in a tie.
+        than ``max_distance``, by default the limit learnt for its nearest language, is rejected. Below
+        about ten words that limit eases towards 1, since a few words may be rare ones. A rejected text
+        still names its nearest language, the first by name in a tie.
 
         A null text or one without a letter is ``und``, scores 0 and is rejected. A model without
         languages calls all other texts ``und`` too, but has no ground to reject them. Texts of any
@@ -70,18 +77,32 @@ class LanguageModel:
 
     @cached_property
     def _best_cosines(self) -> np.ndarray:
-        """In row ``n - 1``, the greatest cosine that a vector of ``n`` features can have with each centroid."""
-        return np.sqrt(np.cumsum(np.sort(self.centroids**2, axis=0)[::-1], axis=0))
+        return _best_cosines(self.centroids)
 
-    def _judged(self, text: str, max_distance: float) -> tuple[str, float, float, bool]:
+    def _judged(self, text: str, max_distance: float | None) -> tuple[str, float, float, bool]:
         if not self.languages:
             return UNDETERMINED, 0.0, 1.0, False
         features, weights = unit_vector(text, self.idf)
-        cosines = np.einsum("f,fc->c", weights, self.centroids.take(features, axis=0))
-        nearest = cosines.argmax()
-        distance = max(0.0, 1 - float(cosines[nearest] / self._best_cosines[len(features) - 1, nearest]))
+        nearest, cosine, distance = _nearest(features, weights, self.centroids, self._best_cosines)
+        if max_distance is None:
+            max_distance = self.max_distances[nearest]
         limit = 1 - (1 - max_distance) * min(1.0, len(features) / _TELLING_FEATURES)
-        return self.languages[nearest], min(1.0, float(cosines[nearest])), distance, distance > limit
+        return self.languages[nearest], cosine, distance, distance > limit
+
+
+def _best_cosines(centroids: np.ndarray) -> np.ndarray:
+    """In row ``n - 1``, the greatest cosine that a vector of ``n`` features can have with each centroid."""
+    return np.sqrt(np.cumsum(np.sort(centroids**2, axis=0)[::-1], axis=0))
+
+
+def _nearest(
+    features: np.ndarray, weights: np.ndarray, centroids: np.ndarray, best_cosines: np.ndarray
+) -> tuple[int, float, float]:
+    """The number of the centroid that is nearest to a unit vector, its cosine and its distance."""
+    cosines = np.einsum("f,fc->c", weights, centroids.take(features, axis=0))
+    nearest = cosines.argmax()
+    distance = max(0.0, 1 - float(cosines[nearest] / best_cosines[len(features) - 1, nearest]))
+    return nearest, min(1.0, float(cosines[nearest])), distance
 
 
 def ngram_counts(text: str) -> tuple[np.ndarray, np.ndarray]:
@@ -107,7 +128,8 @@ def learn_languages(labelled: DataFrame, centroids: int = 4, examples_per_langua
 
     Document frequencies are counted over all these rows, with each language weighing the same, so
     that the n-grams of a rare one do not outweigh the others in a mixed text. The centroids are fitted
-    on at most ``examples_per_language`` documents, picked by a hash of id and text.
+    on at most ``examples_per_language`` documents, picked by a hash of id and text. The same documents
+    tell how far a text of their language may lie from its centroids.
 
     Rows with a null ``lang`` or without a letter teach nothing, and a table of only such rows gives a
     model without languages. A repeated row is one example. Other columns are ignored.
@@ -121,7 +143,7 @@ def learn_languages(labelled: DataFrame, centroids: int = 4, examples_per_langua
         idf = _inverse_document_frequencies(examples, sizes)
         fitted = _fit_centroids(_picked(examples, sizes, examples_per_language), idf, centroids)
     matrix = pc.list_flatten(fitted["centroid"]).to_numpy().reshape(-1, _FEATURES)
-    return LanguageModel(fitted["lang"].to_pylist(), idf, np.ascontiguousarray(matrix.T))
+    return LanguageModel(fitted["lang"].to_pylist(), idf, np.ascontiguousarray(matrix.T), fitted["limit"].to_pylist())
 
 
 def _inverse_document_frequencies(examples: DataFrame, sizes: Mapping[str, int]) -> np.ndarray:
@@ -152,18 +174,50 @@ def _picked(examples: DataFrame, sizes: Mapping[str, int], most: int) -> DataFra
 
 
 def _fit_centroids(picked: DataFrame, idf: np.ndarray, clusters: int) -> pa.Table:
-    """The ``centroid`` rows of every ``lang``, in order."""
+    """The ``centroid`` rows of every ``lang``, in order, with the ``limit`` of its distances."""
 
     def fitted(rows: pa.Table) -> pa.Table:
-        vectors = [unit_vector(text.as_py(), idf) for text in rows.sort_by("number")["text"]]
+        texts = rows.sort_by("number")["text"].to_pylist()
+        vectors = [unit_vector(text, idf) for text in texts]
         centroids = _spherical_kmeans(vectors, clusters)
         numbers = np.arange(len(centroids))
-        return pa.table({"lang": rows["lang"].take(numbers), "number": numbers, "centroid": list(centroids)})
+        columns = {"lang": rows["lang"].take(numbers), "number": numbers, "centroid": list(centroids)}
+        return pa.table(columns | {"limit": np.full(len(numbers), _distance_limit(texts, vectors, idf, clusters))})
 
-    centroids = picked.groupBy("lang").applyInArrow(fitted, "lang STRING, number LONG, centroid ARRAY<FLOAT>")
+    schema = "lang STRING, number LONG, centroid ARRAY<FLOAT>, limit DOUBLE"
+    centroids = picked.groupBy("lang").applyInArrow(fitted, schema)
     return centroids.toArrow().sort_by([("lang", "ascending"), ("number", "ascending")])
 
 
+def _distance_limit(
+    texts: list[str], vectors: list[tuple[np.ndarray, np.ndarray]], idf: np.ndarray, clusters: int
+) -> float:
+    """How far a text may lie from the language of these examples.
+
+    Short texts lie farthest, so each example is cut to the least length at which the limit holds in
+    full. Each half of them is measured against centroids of the other half, as unseen texts would be.
+    """
+    telling = [number for number, (features, _) in enumerate(vectors) if len(features) >= _TELLING_FEATURES]
+    if len(telling) < _EXAMPLES_FOR_A_LIMIT:
+        return MAX_DISTANCE
+    distances = []
+    for half in (0, 1):
+        centroids = np.ascontiguousarray(_spherical_kmeans(vectors[half::2], clusters).T)
+        best_cosines = _best_cosines(centroids)
+        openings = (_opening(texts[number]) for number in telling if number % 2 != half)
+        distances += [_nearest(*unit_vector(text, idf), centroids, best_cosines)[2] for text in openings]
+    usual = float(np.quantile(distances, _LIMIT_QUANTILE))
+    return min(MAX_DISTANCE, usual + _LIMIT_MARGIN * (1 - usual))
+
+
+def _opening(text: str) -> str:
+    """About the shortest beginning of a text that has ``_TELLING_FEATURES``."""
+    size = 16
+    while size < len(text) and len(ngram_counts(text[:size])[0]) < _TELLING_FEATURES:
+        size += size // 8
+    return text[:size]
+
+
 def _spherical_kmeans(vectors: list[tuple[np.ndarray, np.ndarray]], clusters: int) -> np.ndarray:
     """Unit centroids for sparse unit vectors.
 

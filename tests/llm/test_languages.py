@@ -2,7 +2,9 @@
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
+from fleetlake.llm.corpus import read_table
 from fleetlake.llm.languages import learn_languages
 from tests.comparing import plan_of, rows_of
 from tests.llm.building import ODD_TEXTS, documents, prose
@@ -48,6 +50,13 @@ def test_unknown_scripts_are_rejected_and_texts_without_letters_are_undetermined
     assert null == empty == digits == {"lang": "und", "score": 0.0, "distance": 1.0, "rejected": True}
 
 
+def test_an_unlearnt_language_in_the_same_script_is_rejected(spark, sample_dir):
+    docs = read_table(spark, sample_dir, "documents").filter(F.col("text").rlike(r"\p{L}"))
+    rejected = learn_languages(docs.withColumn("lang", F.nullif("lang", F.lit("de")))).predict()["rejected"]
+    shares = dict(rows_of(docs.select("lang", rejected.cast("int").alias("rejected")).groupBy("lang").avg()))
+    assert shares.pop("de") > 0.95 and max(shares.values()) < 0.01
+
+
 def test_no_rows_give_a_model_that_rejects_no_text(spark):
     model = learn_languages(documents(spark, [], SCHEMA))
     assert predictions(spark, model, ["words"]) == [{"lang": "und", "score": 0.0, "distance": 1.0, "rejected": False}]
