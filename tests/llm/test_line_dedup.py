@@ -141,6 +141,26 @@ def test_edits_are_found_up_to_the_threshold_wherever_they_lie(spark, block_rows
         assert staying_lines(spark, lines, least) == staying_by_brute_force(lines, least)
 
 
+def test_a_line_is_shuffled_once_however_many_bands_it_meets(spark, monkeypatch):
+    def counting(shuffle):
+        def counted(rows, *arguments):
+            if "text" in rows.columns:
+                shuffled.append(rows.count())
+            return shuffle(rows, *arguments)
+
+        return counted
+
+    # Made up for the test: lines of one length, and copies corrupted on purpose so that their fingerprints differ.
+    lines, shuffled = [normal_form(prose(seed, 30))[:99] + "z" for seed in range(60)], []
+    lines += [re.sub("(....).", r"\1q", line) for line in lines[:30]]
+    frames = type(spark.range(0))
+    for name in ("repartition", "repartitionById"):
+        monkeypatch.setattr(frames, name, counting(getattr(frames, name)))
+    with temporary_settings(spark, {BLOCK_ROWS.key: "1"}):
+        assert staying_lines(spark, lines, 0.8) == set(range(60))
+    assert sum(shuffled) == len(lines)
+
+
 def test_short_lines_of_the_sample_documents_go_as_by_brute_force(spark, sample_dir):
     texts = rows_of(read_table(spark, sample_dir, "documents").select("text").dropna())
     forms = {normal_form(line) for (text,) in texts for line in text.split("\n")}
