@@ -161,6 +161,33 @@ def test_a_line_is_shuffled_once_however_many_bands_it_meets(spark, monkeypatch)
     assert sum(shuffled) == len(lines)
 
 
+def test_variants_are_found_among_so_many_lines_that_their_bands_are_indexed(spark):
+    # Made up for the test: lines of nearly one length, and copies corrupted on purpose by all allowed edits.
+    lines = [normal_form(prose(seed, 30))[: 99 + seed % 3 * 5] + "z" for seed in range(4500)]
+    variants = [re.sub("(..)[^ ](..)|(.....)", r"\1\2\3", line) for line in lines[:40]]
+    variants += [re.sub("(....).", r"\1q", line) for line in lines[40:80]]
+    similar = [are_similar(line, normal_form(variant), 0.8) for line, variant in zip(lines, variants)]
+    assert sum(similar[:40]) > 20 and all(similar[40:])
+    with temporary_settings(spark, {BLOCK_ROWS.key: "120"}):
+        staying = staying_lines(spark, lines + variants, 0.8)
+    assert staying == {number for number, goes in enumerate([False] * len(lines) + similar) if not goes}
+
+
+def test_no_tasks_are_spent_on_bands_that_are_far_apart_in_length(spark, monkeypatch):
+    def counted(rows, *arguments):
+        if "shorter" in rows.columns:
+            tasks_and_pairs.append((rows.rdd.getNumPartitions(), rows.count()))
+        return map_in_arrow(rows, *arguments)
+
+    frames, tasks_and_pairs = type(spark.range(0)), []
+    map_in_arrow = frames.mapInArrow
+    monkeypatch.setattr(frames, "mapInArrow", counted)
+    lines = [prose(step, int(600 * 1.3**step)) for step in range(9)]
+    with temporary_settings(spark, {BLOCK_ROWS.key: "1"}):
+        assert staying_lines(spark, lines, 0.8) == set(range(len(lines)))
+    assert tasks_and_pairs == [(len(lines), len(lines))]
+
+
 def test_short_lines_of_the_sample_documents_go_as_by_brute_force(spark, sample_dir):
     texts = rows_of(read_table(spark, sample_dir, "documents").select("text").dropna())
     forms = {normal_form(line) for (text,) in texts for line in text.split("\n")}
