@@ -1,6 +1,7 @@
 """The index of chunks names every similar pair and few others, or leaves the texts to a scan of all pairs."""
 
 import random
+from string import ascii_lowercase
 
 import numpy as np
 import pytest
@@ -67,6 +68,29 @@ def test_a_line_of_one_letter_is_found_however_often_its_chunks_match(always_ind
     assert shortlist(["a" * 1990], ["a" * 2000]).tolist() == [[0], [0]]
 
 
+def test_repetitive_lines_are_not_named_for_sharing_a_word_and_their_letters(always_indexed):
+    # Made up for the test: lines stuffed on purpose with one common word and one of their own.
+    lines = ["cheap " * 20 + "".join(random.Random(seed).sample(ascii_lowercase, 26)) * 30 for seed in range(20)]
+    assert shortlist(lines, lines).tolist() == [[*range(20)]] * 2
+
+
+@pytest.mark.parametrize("batch", [1, 50])
+def test_the_pairs_are_the_same_in_batches_of_any_size(always_indexed, monkeypatch, batch):
+    lines = sorted((prose(seed % 40, 60)[: 150 + seed] for seed in range(120)), key=len)
+    expected = shortlist(lines[:90], lines).tolist()
+    for name in ("_BATCH_CHUNKS", "_BATCH_MATCHES", "_BATCH_PAIRS"):
+        monkeypatch.setattr(chunk_index, name, batch)
+    assert len(expected[0]) > len(lines) and shortlist(lines[:90], lines).tolist() == expected
+
+
+@pytest.mark.parametrize("least", [0.72, 0.8, 0.9, 1.0])
+def test_chunks_cover_a_line_of_any_length_exactly(least):
+    line, lengths = prose(0, 600), np.array([*range(12, 200), *range(200, 2001, 100)])
+    sizes = list(rare_cuts([line[:length] for length in lengths], least))
+    assert set(sizes) <= {3, 4, 5, 6} and sum(sizes) == lengths.sum()
+    assert set(lengths.cumsum()) <= set(np.cumsum(sizes))
+
+
 def test_texts_that_the_index_does_not_suit_are_left_to_the_scan():
     lines = [prose(seed, 40)[:200] for seed in range(1000)]
     of_one_template = [lines[0][:100] + line[100:] for line in lines]

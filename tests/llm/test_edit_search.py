@@ -1,6 +1,7 @@
 """The search for similar texts loses no pair, and rules out nearly all others by its cheapest bounds."""
 
 import random
+import tracemalloc
 
 import numpy as np
 import pytest
@@ -61,3 +62,20 @@ def test_groups_are_those_of_brute_force_however_the_pairs_are_shared_out(monkey
     for chunking in edit_search._CHUNKINGS.values():
         monkeypatch.setattr(edit_search, "_CHUNKINGS", {0: chunking})
         assert found_groups(texts, least) == groups_of(range(len(texts)), links)
+
+
+def test_texts_outside_the_shortlist_are_not_copied():
+    texts = [prose(0, 400)[:2000]] * 2000
+    tracemalloc.start()
+    try:
+        links = list(edit_search.spanning_links(texts, np.arange(2000), 1000, 1000, 0.8, np.array([[3], [5]])))
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert links == [(1005, 3)] and peak < sum(map(len, texts)) / 2
+
+
+def test_chunks_are_found_across_the_stretches_that_are_hashed_at_once(monkeypatch):
+    monkeypatch.setattr(edit_search, "_HASHED_AT_ONCE", 7)
+    line = prose(0, 100)[:400]
+    assert found_groups([line[:9], line[80:], prose(1, 100)[:350], line], 0.8)[1] == {1, 3}

@@ -4,8 +4,9 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from fleetlake.llm import languages
 from fleetlake.llm.corpus import read_table
-from fleetlake.llm.languages import learn_languages
+from fleetlake.llm.languages import learn_languages, ngram_counts
 from tests.comparing import plan_of, rows_of
 from tests.llm.building import ODD_TEXTS, documents, prose
 
@@ -31,6 +32,14 @@ def predictions(spark, model, texts: list[str | None]) -> list[dict]:
     return [prediction for _, prediction in sorted(rows_of(predicted), key=lambda row: row[0])]
 
 
+def test_every_ngram_is_counted_however_many_are_hashed_at_once(monkeypatch):
+    text = "ab " * 70_000
+    features, counts = ngram_counts(text)
+    assert (np.diff(features) > 0).all() and counts.sum() == 3 * len(text) and counts.max() == 70_000
+    monkeypatch.setattr(languages, "_HASHED_AT_ONCE", 1_000)
+    assert np.array_equal(ngram_counts(text), (features, counts))
+
+
 def test_each_language_has_several_unit_centroids(model):
     assert set(model.languages) == {"aa", "bb"} and 1 < model.languages.count("bb") <= 4
     assert np.allclose(np.linalg.norm(model.centroids, axis=0), 1, atol=1e-4)
