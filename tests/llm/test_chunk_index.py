@@ -68,6 +68,15 @@ def test_a_line_of_one_letter_is_found_however_often_its_chunks_match(always_ind
     assert shortlist(["a" * 1990], ["a" * 2000]).tolist() == [[0], [0]]
 
 
+@pytest.mark.parametrize("times", [1, 3, 8, 9, 300])
+@pytest.mark.parametrize("most", [256, 512, 32_000, 1 << 15, 1 << 16])
+def test_no_number_of_matches_makes_a_tally_wrap_around(times, most):
+    tallies = chunk_index._Tallies(5)
+    for counts in ([times, times - 1, most + times - 1, 0, most], [0, times, 0, times + 1, times - 1]):
+        hosts = np.repeat(np.arange(5, dtype=np.uint16), counts)
+        assert tallies.frequent(hosts, times) == [host for host, count in enumerate(counts) if count >= times]
+
+
 def test_repetitive_lines_are_not_named_for_sharing_a_word_and_their_letters(always_indexed):
     # Made up for the test: lines stuffed on purpose with one common word and one of their own.
     lines = ["cheap " * 20 + "".join(random.Random(seed).sample(ascii_lowercase, 26)) * 30 for seed in range(20)]

@@ -79,3 +79,10 @@ def test_chunks_are_found_across_the_stretches_that_are_hashed_at_once(monkeypat
     monkeypatch.setattr(edit_search, "_HASHED_AT_ONCE", 7)
     line = prose(0, 100)[:400]
     assert found_groups([line[:9], line[80:], prose(1, 100)[:350], line], 0.8)[1] == {1, 3}
+
+
+@pytest.mark.parametrize(("length", "width"), [(3, 70), (64, 64), (300, 129)])
+def test_pieces_meet_the_codes_of_every_place_also_at_the_ends(length, width):
+    codes, starts = np.arange(length).astype(np.uint8), np.arange(-width, length + width)[None]
+    expected = [codes.take(starts + place, mode="clip") % edit_search._CODES for place in range(width)]
+    assert np.array_equal(list(edit_search._columns(codes, starts, width)), expected)

@@ -188,6 +188,21 @@ def test_no_tasks_are_spent_on_bands_that_are_far_apart_in_length(spark, monkeyp
     assert tasks_and_pairs == [(len(lines), len(lines))]
 
 
+def test_lines_that_fit_one_band_are_searched_in_one_pass(spark, monkeypatch):
+    def counted(rows, *arguments):
+        if "shorter" in rows.columns:
+            passes.append(rows.count())
+        return map_in_arrow(rows, *arguments)
+
+    frames, passes = type(spark.range(0)), []
+    map_in_arrow = frames.mapInArrow
+    monkeypatch.setattr(frames, "mapInArrow", counted)
+    lines = [normal_form(prose(seed, 50))[:149] + "z" for seed in range(26)]
+    with temporary_settings(spark, {BLOCK_ROWS.key: "1"}):
+        assert staying_lines(spark, lines, 0.8) == set(range(len(lines)))
+    assert passes == [1]
+
+
 def test_short_lines_of_the_sample_documents_go_as_by_brute_force(spark, sample_dir):
     texts = rows_of(read_table(spark, sample_dir, "documents").select("text").dropna())
     forms = {normal_form(line) for (text,) in texts for line in text.split("\n")}
